@@ -1,0 +1,26 @@
+"""Small helpers for making and holding DataFrames."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few known rows, or none, as a DataFrame that needs no Python worker."""
+    row_type = StructType.fromDDL(schema)
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    frame = spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs, F.lit(None).cast(row_type))))
+    return frame.limit(len(rows))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows for several actions. Lineage is kept, so blocks of a lost executor are redone."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,84 @@
+"""Folder listings, marker files and scratch space on the cluster's shared file system."""
+
+import re
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path. A catalog would resolve a relative one against its own folder."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly inside a folder; none if it does not exist."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return []
+    entries = files.listStatus(location)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    if not files.mkdirs(location):
+        raise OSError(f"cannot create the folder {path}")
+
+
+class OwnFolder:
+    """A folder with a new, random name. Only such a folder can be removed, and only by its maker."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+
+    def remove(self, *, first: str) -> None:
+        """Remove the folder, beginning with one named entry, since the whole is not atomic."""
+        for path in (f"{self.path}/{first}", self.path):
+            files, location = _locate(self._spark, path)
+            if not files.delete(location, True):
+                raise OSError(f"cannot remove {path}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives each of them.
+
+    A cluster has to name it. Only a single-machine session falls back on a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder on shared storage")
+        folder = tempfile.mkdtemp(prefix="hazeline-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
