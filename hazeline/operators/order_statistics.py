@@ -7,7 +7,7 @@ counted before that, and the number of buckets per group is bounded by the range
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ def nearest_rank(percent: int) -> Column:
 
 
 def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The number of ``copies`` of each non-null value of each key."""
-    present = rows.where(F.col(value).isNotNull())
+    """The number of ``copies`` of each non-null value of each non-null key."""
+    present = rows.where(reduce(and_, (F.col(name).isNotNull() for name in (*key, value))))
     return present.groupBy(*key, value).agg(F.count("*").alias("copies"))
 
 

@@ -69,7 +69,7 @@ def replace_history(
     if (parsed.where(has_measure()) if require_measures else lines).isEmpty():
         raise RefusedInput("the archive delivery has no usable line")
     counts = Observation()
-    silver.overwrite(stamped(parsed.observe(counts, *line_counts()).where(has_measure()), loaded_at))
+    silver.rewrite(stamped(parsed.observe(counts, *line_counts()).where(has_measure()), loaded_at))
     report = DeliveryReport(**counts.get)
     log.info("historical silver is replaced: %s", report)
     return report

@@ -2,7 +2,8 @@
 WITH RECURSIVE polluted AS (
     SELECT city_id, observed_at, us_aqi, radians(latitude) AS north, radians(longitude) AS east
     FROM mart_daily_aqi JOIN cities USING (city_id)
-    WHERE us_aqi > 100 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE us_aqi > 100 AND isfinite(latitude + longitude)
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 ), links AS (
     SELECT observed_at, a.city_id, b.city_id AS neighbour
     FROM polluted AS a JOIN polluted AS b USING (observed_at)

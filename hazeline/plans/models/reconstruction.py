@@ -36,23 +36,25 @@ _LEAST_SPREAD = 0.05
 _MOST_PERSISTENCE = 0.95
 
 
-def estimate_missing_days(days: DataFrame, cities: DataFrame, coverage: float = 0.9) -> DataFrame:
-    """One row per day that `days` lacks between a city's first and last.
+def estimate_days(
+    days: DataFrame, wanted: DataFrame, cities: DataFrame, coverage: float = 0.9
+) -> DataFrame:
+    """Estimate the `wanted` city days, which `days` lacks, for the cities that `days` knows.
 
     ``estimated_us_aqi`` is the median of what the day may have been, and the share `coverage` of
     true values should lie from ``lower_us_aqi`` to ``upper_us_aqi``. ``seasonal_us_aqi`` is the
     estimate from the season alone, and ``neighbours`` counts the nearby cities known that day.
     """
-    known = checkpointed(days.select(*CITY_DAY, log_aqi(F.col("us_aqi")).alias("y")))
-    calendar = checkpointed(_with_neighbours(_with_seasons(known, cities), cities))
+    known = days.select(*CITY_DAY, log_aqi(F.col("us_aqi")).alias("y"))
+    calendar = checkpointed(known.unionByName(wanted.select(*CITY_DAY), allowMissingColumns=True))
+    calendar = checkpointed(_with_neighbours(_with_seasons(calendar, cities), cities))
     departure, nearby = F.col("departure"), F.col("nearby")
     sharing = calendar.agg(F.regr_slope(departure, nearby)).first()[0] or 0.0
     shared = min(max(sharing, 0.0), 1.0) * nearby
 
-    series = Window.partitionBy("city_id").orderBy("observed_at")
-    rests = calendar.withColumn("rest", departure - shared)
-    lagged = rests.withColumn("day_before", F.lag("rest").over(series))
-    persistence, spread = lagged.agg(F.regr_slope("rest", "day_before"), F.stddev("rest")).first()
+    rests = _with_known_ends(calendar.withColumn("rest", departure - shared))
+    day_before = F.when(F.datediff("observed_at", "before.observed_at") == 1, F.col("before.rest"))
+    persistence, spread = rests.agg(F.regr_slope("rest", day_before), F.stddev("rest")).first()
     persistence = min(max(persistence or 0.0, 0.0), _MOST_PERSISTENCE)
     rest, unknown_share = _bridge(persistence)
 
@@ -67,36 +69,27 @@ def estimate_missing_days(days: DataFrame, cities: DataFrame, coverage: float =
         "upper_us_aqi": middle + margin,
         "seasonal_us_aqi": F.col("season"),
     }
-    gaps = _with_gap_ends(rests).where(F.col("rest").isNull())
-    return gaps.select(
+    return rests.where(F.col("rest").isNull()).select(
         *CITY_DAY,
         *(clamp(aqi_from_log(y), AQI_MIN, AQI_MAX).alias(name) for name, y in estimates.items()),
         "neighbours",
     )
 
 
-def bridge_handover(archive_days: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """`estimate_missing_days` for the days after a city's archive ends and before its feed begins."""
-    archive_ends = valid_days(archive_days).groupBy("city_id").agg(F.max("observed_at").alias("end"))
-    feed_starts = readings.groupBy("city_id").agg(F.min("observed_at").cast("date").alias("start"))
-    estimates = estimate_missing_days(valid_days(daily_aqi(archive_days, readings)), cities)
-    day = F.col("observed_at")
-    handovers = estimates.join(archive_ends.join(feed_starts, "city_id"), "city_id")
-    return handovers.where((F.col("end") < day) & (day < F.col("start"))).drop("end", "start")
-
-
-def _with_seasons(known: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every day of each city's span, with its ``season`` and, if known, its ``departure`` from it."""
-    next_day = F.lead("observed_at").over(Window.partitionBy("city_id").orderBy("observed_at"))
-    spans = known.withColumn("gap", F.coalesce(F.datediff(next_day, "observed_at") - 1, F.lit(0)))
-    calendar = expand_range(spans, F.lit(0), F.col("gap"), "step").select(
-        "city_id",
-        F.date_add("observed_at", "step").alias("observed_at"),
-        F.when(F.col("step") == 0, F.col("y")).alias("y"),
-    )
+def handover_days(archive_days: DataFrame, readings: DataFrame) -> DataFrame:
+    """The days after a city's last valid archive day and before its first live reading."""
+    ends = valid_days(archive_days).groupBy("city_id").agg(F.max("observed_at").alias("end"))
+    starts = readings.groupBy("city_id").agg(F.min("observed_at").cast("date").alias("start"))
+    length = F.datediff("start", "end") - 1
+    days = expand_range(ends.join(starts, "city_id").where(length > 0), F.lit(1), length, "step")
+    return days.select("city_id", F.date_add("end", "step").alias("observed_at"))
+
+
+def _with_seasons(calendar: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each day with its ``season`` and, if the day is known, its ``departure`` from that."""
     wave = calendar_terms()
     season = F.col("level") + F.col("sine") * wave["sine"] + F.col("cosine") * wave["cosine"]
-    return calendar.join(_seasons(known, cities), "city_id").select(
+    return calendar.join(_seasons(calendar.dropna(subset="y"), cities), "city_id").select(
         *CITY_DAY, "known_days", season.alias("season"), (F.col("y") - season).alias("departure")
     )
 
@@ -163,28 +156,27 @@ def _with_neighbours(calendar: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def _with_gap_ends(rests: DataFrame) -> DataFrame:
+def _with_known_ends(rests: DataFrame) -> DataFrame:
     """Add the nearest known day ``before`` and ``after``, each with its date and rest."""
     known_day = F.when(F.col("rest").isNotNull(), F.struct("observed_at", "rest"))
-    city = Window.partitionBy("city_id")
-    return rests.withColumns(
-        {
-            "before": F.last(known_day, ignorenulls=True).over(city.orderBy("observed_at")),
-            "after": F.last(known_day, ignorenulls=True).over(city.orderBy(F.desc("observed_at"))),
-        }
-    )
+    passed = Window.partitionBy("city_id").rowsBetween(Window.unboundedPreceding, -1)
+    orders = {"before": F.asc("observed_at"), "after": F.desc("observed_at")}
+    nearest = F.last(known_day, ignorenulls=True)
+    return rests.withColumns({end: nearest.over(passed.orderBy(by)) for end, by in orders.items()})
 
 
 def _bridge(persistence: float) -> tuple[Column, Column]:
-    """Mean and relative variance of a first-order autoregression pinned at both ends of a gap."""
-    p = F.pow(F.lit(persistence), F.datediff("observed_at", "before.observed_at"))
-    q = F.pow(F.lit(persistence), F.datediff("after.observed_at", "observed_at"))
+    """Mean and relative variance of a first-order autoregression pinned at a gap's known ends."""
+    p = F.zeroifnull(F.pow(F.lit(persistence), F.datediff("observed_at", "before.observed_at")))
+    q = F.zeroifnull(F.pow(F.lit(persistence), F.datediff("after.observed_at", "observed_at")))
+    before, after = F.zeroifnull("before.rest"), F.zeroifnull("after.rest")
     overlap = 1 - p * p * q * q
-    mean = (p * (1 - q * q) * F.col("before.rest") + q * (1 - p * p) * F.col("after.rest")) / overlap
+    mean = (p * (1 - q * q) * before + q * (1 - p * p) * after) / overlap
     return mean, (1 - p * p) * (1 - q * q) / overlap
 
 
 def coverage_gap_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily AQI with a 90% interval for the weeks between each city's archive and its live feed."""
     staged = read_archive_days(spark, data_dir), read_readings(spark, data_dir)
-    return bridge_handover(*staged, read_table(spark, data_dir, "cities"))
+    cities = read_table(spark, data_dir, "cities")
+    return estimate_days(valid_days(daily_aqi(*staged)), handover_days(*staged), cities)

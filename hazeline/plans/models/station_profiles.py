@@ -1,17 +1,14 @@
 """Stations grouped by the shape of their daily PM2.5 cycle, such as rush-hour or night peaks."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import settled
 from hazeline.functions.times import HOURS_PER_DAY
+from hazeline.operators import kmeans
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.sources.storage import checkpointed
 
-_MAX_ITERATIONS = 100
-
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """For stations seen at all 24 hours: the mean PM2.5 by hour, relative to the mean of those."""
@@ -26,46 +23,20 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     return complete.where(F.size("means") == HOURS_PER_DAY).select("station_id", profile)
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
-    """Each station's peak hour, its k-means cluster and its distance from that cluster's mean.
-
-    K-means can settle on a poor split, so the best of several seeded `starts` is kept.
-    """
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """Each station's peak hour, its k-means cluster and its distance from that cluster's mean."""
     profiles = checkpointed(profiles)
-    nearness = F.array(*(_distance(F.lit(centre)) for centre in _centres(profiles, clusters, starts)))
-    assigned = profiles.withColumn("cluster", _place_of(nearness, F.array_min(nearness)))
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
-    means = assigned.groupBy("cluster").agg(mean_profile.alias("mean_profile"))
+    centres = kmeans.fit_centres(profiles, "profile", clusters)
+    assigned = kmeans.with_cluster(profiles, "profile", centres)
+    mean_profile = kmeans.mean_vector("profile", HOURS_PER_DAY).alias("mean_profile")
+    one_row_per_cluster = assigned.groupBy("cluster").agg(mean_profile)
     heights = F.transform("profile", settled)
-    # The means have one row per cluster.
-    return assigned.join(F.broadcast(means), "cluster").select(
+    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").select(
         "station_id",
-        _place_of(heights, F.array_max(heights)).alias("peak_hour"),
+        (F.array_position(heights, F.array_max(heights)) - 1).cast("int").alias("peak_hour"),
         "cluster",
-        _distance(F.col("mean_profile")).alias("distance"),
-    )
-
-
-def _centres(profiles: DataFrame, clusters: int, starts: int) -> list[list[float]]:
-    """The best centres found, sorted so that labels do not depend on which start found them."""
-    if profiles.isEmpty():
-        return [[1.0] * HOURS_PER_DAY]
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    models = (
-        KMeans(k=clusters, seed=seed, tol=1e-6, maxIter=_MAX_ITERATIONS).fit(vectors)
-        for seed in range(starts)
+        F.sqrt(kmeans.squared_distance("profile", "mean_profile")).alias("distance"),
     )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
-
-
-def _distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-
-def _place_of(values: Column, value: Column) -> Column:
-    return (F.array_position(values, value) - 1).cast("int")
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,12 @@ _IDS = ("file_id", "city_id", "station_id")
 _NUMBERS = (*POSITION, *MEASURES)
 # Numbers are declared as text: the same key is 12, 12.5, "12" or "n/a" from file to file.
 _RECORD = f"ingested_at string, observed_at string, {typed(_NUMBERS, 'string')}"
-_FILE_SCHEMA = f"{typed(_IDS, 'bigint')}, {_RECORD}, broken_upload string, broken_file string"
+# So are the ids, since one value of the wrong type would mark all of a file's records as corrupt.
+_FILE_SCHEMA = f"{typed(_IDS, 'string')}, {_RECORD}, broken_upload string, broken_file string"
 _READ_OPTIONS = {
     "multiLine": "true",
+    # Without a named encoding, Spark seeks back in the file for each number it reads as text.
+    "encoding": "UTF-8",
     "recursiveFileLookup": "true",
     "columnNameOfCorruptRecord": "broken_file",
     **STRICT_JSON,
@@ -145,6 +148,7 @@ def _file_records(entries: DataFrame, path: Column) -> DataFrame:
     folder = rf"/{_DATE_FOLDER}/{_HOUR_FOLDER}/[^/]*\z"
     located = entries.withColumns(
         {
+            **{name: F.col(name).try_cast("bigint") for name in _IDS},
             "run_date": F.regexp_extract(path, folder, 1),
             "run_hour": F.regexp_extract(path, folder, 2),
             "landed_at": F.col("ingested_at").try_cast("timestamp"),

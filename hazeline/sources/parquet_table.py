@@ -52,13 +52,14 @@ class ParquetTable:
         self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table by rows that do not depend on it."""
+        """Replace a derived table directly. If the job fails, it has to be run again."""
         self.recover()
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace an unpartitioned table by rows derived from `read_for_update`."""
+        """Replace an unpartitioned table, which stays as it is until all new rows are computed."""
+        self.recover()
         stage = storage.OwnFolder(self.spark, self._staging_root)
         rows.write.parquet(f"{stage.path}/rows")
         self._commit(stage, rows.schema)
