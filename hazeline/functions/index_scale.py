@@ -1,0 +1,52 @@
+"""A scale that turns the concentrations of different pollutants into comparable sub-indexes."""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazeline.errors import RefusedInput
+
+# Published scales have five to ten bands per pollutant.
+MOST_BANDS = 600
+
+
+class Band(NamedTuple):
+    """A stretch of concentrations, and the index at its two ends."""
+
+    pollutant: str
+    conc_low: float
+    conc_high: float
+    index_low: float
+    index_high: float
+
+
+@dataclass(frozen=True)
+class IndexScale:
+    """The bands of a scale. They become part of an expression, so rows are not joined to them."""
+
+    bands: tuple[Band, ...]
+
+    @classmethod
+    def from_table(cls, bands: DataFrame) -> "IndexScale":
+        rows = bands.select(*Band._fields).take(MOST_BANDS + 1)
+        if len(rows) > MOST_BANDS:
+            raise RefusedInput(f"an index scale may have at most {MOST_BANDS} bands")
+        return cls(tuple(sorted(Band(*row) for row in rows)))
+
+    def sub_index(self, pollutant: str, column: str | None = None) -> Column:
+        """The index of a pollutant's concentration, which stands in its own or the named column.
+
+        It lies on the straight line through the band and is level beyond the band's upper end. A
+        concentration that reaches no band has none.
+        """
+        value = f"`{column or pollutant}`"
+        cases = [
+            f"WHEN {value} >= {high!r}D THEN {top!r}D "
+            f"WHEN {value} >= {low!r}D "
+            f"THEN {bottom!r}D + {top - bottom!r}D * (({value} - {low!r}D) / {high - low!r}D)"
+            for name, low, high, bottom, top in reversed(self.bands)
+            if name == pollutant
+        ]
+        return F.expr(f"CASE {' '.join(cases)} END" if cases else "double(NULL)")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 SETTLED_DECIMALS = 6
+# ``rint`` takes halves to the even side, so values are first moved outwards in their last bits.
+_OUTWARDS = 1 + 2**-51
+_ARITHMETIC_BELOW = 1e6
 
 
 def finite(value: Column) -> Column:
@@ -26,18 +29,28 @@ def decimal_number(text: Column) -> Column:
 
 
 def settled(value: Column) -> Column:
-    """The value without the last-digit noise that the order of a distributed sum leaves.
+    """The value at six decimals, without the noise that the order of a distributed sum leaves.
 
     Means are settled before they are compared or rounded, so no result depends on partitioning.
     """
-    return F.round(value, SETTLED_DECIMALS)
+    return _round_in_steps(value, SETTLED_DECIMALS)
 
 
 def rounded(value: Column, decimals: int) -> Column:
     """The settled value at the given decimals, halves away from zero."""
-    return F.round(settled(value), decimals)
+    return _round_in_steps(value, SETTLED_DECIMALS, decimals)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into the closed range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def _round_in_steps(value: Column, *steps: int) -> Column:
+    """Spark's ``round`` prints each double and parses it again; arithmetic is far quicker."""
+    by_arithmetic = by_text = value
+    for decimals in steps:
+        # Adding zero turns the negative zero of a tiny negative value into a plain one.
+        by_arithmetic = F.rint(by_arithmetic * (10**decimals * _OUTWARDS)) / 10**decimals + 0.0
+        by_text = F.round(by_text, decimals)
+    return F.when(F.abs(value) < _ARITHMETIC_BELOW, by_arithmetic).otherwise(by_text)

@@ -17,22 +17,27 @@ MICROS_PER_SECOND = 1_000_000
 
 @dataclass(frozen=True)
 class TimeFormat:
-    """An exact text layout. The pattern checks the layout and Spark's cast checks the calendar.
+    """Exact text layouts of a time, in which ``0`` stands for any digit.
 
-    The SQL forms exist because catalog views must be defined as text.
+    Spark's cast checks the digits and the calendar, but also takes padding, signs, zones and
+    one-digit fields. None of those fits into a text of the layout's length that has its separators
+    in place and a digit at both ends. Every scan of silver runs this test, and it costs a fraction
+    of a regular expression. The SQL forms exist because catalog views must be defined as text.
     """
 
-    pattern: str
     sql_type: str
+    layouts: tuple[str, ...]
 
     def cast_sql(self, column: str) -> str:
         return f"try_cast(`{column}` AS {self.sql_type})"
 
     def matches_sql(self, column: str) -> str:
-        return rf"{self.cast_sql(column)} IS NOT NULL AND `{column}` RLIKE r'^{self.pattern}\z'"
+        text = f"`{column}`"
+        fits = " OR ".join(_fits_layout_sql(text, layout) for layout in self.layouts)
+        return f"({fits}) AND {text} >= '0001' AND {self.cast_sql(column)} IS NOT NULL"
 
     def matches(self, column: str) -> Column:
-        """Whether the text is a real time in exactly this layout; false for null."""
+        """Whether the text is a real time in exactly one of the layouts; false for null."""
         return F.expr(self.matches_sql(column))
 
     def parse(self, column: str) -> Column:
@@ -40,10 +45,24 @@ class TimeFormat:
         return F.when(self.matches(column), F.expr(self.cast_sql(column)))
 
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-ISO_DAY = TimeFormat(_DAY, "date")
-WALL_TIME = TimeFormat(_DAY + r"T\d\d:\d\d", "timestamp_ntz")
-LOOSE_WALL_TIME = TimeFormat(_DAY + r"[T ]\d\d:\d\d(:\d\d)?", "timestamp_ntz")
+def _fits_layout_sql(text: str, layout: str) -> str:
+    """The text is looked at as bytes, in which a place is found without decoding what precedes."""
+    separators = (
+        f"substr(binary({text}), {place}, 1) = binary('{mark}')"
+        for place, mark in enumerate(layout, start=1)
+        if mark != "0"
+    )
+    last = f"substr(binary({text}), -1)"
+    ends_in_digit = f"{last} >= binary('0') AND {last} <= binary('9')"
+    return " AND ".join([f"octet_length({text}) = {len(layout)}", *separators, ends_in_digit])
+
+
+ISO_DAY = TimeFormat("date", ("0000-00-00",))
+WALL_TIME = TimeFormat("timestamp_ntz", ("0000-00-00T00:00",))
+LOOSE_WALL_TIME = TimeFormat(
+    "timestamp_ntz",
+    ("0000-00-00T00:00", "0000-00-00T00:00:00", "0000-00-00 00:00", "0000-00-00 00:00:00"),
+)
 
 
 def archive_day(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Picking and matching rows by key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,17 +27,29 @@ def pick_per_key(
     return picked.select(*key, "_winner.*", *counts).select(*rows.columns, *counts)
 
 
+def is_among(value: Column, choices: Collection) -> Column:
+    """Like ``isin``, but a choice of `None` stands for null. Scans can use it to skip files."""
+    is_listed = value.isin([choice for choice in choices if choice is not None])
+    return is_listed | value.isNull() if any(choice is None for choice in choices) else is_listed
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`; null equals null."""
-    return _filter_by_key(rows, others, key, "left_semi")
+    return join_on(rows, others.select(*key), key, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`; null equals null."""
-    return _filter_by_key(rows, others, key, "left_anti")
+    return join_on(rows, others.select(*key), key, "left_anti")
 
 
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Adaptive execution splits a hot key on the left only, so `others` should not repeat keys."""
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+def join_on(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which null equals null. The key columns are those of `rows`.
+
+    Adaptive execution splits a hot key on the left only, so `others` should not repeat keys.
+    """
+    aliases = {name: f"_other_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(others.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

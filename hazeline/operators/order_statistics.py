@@ -1,17 +1,20 @@
-"""Exact quantiles and ranks of groups that are too large to sort in one task.
+"""Exact quantiles and ranks, also of groups that are too large to sort in one task.
 
-Values are put into buckets that keep their order, each about three percent wide. Bucket sizes
-tell how many values precede a bucket, so every bucket can be sorted on its own. Equal values are
-counted before that, and the number of buckets per group is bounded by the range of a double.
+For such a group, values are put into buckets that keep their order, each about three percent wide.
+Bucket sizes tell how many values precede a bucket, so every bucket can be sorted on its own. Equal
+values are counted before that, and the range of a double bounds the number of buckets per group.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.operators.keyed import join_on
+from hazeline.operators.skew import ROWS_PER_TASK, by_group_size
+
 _BUCKETS_PER_LOG_UNIT = 32
 
 
@@ -21,15 +24,15 @@ def nearest_rank(percent: int) -> Column:
 
 
 def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """The number of ``copies`` of each non-null value of each non-null key."""
-    present = rows.where(reduce(and_, (F.col(name).isNotNull() for name in (*key, value))))
+    """The number of ``copies`` of each non-null value of each key."""
+    present = rows.where(F.col(value).isNotNull())
     return present.groupBy(*key, value).agg(F.count("*").alias("copies"))
 
 
 def values_at_ranks(
     counts: DataFrame, key: Sequence[str], value: str, ranks: Mapping[str, Column]
 ) -> DataFrame:
-    """Per non-null key of `value_counts`: ``value_count``, and the value at each named rank.
+    """Per key of `value_counts`, of any size: ``value_count``, and the value at each named rank.
 
     Ranks count from 1 in ascending order and are expressions over ``value_count``. Only the
     buckets that hold a wanted rank are sorted at all.
@@ -47,28 +50,74 @@ def values_at_ranks(
     )
 
 
+def column_quantiles(
+    rows: DataFrame, key: str, ranks: Mapping[str, Column], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """`values_at_ranks` per key for each other column, which ``column_name`` names."""
+    columns = [name for name in rows.columns if name != key]
+
+    def by_sorting(ordinary: DataFrame) -> DataFrame:
+        in_order = (
+            F.struct(
+                F.lit(name).alias("column_name"), F.sort_array(F.collect_list(name)).alias("values")
+            )
+            for name in columns
+        )
+        return (
+            ordinary.groupBy(key)
+            .agg(F.array(*in_order).alias("columns"))
+            .select(key, F.inline("columns"))
+            .withColumn("value_count", F.size("values").cast("bigint"))
+            .where(F.col("value_count") > 0)
+            .withColumns({name: F.col("values")[rank - 1] for name, rank in ranks.items()})
+            .drop("values")
+        )
+
+    def by_counting(huge: DataFrame) -> DataFrame:
+        series = (key, "column_name")
+        values = huge.select(key, F.explode(F.map_from_arrays(F.lit(columns), F.array(*columns))))
+        counts = value_counts(values.toDF(*series, "value"), series, "value")
+        return values_at_ranks(counts, series, "value", ranks)
+
+    return by_group_size(
+        rows, key, within_task=by_sorting, across_tasks=by_counting, limit=rows_per_task
+    )
+
+
 def medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Per non-null key: ``value_count`` and the ``median``, the mean of the middle two if even."""
+    """Per key of any size: ``value_count`` and the ``median``, between the middle two if even."""
     middle = {"_low": F.expr("(value_count + 1) DIV 2"), "_high": F.expr("value_count DIV 2 + 1")}
     found = values_at_ranks(value_counts(rows, key, value), key, value, middle)
     return found.select(*key, "value_count", ((F.col("_low") + F.col("_high")) / 2).alias("median"))
 
 
 def with_descending_rank(
-    rows: DataFrame, key: Sequence[str], score: Column, alias: str
+    rows: DataFrame,
+    key: Sequence[str],
+    score: Column,
+    alias: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add one plus the number of the key's rows with a greater score, so that ties share a rank."""
-    scored = rows.withColumn("_order", -score)
-    counts = value_counts(scored, key, "_order").withColumn("_bucket", _bucket(F.col("_order")))
-    rank = (F.col("_last_rank") - F.col("copies") + 1).cast("int").alias(alias)
-    ranks = _placed(counts, _buckets(counts, key), key, "_order").select(*key, "_order", rank)
-    return scored.join(ranks, [*key, "_order"], "left").select(*rows.columns, alias)
+
+    def by_sorting(ordinary: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(*key).orderBy(score.desc()))
+        return ordinary.withColumn(alias, F.when(score.isNotNull(), rank))
+
+    def by_counting(huge: DataFrame) -> DataFrame:
+        scored = huge.withColumn("_order", -score)
+        counts = value_counts(scored, key, "_order").withColumn("_bucket", _bucket(F.col("_order")))
+        rank = (F.col("_last_rank") - F.col("copies") + 1).cast("int").alias(alias)
+        ranks = _placed(counts, _buckets(counts, key), key, "_order").select(*key, "_order", rank)
+        return join_on(scored, ranks, [*key, "_order"], "left").drop("_order")
+
+    return by_group_size(
+        rows, key[0], within_task=by_sorting, across_tasks=by_counting, limit=rows_per_task
+    )
 
 
 def _bucket(value: Column) -> Column:
-    magnitude = F.signum(value) * F.log1p(F.abs(value))
-    # Declared non-null, a join on it adds no filter, and both sides go on sharing one shuffle.
-    return F.coalesce(F.floor(magnitude * _BUCKETS_PER_LOG_UNIT), F.lit(0))
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
 
 
 def _buckets(counts: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,5 +135,5 @@ def _buckets(counts: DataFrame, key: Sequence[str]) -> DataFrame:
 def _placed(counts: DataFrame, buckets: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The counted values of the given buckets, each with the rank of its last copy."""
     within_bucket = F.sum("copies").over(Window.partitionBy(*key, "_bucket").orderBy(value))
-    joined = counts.join(buckets, [*key, "_bucket"])
+    joined = join_on(counts, buckets, [*key, "_bucket"])
     return joined.withColumn("_last_rank", F.col("_before") + within_bucket)

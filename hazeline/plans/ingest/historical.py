@@ -43,12 +43,12 @@ def has_measure() -> Column:
     return F.coalesce(*ARCHIVE_MEASURES).isNotNull()
 
 
-def line_counts() -> list[Column]:
+def line_counts(is_kept: Column) -> list[Column]:
     """The aggregates of a `DeliveryReport` over parsed lines."""
     return [
         F.count("*").alias("row_count"),
-        F.count_if(~has_measure()).alias("all_null_count"),
-        F.count_if(has_measure() & F.col("date").isNull()).alias("undated_count"),
+        F.count_if(~is_kept).alias("all_null_count"),
+        F.count_if(is_kept & F.col("date").isNull()).alias("undated_count"),
     ]
 
 
@@ -69,7 +69,8 @@ def replace_history(
     if (parsed.where(has_measure()) if require_measures else lines).isEmpty():
         raise RefusedInput("the archive delivery has no usable line")
     counts = Observation()
-    silver.rewrite(stamped(parsed.observe(counts, *line_counts()).where(has_measure()), loaded_at))
+    kept = parsed.observe(counts, *line_counts(has_measure())).where(has_measure())
+    silver.rewrite(stamped(kept, loaded_at))
     report = DeliveryReport(**counts.get)
     log.info("historical silver is replaced: %s", report)
     return report
@@ -116,7 +117,7 @@ def merge_history(
     values do.
     """
     with cached(parse_lines(lines)) as parsed:
-        report = DeliveryReport(*parsed.agg(*line_counts()).first())
+        report = DeliveryReport(*parsed.agg(*line_counts(has_measure())).first())
         if report.row_count == 0:
             raise RefusedInput("the archive delivery has no line")
         if report.all_null_count or report.undated_count:

@@ -1,6 +1,8 @@
 """Landing: fetched API answers become flat bronze records, one per station and run hour."""
 
 import logging
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +14,16 @@ from hazeline.operators.documents import with_json_object
 from hazeline.operators.keyed import pick_per_key
 from hazeline.schemas import MEASURES, POSITION, RUN, typed
 from hazeline.sources import bronze
+from hazeline.sources.bronze import RunHour
 from hazeline.sources.dataset import read_table
 from hazeline.sources.frames import cached
-from hazeline.sources.storage import scratch_folder
+from hazeline.sources.storage import checkpointed, scratch_folder
 
 log = logging.getLogger(__name__)
 
 OUTCOMES = ("unreadable", "no_current", "succeeded")
-ANSWER_SCHEMA = (
-    f"{typed(POSITION, 'string')}, current struct<time string, {typed(MEASURES, 'string')}>"
-)
+_RECORD_KEY = ("station_id", *RUN)
+_RECORD = (*_RECORD_KEY, "city_id", "ingested_at", "observed_at", *POSITION, *MEASURES)
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,13 @@ class LandingReport:
         return self.unreadable + self.no_current
 
 
-def parse_fetches(payloads: DataFrame) -> DataFrame:
-    """Each fetch with its run folder, its outcome and its answer's fields, still as text."""
-    parsed = with_json_object(payloads, "body", ANSWER_SCHEMA, "answer")
+def parse_fetches(
+    payloads: DataFrame, top_level: Sequence[str] = POSITION, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Each fetch with its run folder, its outcome, and its answer's time and named numbers."""
+    current = f"current struct<{typed(('time', *measures), 'string')}>"
+    schema = ", ".join([*(f"{name} string" for name in top_level), current])
+    parsed = with_json_object(payloads, "body", schema, "answer")
     outcome = (
         F.when(F.col("answer").isNull(), "unreadable")
         .when(F.col("answer.current").isNull(), "no_current")
@@ -49,8 +55,8 @@ def parse_fetches(payloads: DataFrame) -> DataFrame:
         **bronze.run_columns(utc_hour_number(F.col("run_started_at"))),
         "outcome": outcome,
         "observed_at": F.col("answer.current.time"),
-        **{name: F.col(f"answer.{name}") for name in POSITION},
-        **{name: F.col(f"answer.current.{name}") for name in MEASURES},
+        **{name: decimal_number(F.col(f"answer.{name}")) for name in top_level},
+        **{name: decimal_number(F.col(f"answer.current.{name}")) for name in measures},
     }
     return parsed.withColumns(fields).drop("body", "answer")
 
@@ -58,26 +64,26 @@ def parse_fetches(payloads: DataFrame) -> DataFrame:
 def records_to_land(fetches: DataFrame) -> DataFrame:
     """The flat record of each station's last successful fetch in each run hour."""
     succeeded = fetches.where(F.col("outcome") == "succeeded")
-    latest = pick_per_key(succeeded, ["station_id", *RUN], ["fetched_at", "fetch_id"])
-    return latest.select(
-        "station_id",
-        *RUN,
-        "city_id",
-        F.col("fetched_at").alias("ingested_at"),
-        "observed_at",
-        *(decimal_number(F.col(name)).alias(name) for name in (*POSITION, *MEASURES)),
-    )
+    records = succeeded.withColumnRenamed("fetched_at", "ingested_at").select(*_RECORD, "fetch_id")
+    return pick_per_key(records, _RECORD_KEY, ["ingested_at", "fetch_id"]).drop("fetch_id")
 
 
 def land(payloads: DataFrame, bronze_root: str) -> LandingReport:
     """Land fetches in their run folders and report the failed ones.
 
-    A run folder is replaced as a whole, so a rerun adds nothing, and `payloads` must hold all
-    fetches of the run hours that it touches.
+    A record replaces the one that its station has in that folder, unless that one was fetched
+    later. So a rerun adds nothing, and a run may be landed in several parts, in any order.
     """
     with cached(parse_fetches(payloads)) as fetches:
-        report = LandingReport(**dict(fetches.groupBy("outcome").count().collect()))
-        bronze.write_records(records_to_land(fetches), bronze_root)
+        outcomes, runs = Counter(), set()
+        for day, hour, outcome, count in fetches.groupBy(*RUN, "outcome").count().collect():
+            outcomes[outcome] += count
+            if outcome == "succeeded":
+                runs.add(RunHour(day, hour))
+        if runs:
+            records = _with_earlier_records(records_to_land(fetches), bronze_root, runs)
+            bronze.write_records(records, bronze_root)
+    report = LandingReport(**outcomes)
     if report.failed:
         log.warning("%d fetches landed nothing: %s", report.failed, report)
     return report
@@ -85,11 +91,24 @@ def land(payloads: DataFrame, bronze_root: str) -> LandingReport:
 
 def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
     """All landed records, as `records_to_land` made them."""
-    records = bronze.read_records(spark, bronze.find_run_folders(spark, bronze_root))
-    ingested_at = F.col("landed_at").alias("ingested_at")
-    return records.where("readable").select(
-        "station_id", *RUN, "city_id", ingested_at, "observed_at", *POSITION, *MEASURES
-    )
+    return _read_folders(spark, bronze.find_run_folders(spark, bronze_root))
+
+
+def _with_earlier_records(records: DataFrame, bronze_root: str, runs: set[RunHour]) -> DataFrame:
+    """New records merged with what the folders that they will replace hold."""
+    spark = records.sparkSession
+    found = bronze.find_run_folders(spark, bronze_root, min(runs), max(runs))
+    replaced = found.keys() & {run.folder(bronze_root) for run in runs}
+    if not replaced:
+        return records
+    earlier = _read_folders(spark, replaced).withColumn("is_new", F.lit(False))
+    both = records.withColumn("is_new", F.lit(True)).unionByName(earlier)
+    return checkpointed(pick_per_key(both, _RECORD_KEY, ["ingested_at", "is_new"]).drop("is_new"))
+
+
+def _read_folders(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    records = bronze.read_records(spark, folders).where("readable")
+    return records.withColumnRenamed("landed_at", "ingested_at").select(*_RECORD)
 
 
 def land_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

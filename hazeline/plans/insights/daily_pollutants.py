@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import PARTICULATE_LIMITS
+from hazeline.functions.index_scale import IndexScale
 from hazeline.functions.numbers import non_negative, settled
 from hazeline.plans.warehouse.marts import read_daily_pollutants
 from hazeline.schemas import CITY_DAY, POLLUTANTS
@@ -60,29 +61,24 @@ def exceedances(
     )
 
 
-def dominant_pollutants(pollutant_rows: DataFrame, bands: DataFrame) -> DataFrame:
-    """Per city day, the pollutant that stands highest on the common scale that `bands` define."""
-    concentrations = (
-        pollutant_rows.groupBy(*CITY_DAY)
-        .agg(*(F.avg(non_negative(F.col(name))).alias(name) for name in POLLUTANTS))
-        .unpivot(list(CITY_DAY), list(POLLUTANTS), "pollutant", "concentration")
-    )
-    scale = Window.partitionBy("pollutant").orderBy("conc_low")
-    reaches = bands.withColumn("next_low", F.lead("conc_low").over(scale))
-    concentration, next_low = F.col("concentration"), F.col("next_low")
-    in_band = (concentration >= F.col("conc_low")) & (next_low.isNull() | (concentration < next_low))
-    indexed = concentrations.join(reaches, "pollutant").where(in_band)
+def dominant_pollutants(pollutant_rows: DataFrame, scale: IndexScale) -> DataFrame:
+    """Per city day, the pollutant that stands highest on the scale; of equals the first by name."""
+    means = (F.avg(non_negative(F.col(name))).alias(name) for name in POLLUTANTS)
+    indexes = {f"{name}_index": scale.sub_index(name) for name in POLLUTANTS}
+    days = pollutant_rows.groupBy(*CITY_DAY).agg(*means).withColumns(indexes)
+    highest = days.select(*CITY_DAY, F.inline(F.array(F.least(*map(_candidate, POLLUTANTS)))))
+    return highest.where(F.col("pollutant").isNotNull()).drop("order")
 
-    highest_first = Window.partitionBy(*CITY_DAY).orderBy(settled(_sub_index()).desc(), "pollutant")
-    highest = indexed.withColumn("place", F.row_number().over(highest_first)).where("place = 1")
-    return highest.select(*CITY_DAY, "pollutant", "concentration", _sub_index().alias("sub_index"))
 
-
-def _sub_index() -> Column:
-    """The index on the straight line through a band, and level beyond the band's upper end."""
-    share = (F.col("concentration") - F.col("conc_low")) / (F.col("conc_high") - F.col("conc_low"))
-    on_line = F.col("index_low") + (F.col("index_high") - F.col("index_low")) * share
-    return F.when(share < 1, on_line).otherwise(F.col("index_high"))
+def _candidate(pollutant: str) -> Column:
+    index = F.col(f"{pollutant}_index")
+    candidate = F.struct(
+        (-settled(index)).alias("order"),
+        F.lit(pollutant).alias("pollutant"),
+        F.col(pollutant).alias("concentration"),
+        index.alias("sub_index"),
+    )
+    return F.when(index.isNotNull(), candidate)
 
 
 def pollutant_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +93,5 @@ def particulate_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_pollutant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollutant that dominates each city day."""
-    bands = read_table(spark, data_dir, "index_bands")
-    return dominant_pollutants(read_daily_pollutants(spark, data_dir), bands)
+    scale = IndexScale.from_table(read_table(spark, data_dir, "index_bands"))
+    return dominant_pollutants(read_daily_pollutants(spark, data_dir), scale)

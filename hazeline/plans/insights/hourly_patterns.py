@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import non_negative
 from hazeline.functions.times import minute_number
-from hazeline.operators.order_statistics import nearest_rank, value_counts, values_at_ranks
+from hazeline.operators.order_statistics import column_quantiles, nearest_rank
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.schemas import POLLUTANTS
 
@@ -24,18 +24,12 @@ def weekly_cycle(readings: DataFrame) -> DataFrame:
     )
 
 
-def concentrations(readings: DataFrame) -> DataFrame:
-    """One row per reading and pollutant with a usable ``value``."""
-    long_form = readings.unpivot("city_id", list(POLLUTANTS), "pollutant", "value")
-    return long_form.where(F.col("value") >= 0)
-
-
 def exact_percentiles(readings: DataFrame, percents: Sequence[int] = (50, 90, 98)) -> DataFrame:
     """Per city and pollutant, percentiles that are exact and are values that occur."""
-    key = ("city_id", "pollutant")
+    usable = readings.select("city_id", *(non_negative(F.col(n)).alias(n) for n in POLLUTANTS))
     ranks = {f"p{percent}": nearest_rank(percent) for percent in percents}
-    counts = value_counts(concentrations(readings), key, "value")
-    return values_at_ranks(counts, key, "value", {**ranks, "max_value": nearest_rank(100)})
+    found = column_quantiles(usable, "city_id", {**ranks, "max_value": nearest_rank(100)})
+    return found.withColumnRenamed("column_name", "pollutant")
 
 
 def correlations(readings: DataFrame) -> DataFrame:
@@ -88,12 +82,16 @@ def trailing_pm2_5(readings: DataFrame, hours: int = 24) -> DataFrame:
 def _trailing(totals: DataFrame, key: Sequence[str], hours: int, prefix: str) -> DataFrame:
     minute = minute_number(F.col("observed_at"))
     frame = Window.partitionBy(*key).orderBy("minute").rangeBetween(1 - hours * 60, 0)
-    count = F.sum("count").over(frame)
-    return totals.withColumn("minute", minute).select(
-        *key,
-        "observed_at",
-        count.alias(f"{prefix}_count"),
-        (F.sum("total").over(frame) / count).alias(f"{prefix}_mean"),
+    sums = {name: F.sum(name).over(frame) for name in ("count", "total")}
+    return (
+        totals.withColumn("minute", minute)
+        .withColumns(sums)
+        .select(
+            *key,
+            "observed_at",
+            F.col("count").alias(f"{prefix}_count"),
+            (F.col("total") / F.col("count")).alias(f"{prefix}_mean"),
+        )
     )
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import hour_number
+from hazeline.operators.skew import by_group_size
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.sources.storage import checkpointed
 
 PASSES = 10
-READINGS_PER_TASK = 1_000_000
+# A task holds at most 28 bytes per reading, so this is about the size of one input split.
+READINGS_PER_TASK = 4_000_000
 
 _STATION = ["city_id", "station_id"]
 _HOUR = ["city_id", "hour"]
@@ -30,16 +32,19 @@ def fit_station_bias(
     Cities do not affect each other. One with at most `readings_per_task` readings is fitted inside
     a task; a larger one is fitted by joins and aggregates over the whole cluster.
     """
-    usable = readings.where(F.col("pm2_5") > 0)
-    sizes = usable.groupBy("city_id").count()
-    large = checkpointed(sizes.where(F.col("count") > readings_per_task).select("city_id"))
-    cells = usable.groupBy(*_STATION, hour_number(F.col("observed_at")).alias("hour")).agg(
-        F.log(F.avg("pm2_5")).alias("y")
+    return by_group_size(
+        readings.where(F.col("pm2_5") > 0),
+        "city_id",
+        within_task=lambda ordinary: _fit_within_tasks(_cells(ordinary), passes),
+        across_tasks=lambda huge: _fit_by_joins(_cells(huge), passes),
+        limit=readings_per_task,
     )
-    if large.isEmpty():
-        return _fit_within_tasks(cells, passes)
-    small_cities = _fit_within_tasks(cells.join(large, "city_id", "left_anti"), passes)
-    return small_cities.unionByName(_fit_by_joins(cells.join(large, "city_id", "left_semi"), passes))
+
+
+def _cells(readings: DataFrame) -> DataFrame:
+    """The log mean ``y`` of each station and numbered clock hour."""
+    hour = hour_number(F.col("observed_at")).alias("hour")
+    return readings.groupBy(*_STATION, hour).agg(F.log(F.avg("pm2_5")).alias("y"))
 
 
 def _fit_within_tasks(cells: DataFrame, passes: int) -> DataFrame:

@@ -7,7 +7,7 @@ from hazeline.functions.numbers import decimal_number
 from hazeline.functions.times import HOURS_PER_DAY, archive_day
 from hazeline.operators.documents import with_json_object
 from hazeline.operators.series import expand_range
-from hazeline.plans.ingest.historical import line_counts, parse_lines
+from hazeline.plans.ingest.historical import has_measure, line_counts, parse_lines
 from hazeline.plans.ingest.hourly import folder_counts, folder_verdict
 from hazeline.plans.ingest.landing import OUTCOMES, parse_fetches
 from hazeline.schemas import RUN
@@ -15,13 +15,14 @@ from hazeline.sources import bronze
 from hazeline.sources.archive import ARCHIVE_COLUMNS
 from hazeline.sources.dataset import read_table
 from hazeline.sources.frames import literal_frame
+from hazeline.sources.storage import checkpointed
 
 
 def summarise_fetches(payloads: DataFrame) -> DataFrame:
     """Per city and UTC run date: how the fetches ended, and the runs retried or lost."""
     day = ("city_id", "run_date")
     runs = (
-        parse_fetches(payloads)
+        parse_fetches(payloads, top_level=(), measures=())
         .withColumn("run_date", F.col("run_date").cast("date"))
         .groupBy(*day, "station_id", "run_started_at")
         .agg(
@@ -44,36 +45,35 @@ def judge_run_hours(uploads: DataFrame) -> DataFrame:
     span = uploads.agg(F.min(number).alias("first"), F.max(number).alias("last"))
     hours = expand_range(span, F.col("first"), F.col("last"), "number")
     expected = hours.withColumns(bronze.run_columns(F.col("number"))).select(*RUN)
-    counted = expected.join(folder_counts(bronze.parse_uploads(uploads)), list(RUN), "left")
+    records = bronze.parse_uploads(uploads, numbers=["us_aqi"])
+    counted = expected.join(folder_counts(records), list(RUN), "left")
     return counted.fillna(0).withColumn("verdict", folder_verdict())
 
 
 def field_types(uploads: DataFrame) -> DataFrame:
     """Per run date, the top-level keys of the valid uploads and the JSON types they come in."""
     checked = with_json_object(uploads, "body", "observed_at string", "record")
-    fields = F.from_json("body", "map<string, variant>")
-    typed_fields = F.transform(
-        F.map_entries(fields),
-        lambda entry: F.struct(
-            entry["key"].alias("field"), _json_type(entry["key"], entry["value"]).alias("json_type")
-        ),
-    )
-    # Nearly all files share a few layouts, so they are counted by layout before it is unfolded.
-    layouts = (
-        checked.where(F.col("record").isNotNull())
-        .groupBy("run_date", typed_fields.alias("layout"))
-        .agg(F.count("*").alias("files"))
+    valid = checked.where(F.col("record").isNotNull())
+    document = F.try_parse_json(F.col("body").outer())
+    fields = valid.lateralJoin(uploads.sparkSession.tvf.variant_explode_outer(document))
+    json_type = _json_type(F.col("key"), F.col("value")).alias("json_type")
+    # A file is counted by its first field, or by the one null row that an empty object gives.
+    counts = checkpointed(
+        fields.groupBy("run_date", F.col("key").alias("field"), json_type).agg(
+            F.count("*").alias("files"), F.count_if(F.zeroifnull("pos") == 0).alias("firsts")
+        )
     )
-    valid = layouts.groupBy("run_date").agg(F.sum("files").alias("valid_files"))
-    unfolded = layouts.select("run_date", F.inline("layout"), "files")
-    counted = unfolded.groupBy("run_date", "field", "json_type").agg(F.sum("files").alias("files"))
-    share = F.col("files") / F.col("valid_files")
-    return counted.join(valid, "run_date").withColumn("share", share).drop("valid_files")
+    totals = counts.groupBy("run_date").agg(F.sum("firsts").alias("valid_files"))
+    share = (F.col("files") / F.col("valid_files")).alias("share")
+    named = counts.where(F.col("field").isNotNull()).join(totals, "run_date")
+    return named.select("run_date", "field", "json_type", "files", share)
 
 
 def judge_delivery(lines: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city, the archive lines received, dropped and undated; a city without lines is empty."""
-    counts = parse_lines(lines).groupBy("city_id").agg(*line_counts())
+    # As a column of its own, the test stops parsing a line at its first number.
+    judged = parse_lines(lines).select("city_id", "date", has_measure().alias("has_measure"))
+    counts = judged.groupBy("city_id").agg(*line_counts(F.col("has_measure")))
     return (
         counts.join(cities.select("city_id"), "city_id", "full")
         .fillna(0)

@@ -1,6 +1,6 @@
 """The ten data tests of the warehouse, and listings of the rows that fail them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,13 +43,12 @@ def unique_city_day(model: str) -> DataTest:
     return DataTest(model, "observed_at_unique", repeated, per=CITY_DAY)
 
 
-REQUIRED_COLUMNS = (
-    ("stg_hourly", "observed_at"),
-    ("stg_historical", "observed_at"),
-    ("mart_daily_aqi", "observed_at"),
-    ("mart_daily_aqi", "us_aqi"),
-    ("mart_pollutants", "observed_at"),
-)
+REQUIRED_COLUMNS = {
+    "stg_hourly": ("observed_at",),
+    "stg_historical": ("observed_at",),
+    "mart_daily_aqi": ("observed_at", "us_aqi"),
+    "mart_pollutants": ("observed_at",),
+}
 UNIQUE_DAYS = (unique_city_day("mart_daily_aqi"), unique_city_day("mart_pollutants"))
 AQI_RANGE = DataTest("mart_daily_aqi", "aqi_range", f"us_aqi NOT BETWEEN {AQI_MIN} AND {AQI_MAX}")
 CATEGORY_ACCEPTED = DataTest(
@@ -59,7 +58,7 @@ NON_NEGATIVE = DataTest(
     "mart_pollutants", "non_negative", " OR ".join(f"{name} < 0" for name in POLLUTANTS)
 )
 DATA_TESTS = (
-    *(not_null(model, column) for model, column in REQUIRED_COLUMNS),
+    *(not_null(model, column) for model, columns in REQUIRED_COLUMNS.items() for column in columns),
     *UNIQUE_DAYS,
     AQI_RANGE,
     CATEGORY_ACCEPTED,
@@ -90,6 +89,17 @@ def count_rows_and_failures(
     return dict(_stacked(counts).collect())
 
 
+def null_cells(model: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each null in the given columns of a model, all found in one scan."""
+    null_columns = (F.when(F.col(name).isNull(), name) for name in columns)
+    return rows.where(" OR ".join(not_null(model, name).fails_when for name in columns)).select(
+        F.lit(model).alias("model"),
+        F.explode(F.array_compact(F.array(*null_columns))).alias("column_name"),
+        "city_id",
+        F.col("observed_at").cast("date").alias("observed_on"),
+    )
+
+
 def _counted(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     counts = (
         F.struct(F.lit(node).alias("node"), F.count_if(F.expr(condition)).alias("row_count"))
@@ -105,15 +115,8 @@ def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of staging and marts in which a required column is null."""
     return _stacked(
-        not_null(model, column)
-        .failures(_MODEL_READERS[model](spark, data_dir))
-        .select(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            "city_id",
-            F.col("observed_at").cast("date").alias("observed_on"),
-        )
-        for model, column in REQUIRED_COLUMNS
+        null_cells(model, _MODEL_READERS[model](spark, data_dir), columns)
+        for model, columns in REQUIRED_COLUMNS.items()
     )
 
 

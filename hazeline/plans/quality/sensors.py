@@ -1,14 +1,18 @@
 """Faulty PM2.5 sensors: those that are stuck, and those that disagree with their city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import settled
 from hazeline.functions.times import hour_number, hour_start
+from hazeline.operators.keyed import join_on
 from hazeline.operators.order_statistics import medians
 from hazeline.operators.series import with_run_id
+from hazeline.operators.skew import ROWS_PER_TASK, by_group_size
 from hazeline.plans.warehouse.staging import read_readings
 
+_CITY_HOUR = ("city_id", "hour")
+
 
 def stuck_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """The runs of consecutive clock hours in which a station reported one and the same value."""
@@ -24,15 +28,27 @@ def stuck_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     return long_runs.select("station_id", "first_hour", "last_hour", "hours", "pm2_5")
 
 
-def peer_outliers(readings: DataFrame, factor: float = 2.0, min_stations: int = 3) -> DataFrame:
-    """The station hours that are more than `factor` above or below their city's median."""
-    city_hour = ["city_id", "hour"]
-    peaks = _hourly_peaks(readings, "city_id", "station_id")
-    judged = medians(peaks, city_hour, "pm2_5").where(
-        (F.col("value_count") >= min_stations) & (F.col("median") > 0)
+def peer_outliers(
+    readings: DataFrame,
+    factor: float = 2.0,
+    min_stations: int = 3,
+    stations_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """The station hours that are more than `factor` above or below their city's median.
+
+    A city hour holds one value per station, so the city's stations bound its size.
+    """
+    peaks = by_group_size(
+        _hourly_peaks(readings, "city_id", "station_id"),
+        "city_id",
+        within_task=_with_median_by_window,
+        across_tasks=lambda huge: join_on(huge, medians(huge, _CITY_HOUR, "pm2_5"), _CITY_HOUR),
+        limit=stations_per_task,
+        members=readings.select("city_id", "station_id").distinct(),
     )
+    judged = peaks.where((F.col("value_count") >= min_stations) & (F.col("median") > 0))
     ratio = settled(F.try_divide("pm2_5", "median"))
-    outliers = peaks.join(judged, city_hour).where(~ratio.between(1 / factor, factor))
+    outliers = judged.where(~ratio.between(1 / factor, factor))
     return outliers.select(
         "city_id",
         "station_id",
@@ -43,6 +59,13 @@ def peer_outliers(readings: DataFrame, factor: float = 2.0, min_stations: int =
     )
 
 
+def _with_median_by_window(peaks: DataFrame) -> DataFrame:
+    peers = Window.partitionBy(*_CITY_HOUR)
+    return peaks.withColumns(
+        {"value_count": F.count("*").over(peers), "median": F.median("pm2_5").over(peers)}
+    )
+
+
 def _hourly_peaks(readings: DataFrame, *key: str) -> DataFrame:
     """The greatest value per key and numbered clock hour, on which repeats have no effect."""
     return (

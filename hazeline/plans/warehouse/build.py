@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from hazeline.plans.quality.data_tests import DATA_TESTS, DataTest, count_rows_a
 from hazeline.plans.warehouse import marts, staging
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import table_path
-from hazeline.sources.frames import literal_frame
+from hazeline.sources.frames import literal_frame, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -56,20 +57,14 @@ def build_warehouse(
     A failed staging test leaves the marts as they were. A failed mart test leaves the new mart in
     place, where its rows can be inspected.
     """
-    archive_days = staging.HISTORICAL.publish(warehouse, historical_path, strict=strict)
-    readings = staging.HOURLY.publish(warehouse, hourly_path, strict=strict)
-    views = {staging.HISTORICAL.name: archive_days, staging.HOURLY.name: readings}
+    views = _publish_views(warehouse, historical_path, hourly_path, strict)
     outcomes = _tested(views, tests)
 
     if BuildReport(outcomes).failed_tests:
         skipped = [*MARTS, *(test.node for test in tests if test.model in MARTS)]
         outcomes += [Outcome(node, "skipped") for node in skipped]
     else:
-        tables = {
-            name: marts.store_mart(warehouse, name, model(archive_days, readings))
-            for name, model in MARTS.items()
-        }
-        outcomes += _tested(tables, tests)
+        outcomes += _tested(_replace_marts(warehouse, views), tests)
 
     for outcome in outcomes:
         level = logging.WARNING if outcome.status in ("fail", "skipped") else logging.INFO
@@ -97,6 +92,26 @@ def backfill(
     return delivery, build_warehouse(warehouse, historical_path, hourly_path)
 
 
+def _publish_views(
+    warehouse: Warehouse, historical_path: str, hourly_path: str, strict: bool
+) -> dict[str, DataFrame]:
+    sources = {staging.HISTORICAL: historical_path, staging.HOURLY: hourly_path}
+    jobs = {
+        model.name: partial(model.publish, warehouse, path, strict=strict)
+        for model, path in sources.items()
+    }
+    return side_by_side(warehouse.spark, jobs)
+
+
+def _replace_marts(warehouse: Warehouse, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    feeds = views[staging.HISTORICAL.name], views[staging.HOURLY.name]
+    jobs = {
+        name: partial(marts.store_mart, warehouse, name, model(*feeds))
+        for name, model in MARTS.items()
+    }
+    return side_by_side(warehouse.spark, jobs)
+
+
 def _tested(models: dict[str, DataFrame], tests: tuple[DataTest, ...]) -> list[Outcome]:
     counts = count_rows_and_failures(models, tests)
     outcomes = []

@@ -6,11 +6,12 @@ that wrote it had read. The greatest of these is the table's position. Since pos
 change in the same write, a stop can neither lose a reading nor count it twice.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.keyed import join_on, not_matching
 from hazeline.plans.warehouse import marts
 from hazeline.plans.warehouse.staging import read_archive_days, read_readings
 from hazeline.schemas import CITY_DAY, typed
@@ -18,11 +19,12 @@ from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.storage import checkpointed, scratch_folder
 
+_CITY = ("city_id",)
 _TOTALS = (*marts.AQI_SUMS, *marts.AQI_COUNTS)
 _SCHEMA = (
     "city_id bigint, observed_at date, us_aqi double, european_aqi double, us_aqi_7d_avg double, "
-    f"aqi_category string, {typed(marts.AQI_SUMS, 'double')}, {typed(marts.AQI_COUNTS, 'bigint')}, "
-    "read_until timestamp, month date"
+    f"aqi_category string, {typed(marts.AQI_SUMS, 'double')}, "
+    f"{typed(marts.AQI_COUNTS, 'bigint')}, read_until timestamp, month date"
 )
 REFRESH_TIMES = (
     datetime.fromisoformat("2025-03-10T00:00+00:00"),
@@ -50,29 +52,42 @@ def refresh_daily_aqi(
         archive_days = archive_days.limit(0)
     if until is not None:
         readings = readings.where(F.col("ingested_at") < until)
-    last_load = readings.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-    if position is not None and last_load is None:
-        return
-
-    bookkeeping = {
-        "read_until": F.timestamp_micros(F.lit(0 if last_load is None else last_load + 1)),
-        "month": F.trunc("observed_at", "month"),
-    }
-    with cached(marts.aqi_totals(archive_days, readings)) as added:
-        days = marts.with_aqi_values(added) if position is None else _affected_days(stored, added)
+
+    with cached(marts.aqi_totals(archive_days, readings)) as totals:
+        span = totals.agg(F.min("observed_at"), F.unix_micros(F.max("last_load")))
+        first_day, last_load = span.first()
+        if first_day is None:
+            return
+        added = totals.drop("last_load")
+        if position is None:
+            days = marts.with_aqi_values(added)
+        else:
+            days = _affected_days(_nearby_days(stored, added, first_day), added)
+        bookkeeping = {
+            "read_until": F.timestamp_micros(F.lit(0 if last_load is None else last_load + 1)),
+            "month": F.trunc("observed_at", "month"),
+        }
         table.upsert(days.withColumns(bookkeeping), CITY_DAY)
 
 
-def _affected_days(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The days that gained readings and the rows whose rolling mean reaches back to them."""
+def _nearby_days(stored: DataFrame, added: DataFrame, first_day: date) -> DataFrame:
+    """The changed cities' stored totals, from at least six rows before their first change on.
+
+    For nearly every city those rows lie in the changed months or the one before. Older months are
+    searched only for the cities that are new or come back from a long gap.
+    """
+    horizon = F.add_months(F.trunc(F.lit(first_day.isoformat()), "month"), -1)
     first_changes = added.groupBy("city_id").agg(F.min("observed_at").alias("first_change"))
-    history = stored.select(*CITY_DAY, *_TOTALS).join(first_changes, "city_id")
-    is_earlier = F.col("observed_at") < F.col("first_change")
-    # Spark applies this limit inside each scan task too, so old history is not shuffled.
-    age = F.row_number().over(Window.partitionBy("city_id").orderBy(F.desc("observed_at")))
-    lead_in = history.where(is_earlier).withColumn("age", age).where(f"age < {marts.ROLLING_ROWS}")
-    nearby = lead_in.drop("age").unionByName(history.where(~is_earlier)).drop("first_change")
+    recent = join_on(stored.where(F.col("month") >= horizon), first_changes, _CITY)
+    lead_ins = recent.where(F.col("observed_at") < F.col("first_change")).groupBy("city_id").count()
+    complete = lead_ins.where(F.col("count") >= marts.ROLLING_ROWS - 1)
+    incomplete = not_matching(first_changes, complete, _CITY)
+    older = join_on(stored.where(F.col("month") < horizon), incomplete, _CITY)
+    return recent.unionByName(older).select(*CITY_DAY, *_TOTALS)
+
 
+def _affected_days(nearby: DataFrame, added: DataFrame) -> DataFrame:
+    """The days that gained readings and the rows whose rolling mean reaches back to them."""
     totals = (
         nearby.withColumn("changed", F.lit(False))
         .unionByName(added.withColumn("changed", F.lit(True)))

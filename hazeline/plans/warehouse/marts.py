@@ -25,7 +25,7 @@ def by_local_day(readings: DataFrame) -> DataFrame:
 
 
 def aqi_totals(archive_days: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per city day, the sum and count of each index in each feed.
+    """Per city day, the sum and count of each index in each feed, and the live ``last_load``.
 
     Keeping the feeds in separate columns lets one shuffle serve both, and totals can be added to.
     """
@@ -33,12 +33,13 @@ def aqi_totals(archive_days: DataFrame, readings: DataFrame) -> DataFrame:
         *CITY_DAY, *(F.col(index).alias(f"archive_{index}") for index in INDEXES)
     )
     live = by_local_day(readings).select(
-        *CITY_DAY, *(F.col(index).alias(f"live_{index}") for index in INDEXES)
+        *CITY_DAY, "ingested_at", *(F.col(index).alias(f"live_{index}") for index in INDEXES)
     )
     both = archive.unionByName(live, allowMissingColumns=True)
     return both.groupBy(*CITY_DAY).agg(
         *(F.sum(series).alias(f"{series}_sum") for series in _SERIES),
         *(F.count(series).alias(f"{series}_count") for series in _SERIES),
+        F.max("ingested_at").alias("last_load"),
     )
 
 
@@ -50,9 +51,9 @@ def rolling_rows() -> WindowSpec:
 def with_aqi_values(totals: DataFrame) -> DataFrame:
     """Add the mart's indexes, rolling mean and category to `aqi_totals`."""
     days = totals.withColumns({index: rounded(_day_mean(index), AQI_DECIMALS) for index in INDEXES})
-    return days.withColumns(
+    return days.withColumn("us_aqi_7d_avg", F.avg("us_aqi").over(rolling_rows())).withColumns(
         {
-            "us_aqi_7d_avg": rounded(F.avg("us_aqi").over(rolling_rows()), AQI_DECIMALS),
+            "us_aqi_7d_avg": rounded(F.col("us_aqi_7d_avg"), AQI_DECIMALS),
             "aqi_category": aqi_category(F.col("us_aqi")),
         }
     )

@@ -1,14 +1,27 @@
-"""A Spark session with the settings that the jobs work best under."""
+"""A Spark session with the settings that the jobs work best under. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; a value given to spark-submit or in spark-defaults.conf wins.
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations run the same plans again and again; this keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# For these, a value given to spark-submit or in spark-defaults.conf wins.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so filters on ingested_at could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split the hot key of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -16,8 +29,8 @@ def start_session(
     app_name: str = "hazeline", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Master, memory and storage credentials come from the deployment."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     deployed = spark.sparkContext.getConf()
     for name, value in PREFERRED_SETTINGS.items():
         if not deployed.contains(name):

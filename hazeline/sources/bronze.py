@@ -6,7 +6,7 @@ of such records. Spark writes arrays, because a file per station and hour would
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, time, timezone
 from typing import NamedTuple
 
@@ -18,9 +18,11 @@ from hazeline.functions.times import hour_start
 from hazeline.operators.documents import STRICT_JSON, with_json_object
 from hazeline.schemas import MEASURES, POSITION, RUN, typed
 from hazeline.sources import storage
-from hazeline.sources.frames import literal_frame
+from hazeline.sources.frames import cached, literal_frame
 
+# A file is built and parsed in one piece, so it is kept to about this many records and bytes.
 RECORDS_PER_FILE = 20_000
+BYTES_PER_FILE = 16 * 2**20
 
 _IDS = ("file_id", "city_id", "station_id")
 _NUMBERS = (*POSITION, *MEASURES)
@@ -60,6 +62,10 @@ class RunHour(NamedTuple):
     def start(self) -> datetime:
         return datetime.fromisoformat(str(self)).replace(tzinfo=timezone.utc)
 
+    def folder(self, root: str) -> str:
+        """The folder into which this module writes the run."""
+        return f"{root}/run_date={self.run_date}/run_hour={self.run_hour}"
+
     def __str__(self) -> str:
         return f"{self.run_date}T{self.run_hour}"
 
@@ -103,18 +109,24 @@ def stream_records(spark: SparkSession, root: str, files_per_batch: int = 10_000
     return _file_records(entries, F.col("_metadata.file_path"))
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """The records of `read_records` from a table that holds each uploaded file as ``body``."""
-    parsed = with_json_object(uploads, "body", _RECORD, "record")
+def parse_uploads(uploads: DataFrame, numbers: Sequence[str] = _NUMBERS) -> DataFrame:
+    """The records of `read_records` from a table that holds each uploaded file as ``body``.
+
+    Spark cannot prune the parsed fields here, so a caller that needs few `numbers` names them.
+    """
+    schema = typed(("observed_at", *numbers), "string")
+    parsed = with_json_object(uploads, "body", schema, "record")
     readable = F.col("record").isNotNull().alias("readable")
-    return _typed(parsed.select(*_IDS, *RUN, "landed_at", readable, "record.*"))
+    return _typed(parsed.select(*_IDS, *RUN, "landed_at", readable, "record.*"), numbers)
 
 
 def write_records(records: DataFrame, root: str) -> None:
-    """Replace the run folders of flat records, at most one per station and run, by those records."""
+    """Replace the run folders of flat records, at most one per station and run, by those."""
     fields = [name for name in records.columns if name not in RUN]
-    entry = F.to_json(F.struct(*fields), _WRITE_OPTIONS)
-    _write_arrays(records.withColumn("entry", entry), "station_id", root, "overwrite")
+    with cached(records):
+        entries = records.withColumn("entry", F.to_json(F.struct(*fields), _WRITE_OPTIONS))
+        sizes = _file_counts(records, "observed_at")
+        _write_arrays(entries, sizes, "station_id", root, "overwrite")
 
 
 def write_uploads(uploads: DataFrame, root: str) -> None:
@@ -128,15 +140,21 @@ def write_uploads(uploads: DataFrame, root: str) -> None:
     added_json = F.to_json(added, _WRITE_OPTIONS)
     extended = F.concat(F.regexp_replace("body", r"\}\s*\z", ","), F.substr(added_json, F.lit(2)))
     entry = F.when(is_object & F.col("body").contains(":"), extended).otherwise(added_json)
-    _write_arrays(checked.withColumn("entry", entry), "file_id", root, "append", sized_by=uploads)
+    entries = checked.withColumn("entry", entry)
+    _write_arrays(entries, _file_counts(uploads, "body"), "file_id", root, "append")
+
+
+def _file_counts(rows: DataFrame, text: str) -> DataFrame:
+    """The number of files that each run needs, for rows in which only `text` can be long."""
+    by_records = F.count("*") / RECORDS_PER_FILE
+    by_bytes = F.sum(F.octet_length(text)) / BYTES_PER_FILE
+    return rows.groupBy(*RUN).agg(F.ceil(F.greatest(by_records, by_bytes)).alias("file_count"))
 
 
 def _write_arrays(
-    entries: DataFrame, id_column: str, root: str, mode: str, sized_by: DataFrame | None = None
+    entries: DataFrame, sizes: DataFrame, id_column: str, root: str, mode: str
 ) -> None:
-    """Spread each run's entries over as many files as its size calls for, one array per file."""
-    file_count = F.ceil(F.count("*") / RECORDS_PER_FILE).alias("file_count")
-    sizes = (entries if sized_by is None else sized_by).groupBy(*RUN).agg(file_count)
+    """Spread each run's entries over its `_file_counts` by a unique id, one array per file."""
     file_number = F.pmod(F.xxhash64(id_column), F.col("file_count")).alias("file_number")
     array = F.concat(F.lit("["), F.concat_ws(",", F.collect_list("entry")), F.lit("]"))
     files = entries.join(sizes, list(RUN)).groupBy(*RUN, file_number).agg(array.alias("document"))
@@ -158,9 +176,9 @@ def _file_records(entries: DataFrame, path: Column) -> DataFrame:
     return _typed(located)
 
 
-def _typed(records: DataFrame) -> DataFrame:
-    numbers = (decimal_number(F.col(name)).alias(name) for name in _NUMBERS)
-    return records.select(*_IDS, *RUN, "landed_at", "readable", "observed_at", *numbers)
+def _typed(records: DataFrame, numbers: Sequence[str] = _NUMBERS) -> DataFrame:
+    values = (decimal_number(F.col(name)).alias(name) for name in numbers)
+    return records.select(*_IDS, *RUN, "landed_at", "readable", "observed_at", *values)
 
 
 def _named_folders(spark: SparkSession, parent: str, pattern: str) -> list[tuple[str, str]]:

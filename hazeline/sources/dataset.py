@@ -1,14 +1,32 @@
-"""A dataset is a folder with one Parquet file or folder, ``<table>.parquet``, per input table."""
+"""The input tables. A dataset is a folder that holds each of them as ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import TABLES
 
+# Documents compress so well that a file too small to be split can take long to parse.
+_DOCUMENT_TABLES = ("api_payloads", "bronze_hourly", "archive_files")
+_MOST_TASKS_PER_SPLIT = 8
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema, so that no job is spent on inferring it."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    """Read an input table of a dataset."""
+    return read_path(spark, table_path(data_dir, table), table)
+
+
+def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet with a table's declared schema, so that no job is spent on inferring it."""
+    rows = spark.read.schema(TABLES[table]).parquet(path)
+    return _spread_over_idle_cores(rows) if table in _DOCUMENT_TABLES else rows
+
+
+def _spread_over_idle_cores(scan: DataFrame) -> DataFrame:
+    """Shuffle a scan that would leave most cores idle. A large table is left as it is."""
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if 0 < splits < cores / 2:
+        return scan.repartition(min(cores, splits * _MOST_TASKS_PER_SPLIT))
+    return scan

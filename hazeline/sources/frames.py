@@ -1,8 +1,10 @@
-"""Small helpers for making and holding DataFrames."""
+"""Small helpers for making, holding and computing DataFrames."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,3 +26,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Run independent jobs at once, so that each fills the cores that the others leave idle.
+
+    All of them end before the first failure, if any, is raised.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {name: pool.submit(in_callers_job_group(job)) for name, job in jobs.items()}
+    return {name: job.result() for name, job in running.items()}

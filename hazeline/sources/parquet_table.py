@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.operators.keyed import matching, not_matching
+from hazeline.operators.keyed import is_among, matching, not_matching
 from hazeline.sources import storage
 from hazeline.sources.frames import cached, literal_frame
 
@@ -60,6 +60,9 @@ class ParquetTable:
     def rewrite(self, rows: DataFrame) -> None:
         """Replace an unpartitioned table, which stays as it is until all new rows are computed."""
         self.recover()
+        if not storage.exists(self.spark, self.path):
+            self.append(rows)
+            return
         stage = storage.OwnFolder(self.spark, self._staging_root)
         rows.write.parquet(f"{stage.path}/rows")
         self._commit(stage, rows.schema)
@@ -153,8 +156,8 @@ class ParquetTable:
 
     def _is_among(self, column: str, texts: Collection[str | None]) -> Column:
         column_type = self._fields[column].dataType
-        values = [F.lit(text).cast(column_type) for text in texts if text is not None]
-        return F.col(column).isin(values) | (F.col(column).isNull() & F.lit(None in texts))
+        values = [None if text is None else F.lit(text).cast(column_type) for text in texts]
+        return is_among(F.col(column), values)
 
     @cached_property
     def _fields(self) -> StructType:

@@ -13,7 +13,7 @@ from hazeline.sources.dataset import read_table
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.storage import scratch_folder
 
-REPLAY_SLICES = 3
+REPLAY_SLICES = 2
 
 BatchWriter = Callable[[DataFrame, int], None]
 
