@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline import queries
 from hazeline.errors import DataError, StaleSource
 from hazeline.plans.ingest import flow, historical, hourly, hourly_upkeep, landing
-from hazeline.plans.quality import freshness
+from hazeline.plans.insights import aqi_history, daily_pollutants
+from hazeline.plans.models import trend
+from hazeline.plans.quality import coverage, freshness
 from hazeline.plans.warehouse import browse, build, incremental, staging
-from hazeline.schemas import TABLES
 from hazeline.session import start_session
 from hazeline.sources import archive, bronze
 from hazeline.sources.catalog import Warehouse
+from hazeline.sources.dataset import read_path
 from hazeline.sources.silver import historical_silver, hourly_silver
 from hazeline.sources.storage import checkpointed
 from hazeline.streaming import aggregates, ingest, monitors
@@ -37,6 +39,19 @@ _SILVER_STREAMS = {
     "alerts": monitors.start_alerts,
     "silences": monitors.start_feed_monitor,
 }
+_MART_REPORTS = {
+    "category-days": ("mart_daily_aqi", aqi_history.category_days),
+    "transitions": ("mart_daily_aqi", aqi_history.category_transitions),
+    "year-over-year": ("mart_daily_aqi", aqi_history.year_over_year),
+    "worst-months": ("mart_daily_aqi", aqi_history.worst_months),
+    "worst-days": ("mart_daily_aqi", aqi_history.worst_days),
+    "episodes": ("mart_daily_aqi", aqi_history.episodes),
+    "anomalies": ("mart_daily_aqi", aqi_history.anomalous_days),
+    "gaps": ("mart_daily_aqi", coverage.gaps_between_days),
+    "trends": ("mart_daily_aqi", trend.fit_trends),
+    "pollutant-ranking": ("mart_pollutants", daily_pollutants.rank_pollutants),
+    "exceedances": ("mart_pollutants", daily_pollutants.exceedances),
+}
 
 
 def _run_hour(text: str) -> bronze.RunHour:
@@ -73,6 +88,7 @@ _OPTIONS = {
     "every": {"default": None, "help": "keep running at this interval, as '5 minutes'"},
     "save": {"default": None, "help": "new folder for the result; by default some rows are shown"},
     "job": {"choices": list(_SILVER_STREAMS), "help": "which stream to run"},
+    "topic": {"choices": list(_MART_REPORTS), "help": "which report to run"},
     "name": {"choices": queries.__all__, "metavar": "NAME", "help": "one of: %(choices)s"},
     "strict": {"action": "store_true", "help": "fail on malformed times"},
     "multi-line": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
@@ -82,7 +98,7 @@ _OPTIONS = {
 
 def _land(spark: SparkSession, args: Args) -> None:
     """Land fetched API answers in bronze run folders."""
-    print(landing.land(_read(spark, "api_payloads", args.payloads), args.bronze))
+    print(landing.land(read_path(spark, args.payloads, "api_payloads"), args.bronze))
 
 
 def _load_hour(spark: SparkSession, args: Args) -> None:
@@ -93,21 +109,23 @@ def _load_hour(spark: SparkSession, args: Args) -> None:
 
 def _load_hours(spark: SparkSession, args: Args) -> None:
     """Load many run folders into hourly silver; report the refused ones."""
-    runs = args.first, args.last
-    reports = hourly.load_runs(spark, args.bronze, args.hourly, *runs, default_ids=_default_ids(args))
+    reports = hourly.load_runs(
+        spark, args.bronze, args.hourly, args.first, args.last, default_ids=_default_ids(args)
+    )
     print(*reports, sep="\n")
 
 
 def _flow(spark: SparkSession, args: Args) -> None:
     """Land and load a range of run hours."""
-    payloads = _read(spark, "api_payloads", args.payloads)
+    payloads = read_path(spark, args.payloads, "api_payloads")
     report = flow.run_hourly_flow(payloads, args.bronze, args.hourly, args.first, args.last)
     print(report.fetches, *report.folders, sep="\n")
 
 
 def _catch_up(spark: SparkSession, args: Args) -> None:
     """Append the bronze readings that hourly silver lacks."""
-    print(*hourly_upkeep.catch_up(hourly_silver(spark, args.hourly), _records(spark, args)), sep="\n")
+    silver = hourly_silver(spark, args.hourly)
+    print(*hourly_upkeep.catch_up(silver, _records(spark, args)), sep="\n")
 
 
 def _merge_hours(spark: SparkSession, args: Args) -> None:
@@ -118,8 +136,7 @@ def _merge_hours(spark: SparkSession, args: Args) -> None:
 
 def _compact(spark: SparkSession, args: Args) -> None:
     """Write a copy of hourly silver with one row per reading."""
-    rows = _read(spark, "raw_hourly", args.hourly)
-    hourly_upkeep.compact(rows, f"{args.output}/readings", f"{args.output}/untimed")
+    hourly_upkeep.compact(spark, args.hourly, args.output)
 
 
 def _load_archive(spark: SparkSession, args: Args) -> None:
@@ -134,6 +151,11 @@ def _merge_archive(spark: SparkSession, args: Args) -> None:
     print(historical.merge_history(silver, lines))
 
 
+def _scan_archive(spark: SparkSession, args: Args) -> None:
+    """Read archive files whose headers differ into one table of text."""
+    _deliver(archive.scan_files(archive.read_files(spark, args.csv)), args)
+
+
 def _build(spark: SparkSession, args: Args) -> None:
     """Build the staging views and marts; fail after the report if a data test fails."""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
@@ -154,16 +176,22 @@ def _backfill(spark: SparkSession, args: Args) -> None:
     report.raise_for_failures()
 
 
+def _report(spark: SparkSession, args: Args) -> None:
+    """Answer a question from the stored marts, without reading silver."""
+    mart, answer = _MART_REPORTS[args.topic]
+    _deliver(answer(Warehouse(spark, args.warehouse).read_mart(mart)), args)
+
+
 def _refresh_aqi(spark: SparkSession, args: Args) -> None:
     """Bring the incremental daily AQI table up to date."""
     table = incremental.incremental_aqi_table(spark, args.output)
-    readings = staging.HOURLY.apply(_read(spark, "raw_hourly", args.hourly))
+    readings = staging.HOURLY.apply(_hourly_rows(spark, args))
     incremental.refresh_daily_aqi(table, _archive_days(spark, args), readings, args.until)
 
 
 def _freshness(spark: SparkSession, args: Args) -> None:
     """Check when hourly silver was last loaded; fail if that is over six hours ago."""
-    rows = _read(spark, "raw_hourly", args.hourly)
+    rows = _hourly_rows(spark, args)
     check = freshness.check_source(rows, [args.at] if args.at else []).first()
     print(f"{check.status}: age of the last load in seconds: {check.age_seconds}")
     if check.status == "error":
@@ -172,9 +200,7 @@ def _freshness(spark: SparkSession, args: Args) -> None:
 
 def _preview(spark: SparkSession, args: Args) -> None:
     """Show the columns of hourly silver and the rows loaded last."""
-    rows = browse.latest_loaded(_read(spark, "raw_hourly", args.hourly))
-    rows.printSchema()
-    rows.show(truncate=False)
+    browse.latest_loaded(_hourly_rows(spark, args)).show(truncate=False)
 
 
 def _dates(spark: SparkSession, args: Args) -> None:
@@ -218,8 +244,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "compact": (_compact, "hourly output"),
     "load-archive": (_load_archive, "csv historical city-id multi-line require-measures"),
     "merge-archive": (_merge_archive, "csv historical city-id multi-line"),
+    "scan-archive": (_scan_archive, "csv save"),
     "build": (_build, "historical hourly warehouse namespace strict"),
     "backfill": (_backfill, "csv historical hourly warehouse namespace city-id multi-line"),
+    "report": (_report, "topic warehouse save"),
     "refresh-aqi": (_refresh_aqi, "historical hourly output until"),
     "freshness": (_freshness, "hourly at"),
     "preview": (_preview, "hourly"),
@@ -239,13 +267,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in options.split():
             spec = _OPTIONS[option]
-            command.add_argument(f"--{option}", required=not {"default", "action"} & set(spec), **spec)
+            is_required = "default" not in spec and "action" not in spec
+            command.add_argument(f"--{option}", required=is_required, **spec)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hazeline").setLevel(logging.INFO)
     try:
         args.run(start_session(f"hazeline {args.command}"), args)
     except DataError as error:
@@ -254,12 +284,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(path)
+def _hourly_rows(spark: SparkSession, args: Args) -> DataFrame:
+    return read_path(spark, args.hourly, "raw_hourly")
 
 
 def _archive_days(spark: SparkSession, args: Args) -> DataFrame:
-    return staging.HISTORICAL.apply(_read(spark, "raw_historical", args.historical))
+    return staging.HISTORICAL.apply(read_path(spark, args.historical, "raw_historical"))
 
 
 def _delivery(spark: SparkSession, args: Args) -> DataFrame:

@@ -28,6 +28,6 @@ def sql_definition(name: str) -> str:
 
 def _steps(name: str) -> list[str]:
     """The definitions that one needs, each after those it uses, and itself last."""
-    uses = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
-    earlier = [step for used in (uses[1].split(", ") if uses else []) for step in _steps(used)]
+    lines = re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
+    earlier = [step for line in lines for used in line.split(", ") for step in _steps(used)]
     return list(dict.fromkeys([*earlier, name]))

@@ -22,6 +22,8 @@ UNHEALTHY_ABOVE = CATEGORY_BOUNDS["Unhealthy for Sensitive Groups"]
 
 # Safe mean concentrations of particulate matter, in micrograms per cubic metre.
 PARTICULATE_LIMITS = {"pm2_5": 15.0, "pm10": 45.0}
+# The health guideline for the eight-hour mean of ozone, in the same unit.
+OZONE_8H_LIMIT = 100.0
 
 # Added before taking logarithms, so that very clean days do not become outliers.
 _LOG_OFFSET = 10.0

@@ -42,11 +42,12 @@ class IndexScale:
         concentration that reaches no band has none.
         """
         value = f"`{column or pollutant}`"
-        cases = [
-            f"WHEN {value} >= {high!r}D THEN {top!r}D "
-            f"WHEN {value} >= {low!r}D "
-            f"THEN {bottom!r}D + {top - bottom!r}D * (({value} - {low!r}D) / {high - low!r}D)"
-            for name, low, high, bottom, top in reversed(self.bands)
-            if name == pollutant
-        ]
+        bands = [band for band in self.bands if band.pollutant == pollutant]
+        starts = {band.conc_low for band in bands}
+        cases = []
+        for _, low, high, bottom, top in reversed(bands):
+            if high not in starts:
+                cases.append(f"WHEN {value} >= {high}D THEN {top}D")
+            slope = (top - bottom) / (high - low)
+            cases.append(f"WHEN {value} >= {low}D THEN {bottom}D + {slope}D * ({value} - {low}D)")
         return F.expr(f"CASE {' '.join(cases)} END" if cases else "double(NULL)")

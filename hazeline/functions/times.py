@@ -92,6 +92,15 @@ def hour_start(number: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(hours=number)
 
 
+def distinct_hours(wall_time: str, counts: Column | None = None) -> Column:
+    """An aggregate: the clock hours of one day that have a row, or a row that `counts`.
+
+    The hours are gathered as bits of one number, which spares the shuffle of a distinct count.
+    """
+    bit = F.expr(f"shiftleft(1, hour(`{wall_time}`))")
+    return F.bit_count(F.bit_or(bit if counts is None else F.when(counts, bit).otherwise(0)))
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

@@ -37,7 +37,8 @@ def _merge_targets(edges: DataFrame, group: str, seed: int) -> DataFrame:
         F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("target"))
         for end in "ab"
     )
-    offers = edges.select(group, F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
+    node = F.explode(F.array("a", "b")).alias("node")
+    offers = edges.select(group, node, F.least(*ends).alias("end"))
     return offers.groupBy(group, "node").agg(F.min("end")["target"].alias("target"))
 
 
@@ -59,7 +60,8 @@ def _label_small_graphs(edges: DataFrame, group: str) -> DataFrame:
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        return pa.table({group: pa.repeat(key[0], len(nodes)), "node": nodes, "component": nodes[root]})
+        columns = [pa.repeat(key[0], len(nodes)), nodes, nodes[root]]
+        return pa.table(columns, names=[group, "node", "component"])
 
     schema = f"{group} {edges.schema[group].dataType.simpleString()}, node bigint, component bigint"
     return edges.groupBy(group).applyInArrow(label, schema)

@@ -59,7 +59,8 @@ def _seeds(points: DataFrame, vector: str, clusters: int, starts: int) -> list[C
         uniform = F.xxhash64(vector, "start", F.lit(draw)) / 2.0**64 + 0.5
         wait = F.try_divide(-F.log(uniform), F.coalesce("squared_distance", F.lit(1.0)))
         by_start = _with_nearest(points, vector, seeds).groupBy("start")
-        for start, winner in by_start.agg(F.min_by(vector, wait).alias("winner")).dropna().collect():
+        winners = by_start.agg(F.min_by(vector, wait).alias("winner")).dropna()
+        for start, winner in winners.collect():
             seeds[start].append(winner)
     return seeds
 

@@ -46,7 +46,8 @@ def linked_cells(places: DataFrame, group: str, reach_km: float) -> DataFrame:
     )
     links = []
     while True:
-        tried = checkpointed(_tried(pairs, side, reach_km).select(*link_key, "a_box", "b_box", "hit"))
+        tried = _tried(pairs, side, reach_km)
+        tried = checkpointed(tried.select(*link_key, "a_box", "b_box", "hit"))
         links.append(tried.where("hit").select(*link_key).distinct())
         if tried.where("NOT hit").isEmpty():
             return reduce(DataFrame.union, links)
@@ -78,8 +79,9 @@ def _boxes(points: DataFrame, group: str, side: float) -> DataFrame:
     """Each occupied cube with its first few points. Spark applies the limit before it shuffles."""
     point = F.col("point")
     key = (group, "cell", "parent", "box")
-    boxed = points.withColumns({"parent": grid_cube(point, side * 2), "box": grid_cube(point, side)})
-    numbered = boxed.withColumn("number", F.row_number().over(Window.partitionBy(*key).orderBy(point)))
+    cubes = {"parent": grid_cube(point, side * 2), "box": grid_cube(point, side)}
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(point))
+    numbered = points.withColumns(cubes).withColumn("number", number)
     probes = numbered.where(F.col("number") <= _PROBES_PER_BOX)
     return probes.groupBy(*key).agg(F.collect_list(point).alias("probes"))
 
@@ -91,7 +93,8 @@ def _end(boxes: DataFrame, group: str, end: str) -> DataFrame:
 
 def _tried(pairs: DataFrame, side: float, reach_km: float) -> DataFrame:
     """The pairs of cubes whose probes ``hit``, and those in which other points still might."""
-    gaps = (F.greatest(F.abs(F.col("a_box")[axis] - F.col("b_box")[axis]) - 1, F.lit(0)) for axis in AXES)
+    steps = (F.abs(F.col("a_box")[axis] - F.col("b_box")[axis]) for axis in AXES)
+    gaps = (F.greatest(step - 1, F.lit(0)) for step in steps)
     is_near = sum(F.pow(gap * side, 2) for gap in gaps) <= reach_km**2
     hit = F.exists(
         "a_probes",

@@ -1,4 +1,4 @@
-"""The archive load: a CSV delivery of daily means replaces, or is merged into, historical silver."""
+"""The archive load: a CSV delivery replaces historical silver, or is merged into it."""
 
 import logging
 from dataclasses import dataclass
@@ -103,9 +103,9 @@ def merged_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
     same = F.col("same")
     action = F.when(same.isNull(), "inserted").when(same, "unchanged").otherwise("revised")
-    changes = updates.join(compared, list(DAY_KEY), "left").withColumn("action", action).drop("same")
+    changes = updates.join(compared, list(DAY_KEY), "left").withColumn("action", action)
     kept = not_matching(stored, updates, DAY_KEY).withColumn("action", F.lit("kept"))
-    return kept.unionByName(changes, allowMissingColumns=True)
+    return kept.unionByName(changes.drop("same"), allowMissingColumns=True)
 
 
 def merge_history(

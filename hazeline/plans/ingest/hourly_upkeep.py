@@ -9,12 +9,11 @@ from hazeline.functions.times import WALL_TIME
 from hazeline.operators.keyed import matching, not_matching, pick_per_key
 from hazeline.plans.ingest.hourly import FolderReport, accepted_readings
 from hazeline.schemas import HOURLY_SILVER, MEASURES, RUN
-from hazeline.sources import bronze
-from hazeline.sources.dataset import read_table
+from hazeline.sources import bronze, storage
+from hazeline.sources.dataset import read_path, read_table, table_path
 from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import READING_COLUMNS, hourly_silver, stamped
-from hazeline.sources.storage import scratch_folder
 
 READING_KEY = ("station_id", "timestamp")
 
@@ -66,15 +65,19 @@ def latest_readings(silver_rows: DataFrame) -> DataFrame:
     )
 
 
-def compact(silver_rows: DataFrame, compacted_path: str, untimed_path: str) -> DataFrame:
-    """Write the latest readings by date, and beside them the rows without a valid time.
+def compact(spark: SparkSession, silver_path: str, output: str) -> DataFrame:
+    """Replace ``<output>/readings`` by the latest readings, by date, and return that table.
 
-    Both paths are replaced and must differ from the source. Returns the compacted table.
+    The rows without a valid time cannot be told apart, and all go to ``<output>/untimed``.
     """
-    schema = f"{HOURLY_SILVER}, copies bigint"
-    compacted = ParquetTable(silver_rows.sparkSession, compacted_path, schema, partition_by="date")
-    compacted.overwrite(latest_readings(silver_rows))
-    silver_rows.where(~WALL_TIME.matches("timestamp")).write.mode("overwrite").parquet(untimed_path)
+    readings_path, untimed_path = f"{output}/readings", f"{output}/untimed"
+    for path in (readings_path, untimed_path):
+        if storage.overlap(spark, path, silver_path):
+            raise ValueError(f"replacing {path} would damage its source {silver_path}")
+    rows = read_path(spark, silver_path, "raw_hourly")
+    compacted = ParquetTable(spark, readings_path, f"{HOURLY_SILVER}, copies bigint", "date")
+    compacted.overwrite(latest_readings(rows))
+    rows.where(~WALL_TIME.matches("timestamp")).write.mode("overwrite").parquet(untimed_path)
     return compacted.read().select(*READING_COLUMNS, "ingested_at", "copies")
 
 
@@ -97,7 +100,7 @@ def _stored_versions(silver: ParquetTable, readings: DataFrame) -> DataFrame:
 
 def copy_of_silver(spark: SparkSession, data_dir: str) -> ParquetTable:
     """A dataset's hourly silver rows in a scratch table partitioned by date."""
-    silver = hourly_silver(spark, scratch_folder(spark, "hourly-silver"))
+    silver = hourly_silver(spark, storage.scratch_folder(spark, "hourly-silver"))
     silver.append(read_table(spark, data_dir, "raw_hourly"))
     return silver
 
@@ -118,5 +121,5 @@ def hourly_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact hourly silver to one row per reading and return the written table."""
-    root = scratch_folder(spark, "hourly-compacted")
-    return compact(read_table(spark, data_dir, "raw_hourly"), f"{root}/readings", f"{root}/untimed")
+    output = storage.scratch_folder(spark, "hourly-compacted")
+    return compact(spark, table_path(data_dir, "raw_hourly"), output)

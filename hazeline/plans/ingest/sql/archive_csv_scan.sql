@@ -9,7 +9,8 @@ WITH files AS (
     FROM files
 ), fields AS (
     SELECT * EXCLUDE (text),
-           if(regexp_full_match(text, '"([^"]|"")*"'), replace(text[2:-2], '""', '"'), text) AS field
+           if(regexp_full_match(text, '"([^"]|"")*"'), replace(text[2:-2], '""', '"'), text)
+               AS field
     FROM (SELECT * EXCLUDE (texts), generate_subscripts(texts, 1) AS place, unnest(texts) AS text
           FROM split_lines)
 ), headers AS (
@@ -34,7 +35,8 @@ SELECT file_id, city_id,
        max(value) FILTER (name = 'us_aqi') AS us_aqi,
        max(value) FILTER (name = 'european_aqi') AS european_aqi,
        string_agg(name || '=' || value, ';' ORDER BY place) FILTER (name NOT IN (
-           'date', 'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide', 'ozone',
+           'date', 'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide',
+           'ozone',
            'aerosol_optical_depth', 'dust', 'uv_index', 'us_aqi', 'european_aqi')) AS extra
 FROM named
 GROUP BY file_id, city_id, line_number

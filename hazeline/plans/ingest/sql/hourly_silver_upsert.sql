@@ -10,4 +10,5 @@ SELECT *, 'replaced' AS action FROM updates SEMI JOIN raw_hourly USING (station_
 UNION ALL
 SELECT *, 'inserted' FROM updates ANTI JOIN raw_hourly USING (station_id, timestamp)
 UNION ALL
-SELECT * EXCLUDE (ingested_at), 'kept' FROM raw_hourly ANTI JOIN updates USING (station_id, timestamp)
+SELECT * EXCLUDE (ingested_at), 'kept' FROM raw_hourly
+           ANTI JOIN updates USING (station_id, timestamp)

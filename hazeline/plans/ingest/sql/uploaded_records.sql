@@ -1,6 +1,7 @@
 WITH documents AS (
     SELECT * EXCLUDE (body),
-           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END::JSON AS record
+           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END::JSON
+               AS record
     FROM bronze_hourly
 ), texts AS (
     SELECT *,

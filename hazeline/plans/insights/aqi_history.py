@@ -26,6 +26,24 @@ def category_days(daily_aqi: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("days") / all_days)
 
 
+def category_transitions(daily_aqi: DataFrame) -> DataFrame:
+    """Per city, how often a day of one category was followed by a day of each category."""
+    series = Window.partitionBy("city_id").orderBy("observed_at")
+    steps = measured_days(daily_aqi).select(
+        "city_id",
+        F.col("aqi_category").alias("from_category"),
+        F.lead("aqi_category").over(series).alias("to_category"),
+        F.datediff(F.lead("observed_at").over(series), "observed_at").alias("days_later"),
+    )
+    counted = (
+        steps.where(F.col("days_later") == 1)
+        .groupBy("city_id", "from_category", "to_category")
+        .agg(F.count("*").alias("days"))
+    )
+    departures = F.sum("days").over(Window.partitionBy("city_id", "from_category"))
+    return counted.withColumn("share", F.col("days") / departures)
+
+
 def year_over_year(daily_aqi: DataFrame) -> DataFrame:
     """Each city year against the one before, on the days of the calendar that both have."""
     same_day = Window.partitionBy("city_id", "month", F.dayofmonth("observed_at")).orderBy("year")
@@ -69,13 +87,14 @@ def worst_days(daily_aqi: DataFrame, count: int = 10) -> DataFrame:
 def calendar_week_mean(daily_aqi: DataFrame) -> DataFrame:
     """The mean of the last seven calendar days beside the mart's mean of the last seven rows."""
     week = Window.partitionBy("city_id").orderBy(F.unix_date("observed_at")).rangeBetween(-6, 0)
-    return daily_aqi.select(
+    means = daily_aqi.select(
         *CITY_DAY,
         "us_aqi",
         "us_aqi_7d_avg",
-        rounded(F.avg("us_aqi").over(week), AQI_DECIMALS).alias("us_aqi_calendar_avg"),
+        F.avg("us_aqi").over(week).alias("us_aqi_calendar_avg"),
         F.count("us_aqi").over(week).cast("int").alias("days_in_window"),
     )
+    return means.withColumn("us_aqi_calendar_avg", rounded(means.us_aqi_calendar_avg, AQI_DECIMALS))
 
 
 def episodes(daily_aqi: DataFrame, above: float = POLLUTED_ABOVE, min_days: int = 2) -> DataFrame:
@@ -144,6 +163,11 @@ def aqi_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_days(read_daily_aqi(spark, data_dir))
 
 
+def aqi_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each city's air is to stay in its category, clear up or worsen overnight."""
+    return category_transitions(read_daily_aqi(spark, data_dir))
+
+
 def aqi_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city's air improves from year to year."""
     return year_over_year(read_daily_aqi(spark, data_dir))

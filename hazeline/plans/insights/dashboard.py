@@ -26,9 +26,8 @@ def daily_extract(daily_aqi: DataFrame, pollutant_rows: DataFrame, cities: DataF
         F.avg("pm2_5").alias("pm2_5"), F.avg("pm10").alias("pm10")
     )
     days = daily_aqi.join(particulates, list(CITY_DAY), "full").join(cities, "city_id", "left")
-    return days.select(
-        *CITY_DAY, "city_name", "country", "us_aqi", "us_aqi_7d_avg", "aqi_category", "pm2_5", "pm10"
-    )
+    values = "us_aqi", "us_aqi_7d_avg", "aqi_category", "pm2_5", "pm10"
+    return days.select(*CITY_DAY, "city_name", "country", *values)
 
 
 def country_rollup(daily_aqi: DataFrame, cities: DataFrame) -> DataFrame:

@@ -25,13 +25,14 @@ def country_quantiles(readings: DataFrame, cities: DataFrame) -> DataFrame:
 
     Cities are sketched first, so the register is joined to the sketches and not to the readings.
     """
+    usable = {name: non_negative(F.col(name)) for name in POLLUTANTS}
     sketches = (
         F.struct(
             F.lit(name).alias("pollutant"),
-            F.count(non_negative(F.col(name))).alias("value_count"),
-            F.kll_sketch_agg_double(non_negative(F.col(name)), _COUNTRY_SKETCH_SIZE).alias("sketch"),
+            F.count(value).alias("value_count"),
+            F.kll_sketch_agg_double(value, _COUNTRY_SKETCH_SIZE).alias("sketch"),
         )
-        for name in POLLUTANTS
+        for name, value in usable.items()
     )
     by_city = readings.groupBy("city_id").agg(F.array(*sketches).alias("sketches"))
     merged = (
@@ -75,7 +76,7 @@ def distinct_counts(readings: DataFrame) -> DataFrame:
     }
     days = readings.groupBy(F.col("observed_at").cast("date").alias("day")).agg(
         F.count("*").alias("row_count"),
-        *(F.hll_sketch_agg(item, _DISTINCT_SKETCH_BITS).alias(name) for name, item in counted.items()),
+        *(F.hll_sketch_agg(counted[name], _DISTINCT_SKETCH_BITS).alias(name) for name in counted),
     )
     starts = {"day": F.col("day"), "week": week_start(F.col("day")), "all": F.lit(None)}
     periods = (

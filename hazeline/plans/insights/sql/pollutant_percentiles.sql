@@ -1,6 +1,7 @@
 -- uses: stg_hourly
 WITH sorted AS (
-    SELECT city_id, name AS pollutant, count(*) AS value_count, list(value ORDER BY value) AS ascending
+    SELECT city_id, name AS pollutant, count(*) AS value_count, list(value ORDER BY value)
+               AS ascending
     FROM (UNPIVOT stg_hourly ON COLUMNS('^pm|oxide$|ozone'))
     WHERE value >= 0
     GROUP BY 1, 2

@@ -1,6 +1,7 @@
 -- uses: mart_daily_aqi
 WITH polluted AS (
-    SELECT *, observed_at - (row_number() OVER (PARTITION BY city_id ORDER BY observed_at))::INT AS run
+    SELECT *, observed_at - (row_number() OVER (PARTITION BY city_id ORDER BY observed_at))::INT
+               AS run
     FROM mart_daily_aqi WHERE us_aqi > 100
 )
 SELECT city_id, min(observed_at) AS first_day, max(observed_at) AS last_day, count(*)::INT AS days,

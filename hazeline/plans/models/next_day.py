@@ -29,7 +29,7 @@ _LEAST_SPREAD = 0.01
 
 
 def forecast_aqi(daily_aqi: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Train on the days before `test_from`, and forecast each later day that follows a valid one."""
+    """Train on the days before `test_from`; forecast each later day that follows a valid one."""
     fit, days = _train_and_hold_out(daily_aqi, F.col("us_aqi"), test_from)
     predicted = clamp(fit.prediction(), AQI_MIN, AQI_MAX).alias("predicted_us_aqi")
     return days.select(*CITY_DAY, "us_aqi", "previous_us_aqi", predicted)
@@ -64,9 +64,10 @@ def _train_and_hold_out(
 
 def _with_history(days: DataFrame) -> DataFrame:
     series = Window.partitionBy("city_id").orderBy("day_number")
+    frames = {name: series.rangeBetween(start, -1) for name, start in _MEANS.items()}
     history = {
-        "previous_us_aqi": F.max("us_aqi").over(series.rangeBetween(-1, -1)),
-        **{name: F.avg("target").over(series.rangeBetween(start, -1)) for name, start in _MEANS.items()},
+        "previous_us_aqi": F.max("us_aqi").over(frames["yesterday"]),
+        **{name: F.avg("target").over(frame) for name, frame in frames.items()},
     }
     numbered = days.withColumn("day_number", F.unix_date("observed_at"))
     return numbered.withColumns(history).where(F.col("previous_us_aqi").isNotNull())

@@ -128,7 +128,7 @@ def _wave_towards(prior_sine: Column, prior_cosine: Column) -> tuple[Column, Col
 
 
 def _with_neighbours(calendar: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the number of known ``neighbours`` and their ``nearby`` departure, shrunk if they are few.
+    """Add the count of known ``neighbours`` and their ``nearby`` departure, shrunk if they are few.
 
     Departures are summed per cube and day, so cities are never paired with each other.
     """

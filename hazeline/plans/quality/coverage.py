@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import HOURS_PER_DAY, hour_number, hour_start
+from hazeline.functions.times import HOURS_PER_DAY, distinct_hours, hour_number, hour_start
 from hazeline.operators.series import expand_range
 from hazeline.plans.warehouse.marts import read_daily_aqi
 from hazeline.plans.warehouse.staging import read_readings
@@ -11,18 +11,23 @@ from hazeline.plans.warehouse.staging import read_readings
 LONGEST_FILLED_OUTAGE = 6
 
 
-def daily_completeness(readings: DataFrame) -> DataFrame:
-    """Per station and day from its first reading to its last: the clock hours that arrived.
+def station_hours(readings: DataFrame, measure: str) -> DataFrame:
+    """Per station and numbered clock ``hour``, the mean of a measure's values of zero or more.
 
-    A day's hours are gathered as bits of one number, which needs no distinct count.
+    A station's series is then as long as the calendar at most, however many rows it had.
     """
-    hour_bit = F.expr("shiftleft(1, hour(observed_at))")
-    aqi_hour_bit = F.when(F.col("us_aqi").isNotNull(), hour_bit).otherwise(0)
+    hour = hour_number(F.col("observed_at")).alias("hour")
+    usable = readings.where(F.col(measure) >= 0)
+    return usable.groupBy("station_id", hour).agg(F.avg(measure).alias(measure))
+
+
+def daily_completeness(readings: DataFrame) -> DataFrame:
+    """Per station and day from its first reading to its last: the clock hours that arrived."""
     day_number = F.unix_date(F.col("observed_at").cast("date")).alias("day")
     days = readings.groupBy("station_id", day_number).agg(
         F.count("*").alias("readings"),
-        F.bit_count(F.bit_or(hour_bit)).alias("hours_present"),
-        F.bit_count(F.bit_or(aqi_hour_bit)).alias("hours_with_aqi"),
+        distinct_hours("observed_at").alias("hours_present"),
+        distinct_hours("observed_at", F.col("us_aqi").isNotNull()).alias("hours_with_aqi"),
     )
 
     day = F.col("day")
@@ -57,13 +62,8 @@ def gaps_between_days(daily_aqi: DataFrame) -> DataFrame:
 def regular_pm2_5(readings: DataFrame, longest_outage: int = LONGEST_FILLED_OUTAGE) -> DataFrame:
     """Each station's PM2.5 hour by hour, with outages of up to `longest_outage` interpolated."""
     hour, value = F.col("hour"), F.col("pm2_5")
-    observed = (
-        readings.where(value >= 0)
-        .groupBy("station_id", hour_number(F.col("observed_at")).alias("hour"))
-        .agg(F.avg(value).alias("pm2_5"))
-    )
     series = Window.partitionBy("station_id").orderBy(hour)
-    spans = observed.withColumns(
+    spans = station_hours(readings, "pm2_5").withColumns(
         {
             "span": F.coalesce(F.lead(hour).over(series) - hour, F.lit(1)),
             "change": F.lead(value).over(series) - value,

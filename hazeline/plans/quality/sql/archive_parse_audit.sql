@@ -2,7 +2,8 @@
 WITH texts AS (
     UNPIVOT archive_rows ON COLUMNS(* EXCLUDE (line_id, city_id)) INTO NAME column_name VALUE text
 ), parsed AS (
-    UNPIVOT (SELECT line_id, COLUMNS(* EXCLUDE (line_id, city_id))::VARCHAR FROM parsed_archive_lines)
+    UNPIVOT (SELECT line_id, COLUMNS(* EXCLUDE (line_id, city_id))::VARCHAR
+        FROM parsed_archive_lines)
     ON COLUMNS(* EXCLUDE (line_id)) INTO NAME column_name VALUE result
 ), fields AS (
     FROM texts LEFT JOIN parsed USING (line_id, column_name)

@@ -3,7 +3,8 @@ WITH starts AS (
     SELECT strptime(run_date || run_hour, '%Y-%m-%d%H') AS run_start FROM bronze_hourly
 ), expected AS (
     SELECT strftime(run_start, '%Y-%m-%d') AS run_date, strftime(run_start, '%H') AS run_hour
-    FROM (SELECT unnest(generate_series(min(run_start), max(run_start), INTERVAL 1 HOUR)) AS run_start
+    FROM (SELECT unnest(generate_series(min(run_start), max(run_start), INTERVAL 1 HOUR))
+        AS run_start
           FROM starts)
 )
 SELECT run_date, run_hour, count(file_id) AS files, count(record) AS row_count,

@@ -1,5 +1,6 @@
 -- uses: mart_daily_aqi, mart_pollutants
-SELECT 'stg_hourly' AS model, 'observed_at' AS column_name, city_id, observed_at::DATE AS observed_on
+SELECT 'stg_hourly' AS model, 'observed_at' AS column_name, city_id, observed_at::DATE
+           AS observed_on
 FROM stg_hourly WHERE observed_at IS NULL
 UNION ALL
 SELECT 'stg_historical', 'observed_at', city_id, observed_at

@@ -1,4 +1,5 @@
--- uses: not_null_failures, unique_failures, aqi_range_failures, accepted_category_failures, negative_pollutant_failures
+-- uses: not_null_failures, unique_failures, aqi_range_failures
+-- uses: accepted_category_failures, negative_pollutant_failures
 WITH models(node, row_count) AS (
     SELECT 'stg_hourly', count(*) FROM stg_hourly
     UNION ALL SELECT 'stg_historical', count(*) FROM stg_historical
@@ -6,7 +7,8 @@ WITH models(node, row_count) AS (
     UNION ALL SELECT 'mart_pollutants', count(*) FROM mart_pollutants
 ), tests(node, row_count) AS (
     SELECT node || '.observed_at_not_null',
-           (SELECT count(*) FROM not_null_failures WHERE model = node AND column_name = 'observed_at')
+           (SELECT count(*) FROM not_null_failures WHERE model = node
+               AND column_name = 'observed_at')
     FROM models
     UNION ALL
     SELECT node || '.observed_at_unique', (SELECT count(*) FROM unique_failures WHERE model = node)

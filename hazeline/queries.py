@@ -16,6 +16,7 @@ from hazeline.plans.ingest.landing import land_api_payloads
 from hazeline.plans.insights.aqi_history import (
     aqi_calendar_7d_avg,
     aqi_category_days,
+    aqi_category_transitions,
     aqi_seasonal_trend,
     aqi_worst_months,
     aqi_year_over_year,
@@ -39,12 +40,18 @@ from hazeline.plans.insights.hourly_patterns import (
     pollutant_percentiles,
     weekly_cycle_profile,
 )
+from hazeline.plans.insights.local_sources import local_source_increments
 from hazeline.plans.insights.regions import regional_smog_clusters
 from hazeline.plans.insights.sketches import (
     approx_distinct_readings,
     approx_pollutant_quantiles,
     approx_weekly_aqi_quantiles,
 )
+from hazeline.plans.insights.standards import (
+    ozone_8h_daily_max,
+    particulate_nowcast,
+    screened_daily_means,
+)
 from hazeline.plans.models.imputation import aqi_imputation_model
 from hazeline.plans.models.next_day import aqi_next_day_forecast, unhealthy_day_warning
 from hazeline.plans.models.reconstruction import coverage_gap_reconstruction
@@ -58,6 +65,11 @@ from hazeline.plans.quality.bronze_audits import (
     fetch_outcomes,
     hourly_gate_report,
 )
+from hazeline.plans.quality.consistency import (
+    aqi_consistency_audit,
+    stale_answer_report,
+    station_register_audit,
+)
 from hazeline.plans.quality.coverage import coverage_gaps, hourly_completeness, hourly_gap_fill
 from hazeline.plans.quality.data_tests import (
     accepted_category_failures,
@@ -98,6 +110,8 @@ __all__ = [
     "approx_weekly_aqi_quantiles",
     "aqi_calendar_7d_avg",
     "aqi_category_days",
+    "aqi_category_transitions",
+    "aqi_consistency_audit",
     "aqi_imputation_model",
     "aqi_next_day_forecast",
     "aqi_range_failures",
@@ -129,13 +143,16 @@ __all__ = [
     "hourly_silver_upsert",
     "ingest_lag_report",
     "land_api_payloads",
+    "local_source_increments",
     "mart_daily_aqi",
     "mart_daily_aqi_incremental",
     "mart_pollutants",
     "mart_pollutants_merged",
     "negative_pollutant_failures",
     "not_null_failures",
+    "ozone_8h_daily_max",
     "particulate_exceedance",
+    "particulate_nowcast",
     "particulate_rolling_24h",
     "pollutant_correlation",
     "pollutant_percentiles",
@@ -143,6 +160,7 @@ __all__ = [
     "pollution_episodes",
     "regional_smog_clusters",
     "repeated_hour_bias",
+    "screened_daily_means",
     "seasonal_anomaly_days",
     "silver_column_profile",
     "silver_date_range_scan",
@@ -150,10 +168,12 @@ __all__ = [
     "source_freshness",
     "source_overlap_agreement",
     "staging_parse_failures",
+    "stale_answer_report",
     "station_bias_fit",
     "station_freshness",
     "station_peer_outliers",
     "station_profile_clusters",
+    "station_register_audit",
     "stg_historical",
     "stg_hourly",
     "stream_aqi_alerts",

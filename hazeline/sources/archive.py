@@ -45,6 +45,12 @@ def read_delivery(
     return lines.withColumns({name: F.col(name).cast("bigint") for name in ids})
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Small CSV files as the input of `scan_files`: each ``file`` with its whole ``content``."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS file", "value AS content")
+
+
 def scan_files(files: DataFrame) -> DataFrame:
     """One row per data line of whole CSV files held as ``content``, each bound by its own header.
 
@@ -53,9 +59,7 @@ def scan_files(files: DataFrame) -> DataFrame:
     ids = [name for name in files.columns if name != "content"]
     split = files.select(*ids, text_lines(F.col("content")).alias("lines"))
     headed = split.withColumn("header", csv_fields(F.lower(F.get("lines", 0))))
-    places = F.struct(
-        *((F.array_position("header", name) - 1).cast("int").alias(name) for name in ARCHIVE_COLUMNS)
-    )
+    places = F.struct(*(_place_in_header(name).alias(name) for name in ARCHIVE_COLUMNS))
     extra_places = F.array_compact(
         F.transform("header", lambda name, place: F.when(~name.isin(*ARCHIVE_COLUMNS), place))
     )
@@ -70,6 +74,11 @@ def scan_files(files: DataFrame) -> DataFrame:
     return rows.select(*ids, *known, F.nullif(F.array_join(extras, ";"), F.lit("")).alias("extra"))
 
 
+def _place_in_header(name: str) -> Column:
+    """Where a name first stands, from 0; -1, at which no line has a field, if it is absent."""
+    return (F.array_position("header", name) - 1).cast("int")
+
+
 def _field(place: Column) -> Column:
     text = F.get("fields", place)
     return F.when(text != "", text)

@@ -65,10 +65,16 @@ class Warehouse:
     def replace_mart(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table of the marts layer, and return it as stored."""
         name = self._in_namespace("marts", table)
-        path = storage.qualified(self.spark, f"{self.root}/marts/{table}")
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+        rows.write.saveAsTable(name, "parquet", mode="overwrite", path=self._mart_path(table))
         return self.spark.table(name)
 
+    def read_mart(self, table: str) -> DataFrame:
+        """A mart from its files, which outlive a session that has no lasting catalog."""
+        return self.spark.read.parquet(self._mart_path(table))
+
+    def _mart_path(self, table: str) -> str:
+        return storage.qualified(self.spark, f"{self.root}/marts/{table}")
+
     def _in_namespace(self, layer: str, table: str) -> str:
         location = self._location(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}_{layer} {location}")

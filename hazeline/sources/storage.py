@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def overlap(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are the same or one lies inside the other."""
+    shorter, longer = sorted((f"{qualified(spark, each)}/" for each in (path, other)), key=len)
+    return longer.startswith(shorter)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly inside a folder; none if it does not exist."""
     files, location = _locate(spark, path)
@@ -37,7 +43,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A folder with a new, random name. Only such a folder can be removed, and only by its maker."""
+    """A folder with a new, random name. Only such a folder is ever removed, and by its maker."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark

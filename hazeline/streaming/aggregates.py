@@ -57,14 +57,12 @@ def particulates_table(spark: SparkSession, path: str) -> ParquetTable:
 def start_particulates(silver_rows: DataFrame, target: Target) -> StreamingQuery:
     """Watch each city's 24-hour particulate means, taken every six hours, against their limits."""
     window = F.window("observed_at", "24 hours", "6 hours")
+    means = (F.avg(non_negative(F.col(name))).alias(f"mean_{name}") for name in PARTICULATE_LIMITS)
     over = (settled(F.col(f"mean_{name}")) > limit for name, limit in PARTICULATE_LIMITS.items())
     windows = (
         staging.HOURLY.apply(silver_rows)
         .groupBy("city_id", window["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.avg(non_negative(F.col(name))).alias(f"mean_{name}") for name in PARTICULATE_LIMITS),
-        )
+        .agg(F.count("*").alias("readings"), *means)
         .withColumn("over_threshold", F.coalesce(reduce(or_, over), F.lit(False)))
         .withColumn("week", week_start(F.col("window_start").cast("date")))
     )
@@ -94,7 +92,8 @@ def start_conditions(silver_rows: DataFrame, target: Target) -> StreamingQuery:
         .withColumn("shard", F.pmod(F.xxhash64("station_id"), F.lit(_STATION_SHARDS)).cast("int"))
     )
     table = conditions_table(silver_rows.sparkSession, target.table_path)
-    return target.start(stations, lambda changes, _: table.upsert(changes, ["station_id"]), "update")
+    key = ("station_id",)
+    return target.start(stations, lambda changes, _: table.upsert(changes, key), "update")
 
 
 def stream_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:

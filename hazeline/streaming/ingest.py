@@ -22,6 +22,7 @@ from hazeline.streaming.runner import Target, arrival_slices, replay_silver
 
 log = logging.getLogger(__name__)
 
+_REFUSAL_COLUMNS = ("file_id", "station_id", *RUN, "reason")
 _DISTINCT_COLUMNS = ("city_id", "station_id", "observed_at", *MEASURES)
 
 
@@ -40,7 +41,7 @@ def start_ingest(records: DataFrame, target: Target, refused_path: str) -> Strea
                 append_readings(silver, as_readings(batch.where(F.col("reason").isNull())))
             if refusals:
                 log.warning("uploads refused in batch %d: %s", batch_id, refusals)
-                refused = batch.dropna(subset="reason").select("file_id", "station_id", *RUN, "reason")
+                refused = batch.dropna(subset="reason").select(*_REFUSAL_COLUMNS)
                 refused.write.mode("overwrite").parquet(f"{refused_path}/batch_id={batch_id}")
 
     return target.start(records.withColumn("reason", reason), write)
@@ -48,8 +49,8 @@ def start_ingest(records: DataFrame, target: Target, refused_path: str) -> Strea
 
 def distinct_readings_table(spark: SparkSession, path: str) -> ParquetTable:
     schema = (
-        f"city_id bigint, station_id bigint, observed_at timestamp_ntz, {typed(MEASURES, 'double')}, "
-        "date date"
+        "city_id bigint, station_id bigint, observed_at timestamp_ntz, "
+        f"{typed(MEASURES, 'double')}, date date"
     )
     return ParquetTable(spark, path, schema, partition_by="date")
 

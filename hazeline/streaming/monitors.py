@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.aqi import UNHEALTHY_ABOVE
 from hazeline.functions.times import seconds_between, week_start
-from hazeline.operators.order_statistics import nearest_rank, value_counts, values_at_ranks
 from hazeline.operators.keyed import matching
+from hazeline.operators.order_statistics import nearest_rank, value_counts, values_at_ranks
 from hazeline.operators.spells import fragments, merge_spells, within_gap_until
 from hazeline.plans.quality.freshness import WARN_AFTER_HOURS, freshness_status
 from hazeline.plans.warehouse import staging
@@ -74,7 +74,8 @@ def monthly_norms(archive_days: DataFrame, percentile: int = NORM_PERCENTILE) ->
     key = ("city_id", "month")
     days = archive_days.where(F.col("pm2_5") >= 0).withColumn("month", F.month("observed_at"))
     ranks = {"norm_pm2_5": nearest_rank(percentile)}
-    return values_at_ranks(value_counts(days, key, "pm2_5"), key, "pm2_5", ranks).drop("value_count")
+    counts = value_counts(days, key, "pm2_5")
+    return values_at_ranks(counts, key, "pm2_5", ranks).drop("value_count")
 
 
 def start_excess(silver_rows: DataFrame, target: Target, norms: DataFrame) -> StreamingQuery:
@@ -165,4 +166,5 @@ def stream_seasonal_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each city day's PM2.5 readings lay above the archive's norm for the month."""
     norms = checkpointed(monthly_norms(staging.read_archive_days(spark, data_dir)))
     start = partial(start_excess, norms=norms)
-    return read_excess(spark, replay_silver(spark, data_dir, ("city_id", "timestamp", "pm2_5"), start))
+    path = replay_silver(spark, data_dir, ("city_id", "timestamp", "pm2_5"), start)
+    return read_excess(spark, path)

@@ -55,7 +55,9 @@ def stream_silver(spark: SparkSession, path: str, files_per_batch: int = 10_000)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def arrival_slices(rows: DataFrame, arrival: str, count: int = REPLAY_SLICES) -> Iterator[DataFrame]:
+def arrival_slices(
+    rows: DataFrame, arrival: str, count: int = REPLAY_SLICES
+) -> Iterator[DataFrame]:
     """All rows, cut into equal spans of the time at which they arrived, earliest first."""
     first, last = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     if first is None:

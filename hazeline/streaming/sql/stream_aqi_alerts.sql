@@ -1,6 +1,7 @@
 -- uses: stg_hourly
 WITH unhealthy AS (
-    SELECT *, observed_at - lag(observed_at) OVER (PARTITION BY city_id ORDER BY observed_at) AS pause
+    SELECT *, observed_at - lag(observed_at) OVER (PARTITION BY city_id ORDER BY observed_at)
+               AS pause
     FROM stg_hourly WHERE us_aqi > 150
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 2 HOURS)

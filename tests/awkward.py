@@ -5,6 +5,7 @@ All of it is made up for the tests, the deliberately corrupted documents and fie
 
 import json
 from datetime import date, datetime, timedelta
+from itertools import cycle, product
 from random import Random
 
 from hazeline.schemas import ARCHIVE_MEASURES, MEASURES, POLLUTANTS
@@ -30,7 +31,19 @@ BAD_WALL_TIMES = [
 ]
 LOOSE_WALL_TIMES = ["2025-03-09T02:00:30", "2025-03-09 02:00", "2025-03-09 02:00:59"]
 NUMBER_TEXTS = ["12", " 1.5 ", "-999", "+3", "1e2", "2.5E-1", ".5", "5.", "007", "-0"]
-NO_NUMBER_TEXTS = ["NA", "NaN", "Infinity", "-inf", "1,5", "12 ppm", "<0.5", "12d", "0x1p3", "1_0", "."]
+NO_NUMBER_TEXTS = [
+    "NA",
+    "NaN",
+    "Infinity",
+    "-inf",
+    "1,5",
+    "12 ppm",
+    "<0.5",
+    "12d",
+    "0x1p3",
+    "1_0",
+    ".",
+]
 NO_OBJECTS = [
     None,
     "",
@@ -61,15 +74,29 @@ ARCHIVE_FILES = [
     'date,remark\n07-01-24,"' + "long, " * 20_000 + '"\n',
 ]
 # Around the hour that New York skips, the hour that it repeats, and the turn of 1970.
-_FEED_STARTS = {1: "2025-03-08T20:00", 2: "2025-03-09T12:30", 3: "2024-11-02T22:45", -4: "1969-12-31"}
+_FEED_STARTS = {
+    1: "2025-03-08T20:00",
+    2: "2025-03-09T12:30",
+    3: "2024-11-02T22:45",
+    -4: "1969-12-31",
+}
 _CITY_STATIONS = {1: (1, 2, 3, 4, 5, 6), 2: (7, 8, 1), 3: (9, 10), -4: (-11,)}
+_SETTINGS = {
+    1: "BACKGROUND",
+    2: "Roadside ",
+    3: " roadside",
+    7: "industrial",
+    9: "",
+    -11: None,
+    99: None,
+}
 
 
 def tables() -> dict[str, list]:
     random = Random(7)
     return {
         "cities": _cities(),
-        "stations": [(station, 1, 0.0, 0.0, None, None) for station in (1, 2, 3, 7, 9, -11, 99)],
+        "stations": [(number, 1, 0.0, 0.0, kind, None) for number, kind in _SETTINGS.items()],
         "api_payloads": _fetches(random),
         "bronze_hourly": _uploads(random),
         "archive_rows": _archive_lines(random),
@@ -102,7 +129,21 @@ def _bands() -> list[tuple]:
 
 def _values(random: Random, names: tuple[str, ...], spoilt: tuple = ()) -> dict:
     concentrations = [None, -999.0, -0.0, 0.0, 1.005, 7.5, 15.0, 15.0, 30.0, 45.0, 80.25, *spoilt]
-    indexes = [None, -1.0, 0.0, 50.0, 50.04, 50.05, 100.0, 150.0, 150.1, 201.0, 500.0, 501.0, *spoilt]
+    indexes = [
+        None,
+        -1.0,
+        0.0,
+        50.0,
+        50.04,
+        50.05,
+        100.0,
+        150.0,
+        150.1,
+        201.0,
+        500.0,
+        501.0,
+        *spoilt,
+    ]
     return {name: random.choice(indexes if "aqi" in name else concentrations) for name in names}
 
 
@@ -116,7 +157,9 @@ def _readings(random: Random) -> list[dict]:
             for _ in range(random.choice([1, 1, 1, 2, 3])):
                 delay = random.choice([0, 0, 0, 2, 6, 7, 240])
                 loaded = datetime(2025, 3, 9) + timedelta(hours=step // 2 * 2 + delay)
-                row = reading(time.isoformat()[:16], loaded.isoformat(), **_values(random, MEASURES))
+                row = reading(
+                    time.isoformat()[:16], loaded.isoformat(), **_values(random, MEASURES)
+                )
                 filed = random.choice([time.date(), time.date(), None, date(2025, 3, 3)])
                 row.update(city_id=city, station_id=station, date=filed, hour=time.hour)
                 rows.append(row | {"pm2_5": -1.0} if station in (2, 3) and step < 20 else row)
@@ -128,13 +171,14 @@ def _readings(random: Random) -> list[dict]:
 
 def _archive_days(random: Random) -> list[dict]:
     rows = []
-    for city, year in ((city, year) for city in (1, 2, 3, -4, 5, 6, 7, 8) for year in (2021, 2023, 2024)):
+    for city, year in product((1, 2, 3, -4, 5, 6, 7, 8), (2021, 2023, 2024)):
         for step in range(45):
             day = str(date(year, 2, 1) + timedelta(days=step))
             for _ in range(random.choice([0, 1, 1, 1, 1, 2])):
                 values = _values(random, ARCHIVE_MEASURES, (NAN, INF, -INF))
-                calm = {"us_aqi": 400.0 if (year, step) == (2024, 3) else 70.1} if city in (6, 8) else {}
-                rows.append(archive_day(day, city_id=city, **values | calm))
+                if city in (6, 8):
+                    values["us_aqi"] = 400.0 if (year, step) == (2024, 3) else 70.1
+                rows.append(archive_day(day, city_id=city, **values))
     rows += [archive_day("2025-03-09", **_values(random, ARCHIVE_MEASURES)) for _ in range(3)]
     bad_days = [None, "", "2023-02-29", "2024-2-1", "2024-02-01 ", "2024-02-01T00:00", "01-02-24"]
     return rows + [archive_day(text, us_aqi=999.0) for text in bad_days]
@@ -142,7 +186,16 @@ def _archive_days(random: Random) -> list[dict]:
 
 def _archive_lines(random: Random) -> list[dict]:
     good_days = [f"{day:02}-02-24" for day in range(20, 30)] + ["09-03-25", "31-12-99", "01-01-00"]
-    bad_days = [None, "1-8-22", "15-08-2022", "29-02-23", "15/08/22", " 15-08-22", "15-08-22\n", "#"]
+    bad_days = [
+        None,
+        "1-8-22",
+        "15-08-2022",
+        "29-02-23",
+        "15/08/22",
+        " 15-08-22",
+        "15-08-22\n",
+        "#",
+    ]
     awkward = ["1e999", "12\n", "\t12", '"12"', "1\r\n2", "3\r", "12\\", 'a,"b"', " ", ""]
     texts = [*NUMBER_TEXTS, *NO_NUMBER_TEXTS, *awkward, None]
     lines = [
@@ -158,7 +211,19 @@ def _archive_lines(random: Random) -> list[dict]:
 
 def _record(random: Random, time_key: str) -> dict:
     times = [f"2025-03-{day}T0{hour}:00" for day in ("09", "25") for hour in range(1, 5)]
-    numbers = [12, 12.5, -3, 1e-7, 0, None, True, [1], {"us_aqi": 1}, *NUMBER_TEXTS, *NO_NUMBER_TEXTS]
+    numbers = [
+        12,
+        12.5,
+        -3,
+        1e-7,
+        0,
+        None,
+        True,
+        [1],
+        {"us_aqi": 1},
+        *NUMBER_TEXTS,
+        *NO_NUMBER_TEXTS,
+    ]
     names = random.sample([*MEASURES, "latitude", "longitude", "US_AQI", "remark"], 10)
     time = random.choice([*times * 4, *BAD_WALL_TIMES, *LOOSE_WALL_TIMES, None])
     return {time_key: time, **{name: random.choice(numbers) for name in names}}
@@ -166,7 +231,13 @@ def _record(random: Random, time_key: str) -> dict:
 
 def _uploads(random: Random) -> list[dict]:
     runs = ["2025-03-08T23", "2025-03-09T00", "2025-03-09T02", "2025-03-09T07"]
-    own_keys = {"us_aqi": 5, "file_id": "x", "station_id": 77, "broken_upload": "x", "broken_file": 1}
+    own_keys = {
+        "us_aqi": 5,
+        "file_id": "x",
+        "station_id": 77,
+        "broken_upload": "x",
+        "broken_file": 1,
+    }
     bodies = [(random.choice(runs), _record(random, "observed_at")) for _ in range(200)]
     bodies += [(runs[0], body) for body in ["{}", " { }\n", own_keys, *NO_OBJECTS]]
     bodies += [(runs[1], '{"us_aqi": 12.0, "pm10": 1e2, "a.b": "}", "": 0, "\\u00e9": []}\r\n')]
@@ -179,11 +250,18 @@ def _uploads(random: Random) -> list[dict]:
 
 
 def _fetches(random: Random) -> list[dict]:
-    starts = ["2024-11-03T05:10", "2024-11-03T06:10", "2024-11-03T06:59:59.999999", "2025-03-09T02:00"]
+    starts = [
+        "2024-11-03T05:10",
+        "2024-11-03T06:10",
+        "2024-11-03T06:59:59.999999",
+        "2025-03-09T02:00",
+    ]
     answers = [
         {"latitude": random.choice([1.5, "2", None, "n/a"]), "current": _record(random, "time")}
         for _ in range(150)
     ]
+    for answer, offset in zip(answers, cycle([0, 3600, "-1800", "n/a", None])):
+        answer["utc_offset_seconds"] = offset
     without_current = [{"current": value} for value in (None, 5, "{}", "", [], [{"us_aqi": 1}])]
     answers += [*without_current, {"Current": {}}, {"error": True}, *[{"current": {}}] * 5]
     rows = [

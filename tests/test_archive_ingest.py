@@ -26,7 +26,9 @@ def test_a_delivery_is_read_by_name_and_replaces_silver(spark, tmp_path, silver)
         {"date": "31-02-22", "dust": "-2"},
         {"date": "16-08-22", "pm10": "NaN", "ozone": "NA"},
     ]
-    csv_path = write_csv(tmp_path / "delivery.csv", ["site.note", *reversed(ARCHIVE_COLUMNS)], lines)
+    csv_path = write_csv(
+        tmp_path / "delivery.csv", ["site.note", *reversed(ARCHIVE_COLUMNS)], lines
+    )
     for _ in range(2):
         report = historical.load_archive(spark, csv_path, silver.path, city_id=9)
 
@@ -68,7 +70,13 @@ def test_a_delivery_without_numbers_empties_silver_unless_that_is_forbidden(spar
 
 @pytest.fixture
 def delivery(spark):
-    days = [("02-01-24", "2"), ("03-01-24", "99"), ("03-01-24", "30"), ("04-01-24", "4"), ("x", "5")]
+    days = [
+        ("02-01-24", "2"),
+        ("03-01-24", "99"),
+        ("03-01-24", "30"),
+        ("04-01-24", "4"),
+        ("x", "5"),
+    ]
     lines = [
         {"line_id": number, "city_id": 1, "date": day, "us_aqi": us_aqi}
         for number, (day, us_aqi) in enumerate([*days, ("01-01-24", "NA")])

@@ -1,6 +1,9 @@
 """Column expressions: parsing, rounding, categories and time arithmetic."""
 
+import re
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +35,9 @@ def test_archive_days_need_two_digits_each_and_a_real_day(spark):
         "15-08-22": date(2022, 8, 15),
         "29-02-24": date(2024, 2, 29),
         "31-12-98": date(2098, 12, 31),
-        **dict.fromkeys([None, "1-8-22", "15-08-2022", "31-02-22", "15/08/22", "bad", "15-08-22\n"]),
+        **dict.fromkeys(
+            [None, "1-8-22", "15-08-2022", "31-02-22", "15/08/22", "bad", "15-08-22\n"]
+        ),
     }
     assert evaluate(spark, "string", expected, times.archive_day(F.col("value"))) == expected
 
@@ -45,23 +50,73 @@ def test_strict_and_loose_wall_times(spark):
     assert loose == {text: text in [texts[0], *awkward.LOOSE_WALL_TIMES] for text in texts}
 
 
+def strictly_parsed(text: str, time_format: times.TimeFormat) -> date | datetime | None:
+    if re.sub("[0-9]", "0", text) not in time_format.layouts or text[11:13] == "24":
+        return None
+    try:
+        return (date if time_format is times.ISO_DAY else datetime).fromisoformat(text)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("time_format", [times.ISO_DAY, times.WALL_TIME, times.LOOSE_WALL_TIME])
+def test_layouts_agree_with_a_strict_parser(spark, time_format):
+    # Times that are damaged at random for the test, with everything that a cast tolerates.
+    random, texts = Random(6), set()
+    for _ in range(40_000):
+        text = "2024-02-29T23:10:05"[: len(random.choice(time_format.layouts))]
+        for _ in range(random.randrange(1, 4)):
+            cut = random.randrange(len(text))
+            text = text[:cut] + text[cut + 1 :]
+            place = random.choice([cut, cut, 0, len(text), random.randrange(len(text))])
+            text = text[:place] + random.choice("0139 \t\n\x7f+-:.TZé") + text[place:]
+        texts.add(text)
+    rows = frame(spark, "value string", [(text,) for text in texts])
+    parsed = rows.withColumn("time", time_format.parse("value")).toArrow().to_pydict()
+    assert parsed["time"] == [strictly_parsed(text, time_format) for text in parsed["value"]]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kathmandu", "America/New_York", "Pacific/Apia"])
 def test_hours_ignore_the_session_zone(spark, zone):
     wall_times = ["2025-03-09T02:30", "2011-12-30T00:30", "2026-04-08T00:30", "1969-12-31T23:59"]
-    instants = [utc(text) for text in ("2024-11-03T05:30", "2024-11-03T06:30", "1969-12-31T23:59:59.5")]
+    instants = [
+        utc(text) for text in ("2024-11-03T05:30", "2024-11-03T06:30", "1969-12-31T23:59:59.5")
+    ]
     wall_hour = times.hour_start(times.hour_number(times.WALL_TIME.parse("value")))
+    utc_hour = times.hour_start(times.utc_hour_number(F.col("value")))
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         local = evaluate(spark, "string", wall_times, wall_hour)
-        universal = evaluate(spark, "timestamp", instants, times.hour_start(times.utc_hour_number(F.col("value"))))
+        universal = evaluate(spark, "timestamp", instants, utc_hour)
     assert local == {text: datetime.fromisoformat(text[:13]) for text in wall_times}
     assert universal == {time: datetime.fromisoformat(time.isoformat()[:13]) for time in instants}
 
 
 def test_halves_go_away_from_zero_despite_summing_noise(spark):
-    expected = {50.04: 50.0, 50.05: 50.1, 50.049999999999: 50.1, 50.049999: 50.0, -0.25: -0.3, 1e300: 1e300}
+    expected = {
+        50.04: 50.0,
+        50.05: 50.1,
+        50.049999999999: 50.1,
+        50.049999: 50.0,
+        -0.25: -0.3,
+        1e300: 1e300,
+    }
     assert evaluate(spark, "double", expected, rounded(F.col("value"), 1)) == expected
 
 
+@pytest.mark.parametrize("decimals", [1, 2, 6])
+def test_rounding_agrees_with_decimal_arithmetic(spark, decimals):
+    def by_decimal(value: float) -> float:
+        settled = Decimal(repr(value)).quantize(Decimal("1e-6"), ROUND_HALF_UP)
+        return float(settled.quantize(Decimal(10) ** -decimals, ROUND_HALF_UP))
+
+    random = Random(7)
+    tails = ["05", "45", "005", "125", "0499995", "0499994", "9949995", "0000005", "3333333333"]
+    wholes = [random.randrange(10 ** random.randrange(9)) for _ in range(500)]
+    values = {float(f"{sign}{whole}.{tail}") for sign in "+-" for whole in wholes for tail in tails}
+    expected = {value: by_decimal(value) for value in values}
+    assert evaluate(spark, "double", expected, rounded(F.col("value"), decimals)) == expected
+
+
 def test_category_bounds_are_inclusive(spark):
     expected = {
         None: "Unknown",

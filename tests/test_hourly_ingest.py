@@ -57,17 +57,47 @@ def test_landing_writes_flat_json_by_utc_run_hour(spark, bronze_root, caplog):
     assert "2 fetches landed nothing" in caplog.text
     [record] = landed_records(bronze_root, "run_date=2025-03-18/run_hour=02")
     assert record["ingested_at"] == "2025-03-18T03:00:02.000125+00:00"
-    assert (record["observed_at"], record["us_aqi"], record["pm10"]) == ("2025-03-18T09:00", 41, None)
+    assert (record["observed_at"], record["us_aqi"], record["pm10"]) == (
+        "2025-03-18T09:00",
+        41,
+        None,
+    )
 
 
 def test_landing_again_replaces_its_own_run_hours_only(spark, bronze_root):
-    first = [fetch(1, "2025-03-18T01:00", answer("a", 1)), fetch(2, "2025-03-18T02:00", answer("b", 2))]
+    first = [
+        fetch(1, "2025-03-18T01:00", answer("a", 1)),
+        fetch(2, "2025-03-18T02:00", answer("b", 2)),
+    ]
     again = [first[1], fetch(3, "2025-03-18T02:30", answer("c", 3))]
     for fetches in (first, again, again):
         landing.land(frame(spark, "api_payloads", fetches), bronze_root)
     assert sorted(record["observed_at"] for record in landed_records(bronze_root)) == ["a", "c"]
 
 
+def test_a_run_landed_in_parts_keeps_every_stations_latest_fetch(spark, bronze_root):
+    parts = [
+        [fetch(2, "2025-03-18T01:30", answer("newer", 1))],
+        [
+            fetch(1, "2025-03-18T01:00", answer("older", 2)),
+            fetch(3, "2025-03-18T01:00", answer("other", 3), station_id=2),
+        ],
+        [fetch(4, "2025-03-18T01:40", None)],
+    ]
+    for fetches in parts:
+        landing.land(frame(spark, "api_payloads", fetches), bronze_root)
+    landed = landing.read_landed(spark, bronze_root)
+    assert rows_of(landed, "station_id", "observed_at") == [(1, "newer"), (2, "other")]
+
+
+def test_long_uploads_are_spread_over_files_by_their_size(spark, bronze_root, monkeypatch):
+    monkeypatch.setattr(bronze, "BYTES_PER_FILE", 40_000)
+    uploads = [upload(n, "2025-03-18T01", {"remark": "x" * 1000}) for n in range(100)]
+    bronze.write_uploads(frame(spark, "bronze_hourly", uploads), bronze_root)
+    assert len(list(Path(bronze_root).glob("*/*/part-*"))) == 3
+    assert sorted(record["file_id"] for record in landed_records(bronze_root)) == list(range(100))
+
+
 def test_a_large_run_is_spread_over_several_files(spark, bronze_root, monkeypatch):
     monkeypatch.setattr(bronze, "RECORDS_PER_FILE", 50)
     fetches = [fetch(n, "2025-03-18T01:00", answer("a", n), station_id=n) for n in range(200)]
@@ -76,7 +106,9 @@ def test_a_large_run_is_spread_over_several_files(spark, bronze_root, monkeypatc
     assert rows_of(landing.read_landed(spark, bronze_root), "us_aqi") == [(n,) for n in range(200)]
 
 
-def test_one_folder_of_collector_files_loads_with_every_measure_as_double(spark, bronze_root, silver):
+def test_one_folder_of_collector_files_loads_with_every_measure_as_double(
+    spark, bronze_root, silver
+):
     for name, pm10 in {"a": 12, "b": 12.5, "c": "13", "d": None, "e": "n/a"}.items():
         record = {"observed_at": "2025-03-17T12:00", "pm10": pm10, "us_aqi": 40}
         drop_file(bronze_root, f"2025-03-17/05/{name}.json", record)
@@ -101,9 +133,17 @@ def test_one_folder_of_collector_files_loads_with_every_measure_as_double(spark,
 
 @pytest.mark.parametrize(
     ("content", "verdict"),
-    [(None, "empty"), ("", "empty"), ("[]", "empty"), ("{", "empty"), ({"pm10": 1}, "all_aqi_null")],
+    [
+        (None, "empty"),
+        ("", "empty"),
+        ("[]", "empty"),
+        ("{", "empty"),
+        ({"pm10": 1}, "all_aqi_null"),
+    ],
 )
-def test_a_refused_folder_fails_its_run_and_writes_nothing(spark, bronze_root, silver, content, verdict):
+def test_a_refused_folder_fails_its_run_and_writes_nothing(
+    spark, bronze_root, silver, content, verdict
+):
     if content is not None:
         drop_file(bronze_root, "2025-03-17/05/reading.json", content)
     with pytest.raises(RefusedInput, match=f"2025-03-17T05 is refused: {verdict}"):
@@ -111,7 +151,9 @@ def test_a_refused_folder_fails_its_run_and_writes_nothing(spark, bronze_root, s
     assert not Path(silver.path).exists()
 
 
-@pytest.mark.parametrize(("day", "hour"), [("2025-02-30", 5), ("2025-03-17", 24), ("2025-03-17", "x")])
+@pytest.mark.parametrize(
+    ("day", "hour"), [("2025-02-30", 5), ("2025-03-17", 24), ("2025-03-17", "x")]
+)
 def test_a_run_needs_a_real_date_and_hour(day, hour):
     with pytest.raises(ValueError):
         RunHour.of(day, hour)
@@ -140,7 +182,9 @@ def payloads(spark):
 FLOW_RESULT = [("2025-03-18T06:00", 1), ("2025-03-18T06:00", 1), ("n/a", 3)]
 
 
-def test_the_flow_keeps_to_its_range_and_overlapping_runs_repeat_nothing(payloads, bronze_root, silver):
+def test_the_flow_keeps_to_its_range_and_overlapping_runs_repeat_nothing(
+    payloads, bronze_root, silver
+):
     midnight = RunHour.of("2025-03-18", 0)
     flow.run_hourly_flow(payloads, bronze_root, silver.path, midnight, midnight)
     assert rows_of(silver.read(), "timestamp", "us_aqi") == FLOW_RESULT[1:]
@@ -202,12 +246,21 @@ def test_a_merge_survives_a_stop_and_leaves_other_dates_alone(stored, waiting):
     assert set(Path(stored.path).glob("date=2025-03-01/*.parquet")) == untouched
 
 
-def test_compaction_writes_one_file_per_small_date_and_keeps_untimed_rows(spark, tmp_path):
-    timed = [reading(f"2025-03-0{day}T10:00", station_id=n % 20) for day in (1, 2) for n in range(60)]
+def test_compaction_writes_one_file_per_small_date_and_keeps_untimed_rows(spark, silver, tmp_path):
+    timed = [
+        reading(f"2025-03-0{day}T10:00", station_id=n % 20) for day in (1, 2) for n in range(60)
+    ]
     rows = frame(spark, "raw_hourly", [*timed, reading(None), reading("n/a"), reading("n/a")])
-    compacted = hourly_upkeep.compact(rows, str(tmp_path / "readings"), str(tmp_path / "untimed"))
+    silver.append(rows)
+    compacted = hourly_upkeep.compact(spark, silver.path, str(tmp_path))
 
     assert rows_of(compacted, "copies") == [(3,)] * 40
     assert len(list(tmp_path.glob("readings/date=*/*.parquet"))) == 2
     untimed = spark.read.parquet(str(tmp_path / "untimed"))
     assert rows_of(untimed, "timestamp") == [(None,), ("n/a",), ("n/a",)]
+
+
+def test_compaction_refuses_to_write_into_its_source(spark, stored):
+    with pytest.raises(ValueError, match="would damage its source"):
+        hourly_upkeep.compact(spark, stored.path, stored.path)
+    assert stored.read().count() == 4

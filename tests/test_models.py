@@ -84,7 +84,9 @@ def test_warnings_beat_repeating_the_previous_day_and_are_calibrated(spark, samp
 @pytest.mark.parametrize("model", [next_day.forecast_aqi, next_day.warn_of_polluted_days])
 def test_a_prediction_sees_neither_its_own_day_nor_later_ones(mart, model):
     day, us_aqi = F.col("observed_at"), F.col("us_aqi")
-    altered = mart.withColumn("us_aqi", F.when(day >= date(2024, 12, 1), 500 - us_aqi).otherwise(us_aqi))
+    altered = mart.withColumn(
+        "us_aqi", F.when(day >= date(2024, 12, 1), 500 - us_aqi).otherwise(us_aqi)
+    )
     results = [model(days).where(day == date(2024, 12, 1)) for days in (mart, altered)]
     assert not results[0].isEmpty()
     assert_same_rows(*(result.select(*KEY, result.columns[-1]) for result in results))
@@ -106,7 +108,8 @@ def test_every_complete_reading_that_is_new_or_lacks_an_aqi_gets_an_estimate(spa
 
 
 def test_imputation_is_far_better_than_guessing_the_mean(spark, sample_dir):
-    held_out = queries.aqi_imputation_model(spark, sample_dir).toPandas().query("0 <= us_aqi <= 500")
+    estimates = queries.aqi_imputation_model(spark, sample_dir).toPandas()
+    held_out = estimates.query("0 <= us_aqi <= 500")
     error = np.mean(np.abs(held_out.us_aqi - held_out.estimated_us_aqi))
     assert error < 0.3 * np.mean(np.abs(held_out.us_aqi - held_out.us_aqi.mean()))
 
@@ -172,7 +175,8 @@ def test_hidden_weeks_are_reconstructed_with_honest_intervals(spark, sample_dir,
 def test_every_day_between_archive_and_feed_is_reconstructed(spark, data_dir):
     archive = defined("stg_historical", data_dir).to_pandas().query("0 <= us_aqi <= 500")
     feed = defined("stg_hourly", data_dir).to_pandas()
-    ends, starts = archive.groupby("city_id").observed_at.max(), feed.groupby("city_id").observed_at.min()
+    ends = archive.groupby("city_id").observed_at.max()
+    starts = feed.groupby("city_id").observed_at.min()
     expected = [
         (city, day.date())
         for city in sorted(ends.index.intersection(starts.index))

@@ -89,7 +89,22 @@ def test_percentiles_are_exact(sample_rows, samples):
     ranks = {f"p{percent}": order_statistics.nearest_rank(percent) for percent in percents}
     counts = order_statistics.value_counts(sample_rows, ["key"], "value")
     assert rows_of(order_statistics.values_at_ranks(counts, ["key"], "value", ranks)) == [
-        (key, len(values), *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents))
+        (
+            key,
+            len(values),
+            *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents),
+        )
+        for key, values in samples.items()
+    ]
+
+
+@pytest.mark.parametrize("rows_per_task", [10_000, 50])
+def test_column_quantiles_are_exact_for_groups_of_any_size(sample_rows, samples, rows_per_task):
+    rows = sample_rows.selectExpr("nullif(key, 4) AS key", "value", "double(NULL) AS never")
+    ranks = {"p90": order_statistics.nearest_rank(90)}
+    found = order_statistics.column_quantiles(rows, "key", ranks, rows_per_task)
+    assert rows_of(found.fillna(4, "key")) == [
+        (key, "value", len(values), sorted(values)[math.ceil(len(values) * 90 / 100) - 1])
         for key, values in samples.items()
     ]
 
@@ -99,8 +114,11 @@ def test_medians_are_exact(sample_rows, samples):
     assert rows_of(order_statistics.medians(sample_rows, ["key"], "value")) == expected
 
 
-def test_ranks_count_the_greater_values(sample_rows, samples):
-    ranked = order_statistics.with_descending_rank(sample_rows, ["key"], F.col("value"), "rank")
+@pytest.mark.parametrize("rows_per_task", [10_000, 50, 0])
+def test_ranks_count_the_greater_values(sample_rows, samples, rows_per_task):
+    ranked = order_statistics.with_descending_rank(
+        sample_rows, ["key"], F.col("value"), "rank", rows_per_task
+    )
     assert ranked.count() == sample_rows.count()
     for key, value, rank in ranked.collect():
         assert rank == (None if value is None else 1 + sum(other > value for other in samples[key]))
@@ -157,7 +175,8 @@ def test_crowded_cells_are_linked_exactly(spark):
         if name == other_name and cell != other_cell and math.dist(point, other) <= 50
     }
     assert rows_of(proximity.linked_cells(places, "name", 50)) == sorted(expected)
-    assert [name for name, *_ in sorted(expected) if name != "scattered"] == ["one bridge", "one spot"]
+    linked = [name for name, *_ in sorted(expected) if name != "scattered"]
+    assert linked == ["one bridge", "one spot"]
 
 
 def test_spells_do_not_depend_on_how_events_are_split(spark):
@@ -173,7 +192,9 @@ def test_spells_do_not_depend_on_how_events_are_split(spark):
         return datetime(2025, 3, 8) + timedelta(minutes=minute)
 
     def spells_of(part: list[int]):
-        events = frame(spark, "key int, at timestamp_ntz, value double", [(1, at(m), m) for m in part])
+        events = frame(
+            spark, "key int, at timestamp_ntz, value double", [(1, at(m), m) for m in part]
+        )
         return spells.merge_spells(spells.fragments(events, "key", 2), "key", 2)
 
     merged = spells.merge_spells(spells_of(minutes[::2]).union(spells_of(minutes[1::2])), "key", 2)

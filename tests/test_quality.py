@@ -8,7 +8,10 @@ from hazeline.plans.quality import data_tests, freshness
 from hazeline.schemas import POLLUTANTS, typed
 from tests.builders import frame, reading, rows_of, utc
 
-SCHEMA = f"city_id bigint, observed_at date, us_aqi double, aqi_category string, {typed(POLLUTANTS, 'double')}"
+SCHEMA = (
+    "city_id bigint, observed_at date, us_aqi double, aqi_category string, "
+    f"{typed(POLLUTANTS, 'double')}"
+)
 DAY = {"city_id": 1, "observed_at": date(2025, 3, 1)}
 UNDATED = {"city_id": 1}
 
@@ -35,12 +38,16 @@ def test_there_are_ten_data_tests():
 def test_each_data_test_can_pass_and_fail(spark, test):
     passing, failing, failures = CASES[test.name]
     for rows, expected in ((passing, 0), (passing + failing, failures)):
-        counts = data_tests.count_rows_and_failures({test.model: frame(spark, SCHEMA, rows)}, (test,))
+        counts = data_tests.count_rows_and_failures(
+            {test.model: frame(spark, SCHEMA, rows)}, (test,)
+        )
         assert counts == {test.model: len(rows), test.node: expected}
 
 
 def test_freshness_turns_just_after_two_and_six_hours(spark):
-    rows = frame(spark, "raw_hourly", [reading(None, "2025-03-09T05:00"), reading("x", "2025-03-01")])
+    rows = frame(
+        spark, "raw_hourly", [reading(None, "2025-03-09T05:00"), reading("x", "2025-03-01")]
+    )
     ages = [timedelta(hours=hours, microseconds=over) for hours in (-1, 2, 6) for over in (0, 1)]
     checks = freshness.check_source(rows, [utc("2025-03-09T05:00") + age for age in ages])
     statuses = ["pass", "pass", "pass", "warn", "warn", "error"]

@@ -63,7 +63,9 @@ def test_a_staging_view_follows_its_source_into_new_dates(spark, warehouse, hour
     assert [spark.catalog.getTable(name).tableType for name in names] == ["EXTERNAL", "VIEW"]
 
 
-@pytest.mark.parametrize("model", [staging.HOURLY, staging.HISTORICAL], ids=lambda model: model.name)
+@pytest.mark.parametrize(
+    "model", [staging.HOURLY, staging.HISTORICAL], ids=lambda model: model.name
+)
 def test_malformed_times_are_reported_or_fail(spark, warehouse, hourly, history, caplog, model):
     silver, row = (hourly, reading) if model is staging.HOURLY else (history, archive_day)
     silver.append(frame(spark, model.source, [row(None)]))
@@ -86,7 +88,10 @@ def test_a_live_day_weighs_as_much_as_one_archive_row(spark):
     hours = [reading(f"2025-03-01T0{n}:00", us_aqi=60 * n, pm10=n / 3) for n in (0, 1, 1, 2)]
     staged = staged_days(spark, days), staged_readings(spark, [*hours, reading("2025-03-02T00:00")])
 
-    assert rows_of(marts.daily_aqi(*staged), "us_aqi", "aqi_category") == [(None, "Unknown"), (30, "Good")]
+    assert rows_of(marts.daily_aqi(*staged), "us_aqi", "aqi_category") == [
+        (None, "Unknown"),
+        (30, "Good"),
+    ]
     assert rows_of(marts.daily_pollutants(*staged), "pm10") == [(None,), (0.33,), *[(1.234,)] * 3]
 
 
@@ -104,7 +109,9 @@ def test_marts_are_delivered_in_date_order(spark, awkward_dir, mart):
     assert days == sorted(days)
 
 
-def test_clean_data_passes_and_a_rebuild_replaces_the_marts_whatever_fails(warehouse, history, hourly):
+def test_clean_data_passes_and_a_rebuild_replaces_the_marts_whatever_fails(
+    warehouse, history, hourly
+):
     report = build.build_warehouse(warehouse, history.path, hourly.path)
     assert sorted(outcome.status for outcome in report.outcomes) == ["pass"] * 10 + ["success"] * 4
     report.raise_for_failures()
@@ -135,7 +142,9 @@ def test_a_failed_staging_test_skips_the_marts(spark, warehouse, history, hourly
 
 
 def test_a_backfill_is_run_again_after_a_stop(tmp_path, warehouse, history, hourly):
-    csv_path = write_csv(tmp_path / "new.csv", ARCHIVE_COLUMNS, [{"date": "05-01-25", "us_aqi": "80"}])
+    csv_path = write_csv(
+        tmp_path / "new.csv", ARCHIVE_COLUMNS, [{"date": "05-01-25", "us_aqi": "80"}]
+    )
     with stopped_at(Warehouse, "replace_mart", after=True):
         build.backfill(warehouse, csv_path, history.path, hourly.path, city_id=1)
     _, report = build.backfill(warehouse, csv_path, history.path, hourly.path, city_id=1)
