@@ -43,6 +43,16 @@ def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return join_on(rows, others.select(*key), key, "left_anti")
 
 
+def probably_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All the `matching` rows, and the rare others whose key has the same hash as a match.
+
+    Hashes are small enough for Spark to broadcast long after wide keys are not. The key columns
+    must have the same types on both sides.
+    """
+    hashes = others.select(F.xxhash64(*key).alias("_key_hash"))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+
+
 def join_on(
     rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

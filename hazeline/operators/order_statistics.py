@@ -16,6 +16,8 @@ from hazeline.operators.keyed import join_on
 from hazeline.operators.skew import ROWS_PER_TASK, by_group_size
 
 _BUCKETS_PER_LOG_UNIT = 32
+# Collected lists cannot spill, and a task builds up to 128 groups at a time.
+_ROWS_PER_LIST = 100_000
 
 
 def nearest_rank(percent: int) -> Column:
@@ -51,7 +53,7 @@ def values_at_ranks(
 
 
 def column_quantiles(
-    rows: DataFrame, key: str, ranks: Mapping[str, Column], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, key: str, ranks: Mapping[str, Column], rows_per_task: int = _ROWS_PER_LIST
 ) -> DataFrame:
     """`values_at_ranks` per key for each other column, which ``column_name`` names."""
     columns = [name for name in rows.columns if name != key]

@@ -22,7 +22,12 @@ def expand_range(rows: DataFrame, first: Column, last: Column, alias: str) -> Da
     return blocks.withColumn(alias, F.explode(numbers)).drop("_block")
 
 
-def with_run_id(rows: DataFrame, key: Sequence[str], position: Column, alias: str) -> DataFrame:
-    """Add a number that the rows of a key share exactly while their positions are consecutive."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(position))
+def with_run_id(
+    rows: DataFrame, key: Sequence[str], position: Column, alias: str, alike: Sequence[str] = ()
+) -> DataFrame:
+    """Add a number that the rows of a key share exactly while their positions are consecutive.
+
+    With `alike`, that holds among the rows that agree in those columns.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*alike, position))
     return rows.withColumn(alias, position - place)

@@ -92,20 +92,28 @@ def load_archive(
 
 
 def merged_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Stored days with one update per day in place of all that day's rows, and each ``action``."""
+    """Stored days with one update per day in place of all that day's rows, and each ``action``.
+
+    Only the stored rows within the delivery's span of dates are shuffled.
+    """
+    is_delivered_date = F.col("date").between(*updates.agg(F.min("date"), F.max("date")).first())
     stored = stored.withColumns({name: finite(F.col(name)) for name in ARCHIVE_MEASURES})
     values = F.struct(*ARCHIVE_MEASURES)
-    compared = (
-        stored.select(*DAY_KEY, values.alias("old"))
-        .join(updates.select(*DAY_KEY, values.alias("new")), list(DAY_KEY))
-        .groupBy(*DAY_KEY)
-        .agg(F.bool_and(F.col("old").eqNullSafe(F.col("new"))).alias("same"))
+    # A day's rows all equal the update exactly if their least and their greatest do.
+    stored_days = stored.groupBy(*DAY_KEY).agg(
+        F.min(values).alias("least"), F.max(values).alias("greatest")
+    )
+    action = (
+        F.when(F.col("least").isNull(), "inserted")
+        .when((values == F.col("least")) & (values == F.col("greatest")), "unchanged")
+        .otherwise("revised")
+    )
+    compared = updates.join(stored_days.where(is_delivered_date), list(DAY_KEY), "left")
+    changes = compared.withColumn("action", action).drop("least", "greatest")
+    kept = not_matching(stored.where(is_delivered_date), updates, DAY_KEY).unionByName(
+        stored.where(~is_delivered_date.eqNullSafe(True))
     )
-    same = F.col("same")
-    action = F.when(same.isNull(), "inserted").when(same, "unchanged").otherwise("revised")
-    changes = updates.join(compared, list(DAY_KEY), "left").withColumn("action", action)
-    kept = not_matching(stored, updates, DAY_KEY).withColumn("action", F.lit("kept"))
-    return kept.unionByName(changes.drop("same"), allowMissingColumns=True)
+    return kept.withColumn("action", F.lit("kept")).unionByName(changes, allowMissingColumns=True)
 
 
 def merge_history(

@@ -93,23 +93,20 @@ def nowcasts(readings: DataFrame, scale: IndexScale) -> DataFrame:
     """
     series = Window.partitionBy("station_id").orderBy("hour")
     steps = range(NOWCAST_HOURS)
-    recent = station_hours(readings, "pm2_5").withColumns(
-        {
-            **{f"age_{n}": F.col("hour") - F.lag("hour", n).over(series) for n in steps},
-            **{f"value_{n}": F.lag("pm2_5", n).over(series) for n in steps},
-        }
+    recent = (
+        station_hours(readings, "pm2_5")
+        .withColumn("taken", F.struct("hour", "pm2_5"))
+        .withColumns({f"back_{n}": F.lag("taken", n).over(series) for n in steps})
     )
-    ages = [F.when(F.col(f"age_{n}") < NOWCAST_HOURS, F.col(f"age_{n}")) for n in steps]
-    values = [F.when(ages[n].isNotNull(), F.col(f"value_{n}")) for n in steps]
+    ages = [F.col("hour") - F.col(f"back_{n}.hour") for n in steps]
+    values = [F.when(ages[n] < NOWCAST_HOURS, F.col(f"back_{n}.pm2_5")) for n in steps]
     steadiness = F.try_divide(F.least(*values), F.greatest(*values))
-    weighted = (
-        recent.where(F.col("age_1") < NOWCAST_RECENT_HOURS)
-        .withColumn("fading", F.greatest(steadiness, F.lit(NOWCAST_LEAST_WEIGHT)))
-        .withColumns({f"weight_{n}": F.zeroifnull(F.pow("fading", ages[n])) for n in steps})
-    )
-    total = sum(F.col(f"weight_{n}") * F.zeroifnull(f"value_{n}") for n in steps)
+    weights = [F.when(age < NOWCAST_HOURS, F.pow("fading", age)).otherwise(0) for age in ages]
+    total = sum(weight * F.zeroifnull(value) for weight, value in zip(weights, values))
     indexed = (
-        weighted.withColumn("mean", total / sum(F.col(f"weight_{n}") for n in steps))
+        recent.where(ages[1] < NOWCAST_RECENT_HOURS)
+        .withColumn("fading", F.greatest(steadiness, F.lit(NOWCAST_LEAST_WEIGHT)))
+        .withColumn("mean", total / sum(weights))
         .withColumn("nowcast", rounded(F.col("mean"), NOWCAST_DECIMALS))
         .withColumn("sub_index", scale.sub_index("pm2_5", "nowcast"))
     )

@@ -132,30 +132,32 @@ def _with_neighbours(calendar: DataFrame, cities: DataFrame) -> DataFrame:
 
     Departures are summed per cube and day, so cities are never paired with each other.
     """
-    cubes = city_points(cities).select(
-        "city_id", grid_cube(F.col("point"), _NEIGHBOURHOOD_KM).alias("cube")
-    )
-    placed = calendar.join(cubes.select("city_id", "cube.*"), "city_id", "left")
-    key = ["observed_at", *AXES]
-    own_cube = (
-        placed.dropna(subset=["departure", *AXES])
-        .groupBy(*key)
-        .agg(F.sum("departure").alias("total"), F.count("*").alias("count"))
-    )
-    moves = F.explode(F.lit([list(move) for move in product((-1, 0, 1), repeat=len(AXES))]))
+    cube = grid_cube(F.col("point"), _NEIGHBOURHOOD_KM).alias("cube")
+    cubes = city_points(cities).select("city_id", cube)
+    placed = calendar.join(cubes, "city_id", "left")
     around = (
-        own_cube.withColumn("move", moves)
-        .withColumns({axis: F.col(axis) + F.col("move")[place] for place, axis in enumerate(AXES)})
-        .groupBy(*key)
+        placed.dropna(subset=["departure", "cube"])
+        .groupBy("observed_at", F.col("cube").alias("neighbour"))
+        .agg(F.sum("departure").alias("total"), F.count("*").alias("count"))
+        .join(_touching_cubes(cubes), "neighbour")
+        .groupBy("observed_at", "cube")
         .agg(F.sum("total").alias("total"), F.sum("count").alias("count"))
     )
     others = F.zeroifnull(F.col("count") - F.col("departure").isNotNull().cast("int"))
     their_total = F.zeroifnull(F.col("total") - F.zeroifnull("departure"))
-    return placed.join(around, key, "left").select(
+    return placed.join(around, ["observed_at", "cube"], "left").select(
         *calendar.columns, others.alias("neighbours"), (their_total / (others + 1)).alias("nearby")
     )
 
 
+def _touching_cubes(cubes: DataFrame) -> DataFrame:
+    """Each occupied ``cube`` with itself and with every ``neighbour`` that it touches."""
+    moves = F.explode(F.lit([list(move) for move in product((-1, 0, 1), repeat=len(AXES))]))
+    moved = ((F.col("cube")[axis] + F.col("move")[n]).alias(axis) for n, axis in enumerate(AXES))
+    occupied = cubes.select("cube").distinct()
+    return occupied.withColumn("move", moves).select("cube", F.struct(*moved).alias("neighbour"))
+
+
 def _with_known_ends(rests: DataFrame) -> DataFrame:
     """Add the nearest known day ``before`` and ``after``, each with its date and rest."""
     known_day = F.when(F.col("rest").isNotNull(), F.struct("observed_at", "rest"))

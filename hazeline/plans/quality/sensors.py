@@ -17,9 +17,9 @@ _CITY_HOUR = ("city_id", "hour")
 def stuck_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """The runs of consecutive clock hours in which a station reported one and the same value."""
     hour = F.col("hour")
-    series = ("station_id", "pm2_5")
-    numbered = with_run_id(_hourly_peaks(readings, "station_id"), series, hour, "run")
-    runs = numbered.groupBy(*series, "run").agg(
+    peaks = _hourly_peaks(readings, "station_id")
+    numbered = with_run_id(peaks, ["station_id"], hour, "run", alike=["pm2_5"])
+    runs = numbered.groupBy("station_id", "pm2_5", "run").agg(
         hour_start(F.min(hour)).alias("first_hour"),
         hour_start(F.max(hour)).alias("last_hour"),
         F.count("*").cast("int").alias("hours"),

@@ -11,6 +11,7 @@ from hazeline.plans.warehouse import staging
 from hazeline.plans.warehouse.marts import by_local_day
 from hazeline.schemas import ARCHIVE_MEASURES, CITY_DAY, MEASURES
 from hazeline.sources.dataset import read_table
+from hazeline.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -52,22 +53,24 @@ def repeat_bias(readings: DataFrame) -> DataFrame:
 
 
 def feed_agreement(archive_days: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per city and measure, how the two feeds' daily means compare on the days both cover."""
-    archive = archive_days.select(*CITY_DAY, F.struct(*MEASURES).alias("archive"))
-    live = by_local_day(readings).select(*CITY_DAY, F.struct(*MEASURES).alias("live"))
-    means = (
+    """Per city and measure, how the two feeds' daily means compare on the days both cover.
+
+    The archive is years longer than the live feed, so it is cut to the feed's span first.
+    """
+    live = checkpointed(_day_means(by_local_day(readings), "live"))
+    first_day, last_day = (live.agg(end("observed_at")).scalar() for end in (F.min, F.max))
+    overlapping = archive_days.where(F.col("observed_at").between(first_day, last_day))
+    pairs = (
         F.struct(
             F.lit(name).alias("measure"),
-            F.avg(f"archive.{name}").alias("archive"),
-            F.avg(f"live.{name}").alias("live"),
+            F.col("archive")[name].alias("archive"),
+            F.col("live")[name].alias("live"),
         )
         for name in MEASURES
     )
     shared = (
-        archive.unionByName(live, allowMissingColumns=True)
-        .groupBy(*CITY_DAY)
-        .agg(F.array(*means).alias("means"))
-        .select("city_id", F.inline("means"))
+        live.join(_day_means(overlapping, "archive"), list(CITY_DAY))
+        .select("city_id", F.inline(F.array(*pairs)))
         .dropna(subset=["archive", "live"])
     )
     return shared.groupBy("city_id", "measure").agg(
@@ -78,6 +81,11 @@ def feed_agreement(archive_days: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def _day_means(rows: DataFrame, alias: str) -> DataFrame:
+    means = F.struct(*(F.avg(name).alias(name) for name in MEASURES))
+    return rows.groupBy(*CITY_DAY).agg(means.alias(alias))
+
+
 def _profile(name: str) -> Column:
     usable = finite(F.col(name))
     return F.struct(

@@ -157,7 +157,9 @@ def _write_arrays(
     """Spread each run's entries over its `_file_counts` by a unique id, one array per file."""
     file_number = F.pmod(F.xxhash64(id_column), F.col("file_count")).alias("file_number")
     array = F.concat(F.lit("["), F.concat_ws(",", F.collect_list("entry")), F.lit("]"))
-    files = entries.join(sizes, list(RUN)).groupBy(*RUN, file_number).agg(array.alias("document"))
+    # One short row per run hour: at most 8,784 a year, however many stations there are.
+    sized = entries.join(F.broadcast(sizes), list(RUN))
+    files = sized.groupBy(*RUN, file_number).agg(array.alias("document"))
     writer = files.drop("file_number").write.mode(mode).partitionBy(*RUN)
     writer.options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic").text(root)
 

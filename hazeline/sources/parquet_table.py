@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.operators.keyed import is_among, matching, not_matching
+from hazeline.operators.keyed import is_among, not_matching, probably_matching
 from hazeline.sources import storage
 from hazeline.sources.frames import cached, literal_frame
 
@@ -79,12 +79,14 @@ class ParquetTable:
         if not storage.exists(self.spark, self.path):
             self.append(rows)
             return
-        with cached(rows):
+        declared = {name: F.col(name).cast(self._fields[name].dataType) for name in key}
+        with cached(rows.withColumns(declared)) as rows:
             stored = self.read()
             for column, values in _distinct_texts(rows, [self.partition_by, *narrow_by]).items():
                 stored = stored.where(self._is_among(column, values))
-            # Matching first lets a small batch filter the stored rows where they are read.
-            self.append(not_matching(rows, matching(stored, rows, key), key))
+            # Few rows are known as a rule. Once Spark sees that, it need not shuffle the new ones.
+            with cached(probably_matching(stored.select(*key), rows, key)) as known:
+                self.append(not_matching(rows, known, key) if known.count() else rows)
 
     def upsert(
         self, changes: DataFrame, key: Sequence[str], superseded: DataFrame | None = None
