@@ -23,7 +23,7 @@ from hazeline.sources import archive, bronze
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import read_path
 from hazeline.sources.silver import historical_silver, hourly_silver
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 from hazeline.streaming import aggregates, ingest, monitors
 from hazeline.streaming.runner import Target, stream_silver
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 EDGES_PER_TASK = 500_000
 

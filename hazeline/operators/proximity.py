@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import AXES, grid_cube, squared_distance
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 _PROBES_PER_BOX = 24
 # A cell's three coordinates are packed into one number, which holds for any reach from 20 m up.

@@ -11,7 +11,7 @@ from hazeline.plans.ingest.landing import LandingReport, land
 from hazeline.sources.bronze import RunHour
 from hazeline.sources.dataset import read_table
 from hazeline.sources.silver import READING_COLUMNS, hourly_silver
-from hazeline.sources.storage import scratch_folder
+from hazeline.storage import scratch_folder
 
 
 @dataclass(frozen=True)

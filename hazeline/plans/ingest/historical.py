@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.errors import RefusedInput
+from hazeline.frames import cached
 from hazeline.functions.numbers import decimal_number, finite
 from hazeline.functions.times import archive_day
 from hazeline.operators.keyed import not_matching, pick_per_key
 from hazeline.schemas import ARCHIVE_MEASURES, HISTORICAL_SILVER
 from hazeline.sources import archive
 from hazeline.sources.dataset import read_table
-from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import historical_silver, stamped
-from hazeline.sources.storage import scratch_folder
+from hazeline.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 

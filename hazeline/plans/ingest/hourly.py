@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.errors import RefusedInput
+from hazeline.frames import cached
 from hazeline.functions.times import LOOSE_WALL_TIME
 from hazeline.schemas import RUN
 from hazeline.sources import bronze
 from hazeline.sources.bronze import RunHour
 from hazeline.sources.dataset import read_table
-from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import READING_COLUMNS, hourly_silver, stamped
-from hazeline.sources.storage import scratch_folder
+from hazeline.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline import storage
+from hazeline.frames import cached
 from hazeline.functions.times import WALL_TIME
 from hazeline.operators.keyed import matching, not_matching, pick_per_key
 from hazeline.plans.ingest.hourly import FolderReport, accepted_readings
 from hazeline.schemas import HOURLY_SILVER, MEASURES, RUN
-from hazeline.sources import bronze, storage
+from hazeline.sources import bronze
 from hazeline.sources.dataset import read_path, read_table, table_path
-from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import READING_COLUMNS, hourly_silver, stamped
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.frames import cached
 from hazeline.functions.numbers import decimal_number
 from hazeline.functions.times import utc_hour_number
 from hazeline.operators.documents import with_json_object
@@ -16,8 +17,7 @@ from hazeline.schemas import MEASURES, POSITION, RUN, typed
 from hazeline.sources import bronze
 from hazeline.sources.bronze import RunHour
 from hazeline.sources.dataset import read_table
-from hazeline.sources.frames import cached
-from hazeline.sources.storage import checkpointed, scratch_folder
+from hazeline.storage import checkpointed, scratch_folder
 
 log = logging.getLogger(__name__)
 

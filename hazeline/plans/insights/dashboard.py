@@ -11,7 +11,7 @@ from hazeline.plans.warehouse.marts import read_daily_aqi, read_daily_pollutants
 from hazeline.schemas import CITY_DAY
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import read_table
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 
 def with_country(rows: DataFrame, cities: DataFrame) -> DataFrame:

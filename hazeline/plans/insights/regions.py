@@ -10,7 +10,7 @@ from hazeline.operators.proximity import cell_of, linked_cells
 from hazeline.plans.warehouse.marts import read_daily_aqi
 from hazeline.schemas import CITY_DAY
 from hazeline.sources.dataset import read_table
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 
 def city_points(cities: DataFrame) -> DataFrame:

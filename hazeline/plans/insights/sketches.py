@@ -11,7 +11,7 @@ from hazeline.plans.warehouse.marts import by_local_day
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.schemas import CITY_DAY, POLLUTANTS
 from hazeline.sources.dataset import read_table
-from hazeline.sources.storage import scratch_folder
+from hazeline.storage import scratch_folder
 
 # KLL sizes. At 99% confidence a quantile's rank is off by at most about 0.07% and 0.28%.
 _COUNTRY_SKETCH_SIZE = 4096

@@ -7,7 +7,7 @@ concentrations. A regression then corrects the greatest of them.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import AQI_MAX, AQI_MIN, CATEGORY_BOUNDS, on_scale
@@ -22,18 +22,14 @@ TEST_FROM = date(2025, 3, 10)
 _CURVATURE = 0.7
 # The lower edge is taken a little above the minimum, which belongs to faulty sensors.
 _EDGE_QUANTILE = 0.02
-_EDGE_ACCURACY = 500
+_EDGE_STEPS_PER_LOG_UNIT = 100
 _UNTRAINED = LinearFit(intercept=float(CATEGORY_BOUNDS["Good"]), weights={}, rmse=float("nan"))
 
 
 def learn_aqi(training: DataFrame) -> tuple[dict[str, Column], LinearFit]:
     """Features made of the six concentrations, and the regression of ``us_aqi`` on them."""
-    curves = [F.pow(name, _CURVATURE) for name in POLLUTANTS]
-    ratios = (F.try_divide("us_aqi", curve) for curve in curves)
-    edges = training.agg(
-        *(F.percentile_approx(ratio, _EDGE_QUANTILE, _EDGE_ACCURACY) for ratio in ratios)
-    ).first()
-    highest = F.greatest(*(curve * (edge or 0.0) for curve, edge in zip(curves, edges)))
+    edges = _lower_edges(training)
+    highest = F.greatest(*(F.pow(name, _CURVATURE) * edges.get(name, 0.0) for name in POLLUTANTS))
     features = {
         "highest": highest,
         "root_highest": F.sqrt(highest),
@@ -53,6 +49,22 @@ def impute_aqi(readings: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     return wanted.select("city_id", "station_id", "observed_at", "us_aqi", estimate)
 
 
+def _lower_edges(training: DataFrame) -> dict[str, float]:
+    """Per pollutant, a low quantile of the AQI divided by the curved concentration.
+
+    It is read from a histogram, which unlike a sketch does not depend on the order of the rows.
+    """
+    log_ratios = (F.log("us_aqi") - _CURVATURE * F.log(name) for name in POLLUTANTS)
+    steps = F.array(*(F.floor(ratio * _EDGE_STEPS_PER_LOG_UNIT) for ratio in log_ratios))
+    long_form = training.select(F.posexplode(steps).alias("place", "step")).dropna()
+    pollutant = Window.partitionBy("place")
+    share = F.sum("count").over(pollutant.orderBy("step")) / F.sum("count").over(pollutant)
+    histogram = long_form.groupBy("place", "step").count().withColumn("share", share)
+    edges = histogram.where(F.col("share") >= _EDGE_QUANTILE).groupBy("place")
+    found = edges.agg(F.exp(F.min("step") / _EDGE_STEPS_PER_LOG_UNIT)).collect()
+    return {POLLUTANTS[place]: edge for place, edge in found}
+
+
 def aqi_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated AQI of readings without one, and of the last days' readings as a check."""
     return impute_aqi(read_readings(spark, data_dir))

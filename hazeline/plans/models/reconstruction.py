@@ -26,7 +26,7 @@ from hazeline.plans.warehouse.marts import daily_aqi
 from hazeline.plans.warehouse.staging import read_archive_days, read_readings
 from hazeline.schemas import CITY_DAY
 from hazeline.sources.dataset import read_table
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 # Neighbours are the cities in the same cube of this side, or in one that touches it.
 _NEIGHBOURHOOD_KM = 75.0

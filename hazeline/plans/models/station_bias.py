@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.times import hour_number
 from hazeline.operators.skew import by_group_size
 from hazeline.plans.warehouse.staging import read_readings
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 PASSES = 10
 # A task holds at most 28 bytes per reading, so this is about the size of one input split.

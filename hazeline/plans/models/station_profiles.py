@@ -7,7 +7,7 @@ from hazeline.functions.numbers import settled
 from hazeline.functions.times import HOURS_PER_DAY
 from hazeline.operators import kmeans
 from hazeline.plans.warehouse.staging import read_readings
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.frames import literal_frame
 from hazeline.functions.numbers import decimal_number
 from hazeline.functions.times import HOURS_PER_DAY, archive_day
 from hazeline.operators.documents import with_json_object
@@ -14,8 +15,7 @@ from hazeline.schemas import RUN
 from hazeline.sources import bronze
 from hazeline.sources.archive import ARCHIVE_COLUMNS
 from hazeline.sources.dataset import read_table
-from hazeline.sources.frames import literal_frame
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 
 def summarise_fetches(payloads: DataFrame) -> DataFrame:

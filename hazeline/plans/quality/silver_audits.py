@@ -11,7 +11,7 @@ from hazeline.plans.warehouse import staging
 from hazeline.plans.warehouse.marts import by_local_day
 from hazeline.schemas import ARCHIVE_MEASURES, CITY_DAY, MEASURES
 from hazeline.sources.dataset import read_table
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 
 log = logging.getLogger(__name__)
 

@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.errors import FailedDataTests
+from hazeline.frames import literal_frame, side_by_side
 from hazeline.plans.ingest.historical import DeliveryReport, delivery_as_csv, load_archive
 from hazeline.plans.quality.data_tests import DATA_TESTS, DataTest, count_rows_and_failures
 from hazeline.plans.warehouse import marts, staging
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import table_path
-from hazeline.sources.frames import literal_frame, side_by_side
 
 log = logging.getLogger(__name__)
 

@@ -11,13 +11,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.frames import cached
 from hazeline.operators.keyed import join_on, not_matching
 from hazeline.plans.warehouse import marts
 from hazeline.plans.warehouse.staging import read_archive_days, read_readings
 from hazeline.schemas import CITY_DAY, typed
-from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
-from hazeline.sources.storage import checkpointed, scratch_folder
+from hazeline.storage import checkpointed, scratch_folder
 
 _CITY = ("city_id",)
 _TOTALS = (*marts.AQI_SUMS, *marts.AQI_COUNTS)

@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline import storage
+from hazeline.frames import cached, literal_frame
 from hazeline.functions.numbers import decimal_number
 from hazeline.functions.times import hour_start
 from hazeline.operators.documents import STRICT_JSON, with_json_object
 from hazeline.schemas import MEASURES, POSITION, RUN, typed
-from hazeline.sources import storage
-from hazeline.sources.frames import cached, literal_frame
 
 # A file is built and parsed in one piece, so it is kept to about this many records and bytes.
 RECORDS_PER_FILE = 20_000

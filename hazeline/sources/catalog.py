@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.sources import storage
+from hazeline import storage
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeline import storage
+from hazeline.frames import cached, literal_frame
 from hazeline.operators.keyed import is_among, not_matching, probably_matching
-from hazeline.sources import storage
-from hazeline.sources.frames import cached, literal_frame
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.frames import cached
 from hazeline.plans.ingest.hourly import append_readings, as_readings
 from hazeline.plans.warehouse import staging
 from hazeline.schemas import MEASURES, RUN, typed
 from hazeline.sources import bronze
 from hazeline.sources.dataset import read_table
-from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import READING_COLUMNS, hourly_silver
-from hazeline.sources.storage import scratch_folder
+from hazeline.storage import scratch_folder
 from hazeline.streaming.runner import Target, arrival_slices, replay_silver
 
 log = logging.getLogger(__name__)

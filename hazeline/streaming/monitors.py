@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.frames import cached
 from hazeline.functions.aqi import UNHEALTHY_ABOVE
 from hazeline.functions.times import seconds_between, week_start
 from hazeline.operators.keyed import matching
@@ -17,9 +18,8 @@ from hazeline.operators.order_statistics import nearest_rank, value_counts, valu
 from hazeline.operators.spells import fragments, merge_spells, within_gap_until
 from hazeline.plans.quality.freshness import WARN_AFTER_HOURS, freshness_status
 from hazeline.plans.warehouse import staging
-from hazeline.sources.frames import cached
 from hazeline.sources.parquet_table import ParquetTable
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 from hazeline.streaming.runner import Target, is_applied, replay_silver
 
 ALERT_GAP_HOURS = 2

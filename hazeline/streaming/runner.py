@@ -11,7 +11,7 @@ from hazeline.plans.warehouse import staging
 from hazeline.schemas import HOURLY_SILVER
 from hazeline.sources.dataset import read_table
 from hazeline.sources.parquet_table import ParquetTable
-from hazeline.sources.storage import scratch_folder
+from hazeline.storage import scratch_folder
 
 REPLAY_SLICES = 2
 

@@ -15,7 +15,7 @@ from hazeline.plans.warehouse.marts import read_daily_aqi
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.schemas import POLLUTANTS
 from hazeline.sources.dataset import read_table
-from hazeline.sources.storage import checkpointed
+from hazeline.storage import checkpointed
 from tests.builders import reading, rows_of, staged_readings
 from tests.comparison import assert_same_rows, defined
 

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.sources import storage
+from hazeline import storage
 from hazeline.sources.parquet_table import ParquetTable
 from tests.builders import frame, rows_of, settings, stopped_at
 
