@@ -12,7 +12,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import queries
-from hazeline.errors import DataError, StaleSource
+from hazeline.errors import DataError, RefusedInput, StaleSource
 from hazeline.plans.ingest import flow, historical, hourly, hourly_upkeep, landing
 from hazeline.plans.insights import aqi_history, daily_pollutants
 from hazeline.plans.models import trend
@@ -22,7 +22,7 @@ from hazeline.session import start_session
 from hazeline.sources import archive, bronze
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import read_path
-from hazeline.sources.silver import historical_silver, hourly_silver
+from hazeline.sources.silver import hourly_silver
 from hazeline.storage import checkpointed
 from hazeline.streaming import aggregates, ingest, monitors
 from hazeline.streaming.runner import Target, stream_silver
@@ -90,7 +90,7 @@ _OPTIONS = {
     "job": {"choices": list(_SILVER_STREAMS), "help": "which stream to run"},
     "topic": {"choices": list(_MART_REPORTS), "help": "which report to run"},
     "name": {"choices": queries.__all__, "metavar": "NAME", "help": "one of: %(choices)s"},
-    "strict": {"action": "store_true", "help": "fail on malformed times"},
+    "strict": {"action": "store_true", "help": "fail on bad input instead of only reporting it"},
     "multi-line": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
     "require-measures": {"action": "store_true", "help": "refuse a delivery without any number"},
 }
@@ -98,7 +98,8 @@ _OPTIONS = {
 
 def _land(spark: SparkSession, args: Args) -> None:
     """Land fetched API answers in bronze run folders."""
-    print(landing.land(read_path(spark, args.payloads, "api_payloads"), args.bronze))
+    payloads = read_path(spark, args.payloads, "api_payloads")
+    _report_load(args, fetches=landing.land(payloads, args.bronze))
 
 
 def _load_hour(spark: SparkSession, args: Args) -> None:
@@ -112,26 +113,26 @@ def _load_hours(spark: SparkSession, args: Args) -> None:
     reports = hourly.load_runs(
         spark, args.bronze, args.hourly, args.first, args.last, default_ids=_default_ids(args)
     )
-    print(*reports, sep="\n")
+    _report_load(args, reports)
 
 
 def _flow(spark: SparkSession, args: Args) -> None:
     """Land and load a range of run hours."""
     payloads = read_path(spark, args.payloads, "api_payloads")
     report = flow.run_hourly_flow(payloads, args.bronze, args.hourly, args.first, args.last)
-    print(report.fetches, *report.folders, sep="\n")
+    _report_load(args, report.folders, report.fetches)
 
 
 def _catch_up(spark: SparkSession, args: Args) -> None:
     """Append the bronze readings that hourly silver lacks."""
     silver = hourly_silver(spark, args.hourly)
-    print(*hourly_upkeep.catch_up(silver, _records(spark, args)), sep="\n")
+    _report_load(args, hourly_upkeep.catch_up(silver, _records(spark, args)))
 
 
 def _merge_hours(spark: SparkSession, args: Args) -> None:
     """Merge bronze readings into hourly silver, replacing older versions."""
     silver = hourly_silver(spark, args.hourly)
-    print(*hourly_upkeep.merge_readings(silver, _records(spark, args)), sep="\n")
+    _report_load(args, hourly_upkeep.merge_readings(silver, _records(spark, args)))
 
 
 def _compact(spark: SparkSession, args: Args) -> None:
@@ -141,14 +142,13 @@ def _compact(spark: SparkSession, args: Args) -> None:
 
 def _load_archive(spark: SparkSession, args: Args) -> None:
     """Replace historical silver by an archive delivery."""
-    silver, lines = historical_silver(spark, args.historical), _delivery(spark, args)
-    print(historical.replace_history(silver, lines, require_measures=args.require_measures))
+    options = {**_csv_options(args), "require_measures": args.require_measures}
+    print(historical.load_archive(spark, args.csv, args.historical, **options))
 
 
 def _merge_archive(spark: SparkSession, args: Args) -> None:
     """Merge an archive delivery into historical silver."""
-    silver, lines = historical_silver(spark, args.historical), _delivery(spark, args)
-    print(historical.merge_history(silver, lines))
+    print(historical.merge_archive(spark, args.csv, args.historical, **_csv_options(args)))
 
 
 def _scan_archive(spark: SparkSession, args: Args) -> None:
@@ -168,9 +168,7 @@ def _backfill(spark: SparkSession, args: Args) -> None:
     """Load an archive delivery and build the warehouse from it."""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
     paths = args.csv, args.historical, args.hourly
-    delivery, report = build.backfill(
-        warehouse, *paths, city_id=args.city_id, multi_line=args.multi_line
-    )
+    delivery, report = build.backfill(warehouse, *paths, strict=args.strict, **_csv_options(args))
     print(delivery)
     report.to_frame(spark).show(len(report.outcomes), truncate=False)
     report.raise_for_failures()
@@ -235,18 +233,18 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
-    "land": (_land, "payloads bronze"),
+    "land": (_land, "payloads bronze strict"),
     "load-hour": (_load_hour, "bronze hourly date hour city-id station-id"),
-    "load-hours": (_load_hours, "bronze hourly first last city-id station-id"),
-    "flow": (_flow, "payloads bronze hourly first last"),
-    "catch-up": (_catch_up, "bronze hourly first last city-id station-id"),
-    "merge-hours": (_merge_hours, "bronze hourly first last city-id station-id"),
+    "load-hours": (_load_hours, "bronze hourly first last city-id station-id strict"),
+    "flow": (_flow, "payloads bronze hourly first last strict"),
+    "catch-up": (_catch_up, "bronze hourly first last city-id station-id strict"),
+    "merge-hours": (_merge_hours, "bronze hourly first last city-id station-id strict"),
     "compact": (_compact, "hourly output"),
     "load-archive": (_load_archive, "csv historical city-id multi-line require-measures"),
     "merge-archive": (_merge_archive, "csv historical city-id multi-line"),
     "scan-archive": (_scan_archive, "csv save"),
     "build": (_build, "historical hourly warehouse namespace strict"),
-    "backfill": (_backfill, "csv historical hourly warehouse namespace city-id multi-line"),
+    "backfill": (_backfill, "csv historical hourly warehouse namespace city-id multi-line strict"),
     "report": (_report, "topic warehouse save"),
     "refresh-aqi": (_refresh_aqi, "historical hourly output until"),
     "freshness": (_freshness, "hourly at"),
@@ -292,8 +290,8 @@ def _archive_days(spark: SparkSession, args: Args) -> DataFrame:
     return staging.HISTORICAL.apply(read_path(spark, args.historical, "raw_historical"))
 
 
-def _delivery(spark: SparkSession, args: Args) -> DataFrame:
-    return archive.read_delivery(spark, args.csv, city_id=args.city_id, multi_line=args.multi_line)
+def _csv_options(args: Args) -> dict:
+    return {"city_id": args.city_id, "multi_line": args.multi_line}
 
 
 def _records(spark: SparkSession, args: Args) -> DataFrame:
@@ -306,6 +304,20 @@ def _default_ids(args: Args) -> dict[str, int]:
     return {name: value for name, value in ids.items() if value is not None}
 
 
+def _report_load(
+    args: Args,
+    folders: Sequence[hourly.FolderReport] = (),
+    fetches: landing.LandingReport | None = None,
+) -> None:
+    """Print what a load met. A strict run then fails, though its good input stays loaded."""
+    print(*filter(None, [fetches, *folders]), sep="\n")
+    problems = [f"run folder {folder.run} is refused" for folder in folders if folder.refused]
+    if fetches and fetches.failed:
+        problems.append(f"{fetches.failed} fetches failed")
+    if args.strict and problems:
+        raise RefusedInput("; ".join(problems))
+
+
 def _deliver(result: DataFrame, args: Args) -> None:
     if args.save:
         result.write.parquet(args.save)

@@ -21,6 +21,10 @@ class Band(NamedTuple):
     index_low: float
     index_high: float
 
+    @property
+    def slope(self) -> float:
+        return (self.index_high - self.index_low) / (self.conc_high - self.conc_low)
+
 
 @dataclass(frozen=True)
 class IndexScale:
@@ -45,9 +49,9 @@ class IndexScale:
         bands = [band for band in self.bands if band.pollutant == pollutant]
         starts = {band.conc_low for band in bands}
         cases = []
-        for _, low, high, bottom, top in reversed(bands):
-            if high not in starts:
-                cases.append(f"WHEN {value} >= {high}D THEN {top}D")
-            slope = (top - bottom) / (high - low)
-            cases.append(f"WHEN {value} >= {low}D THEN {bottom}D + {slope}D * ({value} - {low}D)")
+        for band in reversed(bands):
+            low, high, bottom, top, slope = (f"double('{x}')" for x in (*band[1:], band.slope))
+            if band.conc_high not in starts:
+                cases.append(f"WHEN {value} >= {high} THEN {top}")
+            cases.append(f"WHEN {value} >= {low} THEN {bottom} + {slope} * ({value} - {low})")
         return F.expr(f"CASE {' '.join(cases)} END" if cases else "double(NULL)")

@@ -121,8 +121,7 @@ def merge_history(
 ) -> DeliveryReport:
     """Merge a delivery into historical silver, keeping the days that it does not mention.
 
-    Of several lines for one day the greatest ``line_id`` wins; without that column, the greatest
-    values do.
+    Of several lines for one day the greatest ``line_id`` wins.
     """
     with cached(parse_lines(lines)) as parsed:
         report = DeliveryReport(*parsed.agg(*line_counts(has_measure())).first())
@@ -131,13 +130,27 @@ def merge_history(
         if report.all_null_count or report.undated_count:
             log.warning("lines without a measure or a date are not merged: %s", report)
         usable = parsed.where(has_measure() & F.col("date").isNotNull())
-        order = ["line_id"] if "line_id" in lines.columns else ARCHIVE_MEASURES
-        with cached(pick_per_key(usable, DAY_KEY, order).drop("line_id")) as updates:
+        with cached(pick_per_key(usable, DAY_KEY, ["line_id"]).drop("line_id")) as updates:
             stored = silver.read_for_update(all_columns=True)
             silver.rewrite(merged_history(stored, stamped(updates, loaded_at)))
     return report
 
 
+def merge_archive(
+    spark: SparkSession,
+    csv_path: str,
+    silver_path: str,
+    *,
+    city_id: int | None = None,
+    multi_line: bool = False,
+) -> DeliveryReport:
+    """Read a CSV delivery with `archive.read_delivery` and pass it to `merge_history`."""
+    lines = archive.read_delivery(
+        spark, csv_path, city_id=city_id, multi_line=multi_line, ordered=True
+    )
+    return merge_history(historical_silver(spark, silver_path), lines)
+
+
 def delivery_as_csv(spark: SparkSession, data_dir: str) -> str:
     """Write a dataset's archive lines as bronze CSV into a scratch folder, and name the folder."""
     path = scratch_folder(spark, "archive-csv")

@@ -1,4 +1,4 @@
-"""Rows that are well-formed but contradict the register, their own values or their fetch time."""
+"""Well-formed rows that contradict the register, another layer, themselves or their fetch time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,23 @@ from pyspark.sql import functions as F
 from hazeline.functions.aqi import on_scale
 from hazeline.functions.index_scale import IndexScale
 from hazeline.functions.numbers import settled
-from hazeline.functions.times import LOOSE_WALL_TIME, SECONDS_PER_HOUR, minute_number, week_start
+from hazeline.functions.times import (
+    LOOSE_WALL_TIME,
+    SECONDS_PER_HOUR,
+    WALL_TIME,
+    minute_number,
+    week_start,
+)
+from hazeline.operators.keyed import join_on, pick_per_key
+from hazeline.plans.ingest.hourly import as_readings
+from hazeline.plans.ingest.hourly_upkeep import READING_KEY
 from hazeline.plans.ingest.landing import parse_fetches
 from hazeline.plans.quality.freshness import WARN_AFTER_HOURS
 from hazeline.plans.warehouse.staging import read_readings
-from hazeline.schemas import POLLUTANTS
+from hazeline.schemas import MEASURES, POLLUTANTS, RUN
+from hazeline.sources import bronze
 from hazeline.sources.dataset import read_table
+from hazeline.storage import checkpointed
 
 # The width of the narrowest AQI category.
 INDEX_TOLERANCE = 50.0
@@ -36,6 +47,32 @@ def compare_with_register(silver_rows: DataFrame, stations: DataFrame) -> DataFr
     return compared.withColumn("finding", finding)
 
 
+def compare_with_silver(records: DataFrame, silver_rows: DataFrame) -> DataFrame:
+    """Per run folder, its timed records that silver lacks, has alike, or has with other values.
+
+    A record is held against the last loaded version of its reading. The ``missing`` ones call for a
+    catch-up and the ``differing`` ones for a merge. Silver is read only within the records' times.
+    """
+    values = F.struct(*MEASURES)
+    timed = records.where(F.col("readable") & WALL_TIME.matches("observed_at"))
+    waiting = checkpointed(as_readings(timed).select(*RUN, *READING_KEY, values.alias("delivered")))
+    span = waiting.agg(F.min("timestamp"), F.max("timestamp")).first()
+    versions = silver_rows.where(F.col("timestamp").between(*span)).withColumn("stored", values)
+    latest = pick_per_key(
+        versions.select(*READING_KEY, "ingested_at", "stored"), READING_KEY, ["ingested_at"]
+    )
+    return (
+        join_on(waiting, latest, READING_KEY, "left")
+        .groupBy(*RUN)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("stored").isNull()).alias("missing"),
+            F.count_if(F.col("stored") == F.col("delivered")).alias("alike"),
+            F.count_if(F.col("stored") != F.col("delivered")).alias("differing"),
+        )
+    )
+
+
 def compare_with_scale(
     readings: DataFrame, scale: IndexScale, tolerance: float = INDEX_TOLERANCE
 ) -> DataFrame:
@@ -86,6 +123,12 @@ def station_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_register(silver_rows, read_table(spark, data_dir, "stations"))
 
 
+def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which run folders hold readings that silver lacks or stores with other values."""
+    records = bronze.parse_uploads(read_table(spark, data_dir, "bronze_hourly"), MEASURES)
+    return compare_with_silver(records, read_table(spark, data_dir, "raw_hourly"))
+
+
 def aqi_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each station's reported AQI fits its own concentrations, week by week."""
     scale = IndexScale.from_table(read_table(spark, data_dir, "index_bands"))

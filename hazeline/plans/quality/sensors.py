@@ -1,4 +1,4 @@
-"""Faulty PM2.5 sensors: those that are stuck, and those that disagree with their city."""
+"""Faulty PM2.5 sensors: those that are stuck, disagree with their city or change their level."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from hazeline.operators.skew import ROWS_PER_TASK, by_group_size
 from hazeline.plans.warehouse.staging import read_readings
 
 _CITY_HOUR = ("city_id", "hour")
+_STATION = ("city_id", "station_id")
 
 
 def stuck_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
@@ -59,6 +60,57 @@ def peer_outliers(
     )
 
 
+def level_shifts(readings: DataFrame, min_days: int = 5, min_peers: int = 2) -> DataFrame:
+    """Per station, the day on which its level against its city most likely changed.
+
+    Every split with `min_days` on both sides is tried. ``shift_factor`` is the level after it over
+    the level before, and ``explained`` the share of the station's variance that this one step
+    accounts for. A share near one points to a moved, replaced or recalibrated sensor.
+    """
+    series = Window.partitionBy(*_STATION).orderBy("day")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    splits = _daily_departures(readings, min_peers).withColumns(
+        {
+            "days_before": F.count("*").over(earlier),
+            "mean_before": F.avg("departure").over(earlier),
+            "days": F.count("*").over(whole),
+            "mean": F.avg("departure").over(whole),
+            "spread": F.stddev_pop("departure").over(whole),
+        }
+    )
+    days, before = F.col("days"), F.col("days_before")
+    step = (F.col("mean") - F.col("mean_before")) * days / (days - before)
+    explained = F.pow(F.try_divide(step, "spread") / days, 2) * before * (days - before)
+    is_judged = before.between(min_days, days - min_days) & (settled(F.col("spread")) > 0)
+    candidates = splits.where(is_judged).select(
+        *_STATION,
+        F.col("day").alias("shifted_on"),
+        "days_before",
+        (days - before).alias("days_after"),
+        F.exp(step).alias("shift_factor"),
+        explained.alias("explained"),
+    )
+    best_first = series.orderBy(settled(F.col("explained")).desc(), "shifted_on")
+    placed = candidates.withColumn("place", F.row_number().over(best_first))
+    return placed.where(F.col("place") == 1).drop("place")
+
+
+def _daily_departures(readings: DataFrame, min_peers: int) -> DataFrame:
+    """Per station and day, its mean log PM2.5 minus that of its city's other stations."""
+    station_days = (
+        readings.where(F.col("pm2_5") > 0)
+        .groupBy(*_STATION, F.col("observed_at").cast("date").alias("day"))
+        .agg(F.avg(F.log("pm2_5")).alias("level"))
+    )
+    city_days = station_days.groupBy("city_id", "day").agg(
+        F.sum("level").alias("total"), (F.count("*") - 1).alias("peers")
+    )
+    shared = join_on(station_days, city_days.where(F.col("peers") >= min_peers), ["city_id", "day"])
+    peers_level = (F.col("total") - F.col("level")) / F.col("peers")
+    return shared.select(*_STATION, "day", (F.col("level") - peers_level).alias("departure"))
+
+
 def _with_median_by_window(peaks: DataFrame) -> DataFrame:
     peers = Window.partitionBy(*_CITY_HOUR)
     return peaks.withColumns(
@@ -83,3 +135,8 @@ def stuck_station_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station hours whose PM2.5 is far from the median of the same city and hour."""
     return peer_outliers(read_readings(spark, data_dir))
+
+
+def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and by how much, each station's PM2.5 most likely stepped against its city's."""
+    return level_shifts(read_readings(spark, data_dir))

@@ -80,6 +80,7 @@ def backfill(
     *,
     city_id: int | None = None,
     multi_line: bool = False,
+    strict: bool = False,
 ) -> tuple[DeliveryReport, BuildReport]:
     """Replace historical silver by a new delivery and rebuild the warehouse from it.
 
@@ -89,7 +90,7 @@ def backfill(
     delivery = load_archive(
         warehouse.spark, csv_path, historical_path, city_id=city_id, multi_line=multi_line
     )
-    return delivery, build_warehouse(warehouse, historical_path, hourly_path)
+    return delivery, build_warehouse(warehouse, historical_path, hourly_path, strict=strict)
 
 
 def _publish_views(

@@ -67,6 +67,7 @@ from hazeline.plans.quality.bronze_audits import (
 )
 from hazeline.plans.quality.consistency import (
     aqi_consistency_audit,
+    bronze_silver_reconciliation,
     stale_answer_report,
     station_register_audit,
 )
@@ -79,7 +80,11 @@ from hazeline.plans.quality.data_tests import (
     unique_failures,
 )
 from hazeline.plans.quality.freshness import ingest_lag_report, source_freshness, station_freshness
-from hazeline.plans.quality.sensors import station_peer_outliers, stuck_station_runs
+from hazeline.plans.quality.sensors import (
+    station_level_shifts,
+    station_peer_outliers,
+    stuck_station_runs,
+)
 from hazeline.plans.quality.silver_audits import (
     repeated_hour_bias,
     silver_column_profile,
@@ -123,6 +128,7 @@ __all__ = [
     "archive_gate_report",
     "archive_parse_audit",
     "backfill_to_marts",
+    "bronze_silver_reconciliation",
     "bronze_type_drift",
     "city_ranking_monthly",
     "country_aqi_rollup",
@@ -171,6 +177,7 @@ __all__ = [
     "stale_answer_report",
     "station_bias_fit",
     "station_freshness",
+    "station_level_shifts",
     "station_peer_outliers",
     "station_profile_clusters",
     "station_register_audit",

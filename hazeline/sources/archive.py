@@ -23,25 +23,34 @@ def write_delivery(lines: DataFrame, path: str) -> None:
 
 
 def read_delivery(
-    spark: SparkSession, path: str, *, city_id: int | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    city_id: int | None = None,
+    multi_line: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """Read the CSV files of one delivery by column name, unknown columns included.
 
     Files whose headers differ fail the read instead of being bound by position; `scan_files`
     reads those. `city_id` names the city of a delivery that has no such column. `multi_line`
     allows line breaks inside quotes, at the price that a file is no longer split between tasks.
+    `ordered` adds a ``line_id``, if there is none, that rises with the file name and the line.
     """
     reader = spark.read.options(**_CSV_OPTIONS, enforceSchema=False, multiLine=multi_line)
     lines = reader.csv(path)
     if not lines.columns:
         raise RefusedInput(f"the delivery {path} is empty")
     lines = lines.toDF(*(_canonical_name(name) for name in lines.columns))
+    ids = [name for name in ("line_id", "city_id") if name in lines.columns]
+    if ordered and "line_id" not in lines.columns:
+        place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        lines = lines.withColumn("line_id", F.struct(*place))
     if city_id is not None and "city_id" not in lines.columns:
-        lines = lines.withColumn("city_id", F.lit(city_id))
+        lines = lines.withColumn("city_id", F.lit(city_id).cast("bigint"))
     missing = [name for name in ("city_id", *ARCHIVE_COLUMNS) if name not in lines.columns]
     if missing:
         raise RefusedInput(f"the delivery {path} lacks the columns {', '.join(missing)}")
-    ids = [name for name in ("line_id", "city_id") if name in lines.columns]
     return lines.withColumns({name: F.col(name).cast("bigint") for name in ids})
 
 

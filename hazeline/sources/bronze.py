@@ -30,6 +30,7 @@ _NUMBERS = (*POSITION, *MEASURES)
 _RECORD = f"ingested_at string, observed_at string, {typed(_NUMBERS, 'string')}"
 # So are the ids, since one value of the wrong type would mark all of a file's records as corrupt.
 _FILE_SCHEMA = f"{typed(_IDS, 'string')}, {_RECORD}, broken_upload string, broken_file string"
+_FILE_METADATA = "_metadata struct<file_path string, file_modification_time timestamp>"
 _READ_OPTIONS = {
     "multiLine": "true",
     # Without a named encoding, Spark seeks back in the file for each number it reads as text.
@@ -95,18 +96,18 @@ def find_run_folders(
 
 
 def read_records(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    """The typed records of run folders. What is no JSON record has ``readable`` false."""
+    """The typed records of run folders with their ``file``. A broken one is not ``readable``."""
     if not folders:
-        return _file_records(literal_frame(spark, [], _FILE_SCHEMA), F.lit(""))
+        return _file_records(literal_frame(spark, [], f"{_FILE_SCHEMA}, {_FILE_METADATA}"))
     entries = spark.read.schema(_FILE_SCHEMA).options(**_READ_OPTIONS).json(list(folders))
-    return _file_records(entries, F.col("_metadata.file_path"))
+    return _file_records(entries)
 
 
 def stream_records(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
     """The records of `read_records` as a stream of the files that arrive in any run folder."""
     reader = spark.readStream.schema(_FILE_SCHEMA).options(**_READ_OPTIONS)
     entries = reader.option("maxFilesPerTrigger", files_per_batch).json(root)
-    return _file_records(entries, F.col("_metadata.file_path"))
+    return _file_records(entries)
 
 
 def parse_uploads(uploads: DataFrame, numbers: Sequence[str] = _NUMBERS) -> DataFrame:
@@ -117,7 +118,8 @@ def parse_uploads(uploads: DataFrame, numbers: Sequence[str] = _NUMBERS) -> Data
     schema = typed(("observed_at", *numbers), "string")
     parsed = with_json_object(uploads, "body", schema, "record")
     readable = F.col("record").isNotNull().alias("readable")
-    return _typed(parsed.select(*_IDS, *RUN, "landed_at", readable, "record.*"), numbers)
+    fields = parsed.select(*_IDS, *RUN, "landed_at", readable, "record.*")
+    return fields.select(*_record_columns(numbers))
 
 
 def write_records(records: DataFrame, root: str) -> None:
@@ -164,23 +166,35 @@ def _write_arrays(
     writer.options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic").text(root)
 
 
-def _file_records(entries: DataFrame, path: Column) -> DataFrame:
-    folder = rf"/{_DATE_FOLDER}/{_HOUR_FOLDER}/[^/]*\z"
+def _file_records(entries: DataFrame) -> DataFrame:
+    """A record that names neither its upload nor its station is known by its run and file name."""
+    path = F.col("_metadata.file_path")
+    day, hour, file_name = (_path_step(path, place) for place in (3, 2, 1))
+    day, hour = F.substring_index(day, "=", -1), F.substring_index(hour, "=", -1)
+    ids = {name: F.col(name).try_cast("bigint") for name in _IDS}
+    by_name = F.when(ids["station_id"].isNull(), F.xxhash64(day, hour, file_name))
+    stamp = F.col("ingested_at").try_cast("timestamp")
     located = entries.withColumns(
         {
-            **{name: F.col(name).try_cast("bigint") for name in _IDS},
-            "run_date": F.regexp_extract(path, folder, 1),
-            "run_hour": F.regexp_extract(path, folder, 2),
-            "landed_at": F.col("ingested_at").try_cast("timestamp"),
+            **ids,
+            "file_id": F.coalesce(ids["file_id"], by_name),
+            "file": path,
+            "run_date": day,
+            "run_hour": hour,
+            "landed_at": F.coalesce(stamp, "_metadata.file_modification_time"),
             "readable": F.coalesce("broken_upload", "broken_file").isNull(),
         }
     )
-    return _typed(located)
+    return located.select(*_record_columns(_NUMBERS), "file")
 
 
-def _typed(records: DataFrame, numbers: Sequence[str] = _NUMBERS) -> DataFrame:
+def _path_step(path: Column, from_end: int) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -from_end), "/", 1)
+
+
+def _record_columns(numbers: Sequence[str]) -> list[Column | str]:
     values = (decimal_number(F.col(name)).alias(name) for name in numbers)
-    return records.select(*_IDS, *RUN, "landed_at", "readable", "observed_at", *values)
+    return [*_IDS, *RUN, "landed_at", "readable", "observed_at", *values]
 
 
 def _named_folders(spark: SparkSession, parent: str, pattern: str) -> list[tuple[str, str]]:

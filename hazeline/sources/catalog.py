@@ -44,7 +44,7 @@ class Warehouse:
             raise FileNotFoundError(f"the source of {table} does not exist: {path}")
         name = self._in_namespace("raw", table)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._unregister(name)
         self.spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} {self._location(path)}"
         )
@@ -72,6 +72,13 @@ class Warehouse:
         """A mart from its files, which outlive a session that has no lasting catalog."""
         return self.spark.read.parquet(self._mart_path(table))
 
+    def _unregister(self, name: str) -> None:
+        """Forget an external table. Dropping a managed one would delete its files."""
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {name}")
+
     def _mart_path(self, table: str) -> str:
         return storage.qualified(self.spark, f"{self.root}/marts/{table}")
 

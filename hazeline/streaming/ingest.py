@@ -22,7 +22,7 @@ from hazeline.streaming.runner import Target, arrival_slices, replay_silver
 
 log = logging.getLogger(__name__)
 
-_REFUSAL_COLUMNS = ("file_id", "station_id", *RUN, "reason")
+_REFUSAL_COLUMNS = ("file", "file_id", "station_id", *RUN, "reason")
 _DISTINCT_COLUMNS = ("city_id", "station_id", "observed_at", *MEASURES)
 
 

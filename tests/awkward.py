@@ -164,6 +164,11 @@ def _readings(random: Random) -> list[dict]:
                 row.update(city_id=city, station_id=station, date=filed, hour=time.hour)
                 rows.append(row | {"pm2_5": -1.0} if station in (2, 3) and step < 20 else row)
     rows += [rows[0]] * 300
+    # A city whose station 23 doubles on the seventh day, and one whose stations never differ.
+    for station, day in product((21, 22, 23, 31, 32, 33), range(1, 13)):
+        value = day * (2 if station == 23 and day >= 7 else 1)
+        ids = {"city_id": station // 10 * 10, "station_id": station}
+        rows.append(reading(f"2025-03-{day:02}T00:00", pm2_5=value, **ids))
     rows += [reading(text, us_aqi=999.0) for text in [None, *BAD_WALL_TIMES, *LOOSE_WALL_TIMES]]
     rows += [reading("0000-01-01T00:00"), reading("2025-03-20T00:00", city_id=8, station_id=12)]
     return [*rows, reading("2025-03-09T03:00", "2025-03-17T00:00:00.000001", date=date(2020, 1, 1))]

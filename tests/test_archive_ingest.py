@@ -9,7 +9,7 @@ from hazeline.plans.ingest import historical
 from hazeline.sources.archive import ARCHIVE_COLUMNS, scan_files
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import historical_silver
-from tests.builders import archive_day, frame, rows_of, stopped_at, write_csv
+from tests.builders import archive_day, frame, rows_of, settings, stopped_at, write_csv
 
 
 @pytest.fixture
@@ -94,6 +94,14 @@ def test_a_merge_tells_what_it_did_to_each_day(spark, silver, delivery):
     ]
 
 
+def test_the_last_line_of_a_day_wins_however_the_file_is_split(spark, tmp_path, silver):
+    lines = [{"date": "03-01-24", "us_aqi": us_aqi} for us_aqi in range(400, 6, -1)]
+    csv_path = write_csv(tmp_path / "delivery.csv", ARCHIVE_COLUMNS, lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        historical.merge_archive(spark, csv_path, silver.path, city_id=1)
+    assert rows_of(silver.read(), "us_aqi") == [(1,), (2,), (7,)]
+
+
 def test_a_merge_keeps_the_unknown_columns_of_earlier_deliveries(spark, silver, delivery):
     silver.rewrite(silver.read().selectExpr("*", "'checked' AS remark"))
     historical.merge_history(silver, delivery)

@@ -83,12 +83,23 @@ def test_silver_is_filled_corrected_and_compacted(run, tmp_path):
     assert stored(tmp_path / "compacted" / "readings", "us_aqi") == [11, 30]
 
 
+def test_a_failed_fetch_fails_only_a_strict_flow(run, tmp_path):
+    data_dir = write_dataset(tmp_path, api_payloads=[fetch(1, "2025-03-17T05:00", {"error": True})])
+    layers = {"bronze": tmp_path / "bronze", "hourly": tmp_path / "hourly"}
+    payloads = table_path(data_dir, "api_payloads")
+    assert run("flow", payloads=payloads, **layers) == 0
+    assert run("flow", "--strict", payloads=payloads, **layers) == 1
+
+
 def test_one_stream_feeds_the_next(run, tmp_path):
     bronze, hourly = tmp_path / "bronze", tmp_path / "hourly"
     collect(bronze, "2025-03-17/05", observed_at="2025-03-17T12:00", us_aqi=10)
     collect(bronze, "2025-03-17/06", observed_at="2025-03-17T13:00", us_aqi=21)
+    collect(bronze, "2025-03-17/07", observed_at="2025-03-17T14:00")
     ingest = {"bronze": bronze, "output": tmp_path / "ingest", "city_id": 1, "station_id": 1}
     assert run("stream-bronze", hourly=hourly, **ingest) == 0
+    [refused] = stored(tmp_path / "ingest" / "refused", "file")
+    assert refused.endswith("2025-03-17/07/reading.json")
     assert run("stream", job="daily-aqi", hourly=hourly, output=tmp_path / "live") == 0
     assert stored(tmp_path / "live" / "table", "us_aqi") == [15.5]
 

@@ -159,6 +159,15 @@ def test_a_run_needs_a_real_date_and_hour(day, hour):
         RunHour.of(day, hour)
 
 
+def test_a_late_collector_file_is_added_once_even_if_it_repeats_a_reading(
+    spark, bronze_root, silver
+):
+    for name in ("first", "late"):
+        drop_file(bronze_root, f"2025-03-17/05/{name}.json", {"us_aqi": 40})
+        hourly.load_run(spark, bronze_root, silver.path, "2025-03-17", 5)
+    assert rows_of(silver.read(), "run_hour", "us_aqi") == [("05", 40)] * 2
+
+
 def test_refused_folders_hold_up_no_other(spark, bronze_root, silver):
     for hour, content in {"01": "[]", "02": {"us_aqi": 2}, "03": {"us_aqi": None}}.items():
         drop_file(bronze_root, f"2025-03-17/{hour}/reading.json", content)

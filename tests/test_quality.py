@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from hazeline.plans.quality import data_tests, freshness
+from hazeline.plans.quality import data_tests, freshness, sensors
 from hazeline.schemas import POLLUTANTS, typed
 from tests.builders import frame, reading, rows_of, utc
 
@@ -59,3 +59,10 @@ def test_freshness_is_checked_now_by_default(spark):
     just_loaded = spark.sql("SELECT current_timestamp() AS ingested_at")
     assert rows_of(freshness.check_source(just_loaded), "status") == [("pass",)]
     assert rows_of(freshness.check_source(just_loaded.limit(0)), "status") == [("error",)]
+
+
+def test_a_doubled_sensor_is_dated_and_an_unchanged_city_is_left_out(spark, awkward_dir):
+    shifts = sensors.station_level_shifts(spark, awkward_dir).where("station_id >= 23")
+    [(*where_and_when, factor, explained)] = rows_of(shifts)
+    assert where_and_when == [20, 23, date(2025, 3, 7), 6, 6]
+    assert (factor, explained) == pytest.approx((2, 1))

@@ -83,6 +83,14 @@ def test_a_mistyped_source_path_is_an_error(warehouse, tmp_path):
         staging.HOURLY.publish(warehouse, str(tmp_path / "absent"))
 
 
+def test_a_managed_table_under_a_sources_name_is_not_dropped(spark, warehouse, hourly, history):
+    staging.HISTORICAL.publish(warehouse, history.path)
+    spark.range(3).write.saveAsTable(warehouse.full_name("raw", "raw_hourly"))
+    with pytest.raises(ValueError, match="not an external table"):
+        staging.HOURLY.publish(warehouse, hourly.path)
+    assert warehouse.table("raw", "raw_hourly").count() == 3
+
+
 def test_a_live_day_weighs_as_much_as_one_archive_row(spark):
     days = [archive_day("2025-03-01", us_aqi=us_aqi, pm10=1.234) for us_aqi in (10, 20, None)]
     hours = [reading(f"2025-03-01T0{n}:00", us_aqi=60 * n, pm10=n / 3) for n in (0, 1, 1, 2)]
