@@ -183,8 +183,8 @@ def _report(spark: SparkSession, args: Args) -> None:
 def _refresh_aqi(spark: SparkSession, args: Args) -> None:
     """Bring the incremental daily AQI table up to date."""
     table = incremental.incremental_aqi_table(spark, args.output)
-    readings = staging.HOURLY.apply(_hourly_rows(spark, args))
-    incremental.refresh_daily_aqi(table, _archive_days(spark, args), readings, args.until)
+    silver_rows = hourly_silver(spark, args.hourly).read(required=True)
+    incremental.refresh_daily_aqi(table, _archive_days(spark, args), silver_rows, args.until)
 
 
 def _freshness(spark: SparkSession, args: Args) -> None:

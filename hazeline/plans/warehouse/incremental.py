@@ -4,9 +4,12 @@ Each stored row keeps the totals behind its means, so a late reading is added wi
 day's other readings again. It also keeps ``read_until``, the load time up to which the refresh
 that wrote it had read. The greatest of these is the table's position. Since position and totals
 change in the same write, a stop can neither lose a reading nor count it twice.
+
+A total cannot give a reading back. So the days in which a merge has replaced readings are counted
+again from silver, for all cities, since the old reading may have named another city than the new.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +17,15 @@ from pyspark.sql import functions as F
 from hazeline.frames import cached
 from hazeline.operators.keyed import join_on, not_matching
 from hazeline.plans.warehouse import marts
-from hazeline.plans.warehouse.staging import read_archive_days, read_readings
+from hazeline.plans.warehouse.staging import HOURLY, read_archive_days
 from hazeline.schemas import CITY_DAY, typed
+from hazeline.sources.dataset import read_table
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.storage import checkpointed, scratch_folder
 
 _CITY = ("city_id",)
 _TOTALS = (*marts.AQI_SUMS, *marts.AQI_COUNTS)
+_LIVE_TOTALS = tuple(name for name in _TOTALS if name.startswith("live_"))
 _SCHEMA = (
     "city_id bigint, observed_at date, us_aqi double, european_aqi double, us_aqi_7d_avg double, "
     f"aqi_category string, {typed(marts.AQI_SUMS, 'double')}, "
@@ -38,65 +43,92 @@ def incremental_aqi_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def refresh_daily_aqi(
-    table: ParquetTable, archive_days: DataFrame, readings: DataFrame, until: datetime | None = None
+    table: ParquetTable,
+    archive_days: DataFrame,
+    silver_rows: DataFrame,
+    until: datetime | None = None,
 ) -> None:
-    """Take in the readings loaded since the last refresh and before `until`, by default all.
+    """Take in the hourly rows loaded since the last refresh and before `until`, by default all.
 
     The first refresh builds the table and is the only one that reads the archive. While loads are
     running, pass an `until` by which every load with an earlier stamp has finished.
     """
+    if until is not None:
+        silver_rows = silver_rows.where(F.col("ingested_at") < until)
     stored = table.read_for_update()
     position = stored.agg(F.unix_micros(F.max("read_until"))).first()[0]
+    corrected = None
     if position is not None:
-        readings = readings.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(position)))
-        archive_days = archive_days.limit(0)
-    if until is not None:
-        readings = readings.where(F.col("ingested_at") < until)
-
-    with cached(marts.aqi_totals(archive_days, readings)) as totals:
-        span = totals.agg(F.min("observed_at"), F.unix_micros(F.max("last_load")))
+        is_wanted = F.col("ingested_at") >= F.timestamp_micros(F.lit(position))
+        corrected = _corrected_days(silver_rows.where(is_wanted))
+        if corrected:
+            # As a range of text, the days let Parquet statistics skip the rest of silver.
+            is_wanted |= F.col("timestamp").between(corrected[0], f"{corrected[1]}T23:59")
+        archive_days, silver_rows = archive_days.limit(0), silver_rows.where(is_wanted)
+
+    with cached(marts.aqi_totals(archive_days, HOURLY.apply(silver_rows))) as totals:
+        span = totals.agg(F.min("observed_at").cast("string"), F.unix_micros(F.max("last_load")))
         first_day, last_load = span.first()
         if first_day is None:
             return
-        added = totals.drop("last_load")
+        added, superseded = totals.drop("last_load"), None
         if position is None:
             days = marts.with_aqi_values(added)
+        elif corrected:
+            from_then_on = F.col("observed_at") >= first_day
+            days = _with_added(_without_live_days(stored, *corrected), added).where(from_then_on)
+            superseded = stored.where(from_then_on)
         else:
-            days = _affected_days(_nearby_days(stored, added, first_day), added)
+            days = _with_added(_nearby_days(stored, added, first_day), added).where("affected")
         bookkeeping = {
             "read_until": F.timestamp_micros(F.lit(0 if last_load is None else last_load + 1)),
             "month": F.trunc("observed_at", "month"),
         }
-        table.upsert(days.withColumns(bookkeeping), CITY_DAY)
+        table.upsert(days.drop("affected").withColumns(bookkeeping), CITY_DAY, superseded)
+
+
+def _corrected_days(silver_rows: DataFrame) -> tuple[str, str] | None:
+    """The first and last day of the rows that a merge stored in place of others, if any."""
+    if "action" not in silver_rows.columns:
+        return None
+    day = F.substring("timestamp", 1, len("yyyy-MM-dd"))
+    first, last = silver_rows.where("action = 'replaced'").agg(F.min(day), F.max(day)).first()
+    return (first, last) if first else None
+
+
+def _without_live_days(stored: DataFrame, first: str, last: str) -> DataFrame:
+    """The stored totals as they would be had no reading of those days arrived."""
+    stays = ~F.col("observed_at").between(first, last)
+    remaining = stored.where(stays | (F.col("archive_us_aqi_count") > 0))
+    return remaining.withColumns({name: F.when(stays, F.col(name)) for name in _LIVE_TOTALS})
 
 
-def _nearby_days(stored: DataFrame, added: DataFrame, first_day: date) -> DataFrame:
+def _nearby_days(stored: DataFrame, added: DataFrame, first_day: str) -> DataFrame:
     """The changed cities' stored totals, from at least six rows before their first change on.
 
     For nearly every city those rows lie in the changed months or the one before. Older months are
     searched only for the cities that are new or come back from a long gap.
     """
-    horizon = F.add_months(F.trunc(F.lit(first_day.isoformat()), "month"), -1)
+    horizon = F.add_months(F.trunc(F.lit(first_day), "month"), -1)
     first_changes = added.groupBy("city_id").agg(F.min("observed_at").alias("first_change"))
     recent = join_on(stored.where(F.col("month") >= horizon), first_changes, _CITY)
     lead_ins = recent.where(F.col("observed_at") < F.col("first_change")).groupBy("city_id").count()
     complete = lead_ins.where(F.col("count") >= marts.ROLLING_ROWS - 1)
     incomplete = not_matching(first_changes, complete, _CITY)
     older = join_on(stored.where(F.col("month") < horizon), incomplete, _CITY)
-    return recent.unionByName(older).select(*CITY_DAY, *_TOTALS)
+    return recent.unionByName(older)
 
 
-def _affected_days(nearby: DataFrame, added: DataFrame) -> DataFrame:
-    """The days that gained readings and the rows whose rolling mean reaches back to them."""
+def _with_added(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The mart's rows from both totals. A row is ``affected`` if its rolling mean gained any."""
     totals = (
-        nearby.withColumn("changed", F.lit(False))
-        .unionByName(added.withColumn("changed", F.lit(True)))
+        stored.select(*CITY_DAY, *_TOTALS, F.lit(False).alias("gained"))
+        .unionByName(added.withColumn("gained", F.lit(True)))
         .groupBy(*CITY_DAY)
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS), F.bool_or("changed").alias("changed"))
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS), F.bool_or("gained").alias("gained"))
     )
-    affected = F.bool_or("changed").over(marts.rolling_rows())
-    days = marts.with_aqi_values(totals).withColumn("changed", affected)
-    return days.where("changed").drop("changed")
+    affected = F.bool_or("gained").over(marts.rolling_rows())
+    return marts.with_aqi_values(totals).withColumn("affected", affected).drop("gained")
 
 
 def with_actions(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -116,9 +148,9 @@ def mart_daily_aqi_incremental(
 ) -> DataFrame:
     """Build the mart as of the first time, refresh it at the others and show what changed."""
     table = incremental_aqi_table(spark, scratch_folder(spark, "daily-aqi"))
-    archive_days, readings = read_archive_days(spark, data_dir), read_readings(spark, data_dir)
-    refresh_daily_aqi(table, archive_days, readings, refresh_times[0])
+    feeds = read_archive_days(spark, data_dir), read_table(spark, data_dir, HOURLY.source)
+    refresh_daily_aqi(table, *feeds, refresh_times[0])
     first_build = checkpointed(table.read().select(*CITY_DAY, *marts.AQI_VALUES))
     for until in refresh_times[1:]:
-        refresh_daily_aqi(table, archive_days, readings, until)
+        refresh_daily_aqi(table, *feeds, until)
     return with_actions(first_build, table.read())

@@ -19,6 +19,7 @@ from hazeline.functions.numbers import decimal_number
 from hazeline.functions.times import hour_start
 from hazeline.operators.documents import STRICT_JSON, with_json_object
 from hazeline.schemas import MEASURES, POSITION, RUN, typed
+from hazeline.sources.arrivals import FILES_PER_BATCH, arriving_files
 
 # A file is built and parsed in one piece, so it is kept to about this many records and bytes.
 RECORDS_PER_FILE = 20_000
@@ -103,11 +104,12 @@ def read_records(spark: SparkSession, folders: Collection[str]) -> DataFrame:
     return _file_records(entries)
 
 
-def stream_records(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_records(
+    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The records of `read_records` as a stream of the files that arrive in any run folder."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(**_READ_OPTIONS)
-    entries = reader.option("maxFilesPerTrigger", files_per_batch).json(root)
-    return _file_records(entries)
+    reader = arriving_files(spark, _FILE_SCHEMA, files_per_batch)
+    return _file_records(reader.options(**_READ_OPTIONS).json(root))
 
 
 def parse_uploads(uploads: DataFrame, numbers: Sequence[str] = _NUMBERS) -> DataFrame:

@@ -30,9 +30,9 @@ class ParquetTable:
     schema: str
     partition_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if the table has not been written yet."""
-        if not storage.exists(self.spark, self.path):
+    def read(self, *, required: bool = False) -> DataFrame:
+        """The stored rows. A table that was never written has none, or fails if `required`."""
+        if not required and not storage.exists(self.spark, self.path):
             return literal_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self._fields.names)
 

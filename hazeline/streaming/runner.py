@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.plans.warehouse import staging
 from hazeline.schemas import HOURLY_SILVER
+from hazeline.sources.arrivals import FILES_PER_BATCH, arriving_files
 from hazeline.sources.dataset import read_table
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.storage import scratch_folder
@@ -49,10 +50,11 @@ def is_applied(table: ParquetTable, batch_id: int) -> bool:
     return not table.read_for_update().where(F.col("batch_id") == batch_id).isEmpty()
 
 
-def stream_silver(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_silver(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of an append-only folder of hourly silver, in the order in which files arrive."""
-    reader = spark.readStream.schema(HOURLY_SILVER)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return arriving_files(spark, HOURLY_SILVER, files_per_batch).parquet(path)
 
 
 def arrival_slices(

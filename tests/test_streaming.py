@@ -1,7 +1,9 @@
 """Streams under late rows, repeated batches and restarts."""
 
+import json
+import os
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -113,3 +115,31 @@ def test_bronze_files_reach_silver_once_and_refusals_are_listed(spark, tmp_path,
     run()
     load_runs(spark, root, silver.path)
     assert set(Path(silver.path).rglob("*.parquet")) == written
+
+
+def test_a_running_stream_takes_in_loads_without_a_restart(spark, tmp_path, silver):
+    target = Target.inside(str(tmp_path / "running"), every="100 milliseconds")
+    silver.append(frame(spark, "raw_hourly", [reading("2025-03-01T10:00", us_aqi=10)]))
+    stream = aggregates.start_conditions(stream_silver(spark, silver.path), target)
+    try:
+        stream.processAllAvailable()
+        silver.append(frame(spark, "raw_hourly", [reading("2025-03-01T11:00", us_aqi=60)]))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    conditions = aggregates.conditions_table(spark, target.table_path).read()
+    assert rows_of(conditions, "us_aqi", "aqi_category") == [(60, "Moderate")]
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_is_still_loaded(spark, tmp_path, silver):
+    folder = tmp_path / "bronze" / "2025-03-17" / "05"
+    folder.mkdir(parents=True)
+    target = Target(silver.path, str(tmp_path / "checkpoint"))
+    for us_aqi, days_old in ((1, 0), (2, 30)):
+        file = folder / f"{us_aqi}.json"
+        file.write_text(json.dumps({"us_aqi": us_aqi}))
+        modified = (datetime.now() - timedelta(days=days_old)).timestamp()
+        os.utime(file, (modified, modified))
+        records = bronze.stream_records(spark, str(tmp_path / "bronze"))
+        ingest.start_ingest(records, target, str(tmp_path / "refused")).awaitTermination()
+    assert rows_of(silver.read(), "us_aqi") == [(1,), (2,)]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from hazeline import queries
 from hazeline.errors import FailedDataTests, MalformedTimes, RefusedInput
+from hazeline.plans.ingest.hourly_upkeep import merge_readings
 from hazeline.plans.quality import data_tests
 from hazeline.plans.warehouse import browse, build, incremental, marts, staging
 from hazeline.sources.archive import ARCHIVE_COLUMNS
+from hazeline.sources.bronze import parse_uploads
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import historical_silver, hourly_silver
@@ -22,6 +24,7 @@ from tests.builders import (
     staged_days,
     staged_readings,
     stopped_at,
+    upload,
     utc,
     write_csv,
 )
@@ -191,7 +194,12 @@ def feeds(spark):
         reading("2025-03-07T11:00", "2025-03-07", us_aqi=5, city_id=2),
     ]
     days = [archive_day(str(day), us_aqi=day.day) for day in weeks]
-    return staged_days(spark, days), staged_readings(spark, hours)
+    return staged_days(spark, days), frame(spark, "raw_hourly", hours)
+
+
+def assert_equals_a_rebuild(table: ParquetTable, archive_days, silver_rows) -> None:
+    rebuilt = marts.daily_aqi(archive_days, staging.HOURLY.apply(silver_rows))
+    assert_same_rows(table.read().select(*rebuilt.columns), rebuilt)
 
 
 @pytest.fixture
@@ -221,5 +229,21 @@ def test_a_stopped_refresh_neither_loses_nor_repeats_readings(aqi_table, feeds,
     with stopped_at(ParquetTable, step):
         incremental.refresh_daily_aqi(aqi_table, *feeds, until=utc("2025-03-07"))
     incremental.refresh_daily_aqi(aqi_table, *feeds)
-    rebuilt = marts.daily_aqi(*feeds)
-    assert_same_rows(aqi_table.read().select(*rebuilt.columns), rebuilt)
+    assert_equals_a_rebuild(aqi_table, *feeds)
+
+
+def test_a_reading_that_a_merge_replaced_no_longer_counts(spark, tmp_path, feeds):
+    archive_days, silver = feeds[0], hourly_silver(spark, str(tmp_path / "silver"))
+    table = incremental.incremental_aqi_table(spark, str(tmp_path / "daily-aqi"))
+    silver.append(feeds[1])
+    incremental.refresh_daily_aqi(table, archive_days, silver.read())
+
+    # The second replaces the only reading of city 2, under another city.
+    uploads = [
+        upload(1, "2025-03-08T00", {"observed_at": "2025-03-05T10:00", "us_aqi": 400}),
+        upload(2, "2025-03-08T00", {"observed_at": "2025-03-07T11:00"}, city_id=1),
+        upload(3, "2025-03-08T00", {"observed_at": "2024-10-05T11:00", "us_aqi": 1}),
+    ]
+    merge_readings(silver, parse_uploads(frame(spark, "bronze_hourly", uploads)), utc("2025-03-08"))
+    incremental.refresh_daily_aqi(table, archive_days, silver.read())
+    assert_equals_a_rebuild(table, archive_days, silver.read())
