@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline import queries
+from hazeline import queries, storage
 from hazeline.errors import DataError, RefusedInput, StaleSource
 from hazeline.plans.ingest import flow, historical, hourly, hourly_upkeep, landing
 from hazeline.plans.insights import aqi_history, daily_pollutants
@@ -23,7 +23,6 @@ from hazeline.sources import archive, bronze
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import read_path
 from hazeline.sources.silver import hourly_silver
-from hazeline.storage import checkpointed
 from hazeline.streaming import aggregates, ingest, monitors
 from hazeline.streaming.runner import Target, stream_silver
 
@@ -110,9 +109,8 @@ def _load_hour(spark: SparkSession, args: Args) -> None:
 
 def _load_hours(spark: SparkSession, args: Args) -> None:
     """Load many run folders into hourly silver; report the refused ones."""
-    reports = hourly.load_runs(
-        spark, args.bronze, args.hourly, args.first, args.last, default_ids=_default_ids(args)
-    )
+    paths = _bronze_root(spark, args), args.hourly
+    reports = hourly.load_runs(spark, *paths, args.first, args.last, default_ids=_default_ids(args))
     _report_load(args, reports)
 
 
@@ -222,7 +220,7 @@ def _stream(spark: SparkSession, args: Args) -> None:
 
 def _stream_excess(spark: SparkSession, args: Args) -> None:
     """Count live PM2.5 readings above the archive's monthly norms."""
-    norms = checkpointed(monitors.monthly_norms(_archive_days(spark, args)))
+    norms = storage.checkpointed(monitors.monthly_norms(_archive_days(spark, args)))
     target = Target.inside(args.output, args.every)
     monitors.start_excess(stream_silver(spark, args.hourly), target, norms).awaitTermination()
 
@@ -232,7 +230,7 @@ def _query(spark: SparkSession, args: Args) -> None:
     _deliver(getattr(queries, args.name)(spark, args.data), args)
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
+COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "land": (_land, "payloads bronze strict"),
     "load-hour": (_load_hour, "bronze hourly date hour city-id station-id"),
     "load-hours": (_load_hours, "bronze hourly first last city-id station-id strict"),
@@ -260,7 +258,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (run, options) in _COMMANDS.items():
+    for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
@@ -294,8 +292,15 @@ def _csv_options(args: Args) -> dict:
     return {"city_id": args.city_id, "multi_line": args.multi_line}
 
 
+def _bronze_root(spark: SparkSession, args: Args) -> str:
+    """A mistyped root must not pass for one in which nothing is waiting."""
+    if not storage.exists(spark, args.bronze):
+        raise RefusedInput(f"{args.bronze} does not exist")
+    return args.bronze
+
+
 def _records(spark: SparkSession, args: Args) -> DataFrame:
-    folders = bronze.find_run_folders(spark, args.bronze, args.first, args.last)
+    folders = bronze.find_run_folders(spark, _bronze_root(spark, args), args.first, args.last)
     return bronze.read_records(spark, folders).fillna(_default_ids(args))
 
 

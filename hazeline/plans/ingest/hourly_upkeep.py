@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline import storage
 from hazeline.frames import cached
 from hazeline.functions.times import WALL_TIME
-from hazeline.operators.keyed import matching, not_matching, pick_per_key
+from hazeline.operators.keyed import join_on, matching, not_matching, pick_per_key
 from hazeline.plans.ingest.hourly import FolderReport, accepted_readings
 from hazeline.schemas import HOURLY_SILVER, MEASURES, RUN
 from hazeline.sources import bronze
@@ -46,7 +46,7 @@ def merge_readings(
             cached(_stored_versions(silver, updates).distinct()) as superseded,
         ):
             replaced = superseded.select(*READING_KEY, F.lit("replaced").alias("action")).distinct()
-            changes = updates.join(replaced, list(READING_KEY), "left").fillna("inserted", "action")
+            changes = join_on(updates, replaced, READING_KEY, "left").fillna("inserted", "action")
             silver.upsert(stamped(changes, loaded_at), READING_KEY, superseded)
     return reports
 

@@ -17,6 +17,7 @@ from hazeline.operators.least_squares import LinearFit, fit_linear
 from hazeline.plans.models.trend import valid_days
 from hazeline.plans.warehouse.marts import read_daily_aqi
 from hazeline.schemas import CITY_DAY
+from hazeline.storage import checkpointed
 
 TEST_FROM = date(2024, 12, 1)
 
@@ -55,7 +56,7 @@ def warn_of_polluted_days(daily_aqi: DataFrame, test_from: date = TEST_FROM) ->
 def _train_and_hold_out(
     daily_aqi: DataFrame, target: Column, test_from: date
 ) -> tuple[LinearFit, DataFrame]:
-    days = valid_days(daily_aqi).withColumn("target", target)
+    days = checkpointed(valid_days(daily_aqi)).withColumn("target", target)
     is_training = F.col("observed_at") < test_from
     training = _with_history(days.where(is_training))
     fit = fit_linear(training, list(_MEANS), "target", _MIN_TRAINING_DAYS) or _NO_CHANGE

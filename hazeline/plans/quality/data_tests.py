@@ -39,7 +39,7 @@ def not_null(model: str, column: str) -> DataTest:
 
 
 def unique_city_day(model: str) -> DataTest:
-    repeated = "row_count > 1 AND city_id IS NOT NULL AND observed_at IS NOT NULL"
+    repeated = "row_count > 1 AND observed_at IS NOT NULL"
     return DataTest(model, "observed_at_unique", repeated, per=CITY_DAY)
 
 

@@ -30,10 +30,15 @@ def summarise_dates(warehouse: Warehouse, silver_path: str, first: date, last: d
 
 
 def latest_loaded(silver_rows: DataFrame, count: int = 5) -> DataFrame:
-    """The rows loaded last; the other columns break ties. The table's schema is logged."""
+    """The rows loaded last; the other columns break ties. The table's schema is logged.
+
+    The load times alone are searched first, so that whole rows are read from the last loads only.
+    """
     log.info("columns of the previewed table:\n%s", silver_rows.schema.treeString())
     others = [name for name in silver_rows.columns if name != "ingested_at"]
-    last_first = silver_rows.orderBy(F.desc("ingested_at"), *others)
+    last_loads = silver_rows.select("ingested_at").orderBy(F.desc("ingested_at")).limit(count)
+    is_recent = F.col("ingested_at") >= last_loads.agg(F.min("ingested_at")).scalar()
+    last_first = silver_rows.where(is_recent).orderBy(F.desc("ingested_at"), *others)
     return last_first.select(*others, "ingested_at").limit(count)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.frames import cached
 from hazeline.functions.aqi import UNHEALTHY_ABOVE
 from hazeline.functions.times import seconds_between, week_start
-from hazeline.operators.keyed import matching
+from hazeline.operators.keyed import join_on, matching
 from hazeline.operators.order_statistics import nearest_rank, value_counts, values_at_ranks
 from hazeline.operators.spells import fragments, merge_spells, within_gap_until
 from hazeline.plans.quality.freshness import WARN_AFTER_HOURS, freshness_status
@@ -126,7 +126,7 @@ def _extend_spells(table: ParquetTable, gap_hours: int, events: DataFrame, batch
     with cached(fragments(events, "city_id", gap_hours)) as added:
         earliest = added.groupBy("city_id").agg(F.min("first_at").alias("earliest"))
         reachable = within_gap_until(F.col("last_at"), gap_hours) >= F.col("earliest")
-        with cached(table.read().join(earliest, "city_id").where(reachable)) as reopened:
+        with cached(join_on(table.read(), earliest, ["city_id"]).where(reachable)) as reopened:
             parts = reopened.select(*added.columns).unionByName(added)
             period = F.year("first_at") * 100 + F.month("first_at")
             marks = {"batch_id": F.lit(batch_id).cast("bigint"), "period": period}

@@ -83,6 +83,41 @@ def test_silver_is_filled_corrected_and_compacted(run, tmp_path):
     assert stored(tmp_path / "compacted" / "readings", "us_aqi") == [11, 30]
 
 
+def test_landing_and_loading_as_separate_steps(run, tmp_path):
+    answer = {"current": {"time": "2025-03-17T12:00", "us_aqi": 10}}
+    data_dir = write_dataset(tmp_path, api_payloads=[fetch(1, "2025-03-17T05:00", answer)])
+    bronze, hourly = tmp_path / "bronze", tmp_path / "hourly"
+    assert run("load-hours", bronze=bronze, hourly=hourly) == 1
+    assert run("land", payloads=table_path(data_dir, "api_payloads"), bronze=bronze) == 0
+    assert run("load-hours", "--strict", bronze=bronze, hourly=hourly) == 0
+
+    dates = {"from_date": "2025-03-17", "to_date": "2025-03-17", "save": tmp_path / "summary"}
+    assert run("dates", hourly=hourly, warehouse=tmp_path, namespace="dates", **dates) == 0
+    assert stored(tmp_path / "summary", "mean_us_aqi") == [10]
+
+
+def test_a_backfilled_and_then_revised_archive_feeds_the_live_tables(run, tmp_path):
+    data_dir = write_dataset(tmp_path, raw_hourly=[reading("2025-03-02T10:00", us_aqi=9, pm2_5=5)])
+    historical = tmp_path / "historical"
+    silver = {"historical": historical, "hourly": table_path(data_dir, "raw_hourly")}
+
+    def delivery(value: int) -> dict:
+        lines = [{"date": "01-03-25", "us_aqi": value, "pm2_5": value}]
+        return {"csv": write_csv(tmp_path / f"{value}.csv", ARCHIVE_COLUMNS, lines), "city_id": 1}
+
+    assert run("backfill", warehouse=tmp_path, namespace="backfilled", **silver, **delivery(8)) == 0
+    assert run("merge-archive", historical=historical, **delivery(4)) == 0
+    assert run("refresh-aqi", output=tmp_path / "aqi", **silver) == 0
+    assert run("stream-excess", output=tmp_path / "excess", **silver) == 0
+    assert stored(tmp_path / "aqi", "us_aqi") == [4, 9]
+    assert stored(tmp_path / "excess" / "table", "readings_over") == [1]
+
+
+def test_a_dataset_query_is_saved(run, tmp_path, awkward_dir):
+    assert run("query", name="source_freshness", data=awkward_dir, save=tmp_path / "result") == 0
+    assert len(stored(tmp_path / "result", "status")) == 3
+
+
 def test_a_failed_fetch_fails_only_a_strict_flow(run, tmp_path):
     data_dir = write_dataset(tmp_path, api_payloads=[fetch(1, "2025-03-17T05:00", {"error": True})])
     layers = {"bronze": tmp_path / "bronze", "hourly": tmp_path / "hourly"}

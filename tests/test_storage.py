@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline import storage
+from hazeline.frames import side_by_side
+from hazeline.sources.dataset import read_table
 from hazeline.sources.parquet_table import ParquetTable
 from tests.builders import frame, rows_of, settings, stopped_at
 
@@ -105,3 +107,23 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 def test_a_single_machine_does():
     assert Path(storage.shared_folder(session_on("local[2]", None))).is_dir()
+
+
+def test_only_a_document_table_that_leaves_cores_idle_is_spread(spark, awkward_dir):
+    def tasks(table: str) -> int:
+        return read_table(spark, awkward_dir, table).rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert (tasks("raw_hourly"), tasks("bronze_hourly")) == (1, cores)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert tasks("bronze_hourly") > cores
+
+
+def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, table):
+    jobs = {
+        "failing": Mock(side_effect=OSError("full")),
+        "appending": lambda: table.append(frame(spark, SCHEMA, STORED)),
+    }
+    with pytest.raises(OSError, match="full"):
+        side_by_side(spark, jobs)
+    assert table.read().count() == 2 * len(STORED)

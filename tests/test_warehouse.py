@@ -142,6 +142,18 @@ def test_clean_data_passes_and_a_rebuild_replaces_the_marts_whatever_fails(
         report.raise_for_failures()
 
 
+def test_silver_of_a_single_place_without_ids_is_built_as_one_city(spark, tmp_path, warehouse):
+    history, hourly = str(tmp_path / "days"), str(tmp_path / "hours")
+    days = frame(spark, "raw_historical", [archive_day("2025-03-01", us_aqi=10)])
+    hours = frame(spark, "raw_hourly", [reading("2025-03-01T10:00", us_aqi=20)])
+    days.drop("city_id").write.parquet(history)
+    hours.drop("city_id", "station_id").write.partitionBy("date").parquet(hourly)
+
+    report = build.build_warehouse(warehouse, history, hourly)
+    assert rows_of(warehouse.read_mart("mart_daily_aqi"), "city_id", "us_aqi") == [(None, 15)]
+    assert report.failed_tests == ["mart_pollutants.observed_at_unique"]
+
+
 def test_a_failed_staging_test_skips_the_marts(spark, warehouse, history, hourly):
     tests = (*data_tests.DATA_TESTS, data_tests.not_null("stg_hourly", "ozone"))
     report = build.build_warehouse(warehouse, history.path, hourly.path, tests=tests)
