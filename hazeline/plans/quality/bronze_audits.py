@@ -56,7 +56,8 @@ def field_types(uploads: DataFrame) -> DataFrame:
     valid = checked.where(F.col("record").isNotNull())
     document = F.try_parse_json(F.col("body").outer())
     fields = valid.lateralJoin(uploads.sparkSession.tvf.variant_explode_outer(document))
-    json_type = _json_type(F.col("key"), F.col("value")).alias("json_type")
+    fields = fields.withColumn("kind", F.schema_of_variant("value"))
+    json_type = _json_type(F.col("key"), F.col("kind")).alias("json_type")
     # A file is counted by its first field, or by the one null row that an empty object gives.
     counts = checkpointed(
         fields.groupBy("run_date", F.col("key").alias("field"), json_type).agg(
@@ -110,12 +111,12 @@ def parse_losses(lines: DataFrame) -> DataFrame:
     return columns.join(audit, "column_name", "left").fillna(0)
 
 
-def _json_type(key: Column, value: Column) -> Column:
-    """The JSON type of a variant value of ``body``.
+def _json_type(key: Column, kind: Column) -> Column:
+    """The JSON type of a field of ``body``, from its type as a variant.
 
-    A variant widens integers beyond 64 bits, so for those alone the written text has to decide.
+    A variant widens integers beyond 64 bits, so for such types the written text has to decide.
     """
-    kind = F.schema_of_variant(value)
+    is_wide = kind.isin("DOUBLE", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
     written = F.from_json("body", "map<string, string>")[key]
     return (
         F.when(kind == "BIGINT", "integer")
@@ -123,8 +124,7 @@ def _json_type(key: Column, value: Column) -> Column:
         .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
         .when(kind.startswith("OBJECT"), "object")
         .when(kind.startswith("ARRAY"), "array")
-        .when(F.abs(value.try_cast("double")) < 2.0**63, "decimal")
-        .when(written.rlike(r"^-?\d+\z"), "integer")
+        .when(is_wide & written.rlike(r"^-?\d+\z"), "integer")
         .otherwise("decimal")
     )
 

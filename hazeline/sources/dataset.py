@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline import storage
 from hazeline.schemas import TABLES
 
-# Documents compress so well that a file too small to be split can take long to parse.
-_DOCUMENT_TABLES = ("api_payloads", "bronze_hourly", "archive_files")
-_MOST_TASKS_PER_SPLIT = 8
+# JSON compresses so well that one file, too small for Spark to split, can take long to parse. In
+# this range of sizes a shuffle pays; a smaller file is done sooner without, and a larger is split.
+_JSON_TABLES = ("api_payloads", "bronze_hourly")
+SPREAD_FILE_SIZES = range(2 * 2**20, 32 * 2**20)
+SPREAD_BYTES_PER_TASK = 2**19
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -21,12 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet with a table's declared schema, so that no job is spent on inferring it."""
     rows = spark.read.schema(TABLES[table]).parquet(path)
-    return _spread_over_idle_cores(rows) if table in _DOCUMENT_TABLES else rows
-
-
-def _spread_over_idle_cores(scan: DataFrame) -> DataFrame:
-    """Shuffle a scan that would leave most cores idle. A large table is left as it is."""
-    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    if 0 < splits < cores / 2:
-        return scan.repartition(min(cores, splits * _MOST_TASKS_PER_SPLIT))
-    return scan
+    if table in _JSON_TABLES and (size := storage.file_size(spark, path)) in SPREAD_FILE_SIZES:
+        return rows.repartition(size // SPREAD_BYTES_PER_TASK)
+    return rows

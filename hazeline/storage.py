@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a single file; zero for a folder or a pattern."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).getLen() if files.isFile(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path. A catalog would resolve a relative one against its own folder."""
     files, location = _locate(spark, path)

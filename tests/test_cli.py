@@ -10,7 +10,7 @@ import pytest
 from hazeline import cli
 from hazeline.sources.archive import ARCHIVE_COLUMNS
 from hazeline.sources.dataset import table_path
-from tests.builders import archive_day, fetch, reading, rows_of, write_csv, write_dataset
+from tests.builders import archive_day, fetch, frame, reading, rows_of, write_csv, write_dataset
 
 
 @pytest.fixture
@@ -96,10 +96,11 @@ def test_landing_and_loading_as_separate_steps(run, tmp_path):
     assert stored(tmp_path / "summary", "mean_us_aqi") == [10]
 
 
-def test_a_backfilled_and_then_revised_archive_feeds_the_live_tables(run, tmp_path):
-    data_dir = write_dataset(tmp_path, raw_hourly=[reading("2025-03-02T10:00", us_aqi=9, pm2_5=5)])
-    historical = tmp_path / "historical"
-    silver = {"historical": historical, "hourly": table_path(data_dir, "raw_hourly")}
+def test_a_backfilled_and_then_revised_archive_feeds_the_live_tables(spark, run, tmp_path):
+    historical, hourly = tmp_path / "historical", tmp_path / "hourly"
+    silver = {"historical": historical, "hourly": hourly}
+    rows = frame(spark, "raw_hourly", [reading("2025-03-02T10:00", us_aqi=9, pm2_5=5)])
+    rows.write.parquet(str(hourly))
 
     def delivery(value: int) -> dict:
         lines = [{"date": "01-03-25", "us_aqi": value, "pm2_5": value}]

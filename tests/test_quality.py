@@ -4,9 +4,9 @@ from datetime import date, timedelta
 
 import pytest
 
-from hazeline.plans.quality import data_tests, freshness, sensors
+from hazeline.plans.quality import bronze_audits, data_tests, freshness, sensors
 from hazeline.schemas import POLLUTANTS, typed
-from tests.builders import frame, reading, rows_of, utc
+from tests.builders import frame, reading, rows_of, upload, utc
 
 SCHEMA = (
     "city_id bigint, observed_at date, us_aqi double, aqi_category string, "
@@ -66,3 +66,12 @@ def test_a_doubled_sensor_is_dated_and_an_unchanged_city_is_left_out(spark, awkw
     [(*where_and_when, factor, explained)] = rows_of(shifts)
     assert where_and_when == [20, 23, date(2025, 3, 7), 6, 6]
     assert (factor, explained) == pytest.approx((2, 1))
+
+
+def test_a_number_is_an_integer_by_how_it_is_written_whatever_its_size(spark):
+    integers = ["-0", str(2**63), str(10**25), str(-(10**60))]
+    decimals = ["12.0", "1e2", f"{10**25}.0", f"{10**60}.5"]
+    body = "{" + ", ".join(f'"{text}": {text}' for text in integers + decimals) + "}"
+    uploads = frame(spark, "bronze_hourly", [upload(1, "2025-03-17T05", body)])
+    found = dict(rows_of(bronze_audits.field_types(uploads), "field", "json_type"))
+    assert found == dict.fromkeys(integers, "integer") | dict.fromkeys(decimals, "decimal")

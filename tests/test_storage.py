@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline import storage
 from hazeline.frames import side_by_side
-from hazeline.sources.dataset import read_table
+from hazeline.sources import dataset
 from hazeline.sources.parquet_table import ParquetTable
 from tests.builders import frame, rows_of, settings, stopped_at
 
@@ -109,14 +109,15 @@ def test_a_single_machine_does():
     assert Path(storage.shared_folder(session_on("local[2]", None))).is_dir()
 
 
-def test_only_a_document_table_that_leaves_cores_idle_is_spread(spark, awkward_dir):
+def test_only_a_middling_file_of_json_is_spread_over_tasks(spark, awkward_dir, monkeypatch):
     def tasks(table: str) -> int:
-        return read_table(spark, awkward_dir, table).rdd.getNumPartitions()
+        return dataset.read_table(spark, awkward_dir, table).rdd.getNumPartitions()
 
-    cores = spark.sparkContext.defaultParallelism
-    assert (tasks("raw_hourly"), tasks("bronze_hourly")) == (1, cores)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert tasks("bronze_hourly") > cores
+    assert tasks("bronze_hourly") == 1
+    size = Path(dataset.table_path(awkward_dir, "bronze_hourly")).stat().st_size
+    monkeypatch.setattr(dataset, "SPREAD_FILE_SIZES", range(1, 2**20))
+    monkeypatch.setattr(dataset, "SPREAD_BYTES_PER_TASK", size // 3)
+    assert (tasks("raw_hourly"), tasks("bronze_hourly")) == (1, 3)
 
 
 def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, table):
