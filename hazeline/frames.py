@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return frame.limit(len(rows))
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column through a generator. Spark would copy a projection into every filter on it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows for several actions. Lineage is kept, so blocks of a lost executor are redone."""

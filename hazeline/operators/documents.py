@@ -1,8 +1,10 @@
 """Strict parsing of JSON documents held in a column."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.frames import computed_once
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -18,9 +20,4 @@ def with_json_object(rows: DataFrame, text: str, schema: str, alias: str) -> Dat
     parsed = F.from_json(sealed, f"array<struct<{schema}, _seal string>>", STRICT_JSON)
     items = F.col("_items")
     document = F.when(F.get(items, 1)["_seal"] == seal, F.get(items, 0))
-    return _computed_once(_computed_once(rows, "_items", parsed), alias, document).drop("_items")
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator. Spark would copy a projection into every filter on it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return computed_once(computed_once(rows, "_items", parsed), alias, document).drop("_items")

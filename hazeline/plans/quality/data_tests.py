@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.frames import computed_once
 from hazeline.functions.aqi import AQI_MAX, AQI_MIN, CATEGORIES
 from hazeline.plans.warehouse.marts import read_daily_aqi, read_daily_pollutants
 from hazeline.plans.warehouse.staging import read_archive_days, read_readings
@@ -132,7 +133,9 @@ def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_category_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the AQI labels outside the six categories, and the days that carry them."""
-    failing = read_daily_aqi(spark, data_dir).where(CATEGORY_ACCEPTED.fails_when)
+    # With the rounded mean copied in for every label, the filter would be too long for the JIT.
+    days = computed_once(read_daily_aqi(spark, data_dir), "aqi_category", F.col("aqi_category"))
+    failing = days.where(CATEGORY_ACCEPTED.fails_when)
     return failing.groupBy("city_id", "aqi_category").agg(
         F.count("*").alias("row_count"),
         F.min("observed_at").alias("first_day"),
