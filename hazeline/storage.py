@@ -56,9 +56,9 @@ class OwnFolder:
         self.path = f"{parent}/{uuid.uuid4().hex}"
         make_folder(spark, self.path)
 
-    def remove(self, *, first: str) -> None:
-        """Remove the folder, beginning with one named entry, since the whole is not atomic."""
-        for path in (f"{self.path}/{first}", self.path):
+    def remove(self, *, first: str | None = None) -> None:
+        """Remove the folder. That is not atomic, so an entry that must go `first` can be named."""
+        for path in (f"{self.path}/{first}", self.path) if first else (self.path,):
             files, location = _locate(self._spark, path)
             if not files.delete(location, True):
                 raise OSError(f"cannot remove {path}")
