@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.frames import literal_frame
 from hazeline.llm.bpe import decode_documents, encode_documents
 from hazeline.llm.exact_dedup import group_exact_copies
+from hazeline.llm.language_model import score_documents
 from hazeline.llm.line_dedup import drop_shared_lines
 from hazeline.llm.mixing import mix_sources
 from hazeline.llm.quality import STATISTICS, fit_log_ratios, judge_quality
@@ -95,6 +96,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.select("doc_id", "source", "n_tokens", "epoch", "progress")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity, with a tenth of them held out of training."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 10
+    return score_documents(read_corpus_table(spark, data_dir), is_training=fold != 0)
+
+
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's BPE tokens as it is, and as it would be with its e-mail addresses masked."""
     tokenizer = load_tokenizer(spark)
