@@ -44,7 +44,7 @@ class Automaton(NamedTuple):
         """The state that an arc leads to, or None if the state has no such arc."""
         first, last = self.gap_starts[state], self.gap_starts[state + 1]
         is_missing = bisect_right(self.gaps, self.places[token], first, last) % 2
-        return None if is_missing else self.targets[token]
+        return None if is_missing or self.targets[token] == _NONE else self.targets[token]
 
     def encode(self, word: bytes) -> list[int]:
         """The one accepted path whose labels spell the word.
@@ -94,18 +94,21 @@ def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> Automato
         places[token] = used
         used = run_ends[token] = used + family_sizes[token]
 
-    target_gaps = [array("i")] * len(labels)
+    target_gaps = {token: array("i") for token in made}
     for left, right, merged in merges:
         if merged in made or not made >= {left, right}:
             raise ValueError(f"the merge into {labels[merged]!r} is repeated or out of order")
         made.add(merged)
-        target_gaps[merged] = target_gaps[right]
-        target_gaps[left] = _with_gap(target_gaps[left], places[right], run_ends[right])
+        # Earlier merges may keep the two from ever meeting. Then the merged token has no arcs.
+        have_arcs = left in target_gaps and right in target_gaps
+        if have_arcs and bisect_right(target_gaps[left], places[right]) % 2 == 0:
+            target_gaps[merged] = target_gaps[right]
+            target_gaps[left] = _with_gap(target_gaps[left], places[right], run_ends[right])
         run_ends[merged] = run_ends[left]
         places[merged] = run_ends[left] = run_ends[left] - family_sizes[merged]
 
-    targets, gaps, gap_starts = _numbered_states(target_gaps)
-    trie, longest, shorter = _label_trie(labels, made)
+    targets, gaps, gap_starts = _numbered_states(target_gaps, len(labels))
+    trie, longest, shorter = _label_trie(labels, set(target_gaps))
     lengths = array("i", map(len, labels))
     return Automaton(targets, array("i", places), gaps, gap_starts, trie, longest, shorter, lengths)
 
@@ -116,10 +119,12 @@ def _with_gap(gaps: array, start: int, end: int) -> array:
     return gaps[:before] + array("i", edges) + gaps[after:]
 
 
-def _numbered_states(target_gaps: Sequence[array]) -> tuple[array, array, array]:
+def _numbered_states(target_gaps: dict[int, array], n_tokens: int) -> tuple[array, array, array]:
     """Keep the states that arcs still lead to, and of states with equal arcs just one."""
     numbers = {b"": START}
-    targets = array("i", (numbers.setdefault(own.tobytes(), len(numbers)) for own in target_gaps))
+    targets = array("i", [_NONE] * n_tokens)
+    for token, own in target_gaps.items():
+        targets[token] = numbers.setdefault(own.tobytes(), len(numbers))
     gaps, gap_starts = array("i"), array("i", [0])
     for own in numbers:
         gaps.frombytes(own)
