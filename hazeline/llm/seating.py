@@ -43,8 +43,8 @@ def draw_tables(
         log_stirling = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, log_stirling))
         if len(dishes := order[starts[seated + 1] : starts[seated + 2]]):
             tables[dishes] = _draw_exactly(rng, log_stirling, rates[dishes])
-    busy = order[starts[-1] :]
-    tables[busy] = _draw_by_moments(rng, customers[busy], rates[busy], discount)
+    if len(busy := order[starts[-1] :]):
+        tables[busy] = _draw_by_moments(rng, customers[busy], rates[busy], discount)
     return tables
 
 
@@ -75,5 +75,5 @@ def _draw_by_moments(
     mean = -rates / discount * np.expm1(discount * log_gap)
     customer_variance = (1 - discount) * odds * (1 + odds + elsewhere) + elsewhere
     chance = np.clip(elsewhere**2 / customer_variance / mean, 1e-9, 1)
-    trials = np.clip(np.round(mean / chance), np.ceil(mean), customers - 1).astype(np.int64)
-    return 1 + rng.binomial(trials, np.minimum(mean / trials, 1))
+    trials = np.maximum(np.round(mean / chance), np.ceil(mean)).astype(np.int64)
+    return np.minimum(1 + rng.binomial(trials, mean / trials), customers)
