@@ -6,7 +6,7 @@ Each stage takes all that the one before it kept. All but the last return the co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.bpe import decode_documents, encode_documents
+from hazeline.llm.bpe import encode_and_decode
 from hazeline.llm.columns import Carried
 from hazeline.llm.line_dedup import drop_shared_lines
 from hazeline.llm.mixing import mix_sources
@@ -44,8 +44,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether they decode to it again."""
-    tokenizer = load_tokenizer(spark)
-    both_ways = decode_documents(encode_documents(docs, tokenizer), tokenizer)
+    both_ways = encode_and_decode(docs, load_tokenizer(spark))
     checked = both_ways.withColumn("round_trips", F.col("decoded") == whole_text())
     return checked.drop("text", "decoded")
 

@@ -9,15 +9,23 @@ and ``right``, in order of priority:
 
 All arcs of one token lead to the same state, and a state has an arc for most tokens. So the table
 holds a target per token and, per state, the runs of tokens that it lacks.
+
+Every prefix of a word has exactly one accepted path. A word is therefore encoded in one pass over
+its bytes: of the labels that end at a byte, just one is an arc of the state where it would start.
 """
 
 from array import array
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 START = 0
 _NONE = -1
+# An array operation on fewer words than this is slower than a plain loop.
+_FEW_WORDS = 16
 
 
 class Merge(NamedTuple):
@@ -26,53 +34,80 @@ class Merge(NamedTuple):
     merged: int
 
 
+class LabelMatcher(NamedTuple):
+    """An Aho-Corasick machine over the arc labels, whose transitions take a half byte each."""
+
+    row_by_high_half: np.ndarray
+    node_by_low_half: np.ndarray
+    # The longest label that ends at each node, and each token's longest proper suffix.
+    longest: np.ndarray
+    shorter: np.ndarray
+
+    def advance(self, node: np.ndarray | int, byte: np.ndarray | int) -> np.ndarray | int:
+        row = self.row_by_high_half[node << 4 | byte >> 4]
+        return self.node_by_low_half[row << 4 | byte & 15]
+
+
 class Automaton(NamedTuple):
-    """Transition tables. `targets`, `places`, `lengths` and `shorter` are indexed by token."""
-
-    targets: array
-    places: array
-    # State s lacks the places from gaps[k] up to gaps[k + 1], for every second k of its stretch.
-    gaps: array
-    gap_starts: array
-    # A trie of the arc labels proposes arcs: (node, byte) to node, and a node's longest token.
-    trie: dict[int, int]
-    longest: array
-    shorter: array
-    lengths: array
-
-    def step(self, state: int, token: int) -> int | None:
-        """The state that an arc leads to, or None if the state has no such arc."""
-        first, last = self.gap_starts[state], self.gap_starts[state + 1]
-        is_missing = bisect_right(self.gaps, self.places[token], first, last) % 2
-        return None if is_missing or self.targets[token] == _NONE else self.targets[token]
-
-    def encode(self, word: bytes) -> list[int]:
-        """The one accepted path whose labels spell the word.
-
-        Arcs are tried longest first, backing out of dead ends. Each prefix has just one accepted
-        path too, so no position is reached twice and the time is linear.
-        """
-        path, states, at = [], [START], 0
-        while at < len(word):
-            token = self._longest_label(word, at)
-            while token == _NONE or (state := self.step(states[-1], token)) is None:
-                if token == _NONE:
-                    token = path.pop()
-                    states.pop()
-                    at -= self.lengths[token]
-                token = self.shorter[token]
-            path.append(token)
-            states.append(state)
-            at += self.lengths[token]
-        return path
-
-    def _longest_label(self, word: bytes, at: int) -> int:
-        node, child_of = 0, self.trie.get
-        for byte in memoryview(word)[at:]:
-            if (child := child_of(node << 8 | byte)) is None:
-                break
-            node = child
-        return self.longest[node]
+    """Transition tables. `targets`, `places` and `lengths` are indexed by token.
+
+    State s lacks a token if ``s * len(places) + places[token]`` lies after an odd number of `gaps`.
+    """
+
+    targets: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+    gaps: np.ndarray
+    matcher: LabelMatcher
+
+    def lacks(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        arcs = states * len(self.places) + self.places[tokens]
+        return np.searchsorted(self.gaps, arcs, side="right") & 1 == 1
+
+    def encode(self, utf8: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The accepted paths of the words between `bounds`, and the bounds between those paths."""
+        last_tokens = self._last_tokens(utf8, bounds)
+        ends_token = np.zeros(len(utf8), bool)
+        starts, ends = bounds[:-1], bounds[1:] - 1
+        while (unfinished := ends >= starts).any():
+            starts, ends = starts[unfinished], ends[unfinished]
+            ends_token[ends] = True
+            ends -= self.lengths[last_tokens[ends]]
+        return last_tokens[ends_token], np.searchsorted(np.flatnonzero(ends_token), bounds)
+
+    def _last_tokens(self, utf8: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte, the last arc of the path that spells its word so far. Words step together."""
+        last = np.zeros(len(utf8), np.intp)
+        starts, stops, nodes, at = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, np.intp), 0
+        while len(longer := np.flatnonzero(starts + at < stops)) > _FEW_WORDS:
+            starts, stops = starts[longer], stops[longer]
+            ends = starts + at
+            nodes = self.matcher.advance(nodes[longer], utf8[ends])
+            last[ends] = tokens = self.matcher.longest[nodes]
+            while len(ends):
+                lengths = self.lengths[tokens]
+                states = np.where(lengths > at, START, self.targets[last[ends - lengths]])
+                refused = np.flatnonzero(self.lacks(states, tokens))
+                ends, tokens = ends[refused], self.matcher.shorter[tokens[refused]]
+                last[ends] = tokens
+            at += 1
+        for start, stop, node in zip(*(each[longer].tolist() for each in (starts, stops, nodes))):
+            self._finish_word(utf8[start:stop].data, last[start:stop].data, at, node)
+        return last
+
+    def _finish_word(self, word: memoryview, last: memoryview, done: int, node: int) -> None:
+        """The same steps for the rest of one long word."""
+        targets, places, lengths, gaps = (table.data for table in self[:4])
+        matcher = LabelMatcher(*(table.data for table in self.matcher))
+        for at in range(done, len(word)):
+            node = matcher.advance(node, word[at])
+            token = matcher.longest[node]
+            while lengths[token] <= at:
+                state = targets[last[at - lengths[token]]]
+                if bisect_right(gaps, state * len(places) + places[token]) % 2 == 0:
+                    break
+                token = matcher.shorter[token]
+            last[at] = token
 
 
 def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> Automaton:
@@ -107,10 +142,9 @@ def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> Automato
         run_ends[merged] = run_ends[left]
         places[merged] = run_ends[left] = run_ends[left] - family_sizes[merged]
 
-    targets, gaps, gap_starts = _numbered_states(target_gaps, len(labels))
-    trie, longest, shorter = _label_trie(labels, set(target_gaps))
-    lengths = array("i", map(len, labels))
-    return Automaton(targets, array("i", places), gaps, gap_starts, trie, longest, shorter, lengths)
+    targets, gaps = _numbered_states(target_gaps, len(labels))
+    matcher = _label_matcher({labels[token]: token for token in target_gaps})
+    return Automaton(targets, np.array(places), np.array([*map(len, labels)]), gaps, matcher)
 
 
 def _with_gap(gaps: array, start: int, end: int) -> array:
@@ -119,27 +153,39 @@ def _with_gap(gaps: array, start: int, end: int) -> array:
     return gaps[:before] + array("i", edges) + gaps[after:]
 
 
-def _numbered_states(target_gaps: dict[int, array], n_tokens: int) -> tuple[array, array, array]:
+def _numbered_states(target_gaps: dict[int, array], n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """Keep the states that arcs still lead to, and of states with equal arcs just one."""
-    numbers = {b"": START}
-    targets = array("i", [_NONE] * n_tokens)
+    numbers, targets = {b"": START}, np.full(n_tokens, _NONE)
     for token, own in target_gaps.items():
         targets[token] = numbers.setdefault(own.tobytes(), len(numbers))
-    gaps, gap_starts = array("i"), array("i", [0])
-    for own in numbers:
-        gaps.frombytes(own)
-        gap_starts.append(len(gaps))
-    return targets, gaps, gap_starts
-
-
-def _label_trie(labels: Sequence[bytes], tokens: set[int]) -> tuple[dict[int, int], array, array]:
-    trie, longest, shorter = {}, array("i", [_NONE]), array("i", [_NONE] * len(labels))
-    for token in sorted(tokens, key=labels.__getitem__):
-        node = 0
-        for byte in labels[token]:
-            if (arc := node << 8 | byte) not in trie:
-                trie[arc] = len(longest)
-                longest.append(longest[node])
-            node = trie[arc]
-        shorter[token], longest[node] = longest[node], token
-    return trie, longest, shorter
+    edges = np.frombuffer(b"".join(numbers), np.intc)
+    states = np.repeat(np.arange(len(numbers)), [len(own) // edges.itemsize for own in numbers])
+    return targets, states * n_tokens + edges
+
+
+def _label_matcher(tokens: dict[bytes, int]) -> LabelMatcher:
+    """A node's transitions are those of its longest proper suffix, except towards its children."""
+    children = defaultdict(set)
+    for label in tokens:
+        while label and label[-1] not in (own := children[label[:-1]]):
+            own.add(label[-1])
+            label = label[:-1]
+
+    high, low, longest = array("i", [0] * 16), array("i", [0] * 16), [_NONE]
+    shorter = np.full(max(tokens.values()) + 1, _NONE)
+    nodes = [(b"", 0)]
+    for node, (prefix, suffix) in enumerate(nodes):
+        inherited = high[16 * suffix : 16 * suffix + 16]
+        high[16 * node : 16 * node + 16] = inherited
+        for byte in children.get(prefix, ()):
+            entry, shared = 16 * node + (byte >> 4), inherited[byte >> 4]
+            if high[entry] == shared:
+                high[entry] = len(low) // 16
+                low += low[16 * shared : 16 * shared + 16]
+            low[16 * high[entry] + (byte & 15)] = len(nodes)
+            child, child_suffix = prefix + bytes([byte]), low[16 * shared + (byte & 15)]
+            nodes.append((child, child_suffix))
+            longest.append(tokens.get(child, longest[child_suffix]))
+            if child in tokens:
+                shorter[tokens[child]] = longest[child_suffix]
+    return LabelMatcher(*map(np.array, (high, low, longest, shorter)))

@@ -21,12 +21,11 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array((tokenizer.encode(each.as_py()) for each in texts), pa.binary())
+        return tokenizer.encode(texts)
 
     carried = Carried(docs, ["text"])
     rows = carried.rows.withColumn("token_ids", encoded(whole_text()))
-    rows = rows.withColumn("n_tokens", (F.length("token_ids") / ID_BYTES).cast("long"))
-    return carried.restored(rows, "token_ids", "n_tokens")
+    return carried.restored(_with_count(rows), "token_ids", "n_tokens")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -37,7 +36,24 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        return pa.array((tokenizer.decode(each.as_py() or b"") for each in ids), pa.string())
+        return tokenizer.decode(ids.fill_null(b""))
 
     carried = Carried(encoded, ["token_ids"])
     return carried.restored(carried.rows.withColumn("decoded", decoded("token_ids")), "decoded")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`encode_documents` and `decode_documents` in one pass. Chained, Spark would encode twice."""
+
+    @F.arrow_udf("token_ids binary, decoded string")
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
+
+    carried = Carried(docs, ["text"])
+    rows = carried.rows.withColumn("both", both_ways(whole_text())).select("*", "both.*")
+    return carried.restored(_with_count(rows), "token_ids", "n_tokens", "decoded")
+
+
+def _with_count(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", (F.length("token_ids") / ID_BYTES).cast("long"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.frames import literal_frame
-from hazeline.llm.bpe import decode_documents, encode_documents
+from hazeline.llm.bpe import encode_and_decode
 from hazeline.llm.exact_dedup import group_exact_copies
 from hazeline.llm.language_model import score_documents
 from hazeline.llm.line_dedup import drop_shared_lines
@@ -137,9 +137,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = load_tokenizer(spark)
-    encoded = encode_documents(read_corpus_table(spark, data_dir), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return encode_and_decode(read_corpus_table(spark, data_dir), load_tokenizer(spark)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

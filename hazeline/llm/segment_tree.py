@@ -5,14 +5,15 @@ character. No pre-token spans such a cut or looks across it, so leaves can be co
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import zip_longest
 from typing import NamedTuple, Self
 
 LEAF_CHARS = 256
 _CUT = re.compile(r"(?<=\S)[ \n]")
 
-Counter = Callable[[str], int]
+# Counts the tokens of many texts at once.
+Counter = Callable[[list[str]], list[int]]
 
 
 class Edit(NamedTuple):
@@ -35,6 +36,13 @@ class _Region(NamedTuple):
     edits: list[Edit]
 
 
+class _Rewrite(NamedTuple):
+    """An edited text, and for each run of old leaves the texts of those that take its place."""
+
+    text: str
+    leaves: dict[range, list[str]]
+
+
 class SegmentTree(NamedTuple):
     """Sums of code points and of tokens. Node 1 is the root, and node n has 2n and 2n + 1 below."""
 
@@ -42,11 +50,7 @@ class SegmentTree(NamedTuple):
     tokens: list[int]
 
     @classmethod
-    def of_text(cls, text: str, count: Counter) -> Self:
-        return cls._of_leaves(_counted_leaves(text, count))
-
-    @classmethod
-    def _of_leaves(cls, leaves: Sequence[Leaf]) -> Self:
+    def of_leaves(cls, leaves: Sequence[Leaf]) -> Self:
         width = 1 << max(len(leaves) - 1, 0).bit_length()
         tree = cls([0] * 2 * width, [0] * 2 * width)
         for sums, values in zip(tree, zip(*leaves)):
@@ -55,21 +59,22 @@ class SegmentTree(NamedTuple):
                 sums[node] = sums[2 * node] + sums[2 * node + 1]
         return tree
 
-    def edited(self, text: str, edits: Sequence[Edit], count: Counter) -> tuple[Self, str, int]:
-        """The tree and the text after ordered, disjoint edits, and the code points recounted."""
-        tree, parts, copied, n_recounted = self._make(map(list, self)), [], 0, 0
-        surplus: dict[int, list[Leaf]] = {}
+    def rewrite(self, text: str, edits: Sequence[Edit]) -> _Rewrite:
+        parts, leaves, copied = [], {}, 0
         for region in self._regions(edits):
             rewritten = "".join(_rewritten(text, region))
             parts += text[copied : region.start], rewritten
-            copied, n_recounted = region.end, n_recounted + len(rewritten)
-            leaves, room = _counted_leaves(rewritten, count), len(region.leaves)
-            for node, leaf in zip_longest(region.leaves, leaves[:room], fillvalue=Leaf(0, 0)):
+            leaves[region.leaves], copied = _cut(rewritten), region.end
+        return _Rewrite("".join([*parts, text[copied:]]), leaves)
+
+    def updated(self, new_leaves: dict[range, list[Leaf]]) -> Self:
+        tree, surplus = self._make(map(list, self)), {}
+        for nodes, leaves in new_leaves.items():
+            for node, leaf in zip_longest(nodes, leaves[: len(nodes)], fillvalue=Leaf(0, 0)):
                 tree._set(node, leaf)
-            if leaves[room:]:
-                surplus[region.leaves[-1]] = leaves[room:]
-        new_text = "".join([*parts, text[copied:]])
-        return tree._widened(surplus) if surplus else tree, new_text, n_recounted
+            if leaves[len(nodes) :]:
+                surplus[nodes[-1]] = leaves[len(nodes) :]
+        return tree._widened(surplus) if surplus else tree
 
     def _regions(self, edits: Sequence[Edit]) -> list[_Region]:
         """The runs of leaves that hold an edit or the character on either side of one."""
@@ -109,16 +114,38 @@ class SegmentTree(NamedTuple):
         for node in range(len(self.chars) // 2, len(self.chars)):
             if self.chars[node]:
                 leaves += [Leaf(self.chars[node], self.tokens[node]), *surplus.get(node, ())]
-        return self._of_leaves(leaves)
+        return self.of_leaves(leaves)
+
+
+def build_trees(texts: Iterable[str], count: Counter) -> Iterator[SegmentTree]:
+    cut = [_cut(text) for text in texts]
+    counts = iter(count([leaf for leaves in cut for leaf in leaves]))
+    return (SegmentTree.of_leaves(_counted(leaves, counts)) for leaves in cut)
+
+
+def edit_trees(
+    documents: Sequence[tuple[SegmentTree, str, Sequence[Edit]]], count: Counter
+) -> Iterator[tuple[SegmentTree, str, int]]:
+    """Each tree and text after its ordered, disjoint edits, and the code points recounted."""
+    rewrites = [tree.rewrite(text, edits) for tree, text, edits in documents]
+    counts = iter(count([leaf for own in rewrites for run in own.leaves.values() for leaf in run]))
+    for (tree, *_), rewrite in zip(documents, rewrites, strict=True):
+        leaves = {nodes: _counted(run, counts) for nodes, run in rewrite.leaves.items()}
+        n_recounted = sum(leaf.n_chars for run in leaves.values() for leaf in run)
+        yield tree.updated(leaves), rewrite.text, n_recounted
+
+
+def _counted(leaves: list[str], counts: Iterator[int]) -> list[Leaf]:
+    return list(map(Leaf, map(len, leaves), counts))
 
 
-def _counted_leaves(text: str, count: Counter) -> list[Leaf]:
+def _cut(text: str) -> list[str]:
     leaves, start = [], 0
     while start < len(text):
         # A short rest stays with the last leaf, so that a small insertion needs no new one.
         cut = _CUT.search(text, start + LEAF_CHARS, len(text) - LEAF_CHARS // 2)
         end = cut.start() if cut else len(text)
-        leaves.append(Leaf(end - start, count(text[start:end])))
+        leaves.append(text[start:end])
         start = end
     return leaves
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hazeline.llm.columns import Carried
-from hazeline.llm.segment_tree import Edit, SegmentTree
+from hazeline.llm.segment_tree import Edit, SegmentTree, build_trees, edit_trees
 from hazeline.llm.text import whole_text
 from hazeline.llm.tokenizer import Tokenizer
 
@@ -32,8 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_TREE))
     def tree_of(texts: pa.Array) -> pa.Array:
-        trees = (SegmentTree.of_text(each.as_py(), tokenizer.count) for each in texts)
-        return pa.array(trees, _TREE)
+        return pa.array(build_trees((each.as_py() for each in texts), tokenizer.count), _TREE)
 
     carried = Carried(docs, ["text"])
     rows = carried.rows.withColumn("token_tree", tree_of(whole_text()))
@@ -49,24 +48,26 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Offsets beyond the text move to its ends. An edit is skipped if an offset is null, if it ends
     before it starts, or if it overlaps an edit that starts earlier. A null replacement deletes, a
-    null list is empty, and a null text is empty. A row whose tree is null is counted afresh.
+    null list is empty, and a null text is empty. A row without edits is not even handed to Python.
     """
 
-    def outcome(text: str, sums: dict | None, listed: list[dict] | None) -> tuple:
-        tree = SegmentTree(**sums) if sums else SegmentTree.of_text(text, tokenizer.count)
-        if tree.chars[1] != len(text):
+    def document(text: str, sums: dict | None, listed: list[dict]) -> tuple:
+        if sums is None or sums["chars"][1] != len(text):
             raise ValueError("a text was changed after its tokens were counted")
-        edits = _applicable(listed or [], len(text))
-        tree, text, n_recounted = tree.edited(text, edits, tokenizer.count)
-        return text, tree, len(edits), n_recounted
+        return SegmentTree(**sums), text, _applicable(listed, len(text))
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
-    def edited(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        rows = zip(texts, trees, edits, strict=True)
-        return pa.array((outcome(*(cell.as_py() for cell in row)) for row in rows), _OUTCOME)
+    def edited(requests: pa.Array) -> pa.Array:
+        documents = [document(*row.values()) for row in requests.drop_null().to_pylist()]
+        results = zip(edit_trees(documents, tokenizer.count), documents, strict=True)
+        outcomes = ((text, tree, len(edits), n) for (tree, text, n), (*_, edits) in results)
+        return pa.array((next(outcomes) if row.is_valid else None for row in requests), _OUTCOME)
 
     carried = Carried(counted, ["text", "token_tree", "edits"])
-    rows = carried.rows.withColumn("outcome", edited(whole_text(), "token_tree", "edits"))
+    state = whole_text().alias("text"), F.col("token_tree")
+    request = F.when(F.size("edits") > 0, F.struct(*state, "edits"))
+    unchanged = F.struct(*state, F.lit(0), F.lit(0)).cast(from_arrow_type(_OUTCOME))
+    rows = carried.rows.withColumn("outcome", F.coalesce(edited(request), unchanged))
     rows = rows.withColumns({name: F.col("outcome")[name] for name in _OUTCOME.names})
     rows = rows.withColumn("n_tokens", _root_sum()).drop("edits")
     return carried.restored(rows, "n_tokens", "token_tree", "n_edits", "n_recounted")

@@ -3,8 +3,8 @@
 import json
 import os
 import re
-import struct
-from functools import cache, cached_property
+from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -12,97 +12,108 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Regex, pre_tokenizers
 
-from hazeline.llm.automaton import Automaton, Merge, compile_merges
+from hazeline.llm.automaton import Automaton, LabelMatcher, Merge, compile_merges
+from hazeline.llm.pre_tokens import character_kinds, mark_starts
 
 ID_BYTES = 4
+# Texts are worked on in runs of about this size, within which each distinct word is encoded once.
+RUN_BYTES = 8 * 2**20
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 48 * 2**20
-_BYTES_PER_ENTRY = 160
-# A space after anything but white space starts a pre-token, whatever stands around the two.
-_SURE_CUT = re.compile(r" (?<=\S )")
 
 
 class Tokenizer:
-    """Encodes and decodes inside tasks. Ids are packed as little-endian unsigned 32-bit numbers."""
-
-    def __init__(
-        self, tables: Broadcast, labels: Broadcast, added: dict[str, int], pre_token: re.Pattern
-    ) -> None:
-        self._tables, self._labels, self._added, self._pre_token = tables, labels, added, pre_token
-        longest_first = sorted(added, key=len, reverse=True)
-        self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def encode(self, text: str) -> bytes:
-        first, *spaced = _SURE_CUT.split(text)
-        return self.encode_afresh(first) + b"".join(map(self._spaced_words.__getitem__, spaced))
-
-    def encode_afresh(self, text: str) -> bytes:
-        """Split at added tokens, then into pre-tokens, and run each through the automaton."""
-        ids = []
-        for place, part in enumerate(self._added_token.split(text)):
-            if place % 2:
-                ids.append(self._added[part])
-            else:
-                for word in self._pre_token.findall(part):
-                    ids += self._automaton.encode(word.encode())
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def count(self, text: str) -> int:
-        return len(self.encode(text)) // ID_BYTES
-
-    def decode(self, ids: bytes) -> str:
-        """The arcs' labels in a row. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        labels, path = self._labels.value, np.frombuffer(ids, "<u4")
-        emitted = labels.take(path[path < len(labels)])
-        spelling = pc.binary_join(pa.ListArray.from_arrays([0, len(emitted)], emitted), b"")
-        return spelling[0].as_py().decode(errors="replace")
-
-    @cached_property
-    def _automaton(self) -> Automaton:
-        return Automaton(*self._tables.value)
+    """Encodes and decodes Arrow arrays without nulls, inside tasks.
 
-    @cached_property
-    def _spaced_words(self) -> "_SpacedWords":
-        return _SpacedWords(self)
+    A text's ids are packed as little-endian unsigned 32-bit integers.
+    """
 
+    def __init__(self, tables: Broadcast, added: dict[bytes, int]) -> None:
+        self._tables, self._added = tables, added
 
-class _SpacedWords(dict):
-    """A task's memory of the ids of words that follow a space. It starts anew when it is full."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._encode_run(*run) for run in _runs(texts)])
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._encode = tokenizer.encode_afresh
-        self._n_bytes = 0
+    def count(self, texts: list[str]) -> list[int]:
+        runs = (self._encode_run(*run) for run in _runs(pa.array(texts, pa.large_string())))
+        return [size // ID_BYTES for ids in runs for size in pc.binary_length(ids).to_numpy().tolist()]
 
-    def __missing__(self, word: str) -> bytes:
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        ids = self[word] = self._encode(" " + word)
-        self._n_bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The arcs' labels in a row. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
+        return pa.array((text for run in _runs(ids) for text in self._decode_run(*run)), pa.string())
+
+    def _encode_run(self, utf8: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        tables = self._tables.value
+        word_bounds = self._word_bounds(utf8, bounds)
+        words = _joined(utf8, word_bounds).dictionary_encode()
+        automaton = Automaton(*tables["automaton"], LabelMatcher(*tables["matcher"]))
+        paths = _packed(*automaton.encode(*_flat(words.dictionary)))
+
+        added = _packed(np.array([*self._added.values()]), np.arange(len(self._added) + 1))
+        as_added = added.take(pc.index_in(words.dictionary, pa.array([*self._added], pa.binary())))
+        ids, id_bounds = _flat(pc.coalesce(as_added, paths).take(words.indices))
+        return _joined(ids, id_bounds[np.searchsorted(word_bounds, bounds)])
+
+    def _word_bounds(self, utf8: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """An added token's string is one word, and splits its text as if into two."""
+        longest_first = sorted(self._added, key=len, reverse=True)
+        find = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)").finditer
+        spans = [found.span() for text in zip(bounds, bounds[1:]) for found in find(utf8.data, *text)]
+        starts = mark_starts(utf8, np.append(bounds, spans).astype(int), self._tables.value["kinds"])
+        for start, end in spans:
+            starts[start + 1 : end] = False
+        return np.flatnonzero(starts)
+
+    def _decode_run(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[str]:
+        labels = self._tables.value["labels"]
+        utf8, label_bounds = _flat(labels.take(np.minimum(ids.view("<u4"), len(labels) - 1)))
+        for text in _joined(utf8, label_bounds[bounds // ID_BYTES]):
+            yield text.as_py().decode(errors="replace")
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenizer:
     """Compile a JSON file of the ``tokenizers`` library, which lies on the submitting machine.
 
     The default is ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. The broadcast tables depend on the
-    vocabulary alone: about 6 MB for 50,000 tokens.
+    vocabulary alone: about 20 MB for 50,000 tokens.
     """
     file = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE))
-    labels, automaton, added = _compiled(file.read_text(encoding="utf-8"))
-    shared = map(spark.sparkContext.broadcast, (tuple(automaton), pa.array(labels, pa.binary())))
-    return Tokenizer(*shared, added, _pre_token_pattern())
+    tables, added = _compiled(file.read_text(encoding="utf-8"))
+    return Tokenizer(spark.sparkContext.broadcast(tables), added)
+
+
+def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and the bounds between them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _joined(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return _joined(ids.astype("<u4"), bounds * ID_BYTES)
+
+
+def _runs(values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    data, bounds = _flat(values)
+    firsts = np.flatnonzero(np.diff(bounds[1:] // RUN_BYTES)) + 1
+    for first, last in zip([0, *firsts], [*firsts, len(values)]):
+        yield data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
 
 
 @cache
-def _compiled(description: str) -> tuple[list[bytes], Automaton, dict[str, int]]:
+def _compiled(description: str) -> tuple[dict, dict[bytes, int]]:
     settings = json.loads(description)
     _require_plain_byte_level(settings)
     vocabulary, byte_of = settings["model"]["vocab"], _byte_alphabet()
     added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-    labels = [b""] * (max([*vocabulary.values(), *added.values()]) + 1)
+    # The last label stays empty, and stands for all unknown ids.
+    labels = [b""] * (max([*vocabulary.values(), *added.values()]) + 2)
     for spelling, token in vocabulary.items():
         if spelling not in added:
             labels[token] = bytes(byte_of[letter] for letter in spelling)
@@ -112,7 +123,13 @@ def _compiled(description: str) -> tuple[list[bytes], Automaton, dict[str, int]]
     automaton = compile_merges(labels, merges)
     for content, token in added.items():
         labels[token] = content.encode()
-    return labels, automaton, added
+    tables = {
+        "automaton": automaton[:-1],
+        "matcher": tuple(automaton.matcher),
+        "labels": pa.array(labels, pa.binary()),
+        "kinds": character_kinds(),
+    }
+    return tables, {content.encode(): token for content, token in added.items()}
 
 
 def _require_plain_byte_level(settings: dict) -> None:
@@ -124,7 +141,7 @@ def _require_plain_byte_level(settings: dict) -> None:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, variations))
         and not any(
-            each["lstrip"] or each["rstrip"] or each["single_word"] or " " in each["content"]
+            each["lstrip"] or each["rstrip"] or each["single_word"]
             for each in settings["added_tokens"]
         )
     )
@@ -137,23 +154,3 @@ def _byte_alphabet() -> dict[str, int]:
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-
-
-@cache
-def _pre_token_pattern() -> re.Pattern:
-    """The byte-level split pattern, with its classes as the ``tokenizers`` library knows them.
-
-    Regular expression engines follow different versions of Unicode, and so disagree on new letters.
-    """
-    # Planes 0 to 3 without the surrogates; later planes hold no letters, numbers or spaces.
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
-
-    def members(name: str) -> str:
-        runs = pre_tokenizers.Split(Regex(f"[^{name}]+"), "removed").pre_tokenize_str(characters)
-        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
-
-    letter, number, space = map(members, (r"\p{L}", r"\p{N}", r"\s"))
-    return re.compile(
-        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
-        f"|[{space}]+(?![^{space}])|[{space}]+"
-    )

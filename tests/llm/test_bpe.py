@@ -5,6 +5,8 @@ import random
 import struct
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,27 +48,43 @@ def test_the_automaton_accepts_exactly_what_merging_produces(seed):
             labels.append(labels[left] + labels[right])
     automaton = compile_merges(labels, merges)
 
-    for path in product(tokens, repeat=3):
-        word, state = b"".join(labels[token] for token in path), START
-        for token in path:
-            state = None if state is None else automaton.step(state, token)
-        assert automaton.encode(word) == merged_plainly(word, merges)
-        assert (state is not None) == (automaton.encode(word) == list(path))
+    paths = np.array(list(product(tokens, repeat=3)))
+    words = [b"".join(labels[token] for token in path) for path in paths]
+    words.append(bytes(rng.choices(b"ab", k=2000)))
+    ids, bounds = automaton.encode(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))
+    encoded = [own.tolist() for own in np.split(ids, bounds[1:-1])]
+    assert encoded == [merged_plainly(word, merges) for word in words]
+
+    is_accepted, states = True, START
+    for tokens in paths.T:
+        is_accepted &= ~automaton.lacks(states, tokens) & (automaton.targets[tokens] >= 0)
+        states = automaton.targets[tokens]
+    assert is_accepted.tolist() == [own == path for own, path in zip(encoded, paths.tolist())]
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(texts)
-def test_any_text_is_encoded_as_the_library_does_and_comes_back(tokenizer, library, text):
-    ids = tokenizer.encode(text)
-    assert ids == packed(library.encode(text, add_special_tokens=False).ids)
-    assert tokenizer.decode(ids) == text
+@given(st.lists(texts, max_size=4))
+def test_any_texts_are_encoded_as_the_library_does_and_come_back(tokenizer, library, batch):
+    ids = tokenizer.encode(pa.array(batch, pa.string()))
+    expected = library.encode_batch(batch, add_special_tokens=False)
+    assert ids.to_pylist() == [packed(each.ids) for each in expected]
+    assert tokenizer.decode(ids).to_pylist() == batch
+
+
+def test_no_rule_of_the_split_reaches_from_one_text_into_the_next(tokenizer, library, monkeypatch):
+    monkeypatch.setattr("hazeline.llm.tokenizer.RUN_BYTES", 5000)
+    batch = ["".join(parts) for parts in product(["", "'", "l", "s", " ", "\n", "\u2028", "!"], repeat=4)]
+    ids = tokenizer.encode(pa.array(batch))
+    assert ids.to_pylist() == [packed(each.ids) for each in library.encode_batch(batch)]
+    assert tokenizer.decode(ids).to_pylist() == batch
 
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(tokenizer, library):
     rng = random.Random(0)
-    for _ in range(200):
-        ids = [rng.choice([rng.randrange(256), rng.randrange(50_300), 50_256]) for _ in range(8)]
-        assert tokenizer.decode(packed(ids)) == library.decode(ids, skip_special_tokens=False)
+    choices = [*range(256), *rng.sample(range(50_256), 200), *range(50_256, 50_300)]
+    paths = [rng.choices(choices, k=8) for _ in range(200)]
+    decoded = tokenizer.decode(pa.array(map(packed, paths))).to_pylist()
+    assert decoded == library.decode_batch(paths, skip_special_tokens=False)
 
 
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, tokenizer, library):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.llm import segment_tree
-from hazeline.llm.segment_tree import Edit, SegmentTree
+from hazeline.llm.segment_tree import Edit, build_trees, edit_trees
 from hazeline.llm.token_counts import apply_edits, count_tokens, replacements
 from tests.llm.corpus import documents, odd_rows, prose, records
 from tests.llm.test_bpe import TRICKY
@@ -16,7 +16,7 @@ from tests.llm.test_bpe import TRICKY
 def test_a_tree_stays_right_through_many_edits(tokenizer, library, monkeypatch, leaf_chars):
     monkeypatch.setattr(segment_tree, "LEAF_CHARS", leaf_chars)
     rng, text = random.Random(leaf_chars), ""
-    tree = SegmentTree.of_text(text, tokenizer.count)
+    [tree] = build_trees([text], tokenizer.count)
     for _ in range(400):
         bounds = sorted(rng.randint(0, len(text)) for _ in range(2 * rng.randint(1, 3)))
         edits, expected = [], text
@@ -26,7 +26,7 @@ def test_a_tree_stays_right_through_many_edits(tokenizer, library, monkeypatch,
         for start, end, replacement in reversed(edits):
             expected = expected[:start] + replacement + expected[end:]
 
-        tree, text, _ = tree.edited(text, edits, tokenizer.count)
+        [(tree, text, _)] = edit_trees([(tree, text, edits)], tokenizer.count)
         assert text == expected
         assert (tree.chars[1], tree.tokens[1]) == (len(text), len(library.encode(text).ids))
     for sums in tree:
@@ -35,8 +35,8 @@ def test_a_tree_stays_right_through_many_edits(tokenizer, library, monkeypatch,
 
 def test_an_edit_recounts_only_its_surroundings(tokenizer):
     text = prose(0, 20_000)
-    tree = SegmentTree.of_text(text, tokenizer.count)
-    *_, n_recounted = tree.edited(text, [Edit(30_000, 30_005, "new")], tokenizer.count)
+    [tree] = build_trees([text], tokenizer.count)
+    [(*_, n_recounted)] = edit_trees([(tree, text, [Edit(30_000, 30_005, "new")])], tokenizer.count)
     assert 0 < n_recounted < 3 * segment_tree.LEAF_CHARS
 
 
