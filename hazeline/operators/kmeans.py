@@ -6,24 +6,31 @@ points serves all starts, and returns only their centres.
 """
 
 import json
+import logging
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 Centres = list[list[float]]
 
-_MAX_PASSES = 100
 _TOLERANCE = 1e-5
 
 
-def fit_centres(points: DataFrame, vector: str, clusters: int, starts: int = 8) -> Centres:
-    """The sorted centres of the best start, at most one per distinct point. Repeatable."""
+def fit_centres(
+    points: DataFrame, vector: str, clusters: int, starts: int = 8, max_passes: int = 100
+) -> Centres:
+    """The sorted centres of the best start, at most one per distinct point. Repeatable.
+
+    Centres that still move after `max_passes` are returned as they are, with a warning.
+    """
     candidates = _seeds(points, vector, clusters, starts)
     if not candidates[0]:
         return []
     mean = mean_vector(vector, len(candidates[0][0])).alias("mean")
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         assigned = _with_nearest(points, vector, candidates).groupBy("start", "cluster")
         found = sorted(assigned.agg(mean, F.sum("squared_distance").alias("cost")).collect())
         by_start = [[row for row in found if row.start == start] for start in range(starts)]
@@ -32,6 +39,8 @@ def fit_centres(points: DataFrame, vector: str, clusters: int, starts: int = 8)
         after = candidates[best]
         if len(before) == len(after) and np.allclose(before, after, rtol=0, atol=_TOLERANCE):
             break
+    else:
+        log.warning("k-means did not converge in %d passes", max_passes)
     return sorted(after)
 
 

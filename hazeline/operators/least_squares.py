@@ -1,4 +1,4 @@
-"""Ordinary least squares from a single aggregation: over all rows, or per group."""
+"""Least squares from a single aggregation: over all rows, or per group."""
 
 import math
 from collections.abc import Sequence
@@ -22,22 +22,15 @@ class LinearFit:
         return sum(terms, F.lit(self.intercept))
 
 
-def fit_linear(
-    rows: DataFrame, features: Sequence[str], label: str, min_rows: int
-) -> LinearFit | None:
-    """One model for all complete rows, or none if there are fewer than `min_rows`.
+def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearFit | None:
+    """One model for all complete rows, or none if there is no such row.
 
     Only the sums of products leave the cluster. Features that repeat others share their weight.
     """
-    terms = ["1D", *features, label]
-    sums = [f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
-    totals = rows.dropna(subset=terms[1:]).selectExpr(*sums).first()
-    count = totals[0] or 0
-    if count < min_rows:
+    sums = _sums_of_products(rows, [*features, label])
+    if not sums[0, 0]:
         return None
-    upper = np.zeros((len(terms), len(terms)))
-    upper[np.triu_indices(len(terms))] = np.array(totals) / count
-    moments = upper + np.triu(upper, 1).T
+    moments = sums / sums[0, 0]
     means = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(means, means)
     # A direction whose variance is only rounding noise gets no weight.
@@ -51,6 +44,34 @@ def fit_linear(
     )
 
 
+def fit_towards(
+    rows: DataFrame, features: Sequence[str], label: str, prior: LinearFit, penalty: float = 1.0
+) -> tuple[LinearFit, int]:
+    """A ridge fit that shrinks towards a prior model, and the number of complete rows behind it.
+
+    The penalty is fixed, so every row moves the fit further from the prior, which no row leaves as
+    it is. The prior's error counts as much as `penalty` rows.
+    """
+    sums = _sums_of_products(rows, [*features, label])
+    start = np.array([prior.intercept, *(prior.weights.get(name, 0.0) for name in features)])
+    gram, count = sums[:-1, :-1], int(sums[0, 0])
+    step = np.linalg.solve(gram + penalty * np.eye(len(start)), sums[:-1, -1] - gram @ start)
+    intercept, *weights = (start + step).tolist()
+    residual = np.append(start + step, -1)
+    squared_error = max(residual @ sums @ residual, 0.0) + penalty * prior.rmse**2
+    rmse = math.sqrt(squared_error / (count + penalty))
+    return LinearFit(intercept, dict(zip(features, weights)), rmse), count
+
+
+def _sums_of_products(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The symmetric matrix over a constant one and the columns, from the complete rows."""
+    terms = ["1D", *columns]
+    sums = [f"nvl(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(terms, 2)]
+    upper = np.zeros((len(terms), len(terms)))
+    upper[np.triu_indices(len(terms))] = rows.dropna(subset=columns).selectExpr(*sums).first()
+    return upper + np.triu(upper, 1).T
+
+
 def fit_linear_per_group(
     rows: DataFrame, key: Sequence[str], features: Sequence[str], label: str
 ) -> DataFrame:

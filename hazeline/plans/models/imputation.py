@@ -5,6 +5,7 @@ model first learns a rough sub-index for each pollutant, as the lower edge of th
 concentrations. A regression then corrects the greatest of them.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,8 @@ from hazeline.operators.least_squares import LinearFit, fit_linear
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.schemas import POLLUTANTS
 
+log = logging.getLogger(__name__)
+
 TEST_FROM = date(2025, 3, 10)
 
 # Index scales flatten as concentrations rise, about like this power.
@@ -35,7 +38,9 @@ def learn_aqi(training: DataFrame) -> tuple[dict[str, Column], LinearFit]:
         "root_highest": F.sqrt(highest),
         **{f"root_{name}": F.sqrt(name) for name in POLLUTANTS},
     }
-    fit = fit_linear(training.withColumns(features), list(features), "us_aqi", min_rows=1)
+    fit = fit_linear(training.withColumns(features), list(features), "us_aqi")
+    if fit is None:
+        log.warning("no reading can be learnt from; every estimate is %g", _UNTRAINED.intercept)
     return features, fit or _UNTRAINED
 
 

@@ -5,6 +5,7 @@ long-run means, so it also serves cities that it was not trained on. Every featu
 before the one that is forecast.
 """
 
+import logging
 import math
 from datetime import date
 
@@ -13,18 +14,19 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import AQI_MAX, AQI_MIN, POLLUTED_ABOVE, log_aqi
 from hazeline.functions.numbers import clamp
-from hazeline.operators.least_squares import LinearFit, fit_linear
+from hazeline.operators.least_squares import LinearFit, fit_towards
 from hazeline.plans.models.trend import valid_days
 from hazeline.plans.warehouse.marts import read_daily_aqi
 from hazeline.schemas import CITY_DAY
 from hazeline.storage import checkpointed
 
+log = logging.getLogger(__name__)
+
 TEST_FROM = date(2024, 12, 1)
 
 # Where each trailing mean begins, in calendar days before the forecast day.
 _MEANS = {"yesterday": -1, "two_days": -2, "four_weeks": -28, "ever": Window.unboundedPreceding}
-_MIN_TRAINING_DAYS = 100
-# With too little to learn from: tomorrow is like today, give or take a fifth on the log scale.
+# Where training starts from: tomorrow is like today, give or take a fifth on the log scale.
 _NO_CHANGE = LinearFit(intercept=0.0, weights={"yesterday": 1.0}, rmse=0.2)
 _LEAST_SPREAD = 0.01
 
@@ -59,7 +61,9 @@ def _train_and_hold_out(
     days = checkpointed(valid_days(daily_aqi)).withColumn("target", target)
     is_training = F.col("observed_at") < test_from
     training = _with_history(days.where(is_training))
-    fit = fit_linear(training, list(_MEANS), "target", _MIN_TRAINING_DAYS) or _NO_CHANGE
+    fit, n_days = fit_towards(training, list(_MEANS), "target", _NO_CHANGE)
+    if not n_days:
+        log.warning("no day before %s can be learnt from; forecasts repeat the day before", test_from)
     return fit, _with_history(days).where(~is_training)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import queries
+from hazeline.operators.kmeans import fit_centres
 from hazeline.plans.models import imputation, next_day, reconstruction, station_bias, trend
 from hazeline.plans.models.station_profiles import cluster_profiles, daily_profiles
 from hazeline.plans.warehouse.marts import read_daily_aqi
@@ -92,11 +93,33 @@ def test_a_prediction_sees_neither_its_own_day_nor_later_ones(mart, model):
     assert_same_rows(*(result.select(*KEY, result.columns[-1]) for result in results))
 
 
-def test_without_training_days_the_forecast_repeats_the_previous_day(mart):
+def test_without_training_days_the_forecast_repeats_the_previous_day(mart, caplog):
     result = next_day.forecast_aqi(mart, test_from=date(1900, 1, 1)).toPandas()
     assert (result.predicted_us_aqi == result.previous_us_aqi).all()
     warnings = next_day.warn_of_polluted_days(mart, test_from=date(1900, 1, 1)).toPandas()
     assert warnings.probability.between(0, 1).all()
+    assert "forecasts repeat the day before" in caplog.text
+
+
+@pytest.mark.parametrize("training_rows", [10, 99, 100])
+def test_a_short_history_is_learnt_from_too(spark, training_rows):
+    days = spark.range(-training_rows - 1, 1200).selectExpr(
+        "1L AS city_id", "date_add('2024-12-01', int(id)) AS observed_at", "40D + 80 * (id & 1) AS us_aqi"
+    )
+    result = next_day.forecast_aqi(days).toPandas()
+    error = rms(result.us_aqi - result.predicted_us_aqi)
+    assert error < 0.1 * rms(result.us_aqi - result.previous_us_aqi)
+
+
+def test_an_untrained_imputation_says_so(spark, caplog):
+    imputation.learn_aqi(staged_readings(spark, []))
+    assert "every estimate is 50" in caplog.text
+
+
+def test_k_means_reports_that_it_ran_out_of_passes(spark, caplog):
+    points = spark.range(20).select(F.array(F.sqrt("id")).alias("point"))
+    assert len(fit_centres(points, "point", 2, starts=1, max_passes=1)) == 2
+    assert "did not converge in 1 passes" in caplog.text
 
 
 def test_every_complete_reading_that_is_new_or_lacks_an_aqi_gets_an_estimate(spark, data_dir):

@@ -203,10 +203,10 @@ def test_spells_do_not_depend_on_how_events_are_split(spark):
 
 def test_least_squares_copes_with_constant_and_repeated_features(spark):
     rows = spark.range(50).selectExpr("id / 7 AS x", "x AS twin", "0.1D AS flat", "3 + 2 * x AS y")
-    fit = fit_linear(rows, ["x", "twin", "flat"], "y", min_rows=50)
+    fit = fit_linear(rows, ["x", "twin", "flat"], "y")
     worst = rows.agg(F.max(F.abs(fit.prediction() - F.col("y")))).first()[0]
     assert worst < 1e-6 and fit.rmse < 1e-4
-    assert fit_linear(rows, ["x"], "y", min_rows=51) is None
+    assert fit_linear(rows.limit(0), ["x"], "y") is None
 
 
 def test_a_group_without_spread_has_no_fit(spark):
