@@ -23,7 +23,8 @@ _DISTINCT_SKETCH_BITS = 14
 def country_quantiles(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Estimated concentration quantiles per country and pollutant.
 
-    Cities are sketched first, so the register is joined to the sketches and not to the readings.
+    Readings get their country first. A task then shuffles one sketch per country and pollutant,
+    where sketches of single cities would be about as large as their readings.
     """
     usable = {name: non_negative(F.col(name)) for name in POLLUTANTS}
     sketches = (
@@ -34,18 +35,14 @@ def country_quantiles(readings: DataFrame, cities: DataFrame) -> DataFrame:
         )
         for name, value in usable.items()
     )
-    by_city = readings.groupBy("city_id").agg(F.array(*sketches).alias("sketches"))
-    merged = (
-        with_country(by_city, cities)
+    by_country = (
+        with_country(readings, cities)
+        .groupBy("country")
+        .agg(F.array(*sketches).alias("sketches"))
         .select("country", F.inline("sketches"))
         .where(F.col("value_count") > 0)
-        .groupBy("country", "pollutant")
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.kll_merge_agg_double("sketch", _COUNTRY_SKETCH_SIZE).alias("sketch"),
-        )
     )
-    return merged.withColumns(_percentiles(50, 90, 99)).drop("sketch")
+    return by_country.withColumns(_percentiles(50, 90, 99)).drop("sketch")
 
 
 def daily_aqi_summaries(readings: DataFrame) -> DataFrame:
