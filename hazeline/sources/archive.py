@@ -69,9 +69,8 @@ def scan_files(files: DataFrame) -> DataFrame:
     split = files.select(*ids, text_lines(F.col("content")).alias("lines"))
     headed = split.withColumn("header", csv_fields(F.lower(F.get("lines", 0))))
     places = F.struct(*(_place_in_header(name).alias(name) for name in ARCHIVE_COLUMNS))
-    extra_places = F.array_compact(
-        F.transform("header", lambda name, place: F.when(~name.isin(*ARCHIVE_COLUMNS), place))
-    )
+    extra_names = F.array_except("header", F.array(*map(F.lit, ARCHIVE_COLUMNS)))
+    extra_places = F.transform(extra_names, _place_in_header)
     bound = headed.withColumns({"places": places, "extra_places": extra_places})
     data_lines = bound.withColumn("line", F.explode(F.slice("lines", 2, F.size("lines"))))
     rows = data_lines.withColumn("fields", csv_fields(F.col("line")))
@@ -83,7 +82,7 @@ def scan_files(files: DataFrame) -> DataFrame:
     return rows.select(*ids, *known, F.nullif(F.array_join(extras, ";"), F.lit("")).alias("extra"))
 
 
-def _place_in_header(name: str) -> Column:
+def _place_in_header(name: Column | str) -> Column:
     """Where a name first stands, from 0; -1, at which no line has a field, if it is absent."""
     return (F.array_position("header", name) - 1).cast("int")
 
