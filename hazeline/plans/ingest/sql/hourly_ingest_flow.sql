@@ -6,6 +6,9 @@ WITH accepted AS (
     FROM land_api_payloads
     QUALIFY count(us_aqi) OVER (PARTITION BY run_date, run_hour) > 0
 )
-SELECT city_id, station_id, observed_at AS timestamp, COLUMNS('^pm|oxide$|ozone|aqi$'),
+SELECT city_id, station_id, observed_at AS timestamp, COLUMNS([
+           'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide', 'ozone',
+           'us_aqi', 'european_aqi'
+       ]),
        hour(wall_time)::INT AS hour, wall_time::DATE AS date
 FROM accepted

@@ -19,6 +19,9 @@ WITH texts AS (
                                    ORDER BY fetched_at DESC, fetch_id DESC)
 )
 SELECT station_id, run_date, run_hour, city_id, ingested_at, observed_at,
-       try_cast(regexp_extract(COLUMNS('itude$|^pm|oxide$|ozone|aqi$'),
+       try_cast(regexp_extract(COLUMNS([
+           'latitude', 'longitude', 'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide',
+           'sulphur_dioxide', 'ozone', 'us_aqi', 'european_aqi'
+       ]),
                                '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE)
 FROM texts

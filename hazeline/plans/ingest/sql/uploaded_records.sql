@@ -20,7 +20,10 @@ WITH documents AS (
     FROM documents
 )
 SELECT record, run_date, run_hour, landed_at, file_id, city_id, station_id, timestamp,
-       try_cast(regexp_extract(COLUMNS('^pm|oxide$|ozone|aqi$'),
+       try_cast(regexp_extract(COLUMNS([
+           'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide', 'ozone',
+           'us_aqi', 'european_aqi'
+       ]),
                                '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE),
        hour(wall_time)::INT AS hour, wall_time::DATE AS date
 FROM texts

@@ -2,7 +2,9 @@
 WITH cells AS MATERIALIZED (
     SELECT reading, city_id, pollutant, value
     FROM (SELECT row_number() OVER () AS reading, * FROM stg_hourly)
-    UNPIVOT INCLUDE NULLS (value FOR pollutant IN (COLUMNS('^pm|oxide$|ozone')))
+    UNPIVOT INCLUDE NULLS (value FOR pollutant IN (COLUMNS([
+        'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide', 'ozone'
+    ])))
 ), paired AS (
     SELECT a.city_id, a.pollutant AS pollutant_a, b.pollutant AS pollutant_b,
            CASE WHEN a.value >= 0 AND b.value >= 0 THEN a.value END AS x,

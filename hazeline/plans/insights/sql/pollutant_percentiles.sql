@@ -2,7 +2,9 @@
 WITH sorted AS (
     SELECT city_id, name AS pollutant, count(*) AS value_count, list(value ORDER BY value)
                AS ascending
-    FROM (UNPIVOT stg_hourly ON COLUMNS('^pm|oxide$|ozone'))
+    FROM (UNPIVOT stg_hourly ON COLUMNS([
+        'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide', 'ozone'
+    ]))
     WHERE value >= 0
     GROUP BY 1, 2
 )

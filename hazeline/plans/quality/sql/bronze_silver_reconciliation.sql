@@ -1,11 +1,17 @@
 -- uses: uploaded_records
 WITH delivered AS (
     SELECT run_date, run_hour, station_id, timestamp,
-           [*COLUMNS('^pm|oxide$|ozone|aqi$')] AS measures
+           [*COLUMNS([
+               'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide', 'ozone',
+               'us_aqi', 'european_aqi'
+           ])] AS measures
     FROM uploaded_records
     WHERE strftime(try_strptime(timestamp, '%Y-%m-%dT%H:%M'), '%Y-%m-%dT%H:%M') = timestamp
 ), latest AS (
-    SELECT station_id, timestamp, [*COLUMNS('^pm|oxide$|ozone|aqi$')] AS measures
+    SELECT station_id, timestamp, [*COLUMNS([
+               'pm10', 'pm2_5', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide', 'ozone',
+               'us_aqi', 'european_aqi'
+           ])] AS measures
     FROM raw_hourly
     QUALIFY 1 = row_number() OVER (
         PARTITION BY station_id, timestamp

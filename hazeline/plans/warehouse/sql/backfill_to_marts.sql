@@ -4,7 +4,9 @@ WITH delivered AS (
     FROM historical_silver_load
     WHERE date IS NOT NULL AND us_aqi IS NOT NULL
 ), days AS (
-    SELECT city_id, observed_at, round(avg(COLUMNS('aqi$'))::DECIMAL(30, 6), 1)::DOUBLE
+    SELECT city_id, observed_at, round(avg(COLUMNS([
+               'us_aqi', 'european_aqi'
+           ]))::DECIMAL(30, 6), 1)::DOUBLE
     FROM (FROM delivered UNION ALL FROM live_daily_aqi)
     GROUP BY 1, 2
 )

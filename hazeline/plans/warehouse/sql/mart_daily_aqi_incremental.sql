@@ -1,22 +1,8 @@
--- uses: mart_daily_aqi
-WITH early_live AS (
-    SELECT city_id, observed_at::DATE AS observed_at, avg(COLUMNS('aqi$'))
-    FROM stg_hourly
-    WHERE ingested_at < TIMESTAMPTZ '2025-03-10 00:00:00+00'
-    GROUP BY 1, 2
-), early_days AS (
-    SELECT city_id, observed_at, round(avg(COLUMNS('aqi$'))::DECIMAL(30, 6), 1)::DOUBLE
-    FROM (FROM stg_historical WHERE us_aqi IS NOT NULL UNION ALL BY NAME FROM early_live)
-    GROUP BY 1, 2
-), first_build AS (
-    SELECT *, round((avg(us_aqi) OVER last_seven)::DECIMAL(30, 6), 1)::DOUBLE AS us_aqi_7d_avg
-    FROM early_days
-    WINDOW last_seven AS (PARTITION BY city_id ORDER BY observed_at ROWS 6 PRECEDING)
-)
+-- uses: mart_daily_aqi, early_daily_aqi
 SELECT mart.*,
        CASE WHEN first_build.city_id IS NULL THEN 'inserted'
             WHEN mart.us_aqi IS DISTINCT FROM first_build.us_aqi
               OR mart.european_aqi IS DISTINCT FROM first_build.european_aqi
               OR mart.us_aqi_7d_avg IS DISTINCT FROM first_build.us_aqi_7d_avg THEN 'updated'
             ELSE 'unchanged' END AS action
-FROM mart_daily_aqi AS mart LEFT JOIN first_build USING (city_id, observed_at)
+FROM mart_daily_aqi AS mart LEFT JOIN early_daily_aqi AS first_build USING (city_id, observed_at)

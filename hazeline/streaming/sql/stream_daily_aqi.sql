@@ -1,7 +1,7 @@
 -- uses: stg_hourly, aqi_scale
 WITH days AS (
     SELECT city_id, observed_at::DATE AS observed_at, count(*) AS readings,
-           round(avg(COLUMNS('aqi$'))::DECIMAL(30, 6), 1)::DOUBLE
+           round(avg(COLUMNS(['us_aqi', 'european_aqi']))::DECIMAL(30, 6), 1)::DOUBLE
     FROM stg_hourly
     GROUP BY 1, 2
 )
