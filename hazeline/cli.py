@@ -17,12 +17,12 @@ from hazeline.plans.ingest import flow, historical, hourly, hourly_upkeep, landi
 from hazeline.plans.insights import aqi_history, daily_pollutants
 from hazeline.plans.models import trend
 from hazeline.plans.quality import coverage, freshness
-from hazeline.plans.warehouse import browse, build, incremental, staging
+from hazeline.plans.warehouse import browse, build, dictionary, history, incremental, staging
 from hazeline.session import start_session
 from hazeline.sources import archive, bronze
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import read_path
-from hazeline.sources.silver import hourly_silver
+from hazeline.sources.silver import historical_silver, hourly_silver
 from hazeline.streaming import aggregates, ingest, monitors
 from hazeline.streaming.runner import Target, stream_silver
 
@@ -66,6 +66,7 @@ def _instant(text: str) -> datetime:
 # An option is required unless it is a switch or has a default.
 _OPTIONS = {
     "payloads": {"help": "Parquet table of fetched API answers"},
+    "answers": {"help": "folder of saved API answer files"},
     "bronze": {"help": "root of the hourly run folders"},
     "csv": {"help": "file or folder of an archive delivery"},
     "hourly": {"help": "folder of hourly silver"},
@@ -81,6 +82,8 @@ _OPTIONS = {
     "to-date": {"type": date.fromisoformat, "help": "last date, included"},
     "at": {"type": _instant, "default": None, "help": "time of the check, UTC; by default now"},
     "until": {"type": _instant, "default": None, "help": "take in loads before this time, UTC"},
+    "warn-after": {"type": float, "default": freshness.WARN_AFTER_HOURS, "help": "hours"},
+    "error-after": {"type": float, "default": freshness.ERROR_AFTER_HOURS, "help": "hours"},
     "city-id": {"type": int, "default": None, "help": "city of input that names none"},
     "station-id": {"type": int, "default": None, "help": "station of input that names none"},
     "namespace": {"default": "air", "help": "prefix of the catalog namespaces"},
@@ -101,6 +104,11 @@ def _land(spark: SparkSession, args: Args) -> None:
     _report_load(args, fetches=landing.land(payloads, args.bronze))
 
 
+def _land_files(spark: SparkSession, args: Args) -> None:
+    """Land saved API answer files in bronze run folders."""
+    _report_load(args, fetches=landing.land_files(spark, args.answers, args.bronze))
+
+
 def _load_hour(spark: SparkSession, args: Args) -> None:
     """Load one run folder into hourly silver; fail if it is refused."""
     run = args.date, args.hour
@@ -157,7 +165,8 @@ def _scan_archive(spark: SparkSession, args: Args) -> None:
 def _build(spark: SparkSession, args: Args) -> None:
     """Build the staging views and marts; fail after the report if a data test fails."""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
-    report = build.build_warehouse(warehouse, args.historical, args.hourly, strict=args.strict)
+    silver = args.historical, args.hourly
+    report = build.build_warehouse(warehouse, *silver, strict=args.strict, limits=_limits(args))
     report.to_frame(spark).show(len(report.outcomes), truncate=False)
     report.raise_for_failures()
 
@@ -172,6 +181,20 @@ def _backfill(spark: SparkSession, args: Args) -> None:
     report.raise_for_failures()
 
 
+def _dictionary(spark: SparkSession, args: Args) -> None:
+    """Build the warehouse without its tests, and list every column with its description."""
+    warehouse = Warehouse(spark, args.warehouse, args.namespace)
+    build.build_warehouse(warehouse, args.historical, args.hourly, tests=()).raise_for_failures()
+    _deliver(dictionary.data_dictionary(warehouse), args)
+
+
+def _aqi_history(spark: SparkSession, args: Args) -> None:
+    """Store every version of each daily AQI row in the marts layer."""
+    historical_rows = read_path(spark, args.historical, "raw_historical")
+    warehouse = Warehouse(spark, args.warehouse, args.namespace)
+    history.store_history(warehouse, historical_rows, _hourly_rows(spark, args))
+
+
 def _report(spark: SparkSession, args: Args) -> None:
     """Answer a question from the stored marts, without reading silver."""
     mart, answer = _MART_REPORTS[args.topic]
@@ -181,14 +204,14 @@ def _report(spark: SparkSession, args: Args) -> None:
 def _refresh_aqi(spark: SparkSession, args: Args) -> None:
     """Bring the incremental daily AQI table up to date."""
     table = incremental.incremental_aqi_table(spark, args.output)
-    silver_rows = hourly_silver(spark, args.hourly).read(required=True)
-    incremental.refresh_daily_aqi(table, _archive_days(spark, args), silver_rows, args.until)
+    silver = historical_silver(spark, args.historical), hourly_silver(spark, args.hourly)
+    incremental.refresh_daily_aqi(table, *silver, args.until)
 
 
 def _freshness(spark: SparkSession, args: Args) -> None:
-    """Check when hourly silver was last loaded; fail if that is over six hours ago."""
+    """Check when hourly silver was last loaded; fail if that is too long ago."""
     rows = _hourly_rows(spark, args)
-    check = freshness.check_source(rows, [args.at] if args.at else []).first()
+    check = freshness.check_source(rows, [args.at] if args.at else [], _limits(args)).first()
     print(f"{check.status}: age of the last load in seconds: {check.age_seconds}")
     if check.status == "error":
         raise StaleSource(f"{args.hourly} is stale")
@@ -208,21 +231,22 @@ def _dates(spark: SparkSession, args: Args) -> None:
 def _stream_bronze(spark: SparkSession, args: Args) -> None:
     """Stream arriving bronze files into hourly silver; checkpoint and refusals go to the output."""
     target = Target(args.hourly, f"{args.output}/checkpoint", args.every)
-    records = bronze.stream_records(spark, args.bronze).fillna(_default_ids(args))
-    ingest.start_ingest(records, target, f"{args.output}/refused").awaitTermination()
+    root, refused = _bronze_root(spark, args), f"{args.output}/refused"
+    ingest.follow_bronze(spark, root, target, refused, _default_ids(args))
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
     """Keep a live table current from hourly silver."""
     target = Target.inside(args.output, args.every)
-    _SILVER_STREAMS[args.job](stream_silver(spark, args.hourly), target).awaitTermination()
+    _SILVER_STREAMS[args.job](stream_silver(spark, args.hourly, target), target).awaitTermination()
 
 
 def _stream_excess(spark: SparkSession, args: Args) -> None:
     """Count live PM2.5 readings above the archive's monthly norms."""
     norms = storage.checkpointed(monitors.monthly_norms(_archive_days(spark, args)))
     target = Target.inside(args.output, args.every)
-    monitors.start_excess(stream_silver(spark, args.hourly), target, norms).awaitTermination()
+    rows = stream_silver(spark, args.hourly, target)
+    monitors.start_excess(rows, target, norms).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -232,6 +256,7 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "land": (_land, "payloads bronze strict"),
+    "land-files": (_land_files, "answers bronze strict"),
     "load-hour": (_load_hour, "bronze hourly date hour city-id station-id"),
     "load-hours": (_load_hours, "bronze hourly first last city-id station-id strict"),
     "flow": (_flow, "payloads bronze hourly first last strict"),
@@ -241,11 +266,13 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
     "load-archive": (_load_archive, "csv historical city-id multi-line require-measures"),
     "merge-archive": (_merge_archive, "csv historical city-id multi-line"),
     "scan-archive": (_scan_archive, "csv save"),
-    "build": (_build, "historical hourly warehouse namespace strict"),
+    "build": (_build, "historical hourly warehouse namespace strict warn-after error-after"),
     "backfill": (_backfill, "csv historical hourly warehouse namespace city-id multi-line strict"),
+    "dictionary": (_dictionary, "historical hourly warehouse namespace save"),
+    "aqi-history": (_aqi_history, "historical hourly warehouse namespace"),
     "report": (_report, "topic warehouse save"),
     "refresh-aqi": (_refresh_aqi, "historical hourly output until"),
-    "freshness": (_freshness, "hourly at"),
+    "freshness": (_freshness, "hourly at warn-after error-after"),
     "preview": (_preview, "hourly"),
     "dates": (_dates, "hourly warehouse namespace from-date to-date save"),
     "stream-bronze": (_stream_bronze, "bronze hourly output every city-id station-id"),
@@ -288,6 +315,10 @@ def _archive_days(spark: SparkSession, args: Args) -> DataFrame:
     return staging.HISTORICAL.apply(read_path(spark, args.historical, "raw_historical"))
 
 
+def _limits(args: Args) -> freshness.FreshnessLimits:
+    return freshness.FreshnessLimits(args.warn_after, args.error_after)
+
+
 def _csv_options(args: Args) -> dict:
     return {"city_id": args.city_id, "multi_line": args.multi_line}
 

@@ -22,12 +22,17 @@ def has_definition(name: str) -> bool:
 
 def sql_definition(name: str) -> str:
     """One self-contained statement over the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return with_definitions(_texts()[name])
 
 
-def _steps(name: str) -> list[str]:
-    """The definitions that one needs, each after those it uses, and itself last."""
-    lines = re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
-    earlier = [step for line in lines for used in line.split(", ") for step in _steps(used)]
-    return list(dict.fromkeys([*earlier, name]))
+def with_definitions(select: str) -> str:
+    """A statement with the definitions that it uses put in front of it."""
+    steps = [f"{step} AS MATERIALIZED (\n{_texts()[step]}),\n" for step in _steps(select)]
+    return f"WITH {''.join(steps)}result AS (\n{select})\nSELECT * FROM result"
+
+
+def _steps(select: str) -> list[str]:
+    """The definitions that a statement needs, each after those it uses."""
+    lines = re.findall(r"^-- uses: (.+)$", select, re.MULTILINE)
+    used = [name for line in lines for name in line.split(", ")]
+    return list(dict.fromkeys(step for name in used for step in [*_steps(_texts()[name]), name]))

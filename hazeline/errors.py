@@ -19,3 +19,15 @@ class FailedDataTests(DataError):
 
 class StaleSource(DataError):
     """A source has not been loaded for longer than its freshness rule allows."""
+
+
+class RewrittenSource(DataError):
+    """A stream's source was rewritten, so that the stream would count rows twice."""
+
+
+class UnfinishedWrite(DataError):
+    """A table cannot be trusted until the job that was replacing part of it has run again."""
+
+
+class FailedWrites(DataError):
+    """A warehouse build could not write a mart, whose last good version stays published."""

@@ -26,9 +26,16 @@ def point_in_space(latitude: Column, longitude: Column) -> Column:
     )
 
 
-def chord_km(great_circle_km: float) -> float:
+def great_circle_km(north: Column, east: Column, other_north: Column, other_east: Column) -> Column:
+    """The distance along the surface between two positions in degrees, by the haversine formula."""
+    rise, turn = (F.sin(F.radians(step) / 2) for step in (other_north - north, other_east - east))
+    haversine = rise**2 + F.cos(F.radians(north)) * F.cos(F.radians(other_north)) * turn**2
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(haversine), F.lit(1.0)))
+
+
+def chord_km(surface_km: float) -> float:
     """The straight distance between two points that are so far apart along the surface."""
-    return 2 * EARTH_RADIUS_KM * math.sin(great_circle_km / (2 * EARTH_RADIUS_KM))
+    return 2 * EARTH_RADIUS_KM * math.sin(surface_km / (2 * EARTH_RADIUS_KM))
 
 
 def squared_distance(point: Column, other: Column) -> Column:

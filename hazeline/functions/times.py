@@ -5,7 +5,10 @@ A reading's time is local wall time, kept as ``timestamp_ntz``. Spark's ``date_t
 so hours are counted as plain numbers instead.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,6 +75,20 @@ def archive_day(text: Column) -> Column:
     return F.when(text.rlike(r"^\d\d-\d\d-\d\d\z"), iso.try_cast("date"))
 
 
+def day_text(column: str) -> Column:
+    """The ``yyyy-MM-dd`` with which a time text starts."""
+    return F.substring(column, 1, len("yyyy-MM-dd"))
+
+
+def is_on_days(column: str, days: Iterable[str]) -> Column:
+    """Whether a time text lies in a run of some ISO days. As ranges, the test reaches the scan."""
+    numbered = enumerate(sorted(days))
+    runs = groupby(numbered, lambda each: date.fromisoformat(each[1]).toordinal() - each[0])
+    spans = ([day for _, day in run] for _, run in runs)
+    ranges = (f"`{column}` BETWEEN '{span[0]}' AND '{span[-1]}~'" for span in spans)
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def hour_number(wall_time: Column) -> Column:
     """The clock hour of a wall time, counted from 1970-01-01 00:00."""
     return F.unix_date(wall_time.cast("date")) * HOURS_PER_DAY + F.hour(wall_time)

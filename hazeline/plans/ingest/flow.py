@@ -29,8 +29,8 @@ def run_hourly_flow(
 ) -> FlowReport:
     """Land and load the run hours from `first` to `last`, by default all.
 
-    The flow keeps no progress of its own. Landing replaces records and loading skips records that
-    silver has, so after a stop at any point it is simply run again.
+    The flow keeps no progress of its own. Landing replaces records, and loading makes silver follow
+    them, so after a stop or a further fetch it is simply run again.
     """
     started = F.col("run_started_at")
     if first:

@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from hazeline.errors import RefusedInput
 from hazeline.frames import cached
 from hazeline.functions.times import LOOSE_WALL_TIME
+from hazeline.operators.keyed import matching, not_matching
 from hazeline.schemas import RUN
 from hazeline.sources import bronze
 from hazeline.sources.bronze import RunHour
 from hazeline.sources.dataset import read_table
-from hazeline.sources.parquet_table import ParquetTable
-from hazeline.sources.silver import READING_COLUMNS, hourly_silver, stamped
+from hazeline.sources.silver import (
+    ORIGIN,
+    READING_COLUMNS,
+    RECORD_KEY,
+    HourlySilver,
+    hourly_silver,
+    stamped,
+)
 from hazeline.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# What tells one bronze record from another once it is in silver.
-_RECORD_KEY = (*RUN, "file_id", "station_id", "timestamp")
-
 
 @dataclass(frozen=True)
 class FolderReport:
@@ -78,12 +82,39 @@ def accepted_readings(records: DataFrame) -> tuple[DataFrame, list[FolderReport]
     return as_readings(records.where(F.col("readable") & ~is_refused)), reports
 
 
-def append_readings(
-    silver: ParquetTable, readings: DataFrame, loaded_at: datetime | None = None
+def load_readings(
+    silver: HourlySilver, readings: DataFrame, records: DataFrame, loaded_at: datetime | None = None
 ) -> None:
-    """Append readings with a load stamp, leaving out the records that are loaded already."""
-    rows = stamped(readings.select(*READING_COLUMNS, *RUN, "file_id"), loaded_at)
-    silver.append_missing(rows, _RECORD_KEY, narrow_by=RUN)
+    """Append the `readings` that were accepted of some bronze `records`, with a load stamp.
+
+    Records that are loaded already, or that a merge has dealt with, are left out. Rows of landed
+    records that a later fetch has displaced are removed first. Each step can be repeated.
+    """
+    silver.recover()
+    if silver.exists():
+        _withdraw_displaced(silver, readings, records)
+    merged = silver.merged_records()
+    if merged.exists():
+        settled = merged.read_partitions(merged.partitions_of(readings))
+        readings = not_matching(readings, settled, RECORD_KEY)
+    rows = stamped(readings.select(*READING_COLUMNS, *ORIGIN), loaded_at)
+    silver.append_missing(rows, RECORD_KEY, narrow_by=RUN)
+
+
+def _withdraw_displaced(silver: HourlySilver, readings: DataFrame, records: DataFrame) -> None:
+    """In runs where a landed record was displaced, keep only the accepted record of each station.
+
+    That may be none at all, if the new record has made its whole folder fail the validation.
+    """
+    revised_runs = records.where(F.col("replaces").isNotNull()).select(*RUN).distinct()
+    landed = matching(records.where(F.col("fetch_id").isNotNull()), revised_runs, RUN)
+    own_time = F.array("observed_at")
+    times = F.explode(F.coalesce(F.concat(own_time, "replaces"), own_time)).alias("observed_at")
+    if dates := silver.partitions_of(as_readings(landed.select(times))):
+        stored = silver.read_partitions(dates).where(F.col("fetch_id").isNotNull())
+        rivals = matching(stored.select(*RECORD_KEY, "date"), landed, (*RUN, "station_id"))
+        with cached(not_matching(rivals, readings, RECORD_KEY)) as displaced:
+            silver.revise(displaced.limit(0), RECORD_KEY, superseded=displaced)
 
 
 def load_runs(
@@ -101,11 +132,12 @@ def load_runs(
     A refused folder holds up no other, and loading a folder again adds nothing. `default_ids`
     supplies ``city_id`` and ``station_id`` for the files of a collector that serves one place.
     """
+    silver = hourly_silver(spark, silver_path)
     folders = bronze.find_run_folders(spark, bronze_root, first, last)
     with cached(bronze.read_records(spark, folders).fillna(default_ids or {})) as records:
         readings, reports = accepted_readings(records)
-        if not all(report.refused for report in reports):
-            append_readings(hourly_silver(spark, silver_path), readings, loaded_at)
+        if silver.exists() or not all(report.refused for report in reports):
+            load_readings(silver, readings, records, loaded_at)
     for run in set(folders.values()) - {report.run for report in reports}:
         log.warning("run folder %s is refused: it holds nothing", run)
         reports.append(FolderReport(run))

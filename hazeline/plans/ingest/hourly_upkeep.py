@@ -1,5 +1,6 @@
 """Upkeep of hourly silver: catching up after a stop, merging corrections and compacting."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,25 @@ from hazeline.frames import cached
 from hazeline.functions.times import WALL_TIME
 from hazeline.operators.keyed import join_on, matching, not_matching, pick_per_key
 from hazeline.plans.ingest.hourly import FolderReport, accepted_readings
-from hazeline.schemas import HOURLY_SILVER, MEASURES, RUN
+from hazeline.schemas import HOURLY_SILVER, MEASURES
 from hazeline.sources import bronze
 from hazeline.sources.dataset import read_path, read_table, table_path
 from hazeline.sources.parquet_table import ParquetTable
-from hazeline.sources.silver import READING_COLUMNS, hourly_silver, stamped
+from hazeline.sources.silver import (
+    ORIGIN,
+    READING_COLUMNS,
+    RECORD_KEY,
+    HourlySilver,
+    days_of,
+    hourly_silver,
+    stamped,
+)
 
 READING_KEY = ("station_id", "timestamp")
 
 
 def catch_up(
-    silver: ParquetTable, records: DataFrame, loaded_at: datetime | None = None
+    silver: HourlySilver, records: DataFrame, loaded_at: datetime | None = None
 ) -> list[FolderReport]:
     """Append the first delivery of each reading that silver lacks. Stored rows never change."""
     with cached(records):
@@ -32,12 +41,13 @@ def catch_up(
 
 
 def merge_readings(
-    silver: ParquetTable, records: DataFrame, loaded_at: datetime | None = None
+    silver: HourlySilver, records: DataFrame, loaded_at: datetime | None = None
 ) -> list[FolderReport]:
     """Store the last delivery of each reading in place of all its stored versions.
 
     Only dates that gain or lose a row are rewritten. The new rows carry their ``action``,
-    ``replaced`` or ``inserted``.
+    ``replaced`` or ``inserted``. The records that lose are noted first, so that no later load
+    brings them back.
     """
     with cached(records):
         readings, reports = accepted_readings(records)
@@ -47,22 +57,26 @@ def merge_readings(
         ):
             replaced = superseded.select(*READING_KEY, F.lit("replaced").alias("action")).distinct()
             changes = join_on(updates, replaced, READING_KEY, "left").fillna("inserted", "action")
-            silver.upsert(stamped(changes, loaded_at), READING_KEY, superseded)
+            delivered = readings.where(WALL_TIME.matches("timestamp")).select(*RECORD_KEY)
+            loaded = superseded.dropna(subset="run_date").select(*RECORD_KEY)
+            silver.merged_records().append_missing(delivered.union(loaded).distinct(), RECORD_KEY)
+            silver.revise(stamped(changes, loaded_at), READING_KEY, superseded)
     return reports
 
 
-def latest_readings(silver_rows: DataFrame) -> DataFrame:
+def latest_readings(silver_rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The last loaded version of each reading, with the number of its ``copies``.
 
-    Versions loaded at the same instant are decided by their measures, in table order.
+    Versions loaded at the same instant are decided by their measures, in table order. So a caller
+    that needs only the first few `measures` can name them, and shuffle no others.
     """
-    key, order = ("city_id", *READING_KEY), ("ingested_at", *MEASURES)
+    key, order = ("city_id", *READING_KEY), ("ingested_at", *measures)
     versions = silver_rows.where(WALL_TIME.matches("timestamp")).select(*key, *order)
     wall_time = F.expr(WALL_TIME.cast_sql("timestamp"))
     return (
         pick_per_key(versions, key, order, count_as="copies")
         .withColumns({"hour": F.hour(wall_time), "date": wall_time.cast("date")})
-        .select(*READING_COLUMNS, "ingested_at", "copies")
+        .select(*key, *measures, "hour", "date", "ingested_at", "copies")
     )
 
 
@@ -77,29 +91,26 @@ def compact(spark: SparkSession, silver_path: str, output: str) -> DataFrame:
             raise ValueError(f"replacing {path} would damage its source {silver_path}")
     rows = read_path(spark, silver_path, "raw_hourly")
     compacted = ParquetTable(spark, readings_path, f"{HOURLY_SILVER}, copies bigint", "date")
-    compacted.overwrite(latest_readings(rows))
+    compacted.rewrite(latest_readings(rows))
     rows.where(~WALL_TIME.matches("timestamp")).write.mode("overwrite").parquet(untimed_path)
     return compacted.read().select(*READING_COLUMNS, "ingested_at", "copies")
 
 
 def _one_delivery_per_reading(readings: DataFrame, *, earliest: bool) -> DataFrame:
-    order = ("landed_at", "file_id")
-    timed = readings.where(WALL_TIME.matches("timestamp")).select(*READING_COLUMNS, *RUN, *order)
-    return pick_per_key(timed, READING_KEY, order, least=earliest).drop("landed_at")
+    timed = readings.where(WALL_TIME.matches("timestamp"))
+    timed = timed.select(*READING_COLUMNS, *ORIGIN, "landed_at")
+    return pick_per_key(timed, READING_KEY, ["landed_at", "file_id"], least=earliest).drop("landed_at")
 
 
-def _stored_versions(silver: ParquetTable, readings: DataFrame) -> DataFrame:
-    """Key and date of the stored rows that are versions of the readings.
-
-    Earlier loaders may have filed a row under another date than its timestamp's, or under none,
-    so the search is narrowed by the timestamp text. Parquet statistics then skip the other days.
-    """
-    first, last = readings.agg(F.min("timestamp"), F.max("timestamp")).first()
-    stored = silver.read_for_update().where(F.col("timestamp").between(first, last))
-    return matching(stored.select(*READING_KEY, "date"), readings, READING_KEY)
+def _stored_versions(silver: HourlySilver, readings: DataFrame) -> DataFrame:
+    """Record key and date of the stored rows that are versions of the readings."""
+    silver.recover()
+    silver.survey()
+    stored = silver.rows_of_days(days_of(readings))
+    return matching(stored.select(*RECORD_KEY, "date"), readings, READING_KEY)
 
 
-def copy_of_silver(spark: SparkSession, data_dir: str) -> ParquetTable:
+def copy_of_silver(spark: SparkSession, data_dir: str) -> HourlySilver:
     """A dataset's hourly silver rows in a scratch table partitioned by date."""
     silver = hourly_silver(spark, storage.scratch_folder(spark, "hourly-silver"))
     silver.append(read_table(spark, data_dir, "raw_hourly"))

@@ -2,8 +2,9 @@
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,20 @@ from hazeline.frames import cached
 from hazeline.functions.numbers import decimal_number
 from hazeline.functions.times import utc_hour_number
 from hazeline.operators.documents import with_json_object
-from hazeline.operators.keyed import pick_per_key
 from hazeline.schemas import MEASURES, POSITION, RUN, typed
-from hazeline.sources import bronze
+from hazeline.sources import answers, bronze
 from hazeline.sources.bronze import RunHour
 from hazeline.sources.dataset import read_table
-from hazeline.storage import checkpointed, scratch_folder
+from hazeline.sources.folder_swap import FolderSwap
+from hazeline.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
 OUTCOMES = ("unreadable", "no_current", "succeeded")
+SECOND_DELIVERY_FROM = datetime.fromisoformat("2025-03-18T03:05+00:00")
 _RECORD_KEY = ("station_id", *RUN)
-_RECORD = (*_RECORD_KEY, "city_id", "ingested_at", "observed_at", *POSITION, *MEASURES)
+_CONTENTS = ("observed_at", *POSITION, *MEASURES)
+_RECORD = (*_RECORD_KEY, "city_id", "ingested_at", *_CONTENTS)
 
 
 @dataclass(frozen=True)
@@ -61,19 +64,35 @@ def parse_fetches(
     return parsed.withColumns(fields).drop("body", "answer")
 
 
-def records_to_land(fetches: DataFrame) -> DataFrame:
-    """The flat record of each station's last successful fetch in each run hour."""
+def records_to_land(fetches: DataFrame, landed: DataFrame) -> DataFrame:
+    """The flat record of each station's last successful fetch in each run hour, old or new.
+
+    One that displaces a `landed` record inherits its ``replaces``, and adds that record's time.
+    """
     succeeded = fetches.where(F.col("outcome") == "succeeded")
-    records = succeeded.withColumnRenamed("fetched_at", "ingested_at").select(*_RECORD, "fetch_id")
-    return pick_per_key(records, _RECORD_KEY, ["ingested_at", "fetch_id"]).drop("fetch_id")
+    new = succeeded.withColumnRenamed("fetched_at", "ingested_at").select(*_RECORD, "fetch_id")
+    both = new.unionByName(landed.withColumn("is_landed", F.lit(True)), allowMissingColumns=True)
+    record = F.struct("ingested_at", "fetch_id", "city_id", *_CONTENTS).alias("record")
+    stations = both.groupBy(*_RECORD_KEY).agg(
+        F.max(record).alias("last"),
+        F.max(F.when(F.col("is_landed"), F.struct(record, "replaces"))).alias("old"),
+    )
+    old = F.col("old")
+    inherited = F.coalesce(old.replaces, F.array().cast("array<string>"))
+    extended = F.array_union(inherited, F.array(old.record.observed_at))
+    replaces = F.when(F.col("last") != old.record, extended).otherwise(old.replaces)
+    return stations.select(*_RECORD_KEY, "last.*", replaces.alias("replaces"))
 
 
 def land(payloads: DataFrame, bronze_root: str) -> LandingReport:
     """Land fetches in their run folders and report the failed ones.
 
-    A record replaces the one that its station has in that folder, unless that one was fetched
-    later. So a rerun adds nothing, and a run may be landed in several parts, in any order.
+    A record replaces the one that an earlier landing stored for its station and run, unless that
+    one was fetched later. So a rerun adds nothing, and a run may be landed in several parts, in any
+    order. Files that others have put into a run folder stay as they are.
     """
+    spark = payloads.sparkSession
+    FolderSwap(spark, bronze_root).recover()
     with cached(parse_fetches(payloads)) as fetches:
         outcomes, runs = Counter(), set()
         for day, hour, outcome, count in fetches.groupBy(*RUN, "outcome").count().collect():
@@ -81,34 +100,46 @@ def land(payloads: DataFrame, bronze_root: str) -> LandingReport:
             if outcome == "succeeded":
                 runs.add(RunHour(day, hour))
         if runs:
-            records = _with_earlier_records(records_to_land(fetches), bronze_root, runs)
-            bronze.write_records(records, bronze_root)
+            landed = bronze.read_landed_lines(spark, bronze_root, runs)
+            bronze.replace_landed(records_to_land(fetches, landed), bronze_root, runs)
     report = LandingReport(**outcomes)
     if report.failed:
         log.warning("%d fetches landed nothing: %s", report.failed, report)
     return report
 
 
-def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """All landed records, as `records_to_land` made them."""
-    return _read_folders(spark, bronze.find_run_folders(spark, bronze_root))
+def land_files(spark: SparkSession, answers_folder: str, bronze_root: str) -> LandingReport:
+    """`land` the saved answer files below a folder, which are only read."""
+    return land(answers.read_answers(spark, answers_folder), bronze_root)
 
 
-def _with_earlier_records(records: DataFrame, bronze_root: str, runs: set[RunHour]) -> DataFrame:
-    """New records merged with what the folders that they will replace hold."""
-    spark = records.sparkSession
-    found = bronze.find_run_folders(spark, bronze_root, min(runs), max(runs))
-    replaced = found.keys() & {run.folder(bronze_root) for run in runs}
-    if not replaced:
-        return records
-    earlier = _read_folders(spark, replaced).withColumn("is_new", F.lit(False))
-    both = records.withColumn("is_new", F.lit(True)).unionByName(earlier)
-    return checkpointed(pick_per_key(both, _RECORD_KEY, ["ingested_at", "is_new"]).drop("is_new"))
+def account_for(payloads: DataFrame, bronze_root: str) -> DataFrame:
+    """What became of each fetch after landing, with the stored record of a ``landed`` one.
 
+    The others are ``unreadable``, have ``no_current``, or are ``superseded`` by a later fetch.
+    """
+    stored = _landed_lines(payloads.sparkSession, bronze_root).select(
+        *_RECORD_KEY, "fetch_id", F.col("ingested_at").alias("fetched_at"), F.struct(*_CONTENTS).alias("record")
+    )
+    fetches = parse_fetches(payloads, top_level=(), measures=())
+    found = fetches.join(stored, [*_RECORD_KEY, "fetch_id", "fetched_at"], "left")
+    outcome = (
+        F.when(F.col("outcome") != "succeeded", F.col("outcome"))
+        .when(F.col("record").isNull(), "superseded")
+        .otherwise("landed")
+    )
+    ids = "fetch_id", "city_id", "station_id"
+    return found.select(*ids, *RUN, outcome.alias("outcome"), "record.*")
 
-def _read_folders(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    records = bronze.read_records(spark, folders).where("readable")
-    return records.withColumnRenamed("landed_at", "ingested_at").select(*_RECORD)
+
+def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """All landed records, one per station and run hour."""
+    return _landed_lines(spark, bronze_root).select(*_RECORD)
+
+
+def _landed_lines(spark: SparkSession, bronze_root: str) -> DataFrame:
+    runs = set(bronze.find_run_folders(spark, bronze_root).values())
+    return bronze.read_landed_lines(spark, bronze_root, runs)
 
 
 def land_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +147,15 @@ def land_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze_root = scratch_folder(spark, "bronze")
     land(read_table(spark, data_dir, "api_payloads"), bronze_root)
     return read_landed(spark, bronze_root)
+
+
+def land_saved_answers(
+    spark: SparkSession, data_dir: str, second_delivery_from: datetime = SECOND_DELIVERY_FROM
+) -> DataFrame:
+    """Save the fetches as files, land them in two deliveries and account for every file."""
+    root, payloads = scratch_folder(spark, "answers"), read_table(spark, data_dir, "api_payloads")
+    is_early = F.col("fetched_at") < second_delivery_from
+    for delivery, belongs in (("first", is_early), ("second", ~is_early)):
+        answers.save_answers(payloads.where(belongs), f"{root}/saved/{delivery}")
+        land_files(spark, f"{root}/saved/{delivery}", f"{root}/bronze")
+    return account_for(answers.read_answers(spark, f"{root}/saved"), f"{root}/bronze")

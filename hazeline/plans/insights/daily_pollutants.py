@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import PARTICULATE_LIMITS
-from hazeline.functions.index_scale import IndexScale
 from hazeline.functions.numbers import non_negative, settled
+from hazeline.operators.index_scale import with_sub_index
 from hazeline.plans.warehouse.marts import read_daily_pollutants
 from hazeline.schemas import CITY_DAY, POLLUTANTS
 from hazeline.sources.dataset import read_table
@@ -61,11 +61,12 @@ def exceedances(
     )
 
 
-def dominant_pollutants(pollutant_rows: DataFrame, scale: IndexScale) -> DataFrame:
+def dominant_pollutants(pollutant_rows: DataFrame, bands: DataFrame) -> DataFrame:
     """Per city day, the pollutant that stands highest on the scale; of equals the first by name."""
     means = (F.avg(non_negative(F.col(name))).alias(name) for name in POLLUTANTS)
-    indexes = {f"{name}_index": scale.sub_index(name) for name in POLLUTANTS}
-    days = pollutant_rows.groupBy(*CITY_DAY).agg(*means).withColumns(indexes)
+    days = pollutant_rows.groupBy(*CITY_DAY).agg(*means)
+    for name in POLLUTANTS:
+        days = with_sub_index(days, bands, name, f"{name}_index")
     highest = days.select(*CITY_DAY, F.inline(F.array(F.least(*map(_candidate, POLLUTANTS)))))
     return highest.where(F.col("pollutant").isNotNull()).drop("order")
 
@@ -93,5 +94,5 @@ def particulate_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_pollutant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollutant that dominates each city day."""
-    scale = IndexScale.from_table(read_table(spark, data_dir, "index_bands"))
-    return dominant_pollutants(read_daily_pollutants(spark, data_dir), scale)
+    bands = read_table(spark, data_dir, "index_bands")
+    return dominant_pollutants(read_daily_pollutants(spark, data_dir), bands)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import OZONE_8H_LIMIT, aqi_category
-from hazeline.functions.index_scale import IndexScale
 from hazeline.functions.numbers import non_negative, rounded, settled
 from hazeline.functions.times import distinct_hours, hour_start
+from hazeline.operators.index_scale import with_sub_index
 from hazeline.operators.keyed import pick_per_key
 from hazeline.plans.quality.coverage import station_hours
 from hazeline.plans.warehouse.staging import read_readings
@@ -84,7 +84,7 @@ def ozone_peaks(readings: DataFrame, limit: float = OZONE_8H_LIMIT) -> DataFrame
     return days.withColumn("over_limit", F.when(is_judged, is_over))
 
 
-def nowcasts(readings: DataFrame, scale: IndexScale) -> DataFrame:
+def nowcasts(readings: DataFrame, bands: DataFrame) -> DataFrame:
     """Each station hour's NowCast of PM2.5, with its sub-index and category.
 
     It is a mean of twelve hours in which each hour back weighs less by the ratio of the lowest to
@@ -103,14 +103,13 @@ def nowcasts(readings: DataFrame, scale: IndexScale) -> DataFrame:
     steadiness = F.try_divide(F.least(*values), F.greatest(*values))
     weights = [F.when(age < NOWCAST_HOURS, F.pow("fading", age)).otherwise(0) for age in ages]
     total = sum(weight * F.zeroifnull(value) for weight, value in zip(weights, values))
-    indexed = (
+    weighted = (
         recent.where(ages[1] < NOWCAST_RECENT_HOURS)
         .withColumn("fading", F.greatest(steadiness, F.lit(NOWCAST_LEAST_WEIGHT)))
         .withColumn("mean", total / sum(weights))
         .withColumn("nowcast", rounded(F.col("mean"), NOWCAST_DECIMALS))
-        .withColumn("sub_index", scale.sub_index("pm2_5", "nowcast"))
     )
-    return indexed.select(
+    return with_sub_index(weighted, bands, "pm2_5", "sub_index", column="nowcast").select(
         "station_id",
         hour_start(F.col("hour")).alias("hour_start"),
         "pm2_5",
@@ -141,5 +140,5 @@ def ozone_8h_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def particulate_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PM2.5 index to show the public at each station hour, without waiting for a daily mean."""
-    scale = IndexScale.from_table(read_table(spark, data_dir, "index_bands"))
-    return nowcasts(read_readings(spark, data_dir), scale)
+    bands = read_table(spark, data_dir, "index_bands")
+    return nowcasts(read_readings(spark, data_dir), bands)

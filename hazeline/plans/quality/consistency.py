@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import on_scale
-from hazeline.functions.index_scale import IndexScale
 from hazeline.functions.numbers import settled
 from hazeline.functions.times import (
     LOOSE_WALL_TIME,
     SECONDS_PER_HOUR,
     WALL_TIME,
+    is_on_days,
     minute_number,
     week_start,
 )
-from hazeline.operators.keyed import join_on, pick_per_key
+from hazeline.operators.index_scale import with_sub_index
+from hazeline.operators.keyed import join_on, pick_per_key, probably_matching
 from hazeline.plans.ingest.hourly import as_readings
 from hazeline.plans.ingest.hourly_upkeep import READING_KEY
 from hazeline.plans.ingest.landing import parse_fetches
@@ -22,6 +23,7 @@ from hazeline.plans.warehouse.staging import read_readings
 from hazeline.schemas import MEASURES, POLLUTANTS, RUN
 from hazeline.sources import bronze
 from hazeline.sources.dataset import read_table
+from hazeline.sources.silver import days_of
 from hazeline.storage import checkpointed
 
 # The width of the narrowest AQI category.
@@ -51,13 +53,14 @@ def compare_with_silver(records: DataFrame, silver_rows: DataFrame) -> DataFrame
     """Per run folder, its timed records that silver lacks, has alike, or has with other values.
 
     A record is held against the last loaded version of its reading. The ``missing`` ones call for a
-    catch-up and the ``differing`` ones for a merge. Silver is read only within the records' times.
+    catch-up and the ``differing`` ones for a merge. Silver is read only on the records' days,
+    and its other readings are dropped before their versions are compared.
     """
     values = F.struct(*MEASURES)
     timed = records.where(F.col("readable") & WALL_TIME.matches("observed_at"))
     waiting = checkpointed(as_readings(timed).select(*RUN, *READING_KEY, values.alias("delivered")))
-    span = waiting.agg(F.min("timestamp"), F.max("timestamp")).first()
-    versions = silver_rows.where(F.col("timestamp").between(*span)).withColumn("stored", values)
+    on_days = silver_rows.where(is_on_days("timestamp", days_of(waiting)))
+    versions = probably_matching(on_days, waiting, READING_KEY).withColumn("stored", values)
     latest = pick_per_key(
         versions.select(*READING_KEY, "ingested_at", "stored"), READING_KEY, ["ingested_at"]
     )
@@ -74,7 +77,7 @@ def compare_with_silver(records: DataFrame, silver_rows: DataFrame) -> DataFrame
 
 
 def compare_with_scale(
-    readings: DataFrame, scale: IndexScale, tolerance: float = INDEX_TOLERANCE
+    readings: DataFrame, bands: DataFrame, tolerance: float = INDEX_TOLERANCE
 ) -> DataFrame:
     """Per station and week, the reported AQI minus the one that the concentrations imply.
 
@@ -82,7 +85,9 @@ def compare_with_scale(
     counts those that differ by more than the tolerance: a spike in one sensor, or a stale index.
     """
     complete = readings.where(" AND ".join(f"{name} >= 0" for name in POLLUTANTS))
-    implied = F.greatest(*map(scale.sub_index, POLLUTANTS))
+    for name in POLLUTANTS:
+        complete = with_sub_index(complete, bands, name, f"{name}_index")
+    implied = F.greatest(*(f"{name}_index" for name in POLLUTANTS))
     compared = complete.where(on_scale(F.col("us_aqi"))).select(
         "station_id",
         week_start(F.col("observed_at").cast("date")).alias("week_start"),
@@ -131,8 +136,8 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def aqi_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each station's reported AQI fits its own concentrations, week by week."""
-    scale = IndexScale.from_table(read_table(spark, data_dir, "index_bands"))
-    return compare_with_scale(read_readings(spark, data_dir), scale)
+    bands = read_table(spark, data_dir, "index_bands")
+    return compare_with_scale(read_readings(spark, data_dir), bands)
 
 
 def stale_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:

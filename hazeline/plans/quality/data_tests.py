@@ -19,12 +19,14 @@ class DataTest:
     """A SQL condition that no row of a model may meet; null does not meet it.
 
     With `per`, the condition judges groups instead, and sees those columns and ``row_count``.
+    The data dictionary lists the test under its `columns`.
     """
 
     model: str
     name: str
     fails_when: str
     per: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ()
 
     @property
     def node(self) -> str:
@@ -36,12 +38,12 @@ class DataTest:
 
 
 def not_null(model: str, column: str) -> DataTest:
-    return DataTest(model, f"{column}_not_null", f"{column} IS NULL")
+    return DataTest(model, f"{column}_not_null", f"{column} IS NULL", columns=(column,))
 
 
 def unique_city_day(model: str) -> DataTest:
     repeated = "row_count > 1 AND observed_at IS NOT NULL"
-    return DataTest(model, "observed_at_unique", repeated, per=CITY_DAY)
+    return DataTest(model, "observed_at_unique", repeated, per=CITY_DAY, columns=("observed_at",))
 
 
 REQUIRED_COLUMNS = {
@@ -51,12 +53,24 @@ REQUIRED_COLUMNS = {
     "mart_pollutants": ("observed_at",),
 }
 UNIQUE_DAYS = (unique_city_day("mart_daily_aqi"), unique_city_day("mart_pollutants"))
-AQI_RANGE = DataTest("mart_daily_aqi", "aqi_range", f"us_aqi NOT BETWEEN {AQI_MIN} AND {AQI_MAX}")
+AQI_RANGE = DataTest(
+    "mart_daily_aqi",
+    "aqi_range",
+    f"us_aqi NOT BETWEEN {AQI_MIN} AND {AQI_MAX}",
+    columns=("us_aqi",),
+)
 CATEGORY_ACCEPTED = DataTest(
-    "mart_daily_aqi", "category_accepted", f"aqi_category NOT IN {CATEGORIES}", ("aqi_category",)
+    "mart_daily_aqi",
+    "category_accepted",
+    f"aqi_category NOT IN {CATEGORIES}",
+    per=("aqi_category",),
+    columns=("aqi_category",),
 )
 NON_NEGATIVE = DataTest(
-    "mart_pollutants", "non_negative", " OR ".join(f"{name} < 0" for name in POLLUTANTS)
+    "mart_pollutants",
+    "non_negative",
+    " OR ".join(f"{name} < 0" for name in POLLUTANTS),
+    columns=POLLUTANTS,
 )
 DATA_TESTS = (
     *(not_null(model, column) for model, columns in REQUIRED_COLUMNS.items() for column in columns),

@@ -1,6 +1,7 @@
 """Freshness: how long ago hourly silver was loaded, and how late its readings arrive."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,30 +21,49 @@ CHECK_TIMES = (
 )
 
 
-def freshness_status(age_seconds: Column) -> Column:
+@dataclass(frozen=True)
+class FreshnessLimits:
+    """The hours after its last load at which a source draws a warning, and counts as an error."""
+
+    warn_after: float = WARN_AFTER_HOURS
+    error_after: float = ERROR_AFTER_HOURS
+
+
+DEFAULT_LIMITS = FreshnessLimits()
+
+
+def freshness_status(age_seconds: Column, limits: FreshnessLimits = DEFAULT_LIMITS) -> Column:
     """``pass``, ``warn`` or ``error``. What was never loaded has no age and is an error."""
     return (
-        F.when(age_seconds <= WARN_AFTER_HOURS * SECONDS_PER_HOUR, "pass")
-        .when(age_seconds <= ERROR_AFTER_HOURS * SECONDS_PER_HOUR, "warn")
-        .otherwise("error")
+        F.when(age_seconds.isNull() | (age_seconds > limits.error_after * SECONDS_PER_HOUR), "error")
+        .when(age_seconds > limits.warn_after * SECONDS_PER_HOUR, "warn")
+        .otherwise("pass")
     )
 
 
-def check_source(silver_rows: DataFrame, check_times: Sequence[datetime] = ()) -> DataFrame:
+def check_source(
+    silver_rows: DataFrame,
+    check_times: Sequence[datetime] = (),
+    limits: FreshnessLimits = DEFAULT_LIMITS,
+) -> DataFrame:
     """The age and status of the table's last load at each check time, by default now."""
     times = [F.lit(time) for time in check_times] or [F.current_timestamp()]
     last_load = silver_rows.agg(F.max("ingested_at").alias("max_loaded_at"))
     checks = last_load.select(F.explode(F.array(*times)).alias("checked_at"), "max_loaded_at")
-    return _with_status(checks, F.col("checked_at"))
+    return _with_status(checks, F.col("checked_at"), limits)
 
 
 def check_stations(
-    stations: DataFrame, silver_rows: DataFrame, checked_at: datetime | None = None
+    stations: DataFrame,
+    silver_rows: DataFrame,
+    checked_at: datetime | None = None,
+    limits: FreshnessLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The age and status of every registered station's last load, by default as of now."""
     last_loads = silver_rows.groupBy("station_id").agg(F.max("ingested_at").alias("max_loaded_at"))
     checks = stations.select("station_id", "city_id").join(last_loads, "station_id", "left")
-    return _with_status(checks, F.current_timestamp() if checked_at is None else F.lit(checked_at))
+    time = F.current_timestamp() if checked_at is None else F.lit(checked_at)
+    return _with_status(checks, time, limits)
 
 
 def ingest_lags(readings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -74,9 +94,9 @@ def ingest_lags(readings: DataFrame, cities: DataFrame) -> DataFrame:
     return report.select("city_id", readings_count, "over_2h", "over_6h", *ranks)
 
 
-def _with_status(checks: DataFrame, checked_at: Column) -> DataFrame:
+def _with_status(checks: DataFrame, checked_at: Column, limits: FreshnessLimits) -> DataFrame:
     aged = checks.withColumn("age_seconds", seconds_between(F.col("max_loaded_at"), checked_at))
-    return aged.withColumn("status", freshness_status(F.col("age_seconds")))
+    return aged.withColumn("status", freshness_status(F.col("age_seconds"), limits))
 
 
 def source_freshness(

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.errors import FailedDataTests
+from hazeline.errors import FailedDataTests, FailedWrites
 from hazeline.frames import literal_frame, side_by_side
 from hazeline.plans.ingest.historical import DeliveryReport, delivery_as_csv, load_archive
 from hazeline.plans.quality.data_tests import DATA_TESTS, DataTest, count_rows_and_failures
+from hazeline.plans.quality.freshness import DEFAULT_LIMITS, FreshnessLimits, check_source
 from hazeline.plans.warehouse import marts, staging
 from hazeline.sources.catalog import Warehouse
 from hazeline.sources.dataset import table_path
@@ -30,13 +33,18 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class BuildReport:
+    """The outcome of every model and test, and hourly silver's freshness status."""
+
     outcomes: list[Outcome]
+    freshness: str
 
     @property
     def failed_tests(self) -> list[str]:
         return [outcome.node for outcome in self.outcomes if outcome.status == "fail"]
 
     def raise_for_failures(self) -> None:
+        if unwritten := [outcome.node for outcome in self.outcomes if outcome.status == "error"]:
+            raise FailedWrites(f"marts could not be written: {', '.join(unwritten)}")
         if self.failed_tests:
             raise FailedDataTests(f"data tests failed: {', '.join(self.failed_tests)}")
 
@@ -51,25 +59,31 @@ def build_warehouse(
     *,
     strict: bool = False,
     tests: tuple[DataTest, ...] = DATA_TESTS,
+    limits: FreshnessLimits = DEFAULT_LIMITS,
 ) -> BuildReport:
     """Publish both staging views, replace both marts and run the data tests.
 
-    A failed staging test leaves the marts as they were. A failed mart test leaves the new mart in
-    place, where its rows can be inspected.
+    Hourly silver's freshness is reported first, and stops nothing. A failed staging test leaves
+    the marts as they were, and so does a failed write, whose status is ``error``. A failed mart
+    test leaves the new mart in place, where its rows can be inspected.
     """
     views = _publish_views(warehouse, historical_path, hourly_path, strict)
-    outcomes = _tested(views, tests)
-
-    if BuildReport(outcomes).failed_tests:
-        skipped = [*MARTS, *(test.node for test in tests if test.model in MARTS)]
-        outcomes += [Outcome(node, "skipped") for node in skipped]
-    else:
-        outcomes += _tested(_replace_marts(warehouse, views), tests)
+    check = check_source(warehouse.table("raw", staging.HOURLY.source), limits=limits).first()
+    level = logging.INFO if check.status == "pass" else logging.WARNING
+    log.log(level, "freshness: %s (last load %s seconds ago)", check.status, check.age_seconds)
+
+    outcomes, stored = _tested(views, tests), {}
+    is_blocked = any(outcome.status == "fail" for outcome in outcomes)
+    if not is_blocked and (stored := _replace_marts(warehouse, views)):
+        outcomes += _tested(stored, tests)
+    for model in (model for model in MARTS if model not in stored):
+        outcomes.append(Outcome(model, "skipped" if is_blocked else "error"))
+        outcomes += [Outcome(test.node, "skipped") for test in tests if test.model == model]
 
     for outcome in outcomes:
-        level = logging.WARNING if outcome.status in ("fail", "skipped") else logging.INFO
+        level = logging.INFO if outcome.status in ("success", "pass") else logging.WARNING
         log.log(level, "%s: %s (%s rows)", *outcome)
-    return BuildReport(outcomes)
+    return BuildReport(outcomes, check.status)
 
 
 def backfill(
@@ -105,12 +119,19 @@ def _publish_views(
 
 
 def _replace_marts(warehouse: Warehouse, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The marts that could be written, as stored."""
     feeds = views[staging.HISTORICAL.name], views[staging.HOURLY.name]
-    jobs = {
-        name: partial(marts.store_mart, warehouse, name, model(*feeds))
-        for name, model in MARTS.items()
-    }
-    return side_by_side(warehouse.spark, jobs)
+
+    def store(name: str) -> DataFrame | None:
+        rows = MARTS[name](*feeds)
+        try:
+            return marts.store_mart(warehouse, name, rows)
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("%s could not be written: %s", name, error)
+            return None
+
+    stored = side_by_side(warehouse.spark, {name: partial(store, name) for name in MARTS})
+    return {name: rows for name, rows in stored.items() if rows is not None}
 
 
 def _tested(models: dict[str, DataFrame], tests: tuple[DataTest, ...]) -> list[Outcome]:

@@ -1,36 +1,41 @@
-"""The daily AQI mart, kept current from newly loaded readings alone.
+"""The daily AQI mart, kept current from what is new in the two silver tables.
 
 Each stored row keeps the totals behind its means, so a late reading is added without reading the
-day's other readings again. It also keeps ``read_until``, the load time up to which the refresh
-that wrote it had read. The greatest of these is the table's position. Since position and totals
-change in the same write, a stop can neither lose a reading nor count it twice.
+day's other readings again. How far silver has been read is noted in the same write as the totals,
+so a stop can neither lose a reading nor count it twice.
 
-A total cannot give a reading back. So the days in which a merge has replaced readings are counted
-again from silver, for all cities, since the old reading may have named another city than the new.
+A total cannot give a reading back. So a day on which hourly silver was revised is counted again,
+for all cities, and a city day that the archive delivers again is totalled anew. Only the city days
+whose totals then differ are written, with the rolling means that they move.
 """
 
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.frames import cached
-from hazeline.operators.keyed import join_on, not_matching
+from hazeline.frames import cached, computed_once
+from hazeline.functions.numbers import settled
+from hazeline.functions.times import is_on_days
+from hazeline.operators.keyed import join_on, matching, not_matching
+from hazeline.plans.ingest.historical import merge_history
 from hazeline.plans.warehouse import marts
-from hazeline.plans.warehouse.staging import HOURLY, read_archive_days
+from hazeline.plans.warehouse.marts import AQI_TOTALS
+from hazeline.plans.warehouse.staging import HOURLY, STAMPED_HISTORICAL
 from hazeline.schemas import CITY_DAY, typed
-from hazeline.sources.dataset import read_table
+from hazeline.sources.dataset import read_table, table_path
 from hazeline.sources.parquet_table import ParquetTable
+from hazeline.sources.silver import HourlySilver, historical_silver, hourly_silver
 from hazeline.storage import checkpointed, scratch_folder
 
 _CITY = ("city_id",)
-_TOTALS = (*marts.AQI_SUMS, *marts.AQI_COUNTS)
-_LIVE_TOTALS = tuple(name for name in _TOTALS if name.startswith("live_"))
 _SCHEMA = (
     "city_id bigint, observed_at date, us_aqi double, european_aqi double, us_aqi_7d_avg double, "
     f"aqi_category string, {typed(marts.AQI_SUMS, 'double')}, "
-    f"{typed(marts.AQI_COUNTS, 'bigint')}, read_until timestamp, month date"
+    f"{typed(marts.AQI_COUNTS, 'bigint')}, refresh int, month date"
 )
+_BEFORE_ANY_LOAD = -(2**55)
 REFRESH_TIMES = (
     datetime.fromisoformat("2025-03-10T00:00+00:00"),
     datetime.fromisoformat("2025-03-14T00:00+00:00"),
@@ -38,109 +43,191 @@ REFRESH_TIMES = (
 )
 
 
+class _Position(NamedTuple):
+    """The refreshes so far, the last loads read in microseconds, and hourly silver's revision."""
+
+    refresh: int = 0
+    hourly_load: int = _BEFORE_ANY_LOAD
+    archive_load: int = _BEFORE_ANY_LOAD
+    revision: int = 0
+
+
 def incremental_aqi_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, _SCHEMA, partition_by="month")
 
 
 def refresh_daily_aqi(
-    table: ParquetTable,
-    archive_days: DataFrame,
-    silver_rows: DataFrame,
-    until: datetime | None = None,
+    table: ParquetTable, archive: ParquetTable, hourly: HourlySilver, until: datetime | None = None
 ) -> None:
-    """Take in the hourly rows loaded since the last refresh and before `until`, by default all.
+    """Take in all changes of the archive, and those of hourly silver before `until`, by default all.
 
-    The first refresh builds the table and is the only one that reads the archive. While loads are
-    running, pass an `until` by which every load with an earlier stamp has finished.
+    The first refresh builds the table. Each row names the ``refresh`` that last changed it. While
+    loads are running, pass an `until` by which every load with an earlier stamp has finished.
     """
-    if until is not None:
-        silver_rows = silver_rows.where(F.col("ingested_at") < until)
-    stored = table.read_for_update()
-    position = stored.agg(F.unix_micros(F.max("read_until"))).first()[0]
-    corrected = None
-    if position is not None:
-        is_wanted = F.col("ingested_at") >= F.timestamp_micros(F.lit(position))
-        corrected = _corrected_days(silver_rows.where(is_wanted))
-        if corrected:
-            # As a range of text, the days let Parquet statistics skip the rest of silver.
-            is_wanted |= F.col("timestamp").between(corrected[0], f"{corrected[1]}T23:59")
-        archive_days, silver_rows = archive_days.limit(0), silver_rows.where(is_wanted)
-
-    with cached(marts.aqi_totals(archive_days, HOURLY.apply(silver_rows))) as totals:
-        span = totals.agg(F.min("observed_at").cast("string"), F.unix_micros(F.max("last_load")))
-        first_day, last_load = span.first()
-        if first_day is None:
+    table.recover()
+    before, revisions = _Position(**table.notes()), hourly.revisions()
+    recounted = [day for day, revision in revisions.days.items() if revision > before.revision]
+    readings = _unread_readings(hourly, before, recounted, until)
+    archive_rows = archive.read(required=True)
+    is_delivered = _loaded_after(before.archive_load)
+    delivery = STAMPED_HISTORICAL.apply(archive_rows.where(is_delivered))
+
+    with cached(marts.aqi_totals(delivery.limit(0), readings)) as live:
+        loads = live.select("observed_at", F.col("last_load").alias("hourly")).unionByName(
+            delivery.select("observed_at", F.col("ingested_at").alias("archive")), True
+        )
+        last_loads = (F.unix_micros(F.max(feed)) for feed in ("hourly", "archive"))
+        months, hourly_load, archive_load = loads.agg(_month_texts(), *last_loads).first()
+        after = _Position(
+            before.refresh + 1,
+            max(before.hourly_load, hourly_load or _BEFORE_ANY_LOAD),
+            archive_load or before.archive_load,
+            revisions.latest,
+        )
+        if after[1:] == before[1:]:
             return
-        added, superseded = totals.drop("last_load"), None
-        if position is None:
-            days = marts.with_aqi_values(added)
-        elif corrected:
-            from_then_on = F.col("observed_at") >= first_day
-            days = _with_added(_without_live_days(stored, *corrected), added).where(from_then_on)
-            superseded = stored.where(from_then_on)
-        else:
-            days = _with_added(_nearby_days(stored, added, first_day), added).where("affected")
-        bookkeeping = {
-            "read_until": F.timestamp_micros(F.lit(0 if last_load is None else last_load + 1)),
-            "month": F.trunc("observed_at", "month"),
-        }
-        table.upsert(days.drop("affected").withColumns(bookkeeping), CITY_DAY, superseded)
-
-
-def _corrected_days(silver_rows: DataFrame) -> tuple[str, str] | None:
-    """The first and last day of the rows that a merge stored in place of others, if any."""
-    if "action" not in silver_rows.columns:
-        return None
-    day = F.substring("timestamp", 1, len("yyyy-MM-dd"))
-    first, last = silver_rows.where("action = 'replaced'").agg(F.min(day), F.max(day)).first()
-    return (first, last) if first else None
-
-
-def _without_live_days(stored: DataFrame, first: str, last: str) -> DataFrame:
-    """The stored totals as they would be had no reading of those days arrived."""
-    stays = ~F.col("observed_at").between(first, last)
-    remaining = stored.where(stays | (F.col("archive_us_aqi_count") > 0))
-    return remaining.withColumns({name: F.when(stays, F.col(name)) for name in _LIVE_TOTALS})
-
-
-def _nearby_days(stored: DataFrame, added: DataFrame, first_day: str) -> DataFrame:
-    """The changed cities' stored totals, from at least six rows before their first change on.
-
-    For nearly every city those rows lie in the changed months or the one before. Older months are
-    searched only for the cities that are new or come back from a long gap.
-    """
-    horizon = F.add_months(F.trunc(F.lit(first_day), "month"), -1)
-    first_changes = added.groupBy("city_id").agg(F.min("observed_at").alias("first_change"))
-    recent = join_on(stored.where(F.col("month") >= horizon), first_changes, _CITY)
-    lead_ins = recent.where(F.col("observed_at") < F.col("first_change")).groupBy("city_id").count()
-    complete = lead_ins.where(F.col("count") >= marts.ROLLING_ROWS - 1)
-    incomplete = not_matching(first_changes, complete, _CITY)
-    older = join_on(stored.where(F.col("month") < horizon), incomplete, _CITY)
-    return recent.unionByName(older)
-
-
-def _with_added(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The mart's rows from both totals. A row is ``affected`` if its rolling mean gained any."""
-    totals = (
-        stored.select(*CITY_DAY, *_TOTALS, F.lit(False).alias("gained"))
-        .unionByName(added.withColumn("gained", F.lit(True)))
+        news = live.drop("last_load").withColumn("redelivered", F.lit(False))
+        if archive_load:
+            totals = _archive_totals(archive_rows, delivery, readings, is_all=not before.refresh)
+            news = news.unionByName(totals)
+        if not before.refresh:
+            table.rewrite(_marked(marts.with_aqi_values(_summed(news)), after), after._asdict())
+            return
+
+        is_replaced = bool(archive_load) and archive_rows.where(~is_delivered).isEmpty()
+        months += table.partitions() if is_replaced else [f"{day[:7]}-01" for day in recounted]
+        changed = _changed_days(table.read_partitions(months), news, recounted, is_replaced)
+        _store(table, checkpointed(changed), months, after)
+
+
+def _loaded_after(micros: int) -> Column:
+    return F.col("ingested_at") > F.timestamp_micros(F.lit(micros))
+
+
+def _month_texts() -> Column:
+    return F.collect_set(F.trunc("observed_at", "month").cast("string"))
+
+
+def _is_contributed() -> Column:
+    return F.col("live_rows") + F.col("archive_us_aqi_count") > 0
+
+
+def _unread_readings(
+    hourly: HourlySilver, before: _Position, recounted: list[str], until: datetime | None
+) -> DataFrame:
+    """The readings loaded since the last refresh, and all readings of the recounted days."""
+    is_new = _loaded_after(before.hourly_load)
+    rows = hourly.read(required=True).where(is_new)
+    if recounted:
+        rows = rows.where(~is_on_days("timestamp", recounted)).union(hourly.rows_of_days(recounted))
+    return HOURLY.apply(rows.where(~is_new | (F.col("ingested_at") < until)) if until else rows)
+
+
+def _archive_totals(
+    archive_rows: DataFrame, delivery: DataFrame, readings: DataFrame, *, is_all: bool
+) -> DataFrame:
+    """The totals of each delivered city day over all its rows, and a mark even if it has none."""
+    if is_all:
+        totals = marts.aqi_totals(delivery, readings.limit(0))
+    else:
+        days = matching(STAMPED_HISTORICAL.apply(archive_rows), delivery, CITY_DAY)
+        totals = marts.aqi_totals(days, readings.limit(0))
+        totals = totals.unionByName(delivery.select(*CITY_DAY), allowMissingColumns=True)
+    return totals.drop("last_load").withColumn("redelivered", F.lit(True))
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*CITY_DAY).agg(*(F.sum(name).alias(name) for name in AQI_TOTALS))
+
+
+def _changed_days(
+    stored: DataFrame, news: DataFrame, recounted: list[str], is_archive_replaced: bool
+) -> DataFrame:
+    """The new totals of the city days whose totals differ, even if nothing is left of them."""
+    old = stored.select(*CITY_DAY, *(F.col(name).alias(f"old_{name}") for name in AQI_TOTALS))
+    names = [*AQI_TOTALS, *(f"old_{name}" for name in AQI_TOTALS)]
+    days = (
+        old.unionByName(news, allowMissingColumns=True)
         .groupBy(*CITY_DAY)
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS), F.bool_or("gained").alias("gained"))
+        .agg(*(F.expr(f"nvl(sum({n}), 0) AS {n}") for n in names), F.expr("any(redelivered) AS redelivered"))
     )
-    affected = F.bool_or("gained").over(marts.rolling_rows())
-    return marts.with_aqi_values(totals).withColumn("affected", affected).drop("gained")
+    starts_over = {
+        "live": F.col("observed_at").isin([date.fromisoformat(day) for day in recounted]),
+        "archive": F.col("redelivered") | is_archive_replaced,
+    }
+
+    def new_total(name: str) -> Column:
+        earlier = F.when(starts_over[name.partition("_")[0]], 0).otherwise(F.col(f"old_{name}"))
+        return earlier + F.col(name)
+
+    greatest_move = F.greatest(*(F.expr(f"abs({name} - old_{name})") for name in AQI_TOTALS))
+    days = days.withColumns({name: new_total(name) for name in AQI_TOTALS})
+    moved = computed_once(days, "move", greatest_move).where(settled(F.col("move")) > 0)
+    return moved.select(*CITY_DAY, *AQI_TOTALS)
+
+
+def _store(table: ParquetTable, changed: DataFrame, months: list[str], position: _Position) -> None:
+    """Upsert or delete the changed days, and upsert the later rows whose rolling mean has moved."""
+    unchanged = not_matching(_nearby_days(table, changed, months), changed, CITY_DAY)
+    series = unchanged.select(
+        *CITY_DAY, *AQI_TOTALS, "first_change", F.col("us_aqi_7d_avg").alias("old_mean")
+    ).unionByName(changed.where(_is_contributed()), allowMissingColumns=True)
+    # Rows before a city's first change only lead in, and may lack their own predecessors here.
+    has_moved = ~F.col("us_aqi_7d_avg").eqNullSafe(F.col("old_mean"))
+    is_affected = F.isnull("first_change") | has_moved & F.expr("observed_at > first_change")
+    affected = checkpointed(_marked(marts.with_aqi_values(series).where(is_affected), position))
+    keys = affected.select(*CITY_DAY).union(changed.select(*CITY_DAY))
+    outdated = keys.withColumn("month", F.trunc("observed_at", "month"))
+    table.upsert(affected, CITY_DAY, outdated, position._asdict())
+
+
+def _nearby_days(table: ParquetTable, changed: DataFrame, months: list[str]) -> DataFrame:
+    """The changed cities' stored rows, to at least six before and after their changes.
+
+    For nearly every city those lie in the changed months or next to them. The months beyond are
+    opened only if some city is new or has a long gap there, and are searched only for such cities.
+    """
+
+    def number(month: str) -> int:
+        return int(month[:4]) * 12 + int(month[5:7])
+
+    numbers, stored = sorted(map(number, months)) or [0], table.partitions()
+    beyond = {
+        "observed_at < first_change": {own for own in stored if number(own) < numbers[0] - 1},
+        "observed_at > last_change": {own for own in stored if number(own) > numbers[-1] + 1},
+    }
+    spans = changed.groupBy(*_CITY).agg(
+        F.min("observed_at").alias("first_change"), F.max("observed_at").alias("last_change")
+    )
+    nearby = near = join_on(table.read_partitions(stored.difference(*beyond.values())), spans, _CITY)
+    for side, far_months in beyond.items():
+        neighbours = near.where(side).groupBy(*_CITY).count()
+        short = not_matching(spans, neighbours.where(F.col("count") >= marts.ROLLING_ROWS - 1), _CITY)
+        if far_months and not (short := checkpointed(short)).isEmpty():
+            nearby = nearby.unionByName(join_on(table.read_partitions(far_months), short, _CITY))
+    return nearby
+
+
+def _marked(days: DataFrame, position: _Position) -> DataFrame:
+    marks = F.lit(position.refresh).alias("refresh"), F.trunc("observed_at", "month").alias("month")
+    return days.select(*CITY_DAY, *marts.AQI_VALUES, *AQI_TOTALS, *marks)
 
 
 def with_actions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """A later state of the mart, each row marked as inserted, updated or unchanged."""
-    values, old = F.struct(*marts.AQI_VALUES), F.col("old")
+    """Two states of the mart compared: the later values, the ``action`` and the earlier AQI."""
+    old, new, values = F.col("old"), F.col("new"), F.struct(*marts.AQI_VALUES)
     action = (
         F.when(old.isNull(), "inserted")
-        .when(old.eqNullSafe(values), "unchanged")
+        .when(new.isNull(), "deleted")
+        .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    compared = after.join(before.select(*CITY_DAY, values.alias("old")), list(CITY_DAY), "left")
-    return compared.select(*CITY_DAY, *marts.AQI_VALUES, action.alias("action"))
+    compared = before.select(*CITY_DAY, values.alias("old")).join(
+        after.select(*CITY_DAY, values.alias("new")), list(CITY_DAY), "full"
+    )
+    return compared.select(
+        *CITY_DAY, "new.*", action.alias("action"), old.us_aqi.alias("previous_us_aqi")
+    )
 
 
 def mart_daily_aqi_incremental(
@@ -148,9 +235,26 @@ def mart_daily_aqi_incremental(
 ) -> DataFrame:
     """Build the mart as of the first time, refresh it at the others and show what changed."""
     table = incremental_aqi_table(spark, scratch_folder(spark, "daily-aqi"))
-    feeds = read_archive_days(spark, data_dir), read_table(spark, data_dir, HOURLY.source)
-    refresh_daily_aqi(table, *feeds, refresh_times[0])
+    archive = historical_silver(spark, table_path(data_dir, "raw_historical"))
+    hourly = hourly_silver(spark, table_path(data_dir, "raw_hourly"))
+    refresh_daily_aqi(table, archive, hourly, refresh_times[0])
     first_build = checkpointed(table.read().select(*CITY_DAY, *marts.AQI_VALUES))
     for until in refresh_times[1:]:
-        refresh_daily_aqi(table, *feeds, until)
+        refresh_daily_aqi(table, archive, hourly, until)
+    return with_actions(first_build, table.read()).drop("previous_us_aqi")
+
+
+def mart_daily_aqi_revised(
+    spark: SparkSession, data_dir: str, first_until: datetime = REFRESH_TIMES[0]
+) -> DataFrame:
+    """Build the mart, refresh it after an archive merge and after more readings; show what changed."""
+    root = scratch_folder(spark, "daily-aqi")
+    table, archive = incremental_aqi_table(spark, f"{root}/mart"), historical_silver(spark, f"{root}/silver")
+    hourly = hourly_silver(spark, table_path(data_dir, "raw_hourly"))
+    archive.append(read_table(spark, data_dir, "raw_historical"))
+    refresh_daily_aqi(table, archive, hourly, first_until)
+    first_build = checkpointed(table.read().select(*CITY_DAY, *marts.AQI_VALUES))
+    merge_history(archive, read_table(spark, data_dir, "archive_rows"))
+    for until in (first_until, None):
+        refresh_daily_aqi(table, archive, hourly, until)
     return with_actions(first_build, table.read())

@@ -1,6 +1,8 @@
 """The daily marts, which put the archive's days and the live feed's daily means in one series."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import aqi_category
@@ -16,7 +18,8 @@ POLLUTANT_DECIMALS = 2
 AQI_VALUES = (*INDEXES, "us_aqi_7d_avg", "aqi_category")
 _SERIES = tuple(f"{feed}_{index}" for feed in ("archive", "live") for index in INDEXES)
 AQI_SUMS = tuple(f"{series}_sum" for series in _SERIES)
-AQI_COUNTS = tuple(f"{series}_count" for series in _SERIES)
+AQI_COUNTS = (*(f"{series}_count" for series in _SERIES), "live_rows")
+AQI_TOTALS = (*AQI_SUMS, *AQI_COUNTS)
 
 
 def by_local_day(readings: DataFrame) -> DataFrame:
@@ -24,34 +27,38 @@ def by_local_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("observed_at", F.col("observed_at").cast("date"))
 
 
-def aqi_totals(archive_days: DataFrame, readings: DataFrame) -> DataFrame:
+def aqi_totals(
+    archive_days: DataFrame, readings: DataFrame, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Per city day, the sum and count of each index in each feed, and the live ``last_load``.
 
     Keeping the feeds in separate columns lets one shuffle serve both, and totals can be added to.
     """
+    key = (*CITY_DAY, *also_by)
     archive = archive_days.where(F.col("us_aqi").isNotNull()).select(
-        *CITY_DAY, *(F.col(index).alias(f"archive_{index}") for index in INDEXES)
+        *key, *(F.col(index).alias(f"archive_{index}") for index in INDEXES)
     )
     live = by_local_day(readings).select(
-        *CITY_DAY, "ingested_at", *(F.col(index).alias(f"live_{index}") for index in INDEXES)
+        *key, "ingested_at", *(F.col(index).alias(f"live_{index}") for index in INDEXES)
     )
     both = archive.unionByName(live, allowMissingColumns=True)
-    return both.groupBy(*CITY_DAY).agg(
+    return both.groupBy(*key).agg(
         *(F.sum(series).alias(f"{series}_sum") for series in _SERIES),
         *(F.count(series).alias(f"{series}_count") for series in _SERIES),
+        F.count("ingested_at").alias("live_rows"),
         F.max("ingested_at").alias("last_load"),
     )
 
 
-def rolling_rows() -> WindowSpec:
-    """A city day and the six rows before it, whatever gaps the calendar has between them."""
-    return Window.partitionBy("city_id").orderBy("observed_at").rowsBetween(1 - ROLLING_ROWS, 0)
-
+def with_aqi_values(totals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """Add the mart's indexes, rolling mean and category to `aqi_totals`.
 
-def with_aqi_values(totals: DataFrame) -> DataFrame:
-    """Add the mart's indexes, rolling mean and category to `aqi_totals`."""
+    The mean covers a city day and the six rows before it, whatever gaps the calendar has.
+    """
+    series = Window.partitionBy("city_id", *also_by).orderBy("observed_at")
+    rolling_mean = F.avg("us_aqi").over(series.rowsBetween(1 - ROLLING_ROWS, 0))
     days = totals.withColumns({index: rounded(_day_mean(index), AQI_DECIMALS) for index in INDEXES})
-    return days.withColumn("us_aqi_7d_avg", F.avg("us_aqi").over(rolling_rows())).withColumns(
+    return days.withColumn("us_aqi_7d_avg", rolling_mean).withColumns(
         {
             "us_aqi_7d_avg": rounded(F.col("us_aqi_7d_avg"), AQI_DECIMALS),
             "aqi_category": aqi_category(F.col("us_aqi")),

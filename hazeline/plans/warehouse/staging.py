@@ -1,7 +1,7 @@
 """Staging: typed views of the two silver tables, holding only the rows with a valid time."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +74,7 @@ HISTORICAL = StagingModel(
     ids=("city_id",),
     values=tuple(f"IF(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in MEASURES),
 )
+STAMPED_HISTORICAL = replace(HISTORICAL, values=(*HISTORICAL.values, "ingested_at"))
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hazeline.plans.ingest.hourly_upkeep import (
     hourly_silver_dedup,
     hourly_silver_upsert,
 )
-from hazeline.plans.ingest.landing import land_api_payloads
+from hazeline.plans.ingest.landing import land_api_payloads, land_saved_answers
 from hazeline.plans.insights.aqi_history import (
     aqi_calendar_7d_avg,
     aqi_category_days,
@@ -41,6 +41,7 @@ from hazeline.plans.insights.hourly_patterns import (
     weekly_cycle_profile,
 )
 from hazeline.plans.insights.local_sources import local_source_increments
+from hazeline.plans.insights.maps import particulate_daily_map
 from hazeline.plans.insights.regions import regional_smog_clusters
 from hazeline.plans.insights.sketches import (
     approx_distinct_readings,
@@ -93,7 +94,9 @@ from hazeline.plans.quality.silver_audits import (
 )
 from hazeline.plans.warehouse.browse import silver_date_range_scan, silver_preview
 from hazeline.plans.warehouse.build import backfill_to_marts, warehouse_build
-from hazeline.plans.warehouse.incremental import mart_daily_aqi_incremental
+from hazeline.plans.warehouse.dictionary import warehouse_catalog
+from hazeline.plans.warehouse.history import aqi_revision_history
+from hazeline.plans.warehouse.incremental import mart_daily_aqi_incremental, mart_daily_aqi_revised
 from hazeline.plans.warehouse.marts import mart_daily_aqi, mart_pollutants, mart_pollutants_merged
 from hazeline.plans.warehouse.staging import stg_historical, stg_hourly
 from hazeline.streaming.aggregates import (
@@ -120,6 +123,7 @@ __all__ = [
     "aqi_imputation_model",
     "aqi_next_day_forecast",
     "aqi_range_failures",
+    "aqi_revision_history",
     "aqi_seasonal_trend",
     "aqi_trend_model",
     "aqi_worst_months",
@@ -149,14 +153,17 @@ __all__ = [
     "hourly_silver_upsert",
     "ingest_lag_report",
     "land_api_payloads",
+    "land_saved_answers",
     "local_source_increments",
     "mart_daily_aqi",
     "mart_daily_aqi_incremental",
+    "mart_daily_aqi_revised",
     "mart_pollutants",
     "mart_pollutants_merged",
     "negative_pollutant_failures",
     "not_null_failures",
     "ozone_8h_daily_max",
+    "particulate_daily_map",
     "particulate_exceedance",
     "particulate_nowcast",
     "particulate_rolling_24h",
@@ -195,6 +202,7 @@ __all__ = [
     "unhealthy_day_warning",
     "unique_failures",
     "warehouse_build",
+    "warehouse_catalog",
     "weekly_cycle_profile",
     "worst_days_top10",
 ]

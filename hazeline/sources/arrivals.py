@@ -1,14 +1,41 @@
-"""Reading the files of a folder as they arrive."""
+"""A feed of the bronze files that have arrived, for streams to follow.
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamReader
+A stream on bronze itself would list the whole tree at every trigger. It would also have to remember
+every file for good, or else skip those that arrive with an old modification time. The feed's own
+files are few and always new, so a stream on it has neither problem.
+"""
 
-FILES_PER_BATCH = 10_000
-# By default Spark silently skips a file that was modified a week before the newest one, which a
-# file restored from a backup or copied from a collector's backlog may well have been.
-_OLDEST_FILE = "36500d"
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from hazeline import storage
+from hazeline.sources import bronze
+from hazeline.sources.parquet_table import ParquetTable
+from hazeline.sources.whole_files import WholeFiles
 
-def arriving_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_OLDEST_FILE)
+_SCHEMA = "file string, run_date string"
+# A feed file names one announcement's files of one run date.
+_FEED_FILES_PER_BATCH = 8
+
+
+def announce_new_files(spark: SparkSession, bronze_root: str, feed: str) -> None:
+    """Add the files that the feed lacks. Only run folders that have changed lately are listed.
+
+    A folder counts as quiet once two calls have found it unchanged, since a file may arrive within
+    the same tick of the file system's clock as the one before it.
+    """
+    seen = storage.read_json(spark, f"{feed}/folders.json") or {}
+    versions = bronze.run_folder_versions(spark, bronze_root)
+    if busy := [path for path, version in versions.items() if seen.get(path) != [version, True]]:
+        uris = pa.table({"file": pa.array(WholeFiles(spark, busy).uris, pa.string())})
+        files = bronze.with_run(spark.createDataFrame(uris)).select("file", "run_date")
+        ParquetTable(spark, f"{feed}/files", _SCHEMA, "run_date").append_missing(files, ["file"])
+    noted = {path: [version, version in seen.get(path, ())] for path, version in versions.items()}
+    storage.write_json(spark, f"{feed}/folders.json", noted)
+
+
+def stream_announced(spark: SparkSession, feed: str) -> DataFrame:
+    """Each announced ``file``, once."""
+    storage.make_folder(spark, f"{feed}/files")
+    reader = spark.readStream.schema("file string").option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", _FEED_FILES_PER_BATCH).parquet(f"{feed}/files")

@@ -1,45 +1,42 @@
 """Hourly bronze: JSON files in one folder per UTC run hour.
 
-A run folder is ``run_date=<date>/run_hour=<HH>`` or plainly ``<date>/<HH>``. Each file is one
-JSON document, which may span lines: a single flat record, as a collector uploads it, or an array
-of such records. Spark writes arrays, because a file per station and hour would swamp any listing.
+A run folder is ``run_date=<date>/run_hour=<HH>`` or plainly ``<date>/<HH>``. A collector puts one
+file per record into it, which counts only if all of it is one JSON object. A file per station and
+hour would swamp any listing, so Spark packs what it writes into JSON Lines, in subfolders of its
+own: ``packed=landed`` has one flat record per line, and ``packed=uploads-<id>`` one unchecked body
+per line. It never touches anything else in a run folder.
 """
 
 import re
+import uuid
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, time, timezone
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline import storage
-from hazeline.frames import cached, literal_frame
+from hazeline.frames import literal_frame
 from hazeline.functions.numbers import decimal_number
 from hazeline.functions.times import hour_start
-from hazeline.operators.documents import STRICT_JSON, with_json_object
+from hazeline.operators.documents import with_json_object
 from hazeline.schemas import MEASURES, POSITION, RUN, typed
-from hazeline.sources.arrivals import FILES_PER_BATCH, arriving_files
+from hazeline.sources.folder_swap import FolderSwap
+from hazeline.sources.whole_files import WholeFiles, file_uri
 
-# A file is built and parsed in one piece, so it is kept to about this many records and bytes.
-RECORDS_PER_FILE = 20_000
-BYTES_PER_FILE = 16 * 2**20
+RECORDS_PER_FILE = 200_000
 
 _IDS = ("file_id", "city_id", "station_id")
 _NUMBERS = (*POSITION, *MEASURES)
-# Numbers are declared as text: the same key is 12, 12.5, "12" or "n/a" from file to file.
-_RECORD = f"ingested_at string, observed_at string, {typed(_NUMBERS, 'string')}"
-# So are the ids, since one value of the wrong type would mark all of a file's records as corrupt.
-_FILE_SCHEMA = f"{typed(_IDS, 'string')}, {_RECORD}, broken_upload string, broken_file string"
-_FILE_METADATA = "_metadata struct<file_path string, file_modification_time timestamp>"
-_READ_OPTIONS = {
-    "multiLine": "true",
-    # Without a named encoding, Spark seeks back in the file for each number it reads as text.
-    "encoding": "UTF-8",
-    "recursiveFileLookup": "true",
-    "columnNameOfCorruptRecord": "broken_file",
-    **STRICT_JSON,
-}
+_UPLOAD = f"{typed(_IDS, 'bigint')}, landed_at timestamp, body string"
+# ``replaces`` lists the times of the station's earlier records in the run, so that a load finds them.
+_LANDED = (
+    "fetch_id bigint, city_id bigint, station_id bigint, ingested_at timestamp, "
+    f"observed_at string, {typed(_NUMBERS, 'double')}, replaces array<string>"
+)
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -47,6 +44,8 @@ _WRITE_OPTIONS = {
 }
 _DATE_FOLDER = r"(?:run_date=)?(\d{4}-\d\d-\d\d)"
 _HOUR_FOLDER = r"(?:run_hour=)?(\d\d)"
+_IN_RUN_FOLDER = f"(.*/{_DATE_FOLDER}/{_HOUR_FOLDER})/"
+_LANDED_FOLDER, _UPLOADS_FOLDER = "packed=landed", "packed=uploads-"
 
 
 class RunHour(NamedTuple):
@@ -64,9 +63,10 @@ class RunHour(NamedTuple):
     def start(self) -> datetime:
         return datetime.fromisoformat(str(self)).replace(tzinfo=timezone.utc)
 
-    def folder(self, root: str) -> str:
-        """The folder into which this module writes the run."""
-        return f"{root}/run_date={self.run_date}/run_hour={self.run_hour}"
+    @property
+    def landing_folder(self) -> str:
+        """Where the run's landed records lie, below the root."""
+        return f"run_date={self.run_date}/run_hour={self.run_hour}/{_LANDED_FOLDER}"
 
     def __str__(self) -> str:
         return f"{self.run_date}T{self.run_hour}"
@@ -96,107 +96,132 @@ def find_run_folders(
     return found
 
 
-def read_records(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    """The typed records of run folders with their ``file``. A broken one is not ``readable``."""
-    if not folders:
-        return _file_records(literal_frame(spark, [], f"{_FILE_SCHEMA}, {_FILE_METADATA}"))
-    entries = spark.read.schema(_FILE_SCHEMA).options(**_READ_OPTIONS).json(list(folders))
-    return _file_records(entries)
+def run_folder_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The `storage.folder_versions` of all run folders, by path. No run folder is listed."""
+    return {
+        f"{day_path}/{name}": version
+        for day_path, _ in _named_folders(spark, root, _DATE_FOLDER)
+        for name, version in storage.folder_versions(spark, day_path).items()
+        if re.fullmatch(_HOUR_FOLDER, name)
+    }
+
+
+def run_folder_of(uri: str) -> str:
+    """The path of the run folder that holds a file."""
+    return unquote(re.match(_IN_RUN_FOLDER, uri)[1])
+
 
+def with_run(files: DataFrame) -> DataFrame:
+    """Add the ``run_date`` and ``run_hour`` of each ``file``."""
+    found = (F.regexp_extract("file", _IN_RUN_FOLDER, group) for group in (2, 3))
+    return files.withColumns(dict(zip(RUN, found)))
 
-def stream_records(
-    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+
+def read_records(
+    spark: SparkSession, folders: Collection[str], only: Collection[str] | None = None
 ) -> DataFrame:
-    """The records of `read_records` as a stream of the files that arrive in any run folder."""
-    reader = arriving_files(spark, _FILE_SCHEMA, files_per_batch)
-    return _file_records(reader.options(**_READ_OPTIONS).json(root))
+    """One typed row per upload and landed record in run folders, or in `only` some of their files.
+
+    Each names its ``file``. An upload that is not exactly one JSON object is not ``readable``.
+    """
+    parts = []
+    if folders:
+        files = WholeFiles(spark, folders)
+        homes = {unquote(uri.rpartition("/")[0]) for uri in files.uris if not only or uri in only}
+        landed = {home for home in homes if home.endswith(f"/{_LANDED_FOLDER}")}
+        uploads = {home for home in homes if f"/{_UPLOADS_FOLDER}" in home}
+        if landed:
+            parts.append(_landed_records(_read_lines(spark, landed, _LANDED)))
+        if uploads:
+            parts.append(_packed_uploads(_read_lines(spark, uploads, _UPLOAD)))
+        if homes - landed - uploads:
+            is_packed = F.col("file").rlike(f"/({_LANDED_FOLDER}/|{_UPLOADS_FOLDER})")
+            parts.append(_collected_uploads(files.read().where(~is_packed)))
+    if not parts:
+        return _packed_uploads(literal_frame(spark, [], f"{_UPLOAD}, file string"))
+    records = reduce(DataFrame.unionByName, parts)
+    return records.where(F.col("file").isin(*only)) if only else records
 
 
 def parse_uploads(uploads: DataFrame, numbers: Sequence[str] = _NUMBERS) -> DataFrame:
-    """The records of `read_records` from a table that holds each uploaded file as ``body``.
+    """The rows of `read_records` from a table that holds each uploaded file as ``body``.
 
     Spark cannot prune the parsed fields here, so a caller that needs few `numbers` names them.
     """
-    schema = typed(("observed_at", *numbers), "string")
-    parsed = with_json_object(uploads, "body", schema, "record")
-    readable = F.col("record").isNotNull().alias("readable")
-    fields = parsed.select(*_IDS, *RUN, "landed_at", readable, "record.*")
-    return fields.select(*_record_columns(numbers))
+    return _parsed(uploads, ["observed_at"], numbers)
+
+
+def read_landed_lines(spark: SparkSession, root: str, runs: Collection[RunHour]) -> DataFrame:
+    """The records that `replace_landed` stored for some runs, as they were given to it."""
+    folders = [f"{root}/{run.landing_folder}" for run in runs]
+    if present := [folder for folder in folders if storage.exists(spark, folder)]:
+        return with_run(_read_lines(spark, present, _LANDED)).drop("file")
+    return literal_frame(spark, [], f"{_LANDED}, {typed(RUN, 'string')}")
+
+
+def replace_landed(records: DataFrame, root: str, runs: Collection[RunHour]) -> None:
+    """Make flat records the landed records of their runs, all at once or not at all."""
 
+    def write(new: str) -> list[str]:
+        _write_lines(records, new, _LANDED_FOLDER)
+        return [run.landing_folder for run in runs]
 
-def write_records(records: DataFrame, root: str) -> None:
-    """Replace the run folders of flat records, at most one per station and run, by those."""
-    fields = [name for name in records.columns if name not in RUN]
-    with cached(records):
-        entries = records.withColumn("entry", F.to_json(F.struct(*fields), _WRITE_OPTIONS))
-        sizes = _file_counts(records, "observed_at")
-        _write_arrays(entries, sizes, "station_id", root, "overwrite")
+    FolderSwap(records.sparkSession, root).replace(write)
 
 
 def write_uploads(uploads: DataFrame, root: str) -> None:
-    """Add uploaded bodies to their run folders, each unchanged but for its ids as last keys.
+    """Add uploaded bodies to their run folders, unchanged and unchecked, with what is known of them."""
+    _write_lines(uploads, root, f"{_UPLOADS_FOLDER}{uuid.uuid4().hex}")
 
-    A body that is no JSON object would take its whole file with it, so it is kept as a string.
-    """
-    checked = with_json_object(uploads, "body", "observed_at string", "record")
-    is_object = F.col("record").isNotNull()
-    added = F.struct(*_IDS, F.when(~is_object, F.nvl("body", F.lit(""))).alias("broken_upload"))
-    added_json = F.to_json(added, _WRITE_OPTIONS)
-    extended = F.concat(F.regexp_replace("body", r"\}\s*\z", ","), F.substr(added_json, F.lit(2)))
-    entry = F.when(is_object & F.col("body").contains(":"), extended).otherwise(added_json)
-    entries = checked.withColumn("entry", entry)
-    _write_arrays(entries, _file_counts(uploads, "body"), "file_id", root, "append")
-
-
-def _file_counts(rows: DataFrame, text: str) -> DataFrame:
-    """The number of files that each run needs, for rows in which only `text` can be long."""
-    by_records = F.count("*") / RECORDS_PER_FILE
-    by_bytes = F.sum(F.octet_length(text)) / BYTES_PER_FILE
-    return rows.groupBy(*RUN).agg(F.ceil(F.greatest(by_records, by_bytes)).alias("file_count"))
-
-
-def _write_arrays(
-    entries: DataFrame, sizes: DataFrame, id_column: str, root: str, mode: str
-) -> None:
-    """Spread each run's entries over its `_file_counts` by a unique id, one array per file."""
-    file_number = F.pmod(F.xxhash64(id_column), F.col("file_count")).alias("file_number")
-    array = F.concat(F.lit("["), F.concat_ws(",", F.collect_list("entry")), F.lit("]"))
-    # One short row per run hour: at most 8,784 a year, however many stations there are.
-    sized = entries.join(F.broadcast(sizes), list(RUN))
-    files = sized.groupBy(*RUN, file_number).agg(array.alias("document"))
-    writer = files.drop("file_number").write.mode(mode).partitionBy(*RUN)
-    writer.options(maxRecordsPerFile=1, partitionOverwriteMode="dynamic").text(root)
-
-
-def _file_records(entries: DataFrame) -> DataFrame:
-    """A record that names neither its upload nor its station is known by its run and file name."""
-    path = F.col("_metadata.file_path")
-    day, hour, file_name = (_path_step(path, place) for place in (3, 2, 1))
-    day, hour = F.substring_index(day, "=", -1), F.substring_index(hour, "=", -1)
-    ids = {name: F.col(name).try_cast("bigint") for name in _IDS}
-    by_name = F.when(ids["station_id"].isNull(), F.xxhash64(day, hour, file_name))
-    stamp = F.col("ingested_at").try_cast("timestamp")
-    located = entries.withColumns(
-        {
-            **ids,
-            "file_id": F.coalesce(ids["file_id"], by_name),
-            "file": path,
-            "run_date": day,
-            "run_hour": hour,
-            "landed_at": F.coalesce(stamp, "_metadata.file_modification_time"),
-            "readable": F.coalesce("broken_upload", "broken_file").isNull(),
-        }
-    )
-    return located.select(*_record_columns(_NUMBERS), "file")
-
-
-def _path_step(path: Column, from_end: int) -> Column:
-    return F.substring_index(F.substring_index(path, "/", -from_end), "/", 1)
-
-
-def _record_columns(numbers: Sequence[str]) -> list[Column | str]:
-    values = (decimal_number(F.col(name)).alias(name) for name in numbers)
-    return [*_IDS, *RUN, "landed_at", "readable", "observed_at", *values]
+
+def _write_lines(rows: DataFrame, root: str, subfolder: str) -> None:
+    """Rebalancing gives a small run one file and splits a hot one over many tasks."""
+    column, value = subfolder.split("=")
+    writer = rows.hint("rebalance", *RUN).withColumn(column, F.lit(value)).write.mode("append")
+    writer = writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **_WRITE_OPTIONS)
+    writer.partitionBy(*RUN, column).json(root)
+
+
+def _read_lines(spark: SparkSession, folders: Collection[str], schema: str) -> DataFrame:
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.json(sorted(folders)).withColumn("file", file_uri())
+
+
+def _landed_records(lines: DataFrame) -> DataFrame:
+    """A landed record is known by its contents, so its successor is another record."""
+    facts = {
+        "file_id": F.xxhash64("fetch_id", "ingested_at", "city_id", *MEASURES),
+        "readable": F.col("fetch_id").isNotNull(),
+    }
+    return with_run(lines).withColumns(facts).withColumnRenamed("ingested_at", "landed_at")
+
+
+def _packed_uploads(lines: DataFrame) -> DataFrame:
+    return parse_uploads(with_run(lines))
+
+
+def _collected_uploads(files: DataFrame) -> DataFrame:
+    """A collector's file may name its ids and upload time. Else its own name and time stand in."""
+    records = _parsed(with_run(files), [*_IDS, "ingested_at", "observed_at"], _NUMBERS)
+    facts = {name: F.col(name).try_cast("bigint") for name in _IDS}
+    by_name = F.xxhash64(*RUN, F.regexp_replace("file", _IN_RUN_FOLDER, ""))
+    facts["file_id"] = F.coalesce(facts["file_id"], by_name)
+    facts["landed_at"] = F.coalesce(F.col("ingested_at").try_cast("timestamp"), "modified_at")
+    return records.withColumns(facts).drop("ingested_at", "modified_at")
+
+
+def _parsed(uploads: DataFrame, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """Numbers are declared as text: the same key is 12, 12.5, "12" or "n/a" from file to file."""
+    record = F.col("record")
+    fields = {
+        "readable": record.isNotNull(),
+        **{name: record[name] for name in texts},
+        **{name: decimal_number(record[name]) for name in numbers},
+        "fetch_id": F.lit(None).cast("bigint"),
+        "replaces": F.lit(None).cast("array<string>"),
+    }
+    parsed = with_json_object(uploads, "body", typed([*texts, *numbers], "string"), "record")
+    return parsed.withColumns(fields).drop("body", "record")
 
 
 def _named_folders(spark: SparkSession, parent: str, pattern: str) -> list[tuple[str, str]]:

@@ -5,13 +5,19 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hazeline import storage
+from hazeline.descriptions import describe
+from hazeline.sources.parquet_table import ParquetTable
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Three namespaces, ``<name>_raw``, ``<name>_staging`` and ``<name>_marts``, below `root`."""
+    """Three namespaces, ``<name>_raw``, ``<name>_staging`` and ``<name>_marts``, below `root`.
+
+    Relations and columns are published with their `descriptions`.
+    """
 
     spark: SparkSession
     root: str
@@ -42,12 +48,7 @@ class Warehouse:
         """
         if not storage.exists(self.spark, path):
             raise FileNotFoundError(f"the source of {table} does not exist: {path}")
-        name = self._in_namespace("raw", table)
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        self._unregister(name)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} {self._location(path)}"
-        )
+        name = self._register("raw", table, path, StructType.fromDDL(schema), partition_by)
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
@@ -59,19 +60,42 @@ class Warehouse:
     def publish_view(self, view: str, select: str) -> DataFrame:
         """Create or replace a view of the staging layer."""
         name = self._in_namespace("staging", view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+        columns = (f"`{c}` {_comment(view, c)}" for c in self.spark.sql(select).columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} ({', '.join(columns)}) {_comment(view)} AS {select}"
+        )
         return self.spark.table(name)
 
     def replace_mart(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table of the marts layer, and return it as stored."""
-        name = self._in_namespace("marts", table)
-        rows.write.saveAsTable(name, "parquet", mode="overwrite", path=self._mart_path(table))
-        return self.spark.table(name)
+        """Create or replace a table of the marts layer, and return it as stored.
+
+        The published table stays as it is until the new one is complete.
+        """
+        path = self._mart_path(table)
+        ParquetTable(self.spark, path, rows.schema.toDDL()).rewrite(rows)
+        return self.spark.table(self._register("marts", table, path, rows.schema))
 
     def read_mart(self, table: str) -> DataFrame:
         """A mart from its files, which outlive a session that has no lasting catalog."""
         return self.spark.read.parquet(self._mart_path(table))
 
+    def _register(
+        self, layer: str, table: str, path: str, schema: StructType, partition_by: str | None = None
+    ) -> str:
+        name = self._in_namespace(layer, table)
+        columns = (f"`{c.name}` {c.dataType.simpleString()} {_comment(table, c.name)}" for c in schema)
+        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        self._unregister(name)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet {partitioning} "
+            f"{_comment(table)} {self._location(path)}"
+        )
+        # A column that Spark finds as partition folders loses its comment on the way.
+        for column in self.spark.table(name).schema:
+            if "comment" not in column.metadata and (comment := _comment(table, column.name)):
+                self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{column.name}` {comment}")
+        return name
+
     def _unregister(self, name: str) -> None:
         """Forget an external table. Dropping a managed one would delete its files."""
         if self.spark.catalog.tableExists(name):
@@ -88,5 +112,14 @@ class Warehouse:
         return self.full_name(layer, table)
 
     def _location(self, path: str) -> str:
-        escaped = re.sub(r"(['\\])", r"\\\1", storage.qualified(self.spark, path))
-        return f"LOCATION '{escaped}'"
+        return f"LOCATION {_quoted(storage.qualified(self.spark, path))}"
+
+
+def _comment(relation: str, column: str | None = None) -> str:
+    description = describe(relation, column)
+    return f"COMMENT {_quoted(description)}" if description else ""
+
+
+def _quoted(text: str) -> str:
+    escaped = re.sub(r"(['\\])", r"\\\1", text)
+    return f"'{escaped}'"

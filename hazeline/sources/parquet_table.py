@@ -4,25 +4,30 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline import storage
 from hazeline.frames import cached, literal_frame
 from hazeline.operators.keyed import is_among, not_matching, probably_matching
+from hazeline.sources.folder_swap import FolderSwap
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet readers skip names that start with an underscore.
+_NOTES_FOLDER = "_notes"
+_NOTES = f"{_NOTES_FOLDER}/notes.json"
+
+# A partition's value as text, or None for the partition of nulls.
+Partition = str | None
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder with a declared schema, optionally partitioned by one date or integer.
 
-    Spark's overwrite removes old files before the new ones are in place. A write that depends on
-    stored rows is therefore first completed in ``<path>.staged`` and then copied over the table.
-    If the job stops during the copy, the next writer repeats it before doing anything else, so
-    the write takes effect wholly or not at all. A table may have one writer at a time.
+    A write that replaces stored rows goes through a `FolderSwap`. It may carry *notes*, such as
+    how far a job has read, which change together with the rows. One writer at a time.
     """
 
     spark: SparkSession
@@ -32,10 +37,19 @@ class ParquetTable:
 
     def read(self, *, required: bool = False) -> DataFrame:
         """The stored rows. A table that was never written has none, or fails if `required`."""
-        if not required and not storage.exists(self.spark, self.path):
+        if not required and not self.exists():
             return literal_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self._fields.names)
 
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. The others are neither listed nor opened."""
+        present = self.partitions() & set(partitions)
+        if not present:
+            return literal_frame(self.spark, [], self.schema)
+        folders = [f"{self.path}/{self.folder(partition)}" for partition in present]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.where(self._is_among(self.partition_by, present)).select(*self._fields.names)
+
     def read_for_update(self, *, all_columns: bool = False) -> DataFrame:
         """The stored rows, for a job that is about to change them.
 
@@ -47,25 +61,52 @@ class ParquetTable:
             return self.spark.read.option("mergeSchema", True).parquet(self.path)
         return stored
 
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.path)
+
+    def partitions(self) -> set[Partition]:
+        names = (name.partition("=") for name in storage.subfolders(self.spark, self.path))
+        values = (value for column, _, value in names if column == self.partition_by)
+        return {None if value == _NULL_PARTITION else value for value in values}
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        return _distinct_texts(rows, [self.partition_by])[self.partition_by]
+
+    def folder(self, partition: Partition) -> str:
+        return f"{self.partition_by}={partition or _NULL_PARTITION}"
+
+    def notes(self) -> dict:
+        """What the last write with notes left. A writer has to `recover` before it trusts them."""
+        return storage.read_json(self.spark, f"{self.path}/{_NOTES}") or {}
+
+    def recover(self) -> None:
+        """Finish a write that an earlier run committed but did not put in place."""
+        self._swap.recover()
+
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._writer(rows).mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace a derived table directly. If the job fails, it has to be run again."""
-        self.recover()
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+    def rewrite(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Replace the whole table, which stays as it is until all new rows are written."""
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace an unpartitioned table, which stays as it is until all new rows are computed."""
-        self.recover()
-        if not storage.exists(self.spark, self.path):
-            self.append(rows)
-            return
-        stage = storage.OwnFolder(self.spark, self._staging_root)
-        rows.write.parquet(f"{stage.path}/rows")
-        self._commit(stage, rows.schema)
+        def write(new: str) -> list[str]:
+            self._stage(new, rows, notes)
+            return [""]
+
+        self._swap.replace(write)
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], notes: dict | None = None
+    ) -> None:
+        """Make the rows the whole contents of the partitions, in which they must all lie."""
+
+        def write(new: str) -> list[str]:
+            self._stage(new, rows if partitions else None, notes)
+            return [*map(self.folder, partitions), *([_NOTES_FOLDER] if notes else [])]
+
+        if partitions or notes:
+            self._swap.replace(write)
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], narrow_by: Sequence[str] = ()
@@ -76,76 +117,44 @@ class ParquetTable:
         them only for the rows' values of `narrow_by`: key columns with few distinct values.
         """
         self.recover()
-        if not storage.exists(self.spark, self.path):
+        if not self.exists():
             self.append(rows)
             return
         declared = {name: F.col(name).cast(self._fields[name].dataType) for name in key}
         with cached(rows.withColumns(declared)) as rows:
-            stored = self.read()
-            for column, values in _distinct_texts(rows, [self.partition_by, *narrow_by]).items():
+            found = _distinct_texts(rows, [self.partition_by, *narrow_by])
+            stored = self.read_partitions(found.pop(self.partition_by))
+            for column, values in found.items():
                 stored = stored.where(self._is_among(column, values))
             # Few rows are known as a rule. Once Spark sees that, it need not shuffle the new ones.
             with cached(probably_matching(stored.select(*key), rows, key)) as known:
                 self.append(not_matching(rows, known, key) if known.count() else rows)
 
     def upsert(
-        self, changes: DataFrame, key: Sequence[str], superseded: DataFrame | None = None
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        superseded: DataFrame | None = None,
+        notes: dict | None = None,
     ) -> None:
         """Store the changes in place of all rows with their keys; other partitions stay untouched.
 
         By default the key must determine the partition. Where it does not, or where rows go away
-        without a successor under their key, `superseded` holds all the stored rows to remove.
+        without a successor under their key, `superseded` holds all the stored rows to remove. Both
+        inputs are read twice, so cache those that are costly.
         """
-        stored = self.read_for_update()
-        stage = storage.OwnFolder(self.spark, self._staging_root)
-        filled = self._stage_rows(stage, changes)
-        if superseded is None:
-            touched, outdated = filled, self._staged(stage, changes.schema)
-        else:
-            touched = filled | _distinct_texts(superseded, [self.partition_by])[self.partition_by]
-            outdated = superseded.select(*key).distinct()
-        if set(map(self._folder, touched)) & set(storage.subfolders(self.spark, self.path)):
-            nearby = stored.where(self._is_among(self.partition_by, touched))
-            filled = filled | self._stage_rows(stage, not_matching(nearby, outdated, key))
-        for value in touched - filled:
-            storage.make_folder(self.spark, f"{stage.path}/emptied/{self._folder(value)}")
-        self._commit(stage, changes.schema)
-
-    def recover(self) -> None:
-        """Finish a write that an earlier run completed in the staging folder but not in the table.
-
-        That run's folder is marked as recovered and left for an operator to clear.
-        """
-        for name in storage.subfolders(self.spark, self._staging_root):
-            stage = f"{self._staging_root}/{name}"
-            marks = storage.subfolders(self.spark, stage)
-            if "ready" in marks and "recovered" not in marks:
-                self._publish(stage, self.spark.read.parquet(f"{stage}/rows"))
-                storage.make_folder(self.spark, f"{stage}/recovered")
-
-    def _stage_rows(self, stage: storage.OwnFolder, rows: DataFrame) -> set[str | None]:
-        """Add rows to a stage, and name the partitions that they belong to."""
-        seen = Observation()
-        partition = F.nvl(F.col(self.partition_by).cast("string"), F.lit(""))
-        observed = rows.observe(seen, F.collect_set(partition).alias("partitions"))
-        observed.write.mode("append").parquet(f"{stage.path}/rows")
-        return {text or None for text in seen.get["partitions"]}
-
-    def _staged(self, stage: storage.OwnFolder, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{stage.path}/rows")
-
-    def _commit(self, stage: storage.OwnFolder, schema: StructType) -> None:
-        storage.make_folder(self.spark, f"{stage.path}/ready")
-        self._publish(stage.path, self._staged(stage, schema))
-        stage.remove(first="ready")
-
-    def _publish(self, stage: str, staged: DataFrame) -> None:
-        writer = self._writer(staged).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        # A dynamic overwrite does not reach a partition that has lost all its rows.
-        for folder in storage.subfolders(self.spark, f"{stage}/emptied"):
-            nothing = staged.drop(self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self.recover()
+        outdated = changes if superseded is None else superseded
+        places = changes.select(self.partition_by).union(outdated.select(self.partition_by))
+        touched = self.partitions_of(places)
+        kept = not_matching(self.read_partitions(touched), outdated.select(*key).distinct(), key)
+        self.replace_partitions(kept.unionByName(changes, allowMissingColumns=True), touched, notes)
+
+    def _stage(self, folder: str, rows: DataFrame | None, notes: dict | None) -> None:
+        if rows is not None:
+            self._writer(rows).parquet(folder)
+        if notes:
+            storage.write_json(self.spark, f"{folder}/{_NOTES}", notes)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and splits a hot one over many tasks."""
@@ -153,11 +162,8 @@ class ParquetTable:
             return rows.write
         return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
-    def _folder(self, partition: str | None) -> str:
-        return f"{self.partition_by}={partition or _NULL_PARTITION}"
-
     def _is_among(self, column: str, texts: Collection[str | None]) -> Column:
-        column_type = self._fields[column].dataType
+        column_type = self._fields[column].dataType.simpleString()
         values = [None if text is None else F.lit(text).cast(column_type) for text in texts]
         return is_among(F.col(column), values)
 
@@ -166,8 +172,8 @@ class ParquetTable:
         return StructType.fromDDL(self.schema)
 
     @property
-    def _staging_root(self) -> str:
-        return f"{self.path.rstrip('/')}.staged"
+    def _swap(self) -> FolderSwap:
+        return FolderSwap(self.spark, self.path)
 
 
 def _distinct_texts(rows: DataFrame, columns: Sequence[str]) -> dict[str, set[str | None]]:

@@ -1,22 +1,107 @@
 """The two silver tables."""
 
+from collections.abc import Collection, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.schemas import HISTORICAL_SILVER, HOURLY_SILVER, MEASURES
-from hazeline.sources.parquet_table import ParquetTable
+from hazeline import storage
+from hazeline.errors import UnfinishedWrite
+from hazeline.functions.times import WALL_TIME, day_text, is_on_days
+from hazeline.schemas import HISTORICAL_SILVER, HOURLY_SILVER, MEASURES, RUN
+from hazeline.sources.parquet_table import ParquetTable, Partition
 
 READING_COLUMNS = ("city_id", "station_id", "timestamp", *MEASURES, "hour", "date")
+# Which bronze record a row came from. Only a landed record has a ``fetch_id``.
+ORIGIN = (*RUN, "file_id", "fetch_id")
+# What tells one bronze record from another once it is in silver.
+RECORD_KEY = (*RUN, "file_id", "station_id", "timestamp")
 
-# Which bronze record a row came from, and what the merge that wrote it did. Files written by
+# The origin, what a merge did with the row, and the revision that last wrote it. Files written by
 # other loaders lack these columns and read them as null.
-_LINEAGE = "run_date string, run_hour string, file_id bigint, action string"
+_LINEAGE = (
+    "run_date string, run_hour string, file_id bigint, fetch_id bigint, action string, "
+    "revision bigint"
+)
+_MERGED = "run_date string, run_hour string, file_id bigint, station_id bigint, timestamp string"
+_FILING = "_filing.json"
 
 
-def hourly_silver(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, f"{HOURLY_SILVER}, {_LINEAGE}", partition_by="date")
+class Revisions(NamedTuple):
+    """How often stored rows were rewritten, and per local day the last revision that changed it."""
+
+    latest: int
+    days: dict[str, int]
+
+
+class HourlySilver(ParquetTable):
+    """Hourly silver, which tells its readers what was rewritten and where a day's rows lie."""
+
+    def revisions(self) -> Revisions:
+        if self._swap.unfinished():
+            raise UnfinishedWrite(f"a write to {self.path} is unfinished; run its job again")
+        notes = self.notes()
+        return Revisions(notes.get("latest", 0), notes.get("days", {}))
+
+    def revise(self, changes: DataFrame, key: Sequence[str], superseded: DataFrame) -> None:
+        """Store the changes in place of the `superseded` rows, as a new revision."""
+        times = changes.select("timestamp").union(superseded.select("timestamp"))
+        days = [day for (day,) in times.select(_valid_day()).distinct().collect()]
+        if days:
+            before = self.revisions()
+            latest = before.latest + 1
+            revised = before.days | {day: latest for day in days if day}
+            self.upsert(changes, key, superseded, Revisions(latest, revised)._asdict())
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], notes: dict | None = None
+    ) -> None:
+        """Rewritten rows name their revision, so that a stream cannot take them for new ones."""
+        revision = F.lit(notes["latest"] if notes else None).cast("bigint")
+        super().replace_partitions(rows.withColumn("revision", revision), partitions, notes)
+
+    def merged_records(self) -> ParquetTable:
+        """The bronze records that merges have dealt with, even if they have no row any more."""
+        return ParquetTable(self.spark, f"{self.path.rstrip('/')}.merged", _MERGED, "run_date")
+
+    def rows_of_days(self, days: Collection[str]) -> DataFrame:
+        """The rows whose timestamp starts with one of some ISO days, wherever they are filed.
+
+        Other loaders may have filed a row under another date than its timestamp's, or under none.
+        So a partition is passed over only if `survey` has seen it, as it is now, without such rows.
+        """
+        partitions, wanted = self.partitions(), set(days)
+        if not partitions:
+            return self.read().where(is_on_days("timestamp", wanted))
+        strays = {folder: days for folder, (_, days) in self._surveyed().items()}
+        holding = [p for p in partitions if wanted & {p, *strays.get(self.folder(p), wanted)}]
+        return self.read_partitions(holding).where(is_on_days("timestamp", wanted))
+
+    def survey(self) -> None:
+        """Note the days of misfiled rows, for the partitions that changed since the last survey."""
+        versions, surveyed = storage.folder_versions(self.spark, self.path), self._surveyed()
+        changed = [each for each in self.partitions() if self.folder(each) not in surveyed]
+        if not changed:
+            return
+        surveyed |= {folder: (versions[folder], []) for folder in map(self.folder, changed)}
+        filed = F.col("date").cast("string")
+        misfiled = self.read_partitions(changed).where(~filed.eqNullSafe(day_text("timestamp")))
+        strays = misfiled.select(filed, _valid_day()).dropna(subset="day").distinct()
+        for partition, day in strays.collect():
+            surveyed[self.folder(partition)][1].append(day)
+        storage.write_json(self.spark, f"{self.path}/{_FILING}", surveyed)
+
+    def _surveyed(self) -> dict[str, tuple[str, list[str]]]:
+        """The version and the stray days of each partition folder that is as it was surveyed."""
+        noted = storage.read_json(self.spark, f"{self.path}/{_FILING}") or {}
+        versions = storage.folder_versions(self.spark, self.path)
+        return {folder: note for folder, note in noted.items() if versions.get(folder) == note[0]}
+
+
+def hourly_silver(spark: SparkSession, path: str) -> HourlySilver:
+    return HourlySilver(spark, path, f"{HOURLY_SILVER}, {_LINEAGE}", partition_by="date")
 
 
 def historical_silver(spark: SparkSession, path: str) -> ParquetTable:
@@ -27,3 +112,12 @@ def stamped(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Set ``ingested_at`` to the given load time, by default that of the write."""
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
     return rows.withColumn("ingested_at", stamp)
+
+
+def days_of(readings: DataFrame) -> list[str]:
+    """The ISO days of readings with a valid timestamp. The calendar bounds their number."""
+    return [day for (day,) in readings.select(day_text("timestamp")).distinct().collect()]
+
+
+def _valid_day() -> Column:
+    return F.when(WALL_TIME.matches("timestamp"), day_text("timestamp")).alias("day")

@@ -1,8 +1,10 @@
 """Folder listings, marker files and scratch space on the cluster's shared file system."""
 
+import json
 import re
 import tempfile
 import uuid
+from contextlib import closing, suppress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a single file; zero for a folder or a pattern."""
-    files, location = _locate(spark, path)
-    return files.getFileStatus(location).getLen() if files.isFile(location) else 0
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path. A catalog would resolve a relative one against its own folder."""
     files, location = _locate(spark, path)
@@ -35,11 +31,47 @@ def overlap(spark: SparkSession, path: str, other: str) -> bool:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly inside a folder; none if it does not exist."""
+    return sorted(entry.getPath().getName() for entry in _folder_entries(spark, path))
+
+
+def folder_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each of the `subfolders`, a text that changes when a file is put into it or taken out."""
+    files, _ = _locate(spark, path)
+
+    def version(entry: JavaObject) -> str:
+        # Object stores keep no time for a folder.
+        return str(entry.getModificationTime() or files.getContentSummary(entry.getPath()))
+
+    return {entry.getPath().getName(): version(entry) for entry in _folder_entries(spark, path)}
+
+
+def read_json(spark: SparkSession, path: str) -> dict | list | None:
+    """A small JSON file's value; None if the file is absent or its write was cut off."""
     files, location = _locate(spark, path)
     if not files.exists(location):
-        return []
-    entries = files.listStatus(location)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return None
+    with closing(files.open(location)) as stream, suppress(json.JSONDecodeError):
+        return json.loads(stream.readAllBytes())
+    return None
+
+
+def write_json(spark: SparkSession, path: str, value: dict | list) -> None:
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder, if there is one. Object stores can stop halfway; this finishes such a move."""
+    files, old = _locate(spark, source)
+    if not files.exists(old):
+        return
+    _, new = _locate(spark, target)
+    if files.isDirectory(new):
+        for name in [entry.getPath().getName() for entry in files.listStatus(old)]:
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif not files.exists(new) and not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -91,6 +123,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _folder_entries(spark: SparkSession, path: str) -> list[JavaObject]:
+    files, location = _locate(spark, path)
+    entries = files.listStatus(location) if files.exists(location) else ()
+    return [entry for entry in entries if entry.isDirectory()]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,116 +1,146 @@
-"""Live aggregates: Spark keeps one row of state per result row, and changed rows are upserted.
-
-Each change carries the row's whole new value, so a repeated batch changes nothing.
-"""
+"""Live aggregates. Each row keeps the totals behind its means, so that later batches add to it."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.aqi import PARTICULATE_LIMITS, aqi_category
 from hazeline.functions.numbers import non_negative, rounded, settled
-from hazeline.functions.times import week_start
+from hazeline.operators.keyed import pick_per_key
 from hazeline.plans.warehouse import staging
 from hazeline.plans.warehouse.marts import AQI_DECIMALS, by_local_day
 from hazeline.schemas import CITY_DAY, INDEXES
 from hazeline.sources.parquet_table import ParquetTable
-from hazeline.streaming.runner import Target, replay_silver
-
-_STATION_SHARDS = 8
+from hazeline.streaming.runner import REPLAY_SLICES, Target, merging_into, replay_silver
 
 
 def daily_aqi_table(spark: SparkSession, path: str) -> ParquetTable:
     schema = (
         "city_id bigint, observed_at date, readings bigint, us_aqi double, european_aqi double, "
-        "aqi_category string, week date"
+        f"aqi_category string, {_totals_schema(INDEXES)}"
     )
-    return ParquetTable(spark, path, schema, partition_by="week")
+    return ParquetTable(spark, path, schema, partition_by="observed_at")
 
 
 def start_daily_aqi(silver_rows: DataFrame, target: Target) -> StreamingQuery:
     """Keep each city's daily mean indexes and category current."""
-    days = (
-        by_local_day(staging.HOURLY.apply(silver_rows))
-        .groupBy(*CITY_DAY)
-        .agg(
-            F.count("*").alias("readings"),
-            *(rounded(F.avg(index), AQI_DECIMALS).alias(index) for index in INDEXES),
-        )
-        .withColumn("aqi_category", aqi_category(F.col("us_aqi")))
-        .withColumn("week", week_start(F.col("observed_at")))
-    )
+
+    def summed(parts: DataFrame) -> DataFrame:
+        days = parts.groupBy(*CITY_DAY).agg(*_summed_totals(INDEXES))
+        days = days.withColumns({index: rounded(_mean(index), AQI_DECIMALS) for index in INDEXES})
+        return days.withColumn("aqi_category", aqi_category(F.col("us_aqi")))
+
+    readings = by_local_day(staging.HOURLY.apply(silver_rows))
+    parts = readings.withColumns(_own_totals({index: F.col(index) for index in INDEXES}))
     table = daily_aqi_table(silver_rows.sparkSession, target.table_path)
-    return target.start(days, lambda changes, _: table.upsert(changes, CITY_DAY), "update")
+    return target.start(parts.select(*CITY_DAY, *_totals(INDEXES)), merging_into(table, summed))
 
 
 def particulates_table(spark: SparkSession, path: str) -> ParquetTable:
     schema = (
         "city_id bigint, window_start timestamp_ntz, readings bigint, mean_pm2_5 double, "
-        "mean_pm10 double, over_threshold boolean, week date"
+        f"mean_pm10 double, over_threshold boolean, {_totals_schema(PARTICULATE_LIMITS)}, day date"
     )
-    return ParquetTable(spark, path, schema, partition_by="week")
+    return ParquetTable(spark, path, schema, partition_by="day")
 
 
 def start_particulates(silver_rows: DataFrame, target: Target) -> StreamingQuery:
     """Watch each city's 24-hour particulate means, taken every six hours, against their limits."""
-    window = F.window("observed_at", "24 hours", "6 hours")
-    means = (F.avg(non_negative(F.col(name))).alias(f"mean_{name}") for name in PARTICULATE_LIMITS)
-    over = (settled(F.col(f"mean_{name}")) > limit for name, limit in PARTICULATE_LIMITS.items())
-    windows = (
-        staging.HOURLY.apply(silver_rows)
-        .groupBy("city_id", window["start"].alias("window_start"))
-        .agg(F.count("*").alias("readings"), *means)
-        .withColumn("over_threshold", F.coalesce(reduce(or_, over), F.lit(False)))
-        .withColumn("week", week_start(F.col("window_start").cast("date")))
-    )
+    limits = PARTICULATE_LIMITS
+
+    def summed(parts: DataFrame) -> DataFrame:
+        over = (settled(_mean(name)) > limit for name, limit in limits.items())
+        return (
+            parts.groupBy("city_id", "window_start")
+            .agg(*_summed_totals(limits))
+            .withColumns({f"mean_{name}": _mean(name) for name in limits})
+            .withColumn("over_threshold", F.coalesce(reduce(or_, over), F.lit(False)))
+            .withColumn("day", F.col("window_start").cast("date"))
+        )
+
+    start = F.window("observed_at", "24 hours", "6 hours")["start"].alias("window_start")
+    readings = staging.HOURLY.apply(silver_rows)
+    parts = readings.withColumns(_own_totals({name: non_negative(F.col(name)) for name in limits}))
     table = particulates_table(silver_rows.sparkSession, target.table_path)
-    key = ("city_id", "window_start")
-    return target.start(windows, lambda changes, _: table.upsert(changes, key), "update")
+    return target.start(parts.select("city_id", start, *_totals(limits)), merging_into(table, summed))
 
 
 def conditions_table(spark: SparkSession, path: str) -> ParquetTable:
     schema = (
         "station_id bigint, observed_at timestamp_ntz, ingested_at timestamp, us_aqi double, "
-        "pm2_5 double, aqi_category string, shard int"
+        "pm2_5 double, aqi_category string"
     )
-    return ParquetTable(spark, path, schema, partition_by="shard")
+    return ParquetTable(spark, path, schema)
 
 
 def start_conditions(silver_rows: DataFrame, target: Target) -> StreamingQuery:
-    """Keep each station's newest reading with an AQI; an older one that comes late loses."""
-    newest = F.max(F.struct("observed_at", "ingested_at", "us_aqi", "pm2_5"))
-    stations = (
-        staging.HOURLY.apply(silver_rows)
-        .where(F.col("us_aqi").isNotNull())
-        .groupBy("station_id")
-        .agg(newest.alias("newest"))
-        .select("station_id", "newest.*")
-        .withColumn("aqi_category", aqi_category(F.col("us_aqi")))
-        .withColumn("shard", F.pmod(F.xxhash64("station_id"), F.lit(_STATION_SHARDS)).cast("int"))
-    )
+    """Keep each station's newest reading with an AQI; an older one that comes late loses.
+
+    The table is no larger than one hour's readings, and such a batch changes nearly all of it. So
+    it is not partitioned, and is written once per batch by as many tasks as its size calls for.
+    """
+    order = ("observed_at", "ingested_at", "us_aqi", "pm2_5")
     table = conditions_table(silver_rows.sparkSession, target.table_path)
-    key = ("station_id",)
-    return target.start(stations, lambda changes, _: table.upsert(changes, key), "update")
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        offers = table.read_for_update().select(*batch.columns).unionByName(batch)
+        newest = pick_per_key(offers, ["station_id"], order)
+        table.rewrite(newest.withColumn("aqi_category", aqi_category(F.col("us_aqi"))))
+
+    readings = staging.HOURLY.apply(silver_rows).where(F.col("us_aqi").isNotNull())
+    return target.start(readings.select("station_id", *order), upsert)
+
+
+def _totals(names: Iterable[str]) -> list[str]:
+    return ["readings", *(f"{name}_{total}" for name in names for total in ("sum", "count"))]
+
+
+def _totals_schema(names: Iterable[str]) -> str:
+    return ", ".join(f"{name}_sum double, {name}_count bigint" for name in names)
+
+
+def _own_totals(values: dict[str, Column]) -> dict[str, Column]:
+    """The totals of a single reading."""
+    return {
+        "readings": F.lit(1),
+        **{f"{name}_sum": value for name, value in values.items()},
+        **{f"{name}_count": value.isNotNull().cast("int") for name, value in values.items()},
+    }
+
+
+def _summed_totals(names: Iterable[str]) -> list[Column]:
+    return [F.sum(total).alias(total) for total in _totals(names)]
+
+
+def _mean(name: str) -> Column:
+    return F.try_divide(f"{name}_sum", f"{name}_count")
 
 
-def stream_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_aqi(spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
     """The live table of daily AQI per city, after all readings have arrived."""
-    path = replay_silver(spark, data_dir, ("city_id", "timestamp", *INDEXES), start_daily_aqi)
-    return daily_aqi_table(spark, path).read().drop("week")
+    columns = ("city_id", "timestamp", *INDEXES)
+    days = daily_aqi_table(spark, replay_silver(spark, data_dir, columns, start_daily_aqi, slices))
+    return days.read().select(*CITY_DAY, "readings", *INDEXES, "aqi_category")
 
 
-def stream_sliding_particulates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_particulates(
+    spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES
+) -> DataFrame:
     """The live table of sliding particulate means, after all readings have arrived."""
     columns = ("city_id", "timestamp", *PARTICULATE_LIMITS)
-    path = replay_silver(spark, data_dir, columns, start_particulates)
-    return particulates_table(spark, path).read().drop("week")
+    path = replay_silver(spark, data_dir, columns, start_particulates, slices)
+    shown = "city_id", "window_start", "readings", "mean_pm2_5", "mean_pm10", "over_threshold"
+    return particulates_table(spark, path).read().select(*shown)
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_conditions(
+    spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES
+) -> DataFrame:
     """The live table of current conditions per station, after all readings have arrived."""
     columns = ("station_id", "timestamp", "ingested_at", "us_aqi", "pm2_5")
-    path = replay_silver(spark, data_dir, columns, start_conditions)
-    return conditions_table(spark, path).read().drop("shard")
+    path = replay_silver(spark, data_dir, columns, start_conditions, slices)
+    return conditions_table(spark, path).read()

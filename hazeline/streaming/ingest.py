@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.frames import cached
-from hazeline.plans.ingest.hourly import append_readings, as_readings
+from hazeline.plans.ingest.hourly import as_readings, load_readings
 from hazeline.plans.warehouse import staging
 from hazeline.schemas import MEASURES, RUN, typed
-from hazeline.sources import bronze
+from hazeline.sources import arrivals, bronze
 from hazeline.sources.dataset import read_table
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import READING_COLUMNS, hourly_silver
 from hazeline.storage import scratch_folder
-from hazeline.streaming.runner import Target, arrival_slices, replay_silver
+from hazeline.streaming.runner import REPLAY_SLICES, Target, arrival_slices, replay_silver
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +26,53 @@ _REFUSAL_COLUMNS = ("file", "file_id", "station_id", *RUN, "reason")
 _DISTINCT_COLUMNS = ("city_id", "station_id", "observed_at", *MEASURES)
 
 
-def start_ingest(records: DataFrame, target: Target, refused_path: str) -> StreamingQuery:
-    """Append a stream of bronze records to hourly silver, each exactly once.
+def start_ingest(
+    spark: SparkSession,
+    feed: str,
+    target: Target,
+    refused_path: str,
+    default_ids: dict[str, int] | None = None,
+) -> StreamingQuery:
+    """Append the records of the bronze files that a feed announces to silver, each exactly once.
 
     An upload that is unreadable or has no AQI is listed under `refused_path` instead.
     """
-    silver = hourly_silver(records.sparkSession, target.table_path)
+    silver = hourly_silver(spark, target.table_path)
     reason = F.when(~F.col("readable"), "unreadable").when(F.col("us_aqi").isNull(), "aqi_null")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def write(announced: DataFrame, batch_id: int) -> None:
+        # Any scan of these files brings their names to the driver too.
+        files = {file for (file,) in announced.collect()}
+        records = bronze.read_records(spark, set(map(bronze.run_folder_of, files)), only=files)
+        with cached(records.fillna(default_ids or {}).withColumn("reason", reason)) as batch:
             refusals = dict(batch.groupBy("reason").count().collect())
-            if refusals.pop(None, 0):
-                append_readings(silver, as_readings(batch.where(F.col("reason").isNull())))
+            if refusals.pop(None, 0) or (refusals and silver.exists()):
+                load_readings(silver, as_readings(batch.where(F.col("reason").isNull())), batch)
             if refusals:
                 log.warning("uploads refused in batch %d: %s", batch_id, refusals)
                 refused = batch.dropna(subset="reason").select(*_REFUSAL_COLUMNS)
                 refused.write.mode("overwrite").parquet(f"{refused_path}/batch_id={batch_id}")
 
-    return target.start(records.withColumn("reason", reason), write)
+    return target.start(arrivals.stream_announced(spark, feed), write)
+
+
+def follow_bronze(
+    spark: SparkSession,
+    bronze_root: str,
+    target: Target,
+    refused_path: str,
+    default_ids: dict[str, int] | None = None,
+    poll_seconds: float = 60,
+) -> None:
+    """Run `start_ingest` on a feed of its own, and announce new files for as long as it runs."""
+    feed = f"{target.checkpoint}/feed"
+    arrivals.announce_new_files(spark, bronze_root, feed)
+    stream = start_ingest(spark, feed, target, refused_path, default_ids)
+    try:
+        while not stream.awaitTermination(poll_seconds):
+            arrivals.announce_new_files(spark, bronze_root, feed)
+    finally:
+        stream.stop()
 
 
 def distinct_readings_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -69,19 +97,23 @@ def start_dedup(silver_rows: DataFrame, target: Target) -> StreamingQuery:
     )
 
 
-def stream_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_ingest(
+    spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES
+) -> DataFrame:
     """Let the uploads land in order, stream them into silver with restarts, and return silver."""
     root = scratch_folder(spark, "stream")
     target, bronze_root = Target.inside(root), f"{root}/bronze"
-    for uploads in arrival_slices(read_table(spark, data_dir, "bronze_hourly"), "landed_at"):
-        bronze.write_uploads(uploads, bronze_root)
-        records = bronze.stream_records(spark, bronze_root)
-        start_ingest(records, target, f"{root}/refused").awaitTermination()
+    uploads = read_table(spark, data_dir, "bronze_hourly")
+    for arrived in arrival_slices(uploads, "landed_at", slices):
+        bronze.write_uploads(arrived, bronze_root)
+        follow_bronze(spark, bronze_root, target, f"{root}/refused")
     return hourly_silver(spark, target.table_path).read().select("file_id", *READING_COLUMNS)
 
 
-def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reading_dedup(
+    spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES
+) -> DataFrame:
     """The live readings without retried appends, but with their corrections."""
     columns = ("city_id", "station_id", "timestamp", *MEASURES)
-    path = replay_silver(spark, data_dir, columns, start_dedup)
+    path = replay_silver(spark, data_dir, columns, start_dedup, slices)
     return distinct_readings_table(spark, path).read().drop("date")

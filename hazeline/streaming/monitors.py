@@ -6,21 +6,27 @@ readings; here a reading of any age can still extend a spell or join two into on
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.frames import cached
 from hazeline.functions.aqi import UNHEALTHY_ABOVE
-from hazeline.functions.times import seconds_between, week_start
-from hazeline.operators.keyed import join_on, matching
+from hazeline.functions.times import HOURS_PER_DAY, hour_number, seconds_between, utc_hour_number
+from hazeline.operators.keyed import join_on
 from hazeline.operators.order_statistics import nearest_rank, value_counts, values_at_ranks
 from hazeline.operators.spells import fragments, merge_spells, within_gap_until
 from hazeline.plans.quality.freshness import WARN_AFTER_HOURS, freshness_status
 from hazeline.plans.warehouse import staging
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.storage import checkpointed
-from hazeline.streaming.runner import Target, is_applied, replay_silver
+from hazeline.streaming.runner import (
+    REPLAY_SLICES,
+    Target,
+    is_applied,
+    merging_into,
+    replay_silver,
+)
 
 ALERT_GAP_HOURS = 2
 NORM_PERCENTILE = 90
@@ -88,58 +94,67 @@ def start_excess(silver_rows: DataFrame, target: Target, norms: DataFrame) -> St
     key = ("city_id", "observed_on")
     readings = staging.HOURLY.apply(silver_rows).where(F.col("pm2_5") >= 0)
     values = readings.select("city_id", F.col("observed_at").cast("date").alias(key[1]), "pm2_5")
+    merge = merging_into(table, _excess_totals)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(table, batch_id):
-            return
         counted = value_counts(batch, key, "pm2_5").withColumn("month", F.month("observed_on"))
         is_over = (F.col("pm2_5") > F.col("norm_pm2_5")).cast("int")
         judged = counted.join(norms, ["city_id", "month"], "left").withColumns(
             {"readings": F.col("copies"), "readings_over": F.col("copies") * is_over}
         )
-        with cached(_excess_totals(judged)) as added:
-            earlier = matching(table.read(), added, key).select(*added.columns)
-            totals = _excess_totals(earlier.unionByName(added))
-            marks = {"batch_id": F.lit(batch_id).cast("bigint"), "week": week_start(F.col(key[1]))}
-            table.upsert(totals.withColumns(marks), key)
+        merge(judged, batch_id)
 
     return target.start(values, add)
 
 
 def read_excess(spark: SparkSession, path: str) -> DataFrame:
     """The daily counts as of the last batch of `start_excess`."""
-    return _excess_table(spark, path).read().drop("batch_id", "week")
+    return _excess_table(spark, path).read()
 
 
 def _spell_table(spark: SparkSession, path: str, time_type: str) -> ParquetTable:
     schema = (
         f"city_id bigint, first_at {time_type}, last_at {time_type}, events bigint, peak double, "
-        "batch_id bigint, period int"
+        "last_week int"
     )
-    return ParquetTable(spark, path, schema, partition_by="period")
+    return ParquetTable(spark, path, schema, partition_by="last_week")
 
 
 def _extend_spells(table: ParquetTable, gap_hours: int, events: DataFrame, batch_id: int) -> None:
-    """Merge a batch's events into the stored spells that they can reach."""
+    """Merge a batch's events into the stored spells that they can reach.
+
+    Spells are filed by the week in which they end, so those that ended too early are not opened.
+    """
     if is_applied(table, batch_id):
         return
+    hour_of = utc_hour_number if dict(events.dtypes)["at"] == "timestamp" else hour_number
+
+    def week(hour: Column) -> Column:
+        return F.floor(hour / (7 * HOURS_PER_DAY)).cast("int")
+
     with cached(fragments(events, "city_id", gap_hours)) as added:
-        earliest = added.groupBy("city_id").agg(F.min("first_at").alias("earliest"))
-        reachable = within_gap_until(F.col("last_at"), gap_hours) >= F.col("earliest")
-        with cached(join_on(table.read(), earliest, ["city_id"]).where(reachable)) as reopened:
+        first_week = added.agg(week(hour_of(F.min("first_at")) - gap_hours)).first()[0]
+        if first_week is None:
+            return
+        recent = table.read_partitions([own for own in table.partitions() if int(own) >= first_week])
+        spans = added.groupBy("city_id").agg(
+            F.min("first_at").alias("earliest"), F.max("last_at").alias("latest")
+        )
+        ends_late_enough = within_gap_until(F.col("last_at"), gap_hours) >= F.col("earliest")
+        starts_soon_enough = within_gap_until(F.col("latest"), gap_hours) >= F.col("first_at")
+        reachable = join_on(recent, spans, ["city_id"]).where(ends_late_enough & starts_soon_enough)
+        with cached(reachable) as reopened:
             parts = reopened.select(*added.columns).unionByName(added)
-            period = F.year("first_at") * 100 + F.month("first_at")
-            marks = {"batch_id": F.lit(batch_id).cast("bigint"), "period": period}
-            merged = merge_spells(parts, "city_id", gap_hours).withColumns(marks)
-            table.upsert(merged, ("city_id", "first_at"), superseded=reopened)
+            merged = merge_spells(parts, "city_id", gap_hours)
+            with cached(merged.withColumn("last_week", week(hour_of(F.col("last_at"))))) as spells:
+                table.upsert(spells, ("city_id", "first_at"), reopened, {"batch_id": batch_id})
 
 
 def _excess_table(spark: SparkSession, path: str) -> ParquetTable:
     schema = (
-        "city_id bigint, observed_on date, readings bigint, norm_pm2_5 double, "
-        "readings_over bigint, batch_id bigint, week date"
+        "city_id bigint, observed_on date, readings bigint, norm_pm2_5 double, readings_over bigint"
     )
-    return ParquetTable(spark, path, schema, partition_by="week")
+    return ParquetTable(spark, path, schema, partition_by="observed_on")
 
 
 def _excess_totals(parts: DataFrame) -> DataFrame:
@@ -150,21 +165,27 @@ def _excess_totals(parts: DataFrame) -> DataFrame:
     )
 
 
-def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_aqi_alerts(
+    spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES
+) -> DataFrame:
     """The alerts for an AQI above 150, after all readings have arrived."""
-    path = replay_silver(spark, data_dir, ("city_id", "timestamp", "us_aqi"), start_alerts)
+    path = replay_silver(spark, data_dir, ("city_id", "timestamp", "us_aqi"), start_alerts, slices)
     return read_alerts(spark, path)
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_silences(
+    spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES
+) -> DataFrame:
     """Every time a city's feed was silent for more than two hours."""
-    path = replay_silver(spark, data_dir, ("city_id", "ingested_at"), start_feed_monitor)
+    path = replay_silver(spark, data_dir, ("city_id", "ingested_at"), start_feed_monitor, slices)
     return read_silences(spark, path)
 
 
-def stream_seasonal_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_seasonal_excess(
+    spark: SparkSession, data_dir: str, slices: int = REPLAY_SLICES
+) -> DataFrame:
     """How many of each city day's PM2.5 readings lay above the archive's norm for the month."""
     norms = checkpointed(monthly_norms(staging.read_archive_days(spark, data_dir)))
     start = partial(start_excess, norms=norms)
-    path = replay_silver(spark, data_dir, ("city_id", "timestamp", "pm2_5"), start)
+    path = replay_silver(spark, data_dir, ("city_id", "timestamp", "pm2_5"), start, slices)
     return read_excess(spark, path)

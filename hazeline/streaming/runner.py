@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline import storage
+from hazeline.errors import RewrittenSource
+from hazeline.frames import cached
 from hazeline.plans.warehouse import staging
 from hazeline.schemas import HOURLY_SILVER
-from hazeline.sources.arrivals import FILES_PER_BATCH, arriving_files
 from hazeline.sources.dataset import read_table
 from hazeline.sources.parquet_table import ParquetTable
-from hazeline.storage import scratch_folder
+from hazeline.sources.silver import hourly_silver
 
-REPLAY_SLICES = 2
+FILES_PER_BATCH = 10_000
+REPLAY_SLICES = 3
+# By default Spark silently skips a file that was modified a week before the newest one, which a
+# restored file may well have been. Silver's files are few and large, so their names are all kept.
+_OLDEST_FILE = "36500d"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -42,19 +48,53 @@ class Target:
 
 
 def is_applied(table: ParquetTable, batch_id: int) -> bool:
-    """Whether a table whose rows carry their ``batch_id`` has already taken in this batch.
+    """Whether a table whose writes note their ``batch_id`` has already taken in this batch.
 
     Spark repeats the last batch if it stopped before recording it. A table that adds to its own
     totals has to notice that.
     """
-    return not table.read_for_update().where(F.col("batch_id") == batch_id).isEmpty()
+    table.recover()
+    return table.notes().get("batch_id") == batch_id
+
+
+def merging_into(table: ParquetTable, summed: Callable[[DataFrame], DataFrame]) -> BatchWriter:
+    """A writer that sums up each batch, and then sums that with the stored rows of its partitions.
+
+    The table is the stream's only state. A batch opens no other partition, so its cost does not
+    grow with history, and a reading may be as late as it likes.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if is_applied(table, batch_id):
+            return
+        with cached(summed(batch)) as added:
+            touched = table.partitions_of(added)
+            parts = table.read_partitions(touched).select(*added.columns).unionByName(added)
+            table.replace_partitions(summed(parts), touched, {"batch_id": batch_id})
+
+    return write
 
 
 def stream_silver(
-    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, target: Target, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of an append-only folder of hourly silver, in the order in which files arrive."""
-    return arriving_files(spark, HOURLY_SILVER, files_per_batch).parquet(path)
+    """The rows of hourly silver, in the order in which files arrive, for the stream into `target`.
+
+    A stream cannot take back a row that it has counted. So if silver is revised after the stream's
+    first start, the stream fails, and has to start over with a new target.
+    """
+    revision = hourly_silver(spark, path).revisions().latest
+    problem = f"{path} was revised after the stream into {target.table_path} began; start it anew"
+    note = f"{target.checkpoint}/silver.json"
+    began_at = storage.read_json(spark, note)
+    if began_at is None:
+        storage.write_json(spark, note, {"revision": revision})
+    elif began_at["revision"] != revision:
+        raise RewrittenSource(problem)
+    reader = spark.readStream.schema(f"{HOURLY_SILVER}, revision bigint")
+    rows = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_OLDEST_FILE).parquet(path)
+    is_sound = F.when(F.col("revision") > revision, F.raise_error(problem)).otherwise(True)
+    return rows.where(is_sound).drop("revision")
 
 
 def arrival_slices(
@@ -75,15 +115,17 @@ def replay_silver(
     data_dir: str,
     columns: Sequence[str],
     start: Callable[[DataFrame, Target], StreamingQuery],
+    slices: int = REPLAY_SLICES,
 ) -> str:
     """Feed a dataset's hourly silver to a stream in load order, and name the table it wrote.
 
     The stream stops after each slice and resumes from its checkpoint for the next. Only the
     `columns` that it reads are copied.
     """
-    root = scratch_folder(spark, "stream")
+    root = storage.scratch_folder(spark, "stream")
     target, inbox = Target.inside(root), f"{root}/inbox"
-    for rows in arrival_slices(read_table(spark, data_dir, staging.HOURLY.source), "ingested_at"):
+    silver_rows = read_table(spark, data_dir, staging.HOURLY.source)
+    for rows in arrival_slices(silver_rows, "ingested_at", slices):
         rows.select(*columns).write.mode("append").parquet(inbox)
-        start(stream_silver(spark, inbox), target).awaitTermination()
+        start(stream_silver(spark, inbox, target), target).awaitTermination()
     return target.table_path

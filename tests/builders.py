@@ -99,6 +99,33 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def drop_file(root: str | Path, path: str, content: dict | str) -> Path:
+    """Put a file into bronze the way a collector does: one indented record."""
+    file = Path(root, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text(json.dumps(content, indent=2) if isinstance(content, dict) else content)
+    return file
+
+
+def one_good_and_five_broken_bodies() -> list[str]:
+    good = json.dumps({"observed_at": "2025-03-17T12:00", "us_aqi": 40})
+    return [good, f"{good} junk", f"[{good}]", good * 2, "", "[]"]
+
+
+@contextmanager
+def unreadable(folder: Path) -> Iterator[None]:
+    """Made-up damage to a folder's Parquet files, so that any job that opens one fails."""
+    contents = {file: file.read_bytes() for file in folder.glob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def write_csv(path: Path, header: Sequence[str], lines: list[dict]) -> str:
     with path.open("w", newline="") as file:
         writer = csv.DictWriter(file, header)

@@ -7,6 +7,7 @@ import pytest
 from hazeline.errors import RefusedInput
 from hazeline.plans.ingest import historical
 from hazeline.sources.archive import ARCHIVE_COLUMNS, scan_files
+from hazeline.sources.folder_swap import FolderSwap
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import historical_silver
 from tests.builders import archive_day, frame, rows_of, settings, stopped_at, write_csv
@@ -110,7 +111,7 @@ def test_a_merge_keeps_the_unknown_columns_of_earlier_deliveries(spark, silver,
 
 
 def test_a_merge_that_stops_with_silver_removed_loses_nothing(silver, delivery):
-    with stopped_at(ParquetTable, "_publish"):
+    with stopped_at(FolderSwap, "_publish"):
         historical.merge_history(silver, delivery)
     for file in Path(silver.path).glob("*.parquet"):
         file.unlink()
@@ -126,3 +127,8 @@ def test_each_old_file_is_bound_by_its_own_header(spark):
         (2, None, " 6", None, None),
         (2, "02-01-24", "8", None, "site=a,b"),
     ]
+
+
+def test_only_the_first_of_equal_unknown_names_counts(spark):
+    files = frame(spark, "archive_files", [(1, 1, "note,date,NOTE,site\na,01-01-24,b,c")])
+    assert rows_of(scan_files(files), "extra") == [("note=a;site=c",)]

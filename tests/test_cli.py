@@ -10,7 +10,16 @@ import pytest
 from hazeline import cli
 from hazeline.sources.archive import ARCHIVE_COLUMNS
 from hazeline.sources.dataset import table_path
-from tests.builders import archive_day, fetch, frame, reading, rows_of, write_csv, write_dataset
+from tests.builders import (
+    archive_day,
+    drop_file,
+    fetch,
+    frame,
+    reading,
+    rows_of,
+    write_csv,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -55,6 +64,23 @@ def test_one_place_goes_from_raw_files_to_a_report(spark, run, tmp_path):
     assert stored(tmp_path / "report", "mean_us_aqi") == [80]
 
 
+def test_saved_answers_reach_the_marts_when_every_path_is_a_uri(spark, run, tmp_path):
+    name = "20250317T050000Z_20250317T050002Z_city7_station1_fetch1.json"
+    drop_file(tmp_path / "answers", name, {"current": {"time": "2025-03-17T12:00", "us_aqi": 10}})
+    write_csv(tmp_path / "csv", ARCHIVE_COLUMNS, [{"date": "16-03-25", "us_aqi": "40"}])
+
+    def uris(*names: str) -> dict[str, str]:
+        return {name: (tmp_path / name).as_uri() for name in names}
+
+    layers = {**uris("historical", "hourly", "warehouse"), "namespace": "by_uri"}
+    assert run("land-files", "--strict", **uris("answers", "bronze")) == 0
+    assert run("load-hours", "--strict", **uris("bronze", "hourly")) == 0
+    assert run("load-archive", city_id=7, **uris("csv", "historical")) == 0
+    assert run("build", **layers) == run("aqi-history", **layers) == run("dictionary", **layers) == 0
+    for table in ("mart_daily_aqi", "aqi_revision_history"):
+        assert rows_of(spark.table(f"by_uri_marts.{table}"), "us_aqi_7d_avg") == [(25,), (40,)]
+
+
 def test_a_failed_data_test_is_reported_and_then_fails_the_build(run, tmp_path, capsys):
     days = [archive_day("2025-01-01", us_aqi=501), archive_day("1 May")]
     data_dir = write_dataset(tmp_path, raw_historical=days)
@@ -146,6 +172,8 @@ def test_only_an_error_fails_the_freshness_check(run, tmp_path, capsys, at, stat
     hourly = table_path(data_dir, "raw_hourly")
     assert run("freshness", hourly=hourly, at=f"2025-03-01T{at}") == code
     assert capsys.readouterr().out.startswith(status)
+    assert run("freshness", hourly=hourly, at=f"2025-03-01T{at}", warn_after=7, error_after=8) == 0
+    assert capsys.readouterr().out.startswith("pass")
 
 
 def test_a_preview_shows_column_types_and_rows(run, tmp_path, capsys, caplog):

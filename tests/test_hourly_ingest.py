@@ -11,11 +11,23 @@ import pytest
 from hazeline.errors import RefusedInput
 from hazeline.plans.ingest import flow, hourly, hourly_upkeep, landing
 from hazeline.schemas import MEASURES
-from hazeline.sources import bronze
+from hazeline.sources import answers, bronze
 from hazeline.sources.bronze import RunHour
+from hazeline.sources.folder_swap import FolderSwap
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import hourly_silver
-from tests.builders import fetch, frame, reading, rows_of, stopped_at, upload, utc
+from tests.builders import (
+    drop_file,
+    fetch,
+    frame,
+    one_good_and_five_broken_bodies,
+    reading,
+    rows_of,
+    stopped_at,
+    unreadable,
+    upload,
+    utc,
+)
 
 
 @pytest.fixture
@@ -32,16 +44,9 @@ def answer(time: str, us_aqi: object) -> dict:
     return {"latitude": 1.5, "current": {"time": time, "us_aqi": us_aqi}}
 
 
-def drop_file(root: str, path: str, content: dict | str) -> None:
-    """Put a file into bronze the way a collector does: one indented record."""
-    file = Path(root, path)
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_text(json.dumps(content, indent=2) if isinstance(content, dict) else content)
-
-
 def landed_records(root: str, folder: str = "*/*") -> list[dict]:
-    files = Path(root).glob(f"{folder}/part-*")
-    return [record for file in files for record in json.loads(file.read_text())]
+    files = Path(root).glob(f"{folder}/packed=*/part-*")
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
 def test_landing_writes_flat_json_by_utc_run_hour(spark, bronze_root, caplog):
@@ -90,19 +95,56 @@ def test_a_run_landed_in_parts_keeps_every_stations_latest_fetch(spark, bronze_r
     assert rows_of(landed, "station_id", "observed_at") == [(1, "newer"), (2, "other")]
 
 
-def test_long_uploads_are_spread_over_files_by_their_size(spark, bronze_root, monkeypatch):
-    monkeypatch.setattr(bronze, "BYTES_PER_FILE", 40_000)
-    uploads = [upload(n, "2025-03-18T01", {"remark": "x" * 1000}) for n in range(100)]
-    bronze.write_uploads(frame(spark, "bronze_hourly", uploads), bronze_root)
-    assert len(list(Path(bronze_root).glob("*/*/part-*"))) == 3
-    assert sorted(record["file_id"] for record in landed_records(bronze_root)) == list(range(100))
+def test_landing_leaves_the_files_of_others_as_they_are(spark, bronze_root):
+    contents = [{"us_aqi": 1}, {"us_aqi": 2}, {"us_aqi": 3, "station_id": 1}, "{"]
+    folder = "run_date=2025-03-18/run_hour=01"
+    files = [drop_file(bronze_root, f"{folder}/{n}.json", each) for n, each in enumerate(contents)]
+    before = [file.read_bytes() for file in files]
+    for fetch_id in (4, 5):
+        fetches = [fetch(fetch_id, "2025-03-18T01:00", answer("a", fetch_id))]
+        landing.land(frame(spark, "api_payloads", fetches), bronze_root)
+
+    assert [file.read_bytes() for file in files] == before
+    records = bronze.read_records(spark, bronze.find_run_folders(spark, bronze_root))
+    assert rows_of(records, "us_aqi") == [(None,), (1,), (2,), (3,), (5,)]
+
+
+def test_saved_answers_hold_their_exact_bodies_and_each_is_accounted_for(spark, tmp_path, bronze_root):
+    good = json.dumps(answer("é", 1), ensure_ascii=False)
+    bodies = [good, good, f"{good} junk", f"[{good}]", None, "{}"]
+    fetches = [fetch(n, "2025-03-18T01:00:00.000125", body) for n, body in enumerate(bodies)]
+    saved = tmp_path / "saved answers"
+    answers.save_answers(frame(spark, "api_payloads", fetches), str(saved))
+    assert [file.read_text("utf-8") for file in sorted(saved.iterdir())] == [b or "" for b in bodies]
+    drop_file(saved, "nameless.json", good)
+
+    report = landing.land_files(spark, str(saved), bronze_root)
+    assert report == landing.LandingReport(succeeded=2, unreadable=4, no_current=1)
+    account = landing.account_for(answers.read_answers(spark, str(saved)), bronze_root)
+    assert rows_of(account.where("outcome != 'unreadable'"), "fetch_id", "outcome", "observed_at") == [
+        (0, "superseded", None),
+        (1, "landed", "é"),
+        (5, "no_current", None),
+    ]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_file_counts_only_if_all_of_it_is_one_object(spark, bronze_root, silver, packed):
+    uploads = [upload(n, "2025-03-17T05", b) for n, b in enumerate(one_good_and_five_broken_bodies())]
+    if packed:
+        bronze.write_uploads(frame(spark, "bronze_hourly", uploads), bronze_root)
+    else:
+        for each in uploads:
+            drop_file(bronze_root, f"2025-03-17/05/no. {each['file_id']}.json", each["body"])
+    report = hourly.load_run(spark, bronze_root, silver.path, "2025-03-17", 5)
+    assert (report.files, report.row_count, silver.read().count()) == (6, 1, 1)
 
 
 def test_a_large_run_is_spread_over_several_files(spark, bronze_root, monkeypatch):
     monkeypatch.setattr(bronze, "RECORDS_PER_FILE", 50)
     fetches = [fetch(n, "2025-03-18T01:00", answer("a", n), station_id=n) for n in range(200)]
     landing.land(frame(spark, "api_payloads", fetches), bronze_root)
-    assert len(list(Path(bronze_root).glob("*/*/part-*"))) == 4
+    assert len(list(Path(bronze_root).glob("*/*/*/part-*"))) == 4
     assert rows_of(landing.read_landed(spark, bronze_root), "us_aqi") == [(n,) for n in range(200)]
 
 
@@ -212,6 +254,42 @@ def test_the_flow_is_run_again_after_a_stop(payloads, bronze_root, silver, after
     assert rows_of(silver.read(), "timestamp", "us_aqi") == FLOW_RESULT
 
 
+def test_a_flow_over_early_and_then_all_fetches_equals_one_over_all(spark, bronze_root, silver):
+    early = [
+        fetch(1, "2025-03-18T01:00", answer("2025-03-18T08:00", 10)),
+        fetch(2, "2025-03-18T01:00", answer("2025-03-11T07:00", 20), station_id=2),
+        fetch(3, "2025-03-18T01:00", answer(None, 30), station_id=3),
+        fetch(4, "2025-03-18T02:00", answer("2025-03-18T09:00", 40)),
+        fetch(5, "2025-03-18T02:00", answer("2025-03-17T09:00", None), station_id=2),
+    ]
+    # The last leaves its run without any AQI, so that the whole folder is now refused.
+    later = [
+        fetch(6, "2025-03-18T01:30", answer("2025-03-18T08:00", 99)),
+        fetch(7, "2025-03-18T01:30", answer("2025-03-18T08:00", 88), station_id=2),
+        fetch(8, "2025-03-18T02:30", answer("2025-03-18T09:00", None)),
+    ]
+    for fetches in (early, early + later, early + later):
+        flow.run_hourly_flow(frame(spark, "api_payloads", fetches), bronze_root, silver.path)
+    assert rows_of(silver.read(), "station_id", "us_aqi") == [(1, 99), (2, 88), (3, 30)]
+    assert silver.revisions() == (1, {"2025-03-11": 1, "2025-03-17": 1, "2025-03-18": 1})
+
+
+def test_loading_after_a_merge_brings_nothing_back(spark, bronze_root, silver):
+    def deliver(hour: int, us_aqi: int) -> None:
+        record = {"station_id": 1, "observed_at": "2025-03-17T12:00", "us_aqi": us_aqi}
+        stamp = {"ingested_at": f"2025-03-17T0{hour}:00:00Z"}
+        drop_file(bronze_root, f"2025-03-17/0{hour}/reading.json", record | stamp)
+
+    deliver(5, 10)
+    hourly.load_runs(spark, bronze_root, silver.path)
+    deliver(6, 50)
+    deliver(7, 90)
+    later = bronze.find_run_folders(spark, bronze_root, RunHour.of("2025-03-17", 6))
+    hourly_upkeep.merge_readings(silver, bronze.read_records(spark, later))
+    hourly.load_runs(spark, bronze_root, silver.path)
+    assert rows_of(silver.read(), "us_aqi") == [(90,)]
+
+
 @pytest.fixture
 def stored(spark, silver) -> ParquetTable:
     rows = [
@@ -245,7 +323,7 @@ def test_catching_up_twice_appends_the_first_delivery_once(stored, waiting):
 
 def test_a_merge_survives_a_stop_and_leaves_other_dates_alone(stored, waiting):
     untouched = set(Path(stored.path).glob("date=2025-03-01/*.parquet"))
-    with stopped_at(ParquetTable, "_publish"):
+    with stopped_at(FolderSwap, "_publish"):
         hourly_upkeep.merge_readings(stored, waiting)
     for file in Path(stored.path).glob("date=2025-03-02/*.parquet"):
         file.unlink()
@@ -255,6 +333,23 @@ def test_a_merge_survives_a_stop_and_leaves_other_dates_alone(stored, waiting):
     assert set(Path(stored.path).glob("date=2025-03-01/*.parquet")) == untouched
 
 
+def test_a_merge_opens_only_its_own_dates_and_those_with_misfiled_rows(spark, stored, waiting):
+    misfiled = reading("2025-03-02T11:00", us_aqi=5, date=date(2024, 1, 1))
+    stored.append(frame(spark, "raw_hourly", [misfiled]))
+    stored.survey()
+    plan = stored.rows_of_days(["2025-03-02"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+    very_old = upload(9, "2025-03-02T03", {"observed_at": "2020-01-01T00:00", "us_aqi": 70})
+    records = waiting.union(bronze.parse_uploads(frame(spark, "bronze_hourly", [very_old])))
+    with unreadable(Path(stored.path, "date=2025-03-01")):
+        hourly_upkeep.merge_readings(stored, records)
+    assert rows_of(stored.read(), "us_aqi") == [(1,), (2,), (30,), (60,), (70,)]
+
+    stored.append(frame(spark, "raw_hourly", [misfiled | {"date": date(2025, 3, 1)}]))
+    assert (5,) in rows_of(stored.rows_of_days(["2025-03-02"]), "us_aqi")
+
+
 def test_compaction_writes_one_file_per_small_date_and_keeps_untimed_rows(spark, silver, tmp_path):
     timed = [
         reading(f"2025-03-0{day}T10:00", station_id=n % 20) for day in (1, 2) for n in range(60)

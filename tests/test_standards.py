@@ -4,12 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
-from hazeline.errors import RefusedInput
-from hazeline.functions.index_scale import MOST_BANDS, Band, IndexScale
+from hazeline.operators.index_scale import with_sub_index
 from hazeline.plans.insights import local_sources, standards
 from tests.builders import frame, reading, rows_of, staged_readings
 
-SCALE = IndexScale((Band("pm2_5", 0, 10, 0, 50), Band("pm2_5", 10, 50, 60, 140)))
+BANDS = [(1, "pm2_5", 0, 10, 0, 50), (2, "pm2_5", 10, 50, 60, 140)]
 
 
 def at(hour: int, loaded: str = "2025-03-02", **values) -> dict:
@@ -19,14 +18,17 @@ def at(hour: int, loaded: str = "2025-03-02", **values) -> dict:
 def test_a_sub_index_follows_its_band_and_is_level_beyond_the_last(spark):
     expected = [(None, None), (-1, None), (0, 0), (4, 20), (10, 60), (30, 100), (1e9, 140)]
     values = frame(spark, "pm2_5 double", [(value,) for value, _ in expected])
-    assert rows_of(values.withColumn("index", SCALE.sub_index("pm2_5"))) == expected
-    assert values.where(SCALE.sub_index("ozone", "pm2_5").isNotNull()).isEmpty()
+    bands = frame(spark, "index_bands", BANDS)
+    assert rows_of(with_sub_index(values, bands, "pm2_5", "index")) == expected
+    assert with_sub_index(values, bands, "ozone", "index", column="pm2_5").dropna().isEmpty()
 
 
-def test_a_table_too_long_to_be_a_scale_is_refused(spark):
-    bands = [(n, "pm10", n, n + 1, n, n + 1) for n in range(MOST_BANDS + 1)]
-    with pytest.raises(RefusedInput):
-        IndexScale.from_table(frame(spark, "index_bands", bands))
+def test_a_scale_may_have_any_number_of_bands(spark):
+    bands = [(n, "pm10", n, n + 1, 3 * n, 3 * n + 2) for n in range(5000)]
+    expected = [(0, 0), (600.5, 1801), (4999, 14997), (float("inf"), 14999)]
+    values = frame(spark, "pm10 double", [(value,) for value, _ in expected])
+    indexed = with_sub_index(values, frame(spark, "index_bands", bands), "pm10", "index")
+    assert rows_of(indexed) == expected
 
 
 def test_screening_ignores_retries_faults_and_short_days(spark):
@@ -57,7 +59,7 @@ def test_an_ozone_window_needs_six_hours_and_belongs_to_the_day_it_ends_on(spark
 def test_the_nowcast_weighs_hours_by_age_and_needs_a_recent_one(spark):
     rows = [at(hour, pm2_5=value) for hour, value in {0: 999, 10: 5, 12: 40, 15: 7}.items()]
     nowcast = (40 + 5 * 0.5**2) / (1 + 0.5**2)
-    assert rows_of(standards.nowcasts(staged_readings(spark, rows), SCALE)) == [
+    assert rows_of(standards.nowcasts(staged_readings(spark, rows), frame(spark, "index_bands", BANDS))) == [
         (1, datetime(2025, 3, 1, 12), 40, nowcast, 106, "Unhealthy for Sensitive Groups")
     ]
 

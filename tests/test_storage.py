@@ -2,14 +2,14 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline import storage
 from hazeline.frames import side_by_side
-from hazeline.sources import dataset
+from hazeline.sources.folder_swap import FolderSwap
 from hazeline.sources.parquet_table import ParquetTable
 from tests.builders import frame, rows_of, settings, stopped_at
 
@@ -50,13 +50,13 @@ def test_a_partition_that_loses_its_last_row_is_emptied(spark, table):
 
 
 def test_a_stop_while_staging_changes_nothing(spark, table):
-    with stopped_at(ParquetTable, "_commit"):
+    with stopped_at(FolderSwap, "_commit"):
         table.upsert(frame(spark, SCHEMA, [(1, "new", MONDAY)]), ["key"])
     assert rows_of(table.read_for_update()) == STORED
 
 
 def test_a_stop_while_publishing_is_finished_once_by_the_next_writer(spark, table):
-    with stopped_at(ParquetTable, "_publish"):
+    with stopped_at(FolderSwap, "_publish"):
         table.upsert(frame(spark, SCHEMA, [(1, "new", MONDAY)]), ["key"])
     # The worst moment: the old files are gone and the new ones are not in place.
     for file in files(table, MONDAY):
@@ -68,6 +68,25 @@ def test_a_stop_while_publishing_is_finished_once_by_the_next_writer(spark, tabl
     assert rows_of(table.read_for_update()) == expected
 
 
+@pytest.mark.parametrize("moves_done", range(1, 6))
+def test_rows_and_notes_change_together_wherever_the_moves_stop(spark, table, moves_done):
+    changes = [(1, "new", MONDAY), (3, "new", TUESDAY)]
+    outcomes = [DEFAULT] * moves_done + [OSError("stopped")]
+    with patch.object(storage, "move", Mock(wraps=storage.move, side_effect=outcomes)):
+        with pytest.raises(OSError, match="stopped"):
+            table.upsert(frame(spark, SCHEMA, changes), ["key"], notes={"batch": 1})
+    assert rows_of(table.read_for_update()) == [changes[0], STORED[1], changes[1], STORED[3]]
+    assert table.notes() == {"batch": 1}
+
+
+def test_a_half_done_move_is_finished(spark, tmp_path):
+    for file in ("old/a", "old/b", "new/a"):
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        (tmp_path / file).touch()
+    storage.move(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert {file.name for file in (tmp_path / "new").iterdir()} == {"a", "b"}
+
+
 def test_a_half_done_append_is_completed(spark, table):
     rows = [(1, "a", MONDAY), (4, "d", None), (7, "new", None), (None, "keyless", TUESDAY)]
     for _ in range(2):
@@ -109,17 +128,6 @@ def test_a_single_machine_does():
     assert Path(storage.shared_folder(session_on("local[2]", None))).is_dir()
 
 
-def test_only_a_middling_file_of_json_is_spread_over_tasks(spark, awkward_dir, monkeypatch):
-    def tasks(table: str) -> int:
-        return dataset.read_table(spark, awkward_dir, table).rdd.getNumPartitions()
-
-    assert tasks("bronze_hourly") == 1
-    size = Path(dataset.table_path(awkward_dir, "bronze_hourly")).stat().st_size
-    monkeypatch.setattr(dataset, "SPREAD_FILE_SIZES", range(1, 2**20))
-    monkeypatch.setattr(dataset, "SPREAD_BYTES_PER_TASK", size // 3)
-    assert (tasks("raw_hourly"), tasks("bronze_hourly")) == (1, 3)
-
-
 def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark, table):
     jobs = {
         "failing": Mock(side_effect=OSError("full")),

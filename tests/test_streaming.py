@@ -3,23 +3,37 @@
 import json
 import os
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.errors import RewrittenSource
 from hazeline.plans.ingest.hourly import load_runs
+from hazeline.plans.ingest.hourly_upkeep import merge_readings
 from hazeline.plans.warehouse.staging import read_archive_days
-from hazeline.sources import bronze
+from hazeline.sources import arrivals, bronze
 from hazeline.sources.dataset import read_table
+from hazeline.sources.folder_swap import FolderSwap
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import hourly_silver
 from hazeline.streaming import aggregates, ingest, monitors
 from hazeline.streaming.runner import Target, stream_silver
-from tests.builders import frame, reading, rows_of, stopped_at, upload
+from tests.builders import (
+    drop_file,
+    frame,
+    one_good_and_five_broken_bodies,
+    reading,
+    rows_of,
+    stopped_at,
+    unreadable,
+    upload,
+)
 from tests.comparison import assert_same_rows, defined
 
 
@@ -57,7 +71,7 @@ def target(tmp_path) -> Target:
 def feed(start: Callable, silver: ParquetTable, target: Target, rows: DataFrame) -> None:
     """Load rows into silver and let a stream over it catch up."""
     silver.append(rows)
-    start(stream_silver(silver.spark, silver.path), target).awaitTermination()
+    start(stream_silver(silver.spark, silver.path, target), target).awaitTermination()
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -71,8 +85,9 @@ def test_rows_in_any_order_and_a_repeated_batch_give_the_same_table(
     first, second, third = rows.randomSplit([1.0, 1.0, 1.0], seed=1)
 
     feed(start, silver, target, first)
-    last_write = "append" if name == "stream_reading_dedup" else "_publish"
-    with stopped_at(ParquetTable, last_write, after=True):
+    appends = name == "stream_reading_dedup"
+    last_write = (ParquetTable, "append") if appends else (FolderSwap, "_publish")
+    with stopped_at(*last_write, after=True):
         feed(start, silver, target, second)
     feed(start, silver, target, third)
 
@@ -99,7 +114,7 @@ def test_bronze_files_reach_silver_once_and_refusals_are_listed(spark, tmp_path,
     def run(*uploads: dict) -> None:
         if uploads:
             bronze.write_uploads(frame(spark, "bronze_hourly", list(uploads)), root)
-        ingest.start_ingest(bronze.stream_records(spark, root), target, refused).awaitTermination()
+        ingest.follow_bronze(spark, root, target, refused)
 
     record = {"observed_at": "2025-03-17T12:00", "us_aqi": 40}
     run(upload(1, "2025-03-17T05", record), upload(2, "2025-03-17T05", "[]"))
@@ -120,7 +135,7 @@ def test_bronze_files_reach_silver_once_and_refusals_are_listed(spark, tmp_path,
 def test_a_running_stream_takes_in_loads_without_a_restart(spark, tmp_path, silver):
     target = Target.inside(str(tmp_path / "running"), every="100 milliseconds")
     silver.append(frame(spark, "raw_hourly", [reading("2025-03-01T10:00", us_aqi=10)]))
-    stream = aggregates.start_conditions(stream_silver(spark, silver.path), target)
+    stream = aggregates.start_conditions(stream_silver(spark, silver.path, target), target)
     try:
         stream.processAllAvailable()
         silver.append(frame(spark, "raw_hourly", [reading("2025-03-01T11:00", us_aqi=60)]))
@@ -140,6 +155,57 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_still_loaded(spark
         file.write_text(json.dumps({"us_aqi": us_aqi}))
         modified = (datetime.now() - timedelta(days=days_old)).timestamp()
         os.utime(file, (modified, modified))
-        records = bronze.stream_records(spark, str(tmp_path / "bronze"))
-        ingest.start_ingest(records, target, str(tmp_path / "refused")).awaitTermination()
+        ingest.follow_bronze(spark, str(tmp_path / "bronze"), target, str(tmp_path / "refused"))
     assert rows_of(silver.read(), "us_aqi") == [(1,), (2,)]
+
+
+def test_every_broken_file_is_listed_as_refused_even_an_empty_one(spark, tmp_path, silver):
+    root, refused = str(tmp_path / "the bronze"), str(tmp_path / "refused")
+    for number, body in enumerate(one_good_and_five_broken_bodies()):
+        drop_file(root, f"2025-03-17/05/{number}.json", body)
+    ingest.follow_bronze(spark, root, Target(silver.path, str(tmp_path / "checkpoint")), refused)
+    assert silver.read().count() == 1
+    assert rows_of(spark.read.parquet(refused), "reason") == [("unreadable",)] * 5
+
+
+def test_quiet_run_folders_are_not_listed_again(spark, tmp_path):
+    root, feed_path = str(tmp_path / "bronze"), str(tmp_path / "feed")
+    with patch.object(arrivals, "WholeFiles", wraps=arrivals.WholeFiles) as listing:
+        for path in ("05/a.json", "06/b.json", "06/c.json"):
+            drop_file(root, f"2025-03-17/{path}", {})
+            arrivals.announce_new_files(spark, root, feed_path)
+    listing.assert_called_with(spark, [f"{root}/2025-03-17/06"])
+    assert spark.read.parquet(f"{feed_path}/files").count() == 3
+
+
+@pytest.mark.parametrize("name", ["stream_daily_aqi", "stream_sliding_particulates", "stream_aqi_alerts"])
+def test_a_batch_opens_no_partition_that_it_cannot_affect_and_keeps_no_state(spark, silver, target, name):
+    start, read = STREAMS[name]
+
+    def arrive(day: str) -> None:
+        feed(start, silver, target, frame(spark, "raw_hourly", [reading(f"{day}T23:00", us_aqi=200)]))
+
+    arrive("2025-01-01")
+    [old] = Path(target.table_path).glob("*=*")
+    with unreadable(old):
+        arrive("2025-03-01")
+    arrive("2025-01-01")
+    assert set(rows_of(read(spark, target.table_path), "readings")) == {(1,), (2,)}
+    assert not Path(target.checkpoint, "state").exists()
+
+
+def test_a_stream_fails_once_silver_is_merged_and_a_new_one_is_right(spark, tmp_path, silver, target):
+    rows = [reading(f"2025-03-01T1{n}:00", us_aqi=10, date=date(2025, 3, 1)) for n in (0, 1)]
+    feed(aggregates.start_daily_aqi, silver, target, frame(spark, "raw_hourly", rows))
+    opened_before = stream_silver(spark, silver.path, target)
+    correction = upload(1, "2025-03-02T00", {"observed_at": "2025-03-01T11:00", "us_aqi": 90})
+    merge_readings(silver, bronze.parse_uploads(frame(spark, "bronze_hourly", [correction])))
+
+    with pytest.raises(RewrittenSource):
+        stream_silver(spark, silver.path, target)
+    with pytest.raises(StreamingQueryException, match="was revised"):
+        aggregates.start_daily_aqi(opened_before, target).awaitTermination()
+    anew = Target.inside(str(tmp_path / "anew"))
+    aggregates.start_daily_aqi(stream_silver(spark, silver.path, anew), anew).awaitTermination()
+    days = aggregates.daily_aqi_table(spark, anew.table_path).read()
+    assert rows_of(days, "readings", "us_aqi") == [(2, 50)]

@@ -7,13 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline import queries
-from hazeline.errors import FailedDataTests, MalformedTimes, RefusedInput
+from hazeline.errors import FailedDataTests, FailedWrites, MalformedTimes, RefusedInput
+from hazeline.plans.ingest.historical import merge_history, replace_history
 from hazeline.plans.ingest.hourly_upkeep import merge_readings
 from hazeline.plans.quality import data_tests
-from hazeline.plans.warehouse import browse, build, incremental, marts, staging
+from hazeline.plans.quality.freshness import FreshnessLimits
+from hazeline.plans.warehouse import browse, build, dictionary, incremental, marts, staging
+from hazeline.plans.warehouse.history import revision_history
+from hazeline.schemas import POLLUTANTS
 from hazeline.sources.archive import ARCHIVE_COLUMNS
 from hazeline.sources.bronze import parse_uploads
 from hazeline.sources.catalog import Warehouse
+from hazeline.sources.folder_swap import FolderSwap
 from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.silver import historical_silver, hourly_silver
 from tests.builders import (
@@ -24,6 +29,7 @@ from tests.builders import (
     staged_days,
     staged_readings,
     stopped_at,
+    unreadable,
     upload,
     utc,
     write_csv,
@@ -142,6 +148,59 @@ def test_clean_data_passes_and_a_rebuild_replaces_the_marts_whatever_fails(
         report.raise_for_failures()
 
 
+def test_a_failed_write_is_reported_and_leaves_the_old_mart(warehouse, history, hourly, monkeypatch):
+    def failing(*feeds):
+        return marts.daily_aqi(*feeds).withColumn("us_aqi", F.expr("1 / (us_aqi - 60)"))
+
+    lenient = FreshnessLimits(warn_after=1, error_after=10**7)
+    assert build.build_warehouse(warehouse, history.path, hourly.path, limits=lenient).freshness == "warn"
+    load(hourly, "2025-03-02T10:00", us_aqi=7)
+    monkeypatch.setitem(build.MARTS, "mart_daily_aqi", failing)
+    report = build.build_warehouse(warehouse, history.path, hourly.path)
+
+    assert report.freshness == "error"
+    assert rows_of(warehouse.table("marts", "mart_daily_aqi"), "us_aqi") == [(40,), (60,)]
+    assert warehouse.table("marts", "mart_pollutants").count() == 3
+    with pytest.raises(FailedWrites, match="written: mart_daily_aqi$"):
+        report.raise_for_failures()
+
+
+def test_every_column_is_described_in_the_catalog_after_a_rebuild(warehouse, history, hourly):
+    for _ in range(2):
+        build.build_warehouse(warehouse, history.path, hourly.path, tests=())
+    entries = {row[:2]: row for row in dictionary.data_dictionary(warehouse).collect()}
+
+    assert len({(e.relation, e.column_description.strip()) for e in entries.values()}) == 66
+    assert all(entry.relation_description for entry in entries.values())
+    assert all("µg/m³" in entries["stg_hourly", name].column_description for name in POLLUTANTS)
+    expected = {
+        ("raw_hourly", "date"): ("raw", "table", "date", None, 1),
+        ("stg_hourly", "observed_at"): ("staging", "view", "timestamp_ntz", "observed_at_not_null", 1),
+        ("mart_daily_aqi", "us_aqi"): ("marts", "table", "double", "aqi_range,us_aqi_not_null", 2),
+        ("mart_pollutants", "ozone"): ("marts", "table", "double", "non_negative", 2),
+        ("mart_pollutants", "city_id"): ("marts", "table", "bigint", None, 2),
+    }
+    assert {key: entries[key][2:7] for key in expected} == expected
+
+
+def test_history_opens_a_version_only_when_a_value_changes(spark):
+    loads = {"03-01T23:59": 10, "03-02": 10, "03-03": 40, "03-04": -20}
+    hours = [reading("2025-03-01T10:00", f"2025-{at}", us_aqi=value) for at, value in loads.items()]
+    days = [archive_day("2024-02-29", us_aqi=30, ingested_at=utc("2025-03-06"))]
+    history = revision_history(frame(spark, "raw_historical", days), frame(spark, "raw_hourly", hours))
+    versions = history.selectExpr(
+        "day(observed_at) AS day", "version", "day(valid_from) AS since", "day(valid_to) AS until",
+        "us_aqi", "us_aqi_7d_avg",
+    )
+    assert rows_of(versions) == [
+        (1, 1, 1, 3, 10, 10),
+        (1, 2, 3, 4, 20, 20),
+        (1, 3, 4, 6, 10, 10),
+        (1, 4, 6, None, 10, 20),
+        (29, 1, 6, None, 30, 30),
+    ]
+
+
 def test_silver_of_a_single_place_without_ids_is_built_as_one_city(spark, tmp_path, warehouse):
     history, hourly = str(tmp_path / "days"), str(tmp_path / "hours")
     days = frame(spark, "raw_historical", [archive_day("2025-03-01", us_aqi=10)])
@@ -195,7 +254,7 @@ def test_a_date_range_does_not_open_other_dates(warehouse, hourly):
 
 
 @pytest.fixture
-def feeds(spark):
+def feeds(spark, tmp_path):
     """Forty weekly archive days, and three loads of readings; the second is months late."""
     weeks = [date(2024, 6, 1) + timedelta(weeks=number) for number in range(40)]
     hours = [
@@ -206,11 +265,17 @@ def feeds(spark):
         reading("2025-03-07T11:00", "2025-03-07", us_aqi=5, city_id=2),
     ]
     days = [archive_day(str(day), us_aqi=day.day) for day in weeks]
-    return staged_days(spark, days), frame(spark, "raw_hourly", hours)
+    archive = historical_silver(spark, str(tmp_path / "archive"))
+    silver = hourly_silver(spark, str(tmp_path / "silver"))
+    archive.append(frame(spark, "raw_historical", days))
+    silver.append(frame(spark, "raw_hourly", hours))
+    return archive, silver
 
 
-def assert_equals_a_rebuild(table: ParquetTable, archive_days, silver_rows) -> None:
-    rebuilt = marts.daily_aqi(archive_days, staging.HOURLY.apply(silver_rows))
+def assert_equals_a_rebuild(table: ParquetTable, archive, silver) -> None:
+    rebuilt = marts.daily_aqi(
+        staging.HISTORICAL.apply(archive.read()), staging.HOURLY.apply(silver.read())
+    )
     assert_same_rows(table.read().select(*rebuilt.columns), rebuilt)
 
 
@@ -226,7 +291,7 @@ def test_a_refresh_writes_only_the_changed_days_and_the_six_rows_after(aqi_table
     incremental.refresh_daily_aqi(aqi_table, *feeds, until=utc("2025-03-07"))
     after = set(Path(aqi_table.path).rglob("*.parquet"))
 
-    written = aqi_table.read().where(F.col("read_until") > utc("2025-03-06"))
+    written = aqi_table.read().where("refresh = 2")
     expected = [date(2024, 10, 5) + timedelta(weeks=number) for number in range(7)]
     assert rows_of(written, "observed_at") == [(day,) for day in [*expected, date(2025, 3, 5)]]
     rewritten = {file.parent.name[6:13] for file in before - after}
@@ -238,17 +303,15 @@ def test_a_refresh_writes_only_the_changed_days_and_the_six_rows_after(aqi_table
 
 @pytest.mark.parametrize("step", ["_commit", "_publish"])
 def test_a_stopped_refresh_neither_loses_nor_repeats_readings(aqi_table, feeds, step):
-    with stopped_at(ParquetTable, step):
+    with stopped_at(FolderSwap, step):
         incremental.refresh_daily_aqi(aqi_table, *feeds, until=utc("2025-03-07"))
     incremental.refresh_daily_aqi(aqi_table, *feeds)
     assert_equals_a_rebuild(aqi_table, *feeds)
 
 
-def test_a_reading_that_a_merge_replaced_no_longer_counts(spark, tmp_path, feeds):
-    archive_days, silver = feeds[0], hourly_silver(spark, str(tmp_path / "silver"))
-    table = incremental.incremental_aqi_table(spark, str(tmp_path / "daily-aqi"))
-    silver.append(feeds[1])
-    incremental.refresh_daily_aqi(table, archive_days, silver.read())
+def test_a_reading_that_a_merge_replaced_no_longer_counts(spark, aqi_table, feeds):
+    silver = feeds[1]
+    incremental.refresh_daily_aqi(aqi_table, *feeds)
 
     # The second replaces the only reading of city 2, under another city.
     uploads = [
@@ -257,5 +320,30 @@ def test_a_reading_that_a_merge_replaced_no_longer_counts(spark, tmp_path, feeds
         upload(3, "2025-03-08T00", {"observed_at": "2024-10-05T11:00", "us_aqi": 1}),
     ]
     merge_readings(silver, parse_uploads(frame(spark, "bronze_hourly", uploads)), utc("2025-03-08"))
-    incremental.refresh_daily_aqi(table, archive_days, silver.read())
-    assert_equals_a_rebuild(table, archive_days, silver.read())
+    incremental.refresh_daily_aqi(aqi_table, *feeds)
+    assert_equals_a_rebuild(aqi_table, *feeds)
+
+
+def test_one_corrected_reading_upserts_seven_rows_and_opens_no_distant_month(spark, tmp_path, feeds):
+    archive, silver = feeds
+    days = [str(date(2024, 6, 1) + timedelta(number)) for number in range(200)]
+    archive.append(frame(spark, "raw_historical", [archive_day(day, us_aqi=9, city_id=city) for day in days for city in (1, 2)]))
+    table = incremental.incremental_aqi_table(spark, str(tmp_path / "daily-aqi"))
+    incremental.refresh_daily_aqi(table, *feeds)
+
+    uploads = [upload(1, "2025-03-08T00", {"observed_at": "2024-10-05T10:00", "us_aqi": 400})]
+    merge_readings(silver, parse_uploads(frame(spark, "bronze_hourly", uploads)))
+    with unreadable(Path(table.path, "month=2024-08-01")), unreadable(Path(table.path, "month=2024-12-01")):
+        incremental.refresh_daily_aqi(table, *feeds)
+    written = rows_of(table.read().where("refresh = 2"), "city_id", "observed_at")
+    assert written == [(1, date(2024, 10, day)) for day in range(5, 12)]
+    assert_equals_a_rebuild(table, *feeds)
+
+
+@pytest.mark.parametrize("deliver", [merge_history, replace_history])
+def test_a_delivery_that_revises_adds_and_blanks_days_is_followed(spark, aqi_table, feeds, deliver):
+    values = {"08-06-24": "77", "09-06-24": "5", "06-07-24": None, "05-10-24": None}
+    lines = [{"line_id": 1, "city_id": 1, "date": d, "us_aqi": v, "dust": "1"} for d, v in values.items()]
+    deliver(feeds[0], frame(spark, "archive_rows", lines))
+    incremental.refresh_daily_aqi(aqi_table, *feeds)
+    assert_equals_a_rebuild(aqi_table, *feeds)
