@@ -7,11 +7,12 @@ Model based on Pitman-Yor Processes", 2006).
 
 Nothing is pruned or broadcast. Words are hashed over word parts and pairs of context and dish over
 pair parts, after each slab has summed its own, so no frequent word or pair overloads a task. A sweep
-has two steps: word parts reseat the parent, and pair parts then reseat all contexts.
+has two steps: pair parts reseat all contexts, and word parts then reseat the parent.
 """
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from hazeline.llm import packed, seating, slabs
 from hazeline.llm.packed import Arrays, Inbox, Parcel, by_owner, joined, of_kind
 from hazeline.llm.text import whole_text
-from hazeline.storage import OwnFolder, checkpointed, shared_folder
+from hazeline.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -71,52 +72,51 @@ def score_documents(
     """
     training = F.coalesce(is_training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), training)
-    scratch = OwnFolder(docs.sparkSession, shared_folder(docs.sparkSession))
-    try:
-        return checkpointed(_fit_and_score(rows, model, scratch.path))
-    finally:
-        scratch.remove()
+    with packed.Workspace(docs.sparkSession) as workspace:
+        return checkpointed(_fit_and_score(rows, model, workspace))
 
 
-def _fit_and_score(rows: DataFrame, model: PitmanYor, folder: str) -> DataFrame:
-    def run(name: str, step: Callable, *tables: DataFrame) -> DataFrame:
-        return packed.stored(packed.each_part(list(tables), step), f"{folder}/{name}")
+def _fit_and_score(rows: DataFrame, model: PitmanYor, workspace: packed.Workspace) -> DataFrame:
+    def run(step: Callable, *tables: DataFrame) -> DataFrame:
+        return workspace.store(packed.each_part(list(tables), step))
 
     to_slabs = partial(slabs.to_slabs, slab_bytes=slabs.SLAB_BYTES)
-    corpus = packed.stored(rows.mapInArrow(to_slabs, packed.SCHEMA), f"{folder}/slabs")
+    corpus = workspace.store(rows.mapInArrow(to_slabs, packed.SCHEMA))
     sizes = packed.totals(corpus)
     word_parts, pair_parts = (math.ceil(sizes[n] / ENTRIES_PER_PART) for n in ("words", "tokens"))
 
-    slab_words = packed.each_row(corpus, partial(_send_word_counts, word_parts))
-    vocabulary = run("vocabulary", _sum_words, slab_words)
+    vocabulary = run(_sum_words, packed.each_row(corpus, partial(_send_word_counts, word_parts)))
     known = packed.totals(vocabulary)
     slab_pairs = packed.each_row(corpus, partial(_send_pair_counts, pair_parts))
-    seated = run("pairs", partial(_sum_pairs, word_parts), slab_pairs)
+    seated = run(partial(_sum_pairs, word_parts), slab_pairs)
     pairs = of_kind(seated, "pairs")
 
-    # Sweep 0 only seats the parent. Each later one yields a seating of the whole hierarchy.
-    parent_tables, pair_samples, word_samples, parent_samples = known["words"], [], [], []
-    last_sweep = model.burn_in + model.samples
-    for sweep in range(last_sweep + 1):
+    def seat_parent(sweep: int, tables: float, seated: DataFrame) -> tuple[DataFrame, Counter]:
         rng = np.random.default_rng([model.seed, sweep])
-        rate = seating.draw_opening_rates(rng, parent_tables, model.discount, model.strength)
+        rate = seating.draw_opening_rates(rng, tables, model.discount, model.strength)
         step = partial(_seat_parent, model, sweep, rate, 1 / (known["words"] + 1))
-        parent = run(f"parent-{sweep}", step, vocabulary, of_kind(seated, "joiners"))
-        sums = packed.totals(parent)
-        parent_tables = sums["tables"]
+        parent = run(step, vocabulary, of_kind(seated, "joiners"))
+        return parent, packed.totals(parent)
+
+    parent, sums = seat_parent(0, known["words"], seated)
+    pair_samples, word_samples, parent_samples = [], [], []
+    for sweep in range(1, model.burn_in + model.samples + 1):
+        step = partial(_seat_contexts, model, sweep, sums["mass"], word_parts)
+        seated = run(step, pairs, of_kind(parent, "rates"))
+        workspace.discard(parent)
+        parent, sums = seat_parent(sweep, sums["tables"], seated)
         log.info("sweep %d: %d tables in all contexts", sweep, sums["guests"])
         if sweep > model.burn_in:
-            pair_samples.append(of_kind(seated, "sample"))
-            word_samples.append(of_kind(parent, "sample"))
+            pair_samples.append(workspace.store(of_kind(seated, "sample")))
+            word_samples.append(workspace.store(of_kind(parent, "sample")))
             parent_samples.append(sums)
-        if sweep < last_sweep:
-            step = partial(_seat_contexts, model, sweep, sums["mass"], word_parts)
-            seated = run(f"contexts-{sweep}", step, pairs, of_kind(parent, "rates"))
+        workspace.discard(seated)
+    workspace.discard(parent)
 
     asked = packed.each_row(corpus, partial(_ask_pairs, pair_parts))
-    of_pairs = run("of-pairs", partial(_answer, _PAIR_SAMPLE), asked, pairs, *pair_samples)
+    of_pairs = run(partial(_answer, _PAIR_SAMPLE), asked, pairs, *pair_samples)
     asked = packed.each_row(corpus, partial(_ask_words, word_parts))
-    of_words = run("of-words", partial(_answer, _WORD_SAMPLE), asked, vocabulary, *word_samples)
+    of_words = run(partial(_answer, _WORD_SAMPLE), asked, vocabulary, *word_samples)
     step = partial(_score, model, known, parent_samples)
     return packed.each_part([corpus, of_words, of_pairs], step, _SCORES)
 
@@ -141,11 +141,14 @@ def _send_pair_counts(n_parts: int, slab: Arrays) -> Iterator[Parcel]:
     pairs, is_training = slabs.pairs_of(slab), slabs.training_tokens(slab)
     counts = np.bincount(pairs.of_token[is_training], minlength=len(pairs.keys)).astype(np.int32)
     held_out = np.bincount(pairs.of_token[~is_training], minlength=len(pairs.keys)) > 0
-    contexts = slab["words"][pairs.contexts]
+    # One word gives the other. That with the lower code is mostly the commoner, and packs better.
+    named = slab["words"][np.minimum(pairs.contexts, pairs.dishes)]
+    is_dish = pairs.dishes < pairs.contexts
+    columns = {"keys": pairs.keys, "counts": counts, "held_out": held_out, "is_dish": is_dish}
     for part, own in by_owner(pairs.keys, n_parts):
-        arrays = {"keys": pairs.keys[own], "counts": counts[own], "held_out": held_out[own]}
+        arrays = {name: values[own] for name, values in columns.items()}
         # Hashes that repeat compress only while their bytes stay together.
-        yield Parcel(part, "counts", {**arrays, "contexts": contexts[own].view(np.uint8)})
+        yield Parcel(part, "counts", {**arrays, "named": named[own].view(np.uint8)})
 
 
 def _sum_pairs(word_parts: int, part: int, counted: Inbox) -> Iterator[Parcel]:
@@ -156,11 +159,12 @@ def _sum_pairs(word_parts: int, part: int, counted: Inbox) -> Iterator[Parcel]:
     """
     keys, at = np.unique(joined(counted, "keys"), return_inverse=True)
     counts, asked = (_sums(at, joined(counted, name), len(keys)) for name in ("counts", "held_out"))
-    contexts = np.empty_like(keys)
-    contexts[at] = joined(counted, "contexts").view(np.uint64)
+    example = np.empty(len(keys), np.intp)
+    example[at] = np.arange(len(at))
     needed = (counts > 1) | ((counts == 1) & (asked > 0))
     if needed.any():
-        both = np.append(contexts[needed], slabs.dishes_of(keys[needed], contexts[needed]))
+        named, is_dish = joined(counted, "named").view(np.uint64), joined(counted, "is_dish")
+        both = slabs.pair_words(keys[needed], named[example[needed]], is_dish[example[needed]])
         words, codes = np.unique(both, return_inverse=True)
         contexts, dishes = codes.astype(np.int32).reshape(2, -1)
         pairs = {"words": words, "contexts": contexts, "dishes": dishes, "counts": counts[needed]}

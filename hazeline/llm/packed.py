@@ -8,7 +8,7 @@ each of which gets a part's rows and emits rows for other parts.
 import marshal
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.storage import OwnFolder, shared_folder
+
 SCHEMA = "part long, sender long, kind string, arrays binary, totals map<string, double>"
 _ARROW_SCHEMA = pa.schema(
     {
@@ -134,11 +136,28 @@ def totals(rows: DataFrame) -> Counter:
     return Counter(dict(sums.collect()))
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder and read them back, which cuts their lineage."""
-    with _freeing_shuffle_files(rows.sparkSession):
-        rows.write.options(**_LARGE_ROWS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+class Workspace(AbstractContextManager):
+    """The tables between a job's steps. They lie in the shared folder, and end with the job."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back, which cuts their lineage."""
+        folder = OwnFolder(self._spark, f"{shared_folder(self._spark)}/steps")
+        with _freeing_shuffle_files(self._spark):
+            rows.write.options(**_LARGE_ROWS).mode("append").parquet(folder.path)
+        table = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[table] = folder
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        self._folders.pop(table).remove()
+
+    def __exit__(self, *_: object) -> None:
+        for table in list(self._folders):
+            self.discard(table)
 
 
 @contextmanager

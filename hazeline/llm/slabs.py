@@ -19,6 +19,7 @@ SLAB_BYTES = 6 * 2**20
 # Upper case, so that no lower-cased word equals it.
 _BOUNDARY = "END"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE_MULTIPLIER = np.uint64(pow(int(_ODD_MULTIPLIER), -1, 2**64))
 
 
 class Pairs(NamedTuple):
@@ -48,8 +49,10 @@ def pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
     return contexts * _ODD_MULTIPLIER + dishes
 
 
-def dishes_of(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    return keys - contexts * _ODD_MULTIPLIER
+def pair_words(keys: np.ndarray, named: np.ndarray, is_dish: np.ndarray) -> np.ndarray:
+    """The contexts and the dishes of pairs, from their keys and either one of their words."""
+    contexts = np.where(is_dish, (keys - named) * _INVERSE_MULTIPLIER, named)
+    return np.stack([contexts, keys - contexts * _ODD_MULTIPLIER])
 
 
 def pairs_of(slab: Arrays) -> Pairs:

@@ -111,7 +111,7 @@ def test_odd_rows_over_many_parts_have_exact_counts_and_leave_no_scratch(spark,
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in found)
     fluent, scrambled = ({row.doc_id: row for row in found}[doc_id] for doc_id in (13, 23))
     assert fluent.score > scrambled.score + 3
-    assert not list(Path(storage.shared_folder(spark)).glob("*/slabs"))
+    assert not list(Path(storage.shared_folder(spark)).glob("steps/*"))
 
 
 def test_without_training_rows_every_score_is_zero(spark):
