@@ -21,8 +21,9 @@ def with_sub_index(
     following = F.lead(low).over(Window.partitionBy("pollutant").orderBy(low))
     own = bands.where(F.col("pollutant") == pollutant).withColumn("next_low", following)
     slope = ((top - bottom) / (high - low)).alias("slope")
+    last_cell = F.nvl(_cell(F.col("next_low")), F.lit(_LAST_CELL))
     cells = own.select(
-        F.explode(F.sequence(_cell(low), F.nvl(_cell(F.col("next_low")), F.lit(_LAST_CELL)))).alias("_cell"),
+        F.explode(F.sequence(_cell(low), last_cell)).alias("_cell"),
         F.struct(low, high, bottom, top, slope, "next_low").alias("_band"),
     )
 

@@ -99,13 +99,14 @@ def compact(spark: SparkSession, silver_path: str, output: str) -> DataFrame:
 def _one_delivery_per_reading(readings: DataFrame, *, earliest: bool) -> DataFrame:
     timed = readings.where(WALL_TIME.matches("timestamp"))
     timed = timed.select(*READING_COLUMNS, *ORIGIN, "landed_at")
-    return pick_per_key(timed, READING_KEY, ["landed_at", "file_id"], least=earliest).drop("landed_at")
+    winners = pick_per_key(timed, READING_KEY, ["landed_at", "file_id"], least=earliest)
+    return winners.drop("landed_at")
 
 
 def _stored_versions(silver: HourlySilver, readings: DataFrame) -> DataFrame:
     """Record key and date of the stored rows that are versions of the readings."""
     silver.recover()
-    silver.survey()
+    silver.check_filing()
     stored = silver.rows_of_days(days_of(readings))
     return matching(stored.select(*RECORD_KEY, "date"), readings, READING_KEY)
 

@@ -119,7 +119,10 @@ def account_for(payloads: DataFrame, bronze_root: str) -> DataFrame:
     The others are ``unreadable``, have ``no_current``, or are ``superseded`` by a later fetch.
     """
     stored = _landed_lines(payloads.sparkSession, bronze_root).select(
-        *_RECORD_KEY, "fetch_id", F.col("ingested_at").alias("fetched_at"), F.struct(*_CONTENTS).alias("record")
+        *_RECORD_KEY,
+        "fetch_id",
+        F.col("ingested_at").alias("fetched_at"),
+        F.struct(*_CONTENTS).alias("record"),
     )
     fetches = parse_fetches(payloads, top_level=(), measures=())
     found = fetches.join(stored, [*_RECORD_KEY, "fetch_id", "fetched_at"], "left")

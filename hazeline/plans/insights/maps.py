@@ -16,7 +16,7 @@ _ROWS, _COLUMNS = 180 * CELLS_PER_DEGREE, 360 * CELLS_PER_DEGREE
 
 
 def daily_grid(readings: DataFrame, stations: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
-    """Per day and cell, the day means of the stations in reach, weighted by inverse squared distance.
+    """Per day and cell, the mean of the stations in reach, weighted by inverse squared distance.
 
     `readings` has one row per reading, with its local ``date``. A station's days travel as one
     list, which the calendar bounds, so that its distances are computed only once.
@@ -26,7 +26,8 @@ def daily_grid(readings: DataFrame, stations: DataFrame, reach_km: float = REACH
         .groupBy("station_id", F.col("date").alias("observed_on"))
         .agg(F.avg("pm2_5").alias("pm2_5"))
     )
-    series = days.groupBy("station_id").agg(F.collect_list(F.struct("observed_on", "pm2_5")).alias("days"))
+    listed = F.collect_list(F.struct("observed_on", "pm2_5")).alias("days")
+    series = days.groupBy("station_id").agg(listed)
     cells = _with_cells(series.join(stations, "station_id"), reach_km)
     weight = (1 / F.greatest("distance_km", F.lit(_NEAREST_KM)) ** 2).alias("weight")
     return (

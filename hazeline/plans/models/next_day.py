@@ -63,7 +63,7 @@ def _train_and_hold_out(
     training = _with_history(days.where(is_training))
     fit, n_days = fit_towards(training, list(_MEANS), "target", _NO_CHANGE)
     if not n_days:
-        log.warning("no day before %s can be learnt from; forecasts repeat the day before", test_from)
+        log.warning("nothing to learn from before %s; forecasts repeat the day before", test_from)
     return fit, _with_history(days).where(~is_training)
 
 

@@ -35,7 +35,8 @@ DEFAULT_LIMITS = FreshnessLimits()
 def freshness_status(age_seconds: Column, limits: FreshnessLimits = DEFAULT_LIMITS) -> Column:
     """``pass``, ``warn`` or ``error``. What was never loaded has no age and is an error."""
     return (
-        F.when(age_seconds.isNull() | (age_seconds > limits.error_after * SECONDS_PER_HOUR), "error")
+        F.when(age_seconds.isNull(), "error")
+        .when(age_seconds > limits.error_after * SECONDS_PER_HOUR, "error")
         .when(age_seconds > limits.warn_after * SECONDS_PER_HOUR, "warn")
         .otherwise("pass")
     )

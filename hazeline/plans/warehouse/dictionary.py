@@ -29,7 +29,7 @@ def data_dictionary(warehouse: Warehouse, tests: tuple[DataTest, ...] = DATA_TES
         listed = warehouse.spark.catalog.getTable(warehouse.full_name(layer, name))
         kind = "view" if listed.tableType == "VIEW" else "table"
         for column in warehouse.spark.catalog.listColumns(warehouse.full_name(layer, name)):
-            own = (test.name for test in tests if test.model == name and column.name in test.columns)
+            own = (t.name for t in tests if t.model == name and column.name in t.columns)
             facts = layer, kind, column.dataType, ",".join(sorted(own)) or None
             descriptions = listed.description, column.description
             entries.append((listed.name, column.name, *facts, row_counts[name], *descriptions))

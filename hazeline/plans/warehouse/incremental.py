@@ -35,7 +35,8 @@ _SCHEMA = (
     f"aqi_category string, {typed(marts.AQI_SUMS, 'double')}, "
     f"{typed(marts.AQI_COUNTS, 'bigint')}, refresh int, month date"
 )
-_BEFORE_ANY_LOAD = -(2**55)
+# In microseconds, before any load.
+_NO_LOAD = -(2**55)
 REFRESH_TIMES = (
     datetime.fromisoformat("2025-03-10T00:00+00:00"),
     datetime.fromisoformat("2025-03-14T00:00+00:00"),
@@ -47,8 +48,8 @@ class _Position(NamedTuple):
     """The refreshes so far, the last loads read in microseconds, and hourly silver's revision."""
 
     refresh: int = 0
-    hourly_load: int = _BEFORE_ANY_LOAD
-    archive_load: int = _BEFORE_ANY_LOAD
+    hourly_load: int = _NO_LOAD
+    archive_load: int = _NO_LOAD
     revision: int = 0
 
 
@@ -59,7 +60,7 @@ def incremental_aqi_table(spark: SparkSession, path: str) -> ParquetTable:
 def refresh_daily_aqi(
     table: ParquetTable, archive: ParquetTable, hourly: HourlySilver, until: datetime | None = None
 ) -> None:
-    """Take in all changes of the archive, and those of hourly silver before `until`, by default all.
+    """Take in the archive's changes, and those of hourly silver before `until`, by default all.
 
     The first refresh builds the table. Each row names the ``refresh`` that last changed it. While
     loads are running, pass an `until` by which every load with an earlier stamp has finished.
@@ -68,33 +69,30 @@ def refresh_daily_aqi(
     before, revisions = _Position(**table.notes()), hourly.revisions()
     recounted = [day for day, revision in revisions.days.items() if revision > before.revision]
     readings = _unread_readings(hourly, before, recounted, until)
-    archive_rows = archive.read(required=True)
+    archive_days = STAMPED_HISTORICAL.apply(archive.read(required=True))
     is_delivered = _loaded_after(before.archive_load)
-    delivery = STAMPED_HISTORICAL.apply(archive_rows.where(is_delivered))
+    delivery = archive_days.where(is_delivered)
+    # With no row left of those read before, the delivery is the whole archive.
+    is_whole = before.archive_load == _NO_LOAD or archive_days.where(~is_delivered).isEmpty()
 
     with cached(marts.aqi_totals(delivery.limit(0), readings)) as live:
-        loads = live.select("observed_at", F.col("last_load").alias("hourly")).unionByName(
-            delivery.select("observed_at", F.col("ingested_at").alias("archive")), True
-        )
-        last_loads = (F.unix_micros(F.max(feed)) for feed in ("hourly", "archive"))
-        months, hourly_load, archive_load = loads.agg(_month_texts(), *last_loads).first()
+        months, hourly_load, archive_load = _extent(live, delivery)
         after = _Position(
             before.refresh + 1,
-            max(before.hourly_load, hourly_load or _BEFORE_ANY_LOAD),
-            archive_load or before.archive_load,
+            max(before.hourly_load, hourly_load),
+            archive_load if is_whole else max(before.archive_load, archive_load),
             revisions.latest,
         )
-        if after[1:] == before[1:]:
+        if after._replace(refresh=before.refresh) == before:
             return
-        news = live.drop("last_load").withColumn("redelivered", F.lit(False))
-        if archive_load:
-            totals = _archive_totals(archive_rows, delivery, readings, is_all=not before.refresh)
-            news = news.unionByName(totals)
+        news = live.withColumn("redelivered", F.lit(False))
+        if archive_load != _NO_LOAD:
+            news = news.unionByName(_archive_totals(archive_days, delivery, readings, is_whole))
         if not before.refresh:
             table.rewrite(_marked(marts.with_aqi_values(_summed(news)), after), after._asdict())
             return
 
-        is_replaced = bool(archive_load) and archive_rows.where(~is_delivered).isEmpty()
+        is_replaced = is_whole and before.archive_load != _NO_LOAD
         months += table.partitions() if is_replaced else [f"{day[:7]}-01" for day in recounted]
         changed = _changed_days(table.read_partitions(months), news, recounted, is_replaced)
         _store(table, checkpointed(changed), months, after)
@@ -104,8 +102,14 @@ def _loaded_after(micros: int) -> Column:
     return F.col("ingested_at") > F.timestamp_micros(F.lit(micros))
 
 
-def _month_texts() -> Column:
-    return F.collect_set(F.trunc("observed_at", "month").cast("string"))
+def _extent(live_totals: DataFrame, delivery: DataFrame) -> tuple[list[str], int, int]:
+    """The months that have news, and the last load of either feed."""
+    loads = live_totals.selectExpr("observed_at", "last_load AS hourly").unionByName(
+        delivery.selectExpr("observed_at", "ingested_at AS archive"), allowMissingColumns=True
+    )
+    months = F.collect_set(F.trunc("observed_at", "month").cast("string"))
+    last_loads = (F.unix_micros(F.max(feed)) for feed in ("hourly", "archive"))
+    return loads.agg(months, *(F.nvl(load, F.lit(_NO_LOAD)) for load in last_loads)).first()
 
 
 def _is_contributed() -> Column:
@@ -124,16 +128,15 @@ def _unread_readings(
 
 
 def _archive_totals(
-    archive_rows: DataFrame, delivery: DataFrame, readings: DataFrame, *, is_all: bool
+    archive_days: DataFrame, delivery: DataFrame, readings: DataFrame, is_whole: bool
 ) -> DataFrame:
     """The totals of each delivered city day over all its rows, and a mark even if it has none."""
-    if is_all:
+    if is_whole:
         totals = marts.aqi_totals(delivery, readings.limit(0))
     else:
-        days = matching(STAMPED_HISTORICAL.apply(archive_rows), delivery, CITY_DAY)
-        totals = marts.aqi_totals(days, readings.limit(0))
+        totals = marts.aqi_totals(matching(archive_days, delivery, CITY_DAY), readings.limit(0))
         totals = totals.unionByName(delivery.select(*CITY_DAY), allowMissingColumns=True)
-    return totals.drop("last_load").withColumn("redelivered", F.lit(True))
+    return totals.withColumn("redelivered", F.lit(True))
 
 
 def _summed(parts: DataFrame) -> DataFrame:
@@ -149,7 +152,10 @@ def _changed_days(
     days = (
         old.unionByName(news, allowMissingColumns=True)
         .groupBy(*CITY_DAY)
-        .agg(*(F.expr(f"nvl(sum({n}), 0) AS {n}") for n in names), F.expr("any(redelivered) AS redelivered"))
+        .agg(
+            *(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in names),
+            F.bool_or("redelivered").alias("redelivered"),
+        )
     )
     starts_over = {
         "live": F.col("observed_at").isin([date.fromisoformat(day) for day in recounted]),
@@ -199,10 +205,12 @@ def _nearby_days(table: ParquetTable, changed: DataFrame, months: list[str]) ->
     spans = changed.groupBy(*_CITY).agg(
         F.min("observed_at").alias("first_change"), F.max("observed_at").alias("last_change")
     )
-    nearby = near = join_on(table.read_partitions(stored.difference(*beyond.values())), spans, _CITY)
+    near_months = stored.difference(*beyond.values())
+    nearby = near = join_on(table.read_partitions(near_months), spans, _CITY)
     for side, far_months in beyond.items():
         neighbours = near.where(side).groupBy(*_CITY).count()
-        short = not_matching(spans, neighbours.where(F.col("count") >= marts.ROLLING_ROWS - 1), _CITY)
+        complete = neighbours.where(F.col("count") >= marts.ROLLING_ROWS - 1)
+        short = not_matching(spans, complete, _CITY)
         if far_months and not (short := checkpointed(short)).isEmpty():
             nearby = nearby.unionByName(join_on(table.read_partitions(far_months), short, _CITY))
     return nearby
@@ -247,9 +255,10 @@ def mart_daily_aqi_incremental(
 def mart_daily_aqi_revised(
     spark: SparkSession, data_dir: str, first_until: datetime = REFRESH_TIMES[0]
 ) -> DataFrame:
-    """Build the mart, refresh it after an archive merge and after more readings; show what changed."""
+    """Build the mart, refresh it after an archive merge and new readings, and show what changed."""
     root = scratch_folder(spark, "daily-aqi")
-    table, archive = incremental_aqi_table(spark, f"{root}/mart"), historical_silver(spark, f"{root}/silver")
+    table = incremental_aqi_table(spark, f"{root}/mart")
+    archive = historical_silver(spark, f"{root}/silver")
     hourly = hourly_silver(spark, table_path(data_dir, "raw_hourly"))
     archive.append(read_table(spark, data_dir, "raw_historical"))
     refresh_daily_aqi(table, archive, hourly, first_until)

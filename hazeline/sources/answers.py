@@ -19,6 +19,8 @@ from hazeline import storage
 from hazeline.sources.whole_files import WholeFiles
 
 _NAME = r"/([^/_]+)_([^/_]+)_city(-?\d+)_station(-?\d+)_fetch(-?\d+)\.json\z"
+_COMPACT_TIME = r"^(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(.+Z)$"
+_TIMES = ("run_started_at", "fetched_at")
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,11 +33,11 @@ def read_answers(spark: SparkSession, folder: str) -> DataFrame:
         return F.regexp_extract("file", _NAME, place)
 
     def instant(place: int) -> Column:
-        iso = F.regexp_replace(named(place), r"^(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(.+Z)$", "$1-$2-$3:$4:$5")
+        iso = F.regexp_replace(named(place), _COMPACT_TIME, "$1-$2-$3:$4:$5")
         return iso.try_cast("timestamp")
 
     ids = ("city_id", "station_id", "fetch_id")
-    facts = {"run_started_at": instant(1), "fetched_at": instant(2)}
+    facts = {name: instant(place) for place, name in enumerate(_TIMES, start=1)}
     facts |= {name: named(place).try_cast("bigint") for place, name in enumerate(ids, start=3)}
     is_told = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in facts))
     files = WholeFiles(spark, [folder]).read().withColumns(facts).drop("modified_at")
@@ -54,7 +56,7 @@ def save_answers(payloads: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(uri)
         for batch in batches:
-            times = (batch[name].cast(pa.timestamp("us")) for name in ("run_started_at", "fetched_at"))
+            times = (batch[name].cast(pa.timestamp("us")) for name in _TIMES)
             texts = [pc.strftime(time, "%Y%m%dT%H%M%SZ") for time in times]
             columns = batch.select(["city_id", "station_id", "fetch_id", "body"]).columns
             for run, fetched, city, station, fetch, body in zip(*texts, *columns, strict=True):

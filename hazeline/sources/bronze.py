@@ -32,7 +32,7 @@ RECORDS_PER_FILE = 200_000
 _IDS = ("file_id", "city_id", "station_id")
 _NUMBERS = (*POSITION, *MEASURES)
 _UPLOAD = f"{typed(_IDS, 'bigint')}, landed_at timestamp, body string"
-# ``replaces`` lists the times of the station's earlier records in the run, so that a load finds them.
+# ``replaces`` lists the times of the station's earlier records in the run, for a load to find them.
 _LANDED = (
     "fetch_id bigint, city_id bigint, station_id bigint, ingested_at timestamp, "
     f"observed_at string, {typed(_NUMBERS, 'double')}, replaces array<string>"
@@ -170,7 +170,7 @@ def replace_landed(records: DataFrame, root: str, runs: Collection[RunHour]) ->
 
 
 def write_uploads(uploads: DataFrame, root: str) -> None:
-    """Add uploaded bodies to their run folders, unchanged and unchecked, with what is known of them."""
+    """Add uploaded bodies to their run folders, unchanged and unchecked, each with its ids."""
     _write_lines(uploads, root, f"{_UPLOADS_FOLDER}{uuid.uuid4().hex}")
 
 

@@ -73,7 +73,13 @@ class Warehouse:
         """
         path = self._mart_path(table)
         ParquetTable(self.spark, path, rows.schema.toDDL()).rewrite(rows)
-        return self.spark.table(self._register("marts", table, path, rows.schema))
+        name = self.full_name("marts", table)
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes == rows.dtypes:
+            self._require_external(name)
+            self.spark.sql(f"ALTER TABLE {name} SET {self._location(path)}")
+        else:
+            self._register("marts", table, path, rows.schema)
+        return self.spark.table(name)
 
     def read_mart(self, table: str) -> DataFrame:
         """A mart from its files, which outlive a session that has no lasting catalog."""
@@ -83,9 +89,14 @@ class Warehouse:
         self, layer: str, table: str, path: str, schema: StructType, partition_by: str | None = None
     ) -> str:
         name = self._in_namespace(layer, table)
-        columns = (f"`{c.name}` {c.dataType.simpleString()} {_comment(table, c.name)}" for c in schema)
+        columns = (
+            f"`{column.name}` {column.dataType.simpleString()} {_comment(table, column.name)}"
+            for column in schema
+        )
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        self._unregister(name)
+        if self.spark.catalog.tableExists(name):
+            self._require_external(name)
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet {partitioning} "
             f"{_comment(table)} {self._location(path)}"
@@ -96,12 +107,10 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{column.name}` {comment}")
         return name
 
-    def _unregister(self, name: str) -> None:
-        """Forget an external table. Dropping a managed one would delete its files."""
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
+    def _require_external(self, name: str) -> None:
+        """Dropping a managed table would delete its files."""
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
 
     def _mart_path(self, table: str) -> str:
         return storage.qualified(self.spark, f"{self.root}/marts/{table}")

@@ -70,31 +70,31 @@ class HourlySilver(ParquetTable):
         """The rows whose timestamp starts with one of some ISO days, wherever they are filed.
 
         Other loaders may have filed a row under another date than its timestamp's, or under none.
-        So a partition is passed over only if `survey` has seen it, as it is now, without such rows.
+        So a partition is skipped only if `check_filing` saw it, as it is now, without such rows.
         """
         partitions, wanted = self.partitions(), set(days)
         if not partitions:
             return self.read().where(is_on_days("timestamp", wanted))
-        strays = {folder: days for folder, (_, days) in self._surveyed().items()}
+        strays = {folder: days for folder, (_, days) in self._checked().items()}
         holding = [p for p in partitions if wanted & {p, *strays.get(self.folder(p), wanted)}]
         return self.read_partitions(holding).where(is_on_days("timestamp", wanted))
 
-    def survey(self) -> None:
-        """Note the days of misfiled rows, for the partitions that changed since the last survey."""
-        versions, surveyed = storage.folder_versions(self.spark, self.path), self._surveyed()
-        changed = [each for each in self.partitions() if self.folder(each) not in surveyed]
+    def check_filing(self) -> None:
+        """Note the days of misfiled rows, for the partitions that changed since the last check."""
+        versions, checked = storage.folder_versions(self.spark, self.path), self._checked()
+        changed = [each for each in self.partitions() if self.folder(each) not in checked]
         if not changed:
             return
-        surveyed |= {folder: (versions[folder], []) for folder in map(self.folder, changed)}
+        checked |= {folder: (versions[folder], []) for folder in map(self.folder, changed)}
         filed = F.col("date").cast("string")
         misfiled = self.read_partitions(changed).where(~filed.eqNullSafe(day_text("timestamp")))
         strays = misfiled.select(filed, _valid_day()).dropna(subset="day").distinct()
         for partition, day in strays.collect():
-            surveyed[self.folder(partition)][1].append(day)
-        storage.write_json(self.spark, f"{self.path}/{_FILING}", surveyed)
+            checked[self.folder(partition)][1].append(day)
+        storage.write_json(self.spark, f"{self.path}/{_FILING}", checked)
 
-    def _surveyed(self) -> dict[str, tuple[str, list[str]]]:
-        """The version and the stray days of each partition folder that is as it was surveyed."""
+    def _checked(self) -> dict[str, tuple[str, list[str]]]:
+        """The version and the stray days of each partition folder that is as it was checked."""
         noted = storage.read_json(self.spark, f"{self.path}/{_FILING}") or {}
         versions = storage.folder_versions(self.spark, self.path)
         return {folder: note for folder, note in noted.items() if versions.get(folder) == note[0]}

@@ -66,7 +66,8 @@ def start_particulates(silver_rows: DataFrame, target: Target) -> StreamingQuery
     readings = staging.HOURLY.apply(silver_rows)
     parts = readings.withColumns(_own_totals({name: non_negative(F.col(name)) for name in limits}))
     table = particulates_table(silver_rows.sparkSession, target.table_path)
-    return target.start(parts.select("city_id", start, *_totals(limits)), merging_into(table, summed))
+    windowed = parts.select("city_id", start, *_totals(limits))
+    return target.start(windowed, merging_into(table, summed))
 
 
 def conditions_table(spark: SparkSession, path: str) -> ParquetTable:

@@ -136,7 +136,8 @@ def _extend_spells(table: ParquetTable, gap_hours: int, events: DataFrame, batch
         first_week = added.agg(week(hour_of(F.min("first_at")) - gap_hours)).first()[0]
         if first_week is None:
             return
-        recent = table.read_partitions([own for own in table.partitions() if int(own) >= first_week])
+        weeks = [own for own in table.partitions() if int(own) >= first_week]
+        recent = table.read_partitions(weeks)
         spans = added.groupBy("city_id").agg(
             F.min("first_at").alias("earliest"), F.max("last_at").alias("latest")
         )

@@ -1,5 +1,7 @@
 """Comparing a Spark result with its SQL definition or with another result."""
 
+from collections.abc import Iterable
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,10 @@ from hazeline.schemas import TABLES
 from hazeline.sources.dataset import table_path
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             database.read_parquet(table_path(data_dir, table)).create_view(table)
         return database.sql(sql).to_arrow_table()
 

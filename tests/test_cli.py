@@ -76,7 +76,7 @@ def test_saved_answers_reach_the_marts_when_every_path_is_a_uri(spark, run, tmp_
     assert run("land-files", "--strict", **uris("answers", "bronze")) == 0
     assert run("load-hours", "--strict", **uris("bronze", "hourly")) == 0
     assert run("load-archive", city_id=7, **uris("csv", "historical")) == 0
-    assert run("build", **layers) == run("aqi-history", **layers) == run("dictionary", **layers) == 0
+    assert [run(name, **layers) for name in ("build", "aqi-history", "dictionary")] == [0, 0, 0]
     for table in ("mart_daily_aqi", "aqi_revision_history"):
         assert rows_of(spark.table(f"by_uri_marts.{table}"), "us_aqi_7d_avg") == [(25,), (40,)]
 

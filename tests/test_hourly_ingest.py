@@ -109,19 +109,21 @@ def test_landing_leaves_the_files_of_others_as_they_are(spark, bronze_root):
     assert rows_of(records, "us_aqi") == [(None,), (1,), (2,), (3,), (5,)]
 
 
-def test_saved_answers_hold_their_exact_bodies_and_each_is_accounted_for(spark, tmp_path, bronze_root):
+def test_saved_answers_hold_their_exact_bodies_and_are_accounted_for(spark, tmp_path, bronze_root):
     good = json.dumps(answer("é", 1), ensure_ascii=False)
     bodies = [good, good, f"{good} junk", f"[{good}]", None, "{}"]
     fetches = [fetch(n, "2025-03-18T01:00:00.000125", body) for n, body in enumerate(bodies)]
     saved = tmp_path / "saved answers"
     answers.save_answers(frame(spark, "api_payloads", fetches), str(saved))
-    assert [file.read_text("utf-8") for file in sorted(saved.iterdir())] == [b or "" for b in bodies]
+    contents = [file.read_text("utf-8") for file in sorted(saved.iterdir())]
+    assert contents == [body or "" for body in bodies]
     drop_file(saved, "nameless.json", good)
 
     report = landing.land_files(spark, str(saved), bronze_root)
     assert report == landing.LandingReport(succeeded=2, unreadable=4, no_current=1)
     account = landing.account_for(answers.read_answers(spark, str(saved)), bronze_root)
-    assert rows_of(account.where("outcome != 'unreadable'"), "fetch_id", "outcome", "observed_at") == [
+    readable = account.where("outcome != 'unreadable'")
+    assert rows_of(readable, "fetch_id", "outcome", "observed_at") == [
         (0, "superseded", None),
         (1, "landed", "é"),
         (5, "no_current", None),
@@ -130,7 +132,8 @@ def test_saved_answers_hold_their_exact_bodies_and_each_is_accounted_for(spark,
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_a_file_counts_only_if_all_of_it_is_one_object(spark, bronze_root, silver, packed):
-    uploads = [upload(n, "2025-03-17T05", b) for n, b in enumerate(one_good_and_five_broken_bodies())]
+    bodies = one_good_and_five_broken_bodies()
+    uploads = [upload(number, "2025-03-17T05", body) for number, body in enumerate(bodies)]
     if packed:
         bronze.write_uploads(frame(spark, "bronze_hourly", uploads), bronze_root)
     else:
@@ -336,7 +339,7 @@ def test_a_merge_survives_a_stop_and_leaves_other_dates_alone(stored, waiting):
 def test_a_merge_opens_only_its_own_dates_and_those_with_misfiled_rows(spark, stored, waiting):
     misfiled = reading("2025-03-02T11:00", us_aqi=5, date=date(2024, 1, 1))
     stored.append(frame(spark, "raw_hourly", [misfiled]))
-    stored.survey()
+    stored.check_filing()
     plan = stored.rows_of_days(["2025-03-02"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
 

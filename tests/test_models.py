@@ -104,7 +104,9 @@ def test_without_training_days_the_forecast_repeats_the_previous_day(mart, caplo
 @pytest.mark.parametrize("training_rows", [10, 99, 100])
 def test_a_short_history_is_learnt_from_too(spark, training_rows):
     days = spark.range(-training_rows - 1, 1200).selectExpr(
-        "1L AS city_id", "date_add('2024-12-01', int(id)) AS observed_at", "40D + 80 * (id & 1) AS us_aqi"
+        "1L AS city_id",
+        "date_add('2024-12-01', int(id)) AS observed_at",
+        "40D + 80 * (id & 1) AS us_aqi",
     )
     result = next_day.forecast_aqi(days).toPandas()
     error = rms(result.us_aqi - result.predicted_us_aqi)

@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from hazeline.operators.index_scale import with_sub_index
 from hazeline.plans.insights import local_sources, standards
 from tests.builders import frame, reading, rows_of, staged_readings
@@ -59,7 +57,8 @@ def test_an_ozone_window_needs_six_hours_and_belongs_to_the_day_it_ends_on(spark
 def test_the_nowcast_weighs_hours_by_age_and_needs_a_recent_one(spark):
     rows = [at(hour, pm2_5=value) for hour, value in {0: 999, 10: 5, 12: 40, 15: 7}.items()]
     nowcast = (40 + 5 * 0.5**2) / (1 + 0.5**2)
-    assert rows_of(standards.nowcasts(staged_readings(spark, rows), frame(spark, "index_bands", BANDS))) == [
+    bands = frame(spark, "index_bands", BANDS)
+    assert rows_of(standards.nowcasts(staged_readings(spark, rows), bands)) == [
         (1, datetime(2025, 3, 1, 12), 40, nowcast, 106, "Unhealthy for Sensitive Groups")
     ]
 

@@ -178,12 +178,15 @@ def test_quiet_run_folders_are_not_listed_again(spark, tmp_path):
     assert spark.read.parquet(f"{feed_path}/files").count() == 3
 
 
-@pytest.mark.parametrize("name", ["stream_daily_aqi", "stream_sliding_particulates", "stream_aqi_alerts"])
-def test_a_batch_opens_no_partition_that_it_cannot_affect_and_keeps_no_state(spark, silver, target, name):
+@pytest.mark.parametrize(
+    "name", ["stream_daily_aqi", "stream_sliding_particulates", "stream_aqi_alerts"]
+)
+def test_a_batch_opens_only_what_it_can_affect_and_keeps_no_state(spark, silver, target, name):
     start, read = STREAMS[name]
 
     def arrive(day: str) -> None:
-        feed(start, silver, target, frame(spark, "raw_hourly", [reading(f"{day}T23:00", us_aqi=200)]))
+        rows = frame(spark, "raw_hourly", [reading(f"{day}T23:00", us_aqi=200)])
+        feed(start, silver, target, rows)
 
     arrive("2025-01-01")
     [old] = Path(target.table_path).glob("*=*")
@@ -194,7 +197,7 @@ def test_a_batch_opens_no_partition_that_it_cannot_affect_and_keeps_no_state(spa
     assert not Path(target.checkpoint, "state").exists()
 
 
-def test_a_stream_fails_once_silver_is_merged_and_a_new_one_is_right(spark, tmp_path, silver, target):
+def test_a_stream_fails_after_a_merge_and_a_new_one_is_right(spark, tmp_path, silver, target):
     rows = [reading(f"2025-03-01T1{n}:00", us_aqi=10, date=date(2025, 3, 1)) for n in (0, 1)]
     feed(aggregates.start_daily_aqi, silver, target, frame(spark, "raw_hourly", rows))
     opened_before = stream_silver(spark, silver.path, target)

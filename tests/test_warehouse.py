@@ -148,12 +148,13 @@ def test_clean_data_passes_and_a_rebuild_replaces_the_marts_whatever_fails(
         report.raise_for_failures()
 
 
-def test_a_failed_write_is_reported_and_leaves_the_old_mart(warehouse, history, hourly, monkeypatch):
+def test_a_failed_write_leaves_the_old_mart_and_says_so(warehouse, history, hourly, monkeypatch):
     def failing(*feeds):
         return marts.daily_aqi(*feeds).withColumn("us_aqi", F.expr("1 / (us_aqi - 60)"))
 
     lenient = FreshnessLimits(warn_after=1, error_after=10**7)
-    assert build.build_warehouse(warehouse, history.path, hourly.path, limits=lenient).freshness == "warn"
+    report = build.build_warehouse(warehouse, history.path, hourly.path, limits=lenient)
+    assert report.freshness == "warn"
     load(hourly, "2025-03-02T10:00", us_aqi=7)
     monkeypatch.setitem(build.MARTS, "mart_daily_aqi", failing)
     report = build.build_warehouse(warehouse, history.path, hourly.path)
@@ -175,7 +176,7 @@ def test_every_column_is_described_in_the_catalog_after_a_rebuild(warehouse, his
     assert all("µg/m³" in entries["stg_hourly", name].column_description for name in POLLUTANTS)
     expected = {
         ("raw_hourly", "date"): ("raw", "table", "date", None, 1),
-        ("stg_hourly", "observed_at"): ("staging", "view", "timestamp_ntz", "observed_at_not_null", 1),
+        ("stg_historical", "observed_at"): ("staging", "view", "date", "observed_at_not_null", 1),
         ("mart_daily_aqi", "us_aqi"): ("marts", "table", "double", "aqi_range,us_aqi_not_null", 2),
         ("mart_pollutants", "ozone"): ("marts", "table", "double", "non_negative", 2),
         ("mart_pollutants", "city_id"): ("marts", "table", "bigint", None, 2),
@@ -187,10 +188,15 @@ def test_history_opens_a_version_only_when_a_value_changes(spark):
     loads = {"03-01T23:59": 10, "03-02": 10, "03-03": 40, "03-04": -20}
     hours = [reading("2025-03-01T10:00", f"2025-{at}", us_aqi=value) for at, value in loads.items()]
     days = [archive_day("2024-02-29", us_aqi=30, ingested_at=utc("2025-03-06"))]
-    history = revision_history(frame(spark, "raw_historical", days), frame(spark, "raw_hourly", hours))
+    silver = frame(spark, "raw_historical", days), frame(spark, "raw_hourly", hours)
+    history = revision_history(*silver)
     versions = history.selectExpr(
-        "day(observed_at) AS day", "version", "day(valid_from) AS since", "day(valid_to) AS until",
-        "us_aqi", "us_aqi_7d_avg",
+        "day(observed_at) AS day",
+        "version",
+        "day(valid_from) AS since",
+        "day(valid_to) AS until",
+        "us_aqi",
+        "us_aqi_7d_avg",
     )
     assert rows_of(versions) == [
         (1, 1, 1, 3, 10, 10),
@@ -324,16 +330,18 @@ def test_a_reading_that_a_merge_replaced_no_longer_counts(spark, aqi_table, feed
     assert_equals_a_rebuild(aqi_table, *feeds)
 
 
-def test_one_corrected_reading_upserts_seven_rows_and_opens_no_distant_month(spark, tmp_path, feeds):
+def test_one_correction_upserts_seven_rows_and_opens_no_distant_month(spark, tmp_path, feeds):
     archive, silver = feeds
     days = [str(date(2024, 6, 1) + timedelta(number)) for number in range(200)]
-    archive.append(frame(spark, "raw_historical", [archive_day(day, us_aqi=9, city_id=city) for day in days for city in (1, 2)]))
+    daily = [archive_day(day, us_aqi=9, city_id=city) for day in days for city in (1, 2)]
+    archive.append(frame(spark, "raw_historical", daily))
     table = incremental.incremental_aqi_table(spark, str(tmp_path / "daily-aqi"))
     incremental.refresh_daily_aqi(table, *feeds)
 
     uploads = [upload(1, "2025-03-08T00", {"observed_at": "2024-10-05T10:00", "us_aqi": 400})]
     merge_readings(silver, parse_uploads(frame(spark, "bronze_hourly", uploads)))
-    with unreadable(Path(table.path, "month=2024-08-01")), unreadable(Path(table.path, "month=2024-12-01")):
+    august, december = (Path(table.path, f"month=2024-{month}-01") for month in ("08", "12"))
+    with unreadable(august), unreadable(december):
         incremental.refresh_daily_aqi(table, *feeds)
     written = rows_of(table.read().where("refresh = 2"), "city_id", "observed_at")
     assert written == [(1, date(2024, 10, day)) for day in range(5, 12)]
@@ -343,7 +351,8 @@ def test_one_corrected_reading_upserts_seven_rows_and_opens_no_distant_month(spa
 @pytest.mark.parametrize("deliver", [merge_history, replace_history])
 def test_a_delivery_that_revises_adds_and_blanks_days_is_followed(spark, aqi_table, feeds, deliver):
     values = {"08-06-24": "77", "09-06-24": "5", "06-07-24": None, "05-10-24": None}
-    lines = [{"line_id": 1, "city_id": 1, "date": d, "us_aqi": v, "dust": "1"} for d, v in values.items()]
+    common = {"line_id": 1, "city_id": 1, "dust": "1"}
+    lines = [{"date": day, "us_aqi": value, **common} for day, value in values.items()]
     deliver(feeds[0], frame(spark, "archive_rows", lines))
     incremental.refresh_daily_aqi(aqi_table, *feeds)
     assert_equals_a_rebuild(aqi_table, *feeds)
