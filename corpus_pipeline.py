@@ -1,6 +1,6 @@
 """From raw documents to a tokenised training mixture, in five stages.
 
-Each stage takes all that the one before it kept. All but the last return the columns of their input.
+Each stage takes all that the one before it kept. All but the last keep the columns of their input.
 """
 
 from pyspark.sql import DataFrame, SparkSession

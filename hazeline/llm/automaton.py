@@ -76,7 +76,7 @@ class Automaton(NamedTuple):
         return last_tokens[ends_token], np.searchsorted(np.flatnonzero(ends_token), bounds)
 
     def _last_tokens(self, utf8: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each byte, the last arc of the path that spells its word so far. Words step together."""
+        """For each byte, the last arc of the path that spells its word up to there."""
         last = np.zeros(len(utf8), np.intp)
         starts, stops, nodes, at = bounds[:-1], bounds[1:], np.zeros(len(bounds) - 1, np.intp), 0
         while len(longer := np.flatnonzero(starts + at < stops)) > _FEW_WORDS:

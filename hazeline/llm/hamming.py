@@ -1,8 +1,8 @@
 """Linking 64-bit fingerprints that differ in few bits, by pivot distance tables.
 
-A fingerprint's table row holds its Hamming distances to fixed reference fingerprints, the pivots.
+A fingerprint's table row holds its Hamming distances to some fixed fingerprints, the pivots.
 By the triangle inequality, two fingerprints are at least as far apart as their rows are in any one
-coordinate. So a pair is discarded by its greatest coordinate difference, and survivors are verified.
+coordinate. So a pair is discarded by its greatest coordinate difference, or else verified.
 
 One table over all fingerprints would still take quadratic time and fit no task. So fingerprints are
 first dealt into small buckets, in such a way that every close pair shares at least one.
@@ -34,7 +34,8 @@ def spanning_links(
         raise ValueError("max_bits must be 0 to 63, and a bucket must hold a pair")
     pivots = np.random.default_rng(0).integers(2**64, size=n_pivots, dtype=np.uint64)
     link = partial(_link_buckets, pivots=pivots, max_bits=max_bits)
-    return _buckets(fingerprints, max_bits, bucket_size).mapInArrow(link, "a long, b long").distinct()
+    buckets = _buckets(fingerprints, max_bits, bucket_size)
+    return buckets.mapInArrow(link, "a long, b long").distinct()
 
 
 def close_pairs(
@@ -110,7 +111,9 @@ def _buckets(fingerprints: DataFrame, max_bits: int, bucket_size: int) -> DataFr
         overfull = checkpointed(overfull.withColumn("masks", _masks(F.col("varying"), max_bits)))
         if overfull.isEmpty():
             return reduce(DataFrame.union, [*settled, _listed(members)])
-        rows = join_hot_keys(members, overfull, "bucket", uses="size", spread=fingerprint, how="left")
+        rows = join_hot_keys(
+            members, overfull, "bucket", uses="size", spread=fingerprint, how="left"
+        )
         is_tight = F.bit_count("varying") <= max_bits
         settled.append(_listed(rows.where(F.col("size").isNull())))
         settled.append(rows.where(is_tight).select(F.array("least", fingerprint).alias("members")))

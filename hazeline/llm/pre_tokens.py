@@ -40,7 +40,7 @@ def mark_starts(utf8: np.ndarray, bounds: np.ndarray, kind_of: np.ndarray) -> np
     starts = is_bound[:-2].copy()
     starts[1:-1] |= kinds[1:] != kinds[:-1]
 
-    # The last character of white space inside a text stands alone, or as a space joins what follows.
+    # The last character of white space inside a text stands alone; a space joins what follows.
     after_space = np.flatnonzero((kinds[:-1] == _SPACE) & starts[1:-1] & ~is_bound[1:-3]) + 1
     starts[after_space] = utf8[after_space - 1] != ord(" ")
     last_space = after_space - 1
@@ -52,7 +52,8 @@ def mark_starts(utf8: np.ndarray, bounds: np.ndarray, kind_of: np.ndarray) -> np
     for ending in _CONTRACTIONS:
         found = quotes
         for step, letter in enumerate(ending, start=1):
-            found = found[~is_bound[found + step] & (utf8.take(found + step, mode="clip") == letter)]
+            following = utf8.take(found + step, mode="clip")
+            found = found[~is_bound[found + step] & (following == letter)]
         starts[found + 1] = False
         starts[found + 1 + len(ending)] = True
     return starts

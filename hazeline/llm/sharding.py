@@ -21,7 +21,7 @@ from hazeline.llm.text import whole_text
 from hazeline.storage import checkpointed
 
 RECORD_OVERHEAD = 8
-# Splitters, samples and range totals pass through the driver. This bounds them all.
+# Splitters, samples and range totals are collected. This bounds them all.
 MOST_RANGES = 2**18
 _RANGE_BYTES = 256 * 2**20
 _SAMPLES_PER_RANGE = 8

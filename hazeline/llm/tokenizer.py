@@ -5,6 +5,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,11 +37,12 @@ class Tokenizer:
 
     def count(self, texts: list[str]) -> list[int]:
         runs = (self._encode_run(*run) for run in _runs(pa.array(texts, pa.large_string())))
-        return [size // ID_BYTES for ids in runs for size in pc.binary_length(ids).to_numpy().tolist()]
+        return [n for ids in runs for n in (pc.binary_length(ids).to_numpy() // ID_BYTES).tolist()]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The arcs' labels in a row. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        return pa.array((text for run in _runs(ids) for text in self._decode_run(*run)), pa.string())
+        texts = (text for run in _runs(ids) for text in self._decode_run(*run))
+        return pa.array(texts, pa.string())
 
     def _encode_run(self, utf8: np.ndarray, bounds: np.ndarray) -> pa.Array:
         tables = self._tables.value
@@ -58,8 +60,9 @@ class Tokenizer:
         """An added token's string is one word, and splits its text as if into two."""
         longest_first = sorted(self._added, key=len, reverse=True)
         find = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)").finditer
-        spans = [found.span() for text in zip(bounds, bounds[1:]) for found in find(utf8.data, *text)]
-        starts = mark_starts(utf8, np.append(bounds, spans).astype(int), self._tables.value["kinds"])
+        spans = [found.span() for text in pairwise(bounds) for found in find(utf8.data, *text)]
+        cuts = np.append(bounds, spans).astype(int)
+        starts = mark_starts(utf8, cuts, self._tables.value["kinds"])
         for start, end in spans:
             starts[start + 1 : end] = False
         return np.flatnonzero(starts)

@@ -18,7 +18,7 @@ _ANY_URL = ""
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, the winning ``rule`` and its ``verdict``.
+    """Add ``host``, ``path``, the winning ``rule`` and ``verdict`` to ``page_id`` and ``url``.
 
     A rule (`RULE_SCHEMA`) fits its host and all subdomains, if the URL's path starts with the
     rule's. In both, ``*`` stands for any characters; hosts ignore the case of A to Z, and a null
@@ -28,7 +28,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     A null URL, or one without ``://``, has an empty host and path. Repeated URLs are matched once
     and judged alike. No row is dropped, other columns pass through, and no rows give no rows.
     """
-    carried = Carried(pages, ["url"])
+    carried = Carried(pages, ["page_id", "url"])
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     rows = carried.rows.withColumns({"host": lower_ascii(host), "path": path})
@@ -40,8 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     winners = fitting.groupBy("address", "n_pages").agg(F.max(precedence).alias("winner"))
     winners = winners.select("address", "n_pages", "winner.rule", "winner.verdict")
 
-    # Copies of one URL differ in the other columns, of which the first is usually an id.
-    spread = F.struct(F.col(rows.columns[0]).cast("string"), "url")
+    spread = F.col("page_id")
     rows = join_hot_keys(rows, winners, "address", uses="n_pages", spread=spread, how="left")
     rows = rows.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
     return carried.restored(rows, "host", "path", "rule", "verdict")

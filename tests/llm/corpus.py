@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text and address here is made up."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,10 @@ def records(result: DataFrame, *results: str) -> list[dict]:
     return rows
 
 
+def tally(rows: list[dict], *columns: str) -> Counter:
+    return Counter(tuple(row[name] for name in columns) for row in rows)
+
+
 def null_first(doc_id: int | None) -> float:
     return float("-inf") if doc_id is None else doc_id
 

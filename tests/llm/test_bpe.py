@@ -51,7 +51,8 @@ def test_the_automaton_accepts_exactly_what_merging_produces(seed):
     paths = np.array(list(product(tokens, repeat=3)))
     words = [b"".join(labels[token] for token in path) for path in paths]
     words.append(bytes(rng.choices(b"ab", k=2000)))
-    ids, bounds = automaton.encode(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))
+    utf8 = np.frombuffer(b"".join(words), np.uint8)
+    ids, bounds = automaton.encode(utf8, np.cumsum([0, *map(len, words)]))
     encoded = [own.tolist() for own in np.split(ids, bounds[1:-1])]
     assert encoded == [merged_plainly(word, merges) for word in words]
 
@@ -73,7 +74,8 @@ def test_any_texts_are_encoded_as_the_library_does_and_come_back(tokenizer, libr
 
 def test_no_rule_of_the_split_reaches_from_one_text_into_the_next(tokenizer, library, monkeypatch):
     monkeypatch.setattr("hazeline.llm.tokenizer.RUN_BYTES", 5000)
-    batch = ["".join(parts) for parts in product(["", "'", "l", "s", " ", "\n", "\u2028", "!"], repeat=4)]
+    characters = ["", "'", "l", "s", " ", "\n", "\u2028", "!"]
+    batch = ["".join(parts) for parts in product(characters, repeat=4)]
     ids = tokenizer.encode(pa.array(batch))
     assert ids.to_pylist() == [packed(each.ids) for each in library.encode_batch(batch)]
     assert tokenizer.decode(ids).to_pylist() == batch
@@ -88,7 +90,8 @@ def test_broken_and_unknown_ids_decode_as_in_the_library(tokenizer, library):
 
 
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, tokenizer, library):
-    both_ways = decode_documents(encode_documents(documents(spark, odd_rows()), tokenizer), tokenizer)
+    encoded = encode_documents(documents(spark, odd_rows()), tokenizer)
+    both_ways = decode_documents(encoded, tokenizer)
     found = records(both_ways, "n_tokens")
     assert len(found) == len(odd_rows()) and "Exchange" not in plan_of(both_ways)
     for row in found:

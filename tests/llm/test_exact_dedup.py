@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hazeline.llm.exact_dedup import group_exact_copies, with_chunks
-from tests.llm.corpus import documents, null_first, odd_rows, prose, records
+from tests.llm.corpus import documents, null_first, odd_rows, prose, records, tally
 
 
 @pytest.mark.parametrize("digest_bits", [64, 2])
@@ -21,7 +21,7 @@ def test_groups_are_exact_even_if_digests_collide(spark, salted, digest_bits):
         expected.update((doc_id, ids[0], len(ids), at == 0) for at, doc_id in enumerate(ids))
 
     found = records(group_exact_copies(documents(spark, rows), 2, digest_bits), "kept")
-    assert Counter((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in found) == expected
+    assert tally(found, "doc_id", "keep_id", "group_size", "kept") == expected
 
 
 def test_chunks_spell_the_text_are_bounded_and_outlast_an_insertion(spark):

@@ -10,8 +10,9 @@ from tests.llm.corpus import plan_of
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, salted):
     rows = spark.range(6000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
     facts = rows.where("key < 3000").groupBy("key").count()
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}):
-        joined = joins.join_hot_keys(rows, facts, "key", uses="count", spread=F.col("id"), how="left")
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with settings(spark, fixed_tasks):
+        joined = joins.join_hot_keys(rows, facts, "key", uses="count", spread=rows.id, how="left")
         found = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(found.id) == list(range(6000))
     assert found["count"].fillna(0).value_counts().to_dict() == {0: 2000, 1: 2000, 2000: 2000}

@@ -64,22 +64,27 @@ def test_the_chain_of_both_steps_reaches_the_posterior_of_the_hierarchy():
     expected = sum(np.array(t) * chance for t, chance in posterior.items()) / posterior.total()
 
     words, (contexts, dishes) = np.array([1, 2], np.uint64), np.array(list(counts)).T
-    pairs = {"words": words, "contexts": contexts, "dishes": dishes, "counts": np.array([6, 3, 3, 1])}
+    pairs = dict(words=words, contexts=contexts, dishes=dishes, counts=np.array([6, 3, 3, 1]))
     vocabulary = {0: {"words": words, "counts": np.array([9, 4])}}
     [joiners] = language_model._send_joiners(pairs, np.zeros(4), 1)
     rng, parent_tables, chain = np.random.default_rng(0), 2, []
     for sweep in range(1500):
         rate = seating.draw_opening_rates(rng, parent_tables, model.discount, model.strength)
-        parent, rates = language_model._seat_parent(model, sweep, rate, 1 / 2, 0, vocabulary, {0: joiners.arrays})
+        parent, rates = language_model._seat_parent(
+            model, sweep, rate, 1 / 2, 0, vocabulary, {0: joiners.arrays}
+        )
         parent_tables, mass = parent.totals["tables"], parent.totals["mass"]
-        sample, joiners = language_model._seat_contexts(model, sweep, mass, 1, 0, {0: pairs}, {0: rates.arrays})
+        sample, joiners = language_model._seat_contexts(
+            model, sweep, mass, 1, 0, {0: pairs}, {0: rates.arrays}
+        )
         chain.append(pairs["counts"] - sample.arrays["tables"])
     assert np.mean(chain[50:], axis=0) == pytest.approx(expected, rel=0.05)
 
 
 def test_without_repeated_words_the_seating_is_forced_and_the_score_exact(spark):
     docs = documents(spark, [(1, "a b"), (2, "A c")])
-    scores = dict(score_documents(docs, F.col("doc_id") == 1, BRIEF).select("doc_id", "score").collect())
+    scored = score_documents(docs, F.col("doc_id") == 1, BRIEF)
+    scores = dict(scored.select("doc_id", "score").collect())
     d, s = BRIEF.discount, BRIEF.strength
     unknown = (s + 3 * d) / 4 / (s + 3)
     known = (1 - d) / (s + 3) + unknown
@@ -97,7 +102,7 @@ def many_parts(monkeypatch) -> None:
 def test_odd_rows_over_many_parts_have_exact_counts_and_leave_no_scratch(spark, many_parts):
     rows = [*odd_rows(), (13, "again and again and"), (23, "and and again again")]
     is_training = {doc_id: doc_id is not None and abs(doc_id) % 10 != 3 for doc_id, _ in rows}
-    counts = Counter(token for doc_id, text in rows if is_training[doc_id] for token in tokens(text))
+    counts = Counter(own for doc_id, text in rows if is_training[doc_id] for own in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     expected = Counter()
     for doc_id, text in rows:
@@ -115,7 +120,8 @@ def test_odd_rows_over_many_parts_have_exact_counts_and_leave_no_scratch(spark,
 
 
 def test_without_training_rows_every_score_is_zero(spark):
-    scored = score_documents(documents(spark, [(1, "a a")]), F.lit(False), PitmanYor(burn_in=0, samples=1))
+    model = PitmanYor(burn_in=0, samples=1)
+    scored = score_documents(documents(spark, [(1, "a a")]), F.lit(False), model)
     assert scored.first()[1:] == pytest.approx((True, 3, 0, 0, 0, 0, 1))
 
 

@@ -16,7 +16,8 @@ def directly(rows: list[tuple]) -> Counter:
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    keepers = {k: max(ids, key=null_first) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= 3}
+    shared = (own for own, ids in holders.items() if len(own) >= 20 and len(ids) >= 3)
+    keepers = {own: max(holders[own], key=null_first) for own in shared}
     results = Counter()
     for doc_id, text in rows:
         lines = (text or "").split("\n")

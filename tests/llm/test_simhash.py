@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from hazeline.llm.hamming import close_pairs, spanning_links
 from hazeline.llm.simhash import drop_near_copies, group_near_copies
 from tests.builders import frame
-from tests.llm.corpus import documents, null_first, odd_rows, prose, records
+from tests.llm.corpus import documents, null_first, odd_rows, prose, records, tally
 
 
 def simhash(text: str | None) -> int:
@@ -29,7 +29,8 @@ def components(nodes: set[int], links: list[tuple[int, int]]) -> dict[int, froze
 
 
 def by_all_pairs(values: set[int], max_bits: int = 3) -> dict[int, frozenset]:
-    return components(values, [(a, b) for a in values for b in values if (a ^ b).bit_count() <= max_bits])
+    links = [(a, b) for a in values for b in values if (a ^ b).bit_count() <= max_bits]
+    return components(values, links)
 
 
 def clustered(count: int) -> set[int]:
@@ -46,9 +47,11 @@ def test_pivots_discard_no_close_pair(n_pivots, max_bits):
     values = np.array(sorted(clustered(600)), np.uint64)
     buckets = np.arange(len(values)) % 2
     pivots = np.random.default_rng(1).integers(2**64, size=n_pivots, dtype=np.uint64)
-    found = [sorted(pair) for a, b in close_pairs(values, buckets, pivots, max_bits) for pair in zip(a, b)]
+    batches = close_pairs(values, buckets, pivots, max_bits)
+    found = [sorted(pair) for a, b in batches for pair in zip(a, b)]
     is_close = np.bitwise_count(values[:, None] ^ values) <= max_bits
-    assert sorted(found) == np.argwhere(np.triu(is_close & (buckets[:, None] == buckets), 1)).tolist()
+    expected = np.argwhere(np.triu(is_close & (buckets[:, None] == buckets), 1))
+    assert sorted(found) == expected.tolist()
 
 
 def test_dividing_overfull_buckets_loses_no_link(spark):
@@ -75,7 +78,8 @@ def test_every_odd_row_gets_its_fingerprint_and_the_first_id_of_its_group(spark,
         expected.update((doc_id, bits, first) for doc_id, _, bits in group)
     docs = documents(spark, [row[:2] for group in groups for row in group])
     found = records(group_near_copies(docs), "fingerprint")
-    assert Counter((r["doc_id"], r["fingerprint"] % 2**64, r["component_id"]) for r in found) == expected
+    unsigned = [row | {"fingerprint": row["fingerprint"] % 2**64} for row in found]
+    assert tally(unsigned, "doc_id", "fingerprint", "component_id") == expected
 
 
 def test_one_row_of_each_group_stays(spark, groups):

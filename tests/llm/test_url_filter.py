@@ -20,8 +20,9 @@ RULES = [
     ("block", "漢", None),
 ]
 # All addresses are made up.
-HOSTS = "net planet example.net WWW.Example.NET badexample.net example.net:80 example.com x.org".split()
-HOSTS += "m.ads-x.test roads-x.test free-bets.example.net tie.test a.test aXtest É.漢".split() + [""]
+HOSTS = "net planet example.net WWW.Example.NET badexample.net example.net:80 example.com".split()
+HOSTS += "x.org m.ads-x.test roads-x.test free-bets.example.net tie.test a.test aXtest".split()
+HOSTS += ["É.漢", ""]
 PATHS = ["", "/", "/en/", "/EN/x", "/de/1?a=/en/", "/dev", "/fr/#/de/", "?/en/", "/a\n.exe"]
 PATHS += ["/wp-admin/", "/c++/(x)\\E$", "/x.net/", "/" + "long/" * 5000]
 
@@ -43,7 +44,8 @@ def directly(url: str | None) -> tuple:
 def test_the_index_misses_no_rule(spark, salted):
     urls = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
     urls += [None, "", "example.net/en/", "x?u=http://b.net/", *["http://hot.net/"] * 30]
-    pages = documents(spark, [*enumerate(urls), (None, urls[1])]).withColumnRenamed("text", "url")
+    pages = documents(spark, [*enumerate(urls), (None, urls[1])])
+    pages = pages.withColumnsRenamed({"doc_id": "page_id", "text": "url"})
     found = records(judge_urls(pages, frame(spark, RULE_SCHEMA, RULES + RULES[:2])))
     assert len(found) == len(urls) + 1
     for row in found:
