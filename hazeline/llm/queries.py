@@ -51,11 +51,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def judged_against_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`judge_quality`, trusting those of the documents that are labelled good and not toxic."""
-    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    trusted = docs.join(labels.where(is_good).select("doc_id").hint("shuffle_hash"), "doc_id", "semi")
-    return judge_quality(docs, fit_log_ratios(trusted, docs))
+def judged_against_labels(
+    docs: DataFrame, labels: DataFrame, most_trusted: int = 200_000
+) -> DataFrame:
+    """`judge_quality`, trusting the documents that are labelled good and not toxic.
+
+    The target is fitted on a hash sample of at most `most_trusted` such labels. That bounds the
+    broadcast of their ids, which spares the corpus a shuffle. The raw counts cover all documents.
+    """
+    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+    sample = F.broadcast(good.orderBy(F.xxhash64("doc_id")).limit(most_trusted))
+    return judge_quality(docs, fit_log_ratios(docs.join(sample, "doc_id", "semi"), docs))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
