@@ -106,8 +106,10 @@ def _withdraw_displaced(silver: HourlySilver, readings: DataFrame, records: Data
 
     That may be none at all, if the new record has made its whole folder fail the validation.
     """
-    revised_runs = records.where(F.col("replaces").isNotNull()).select(*RUN).distinct()
-    landed = matching(records.where(F.col("fetch_id").isNotNull()), revised_runs, RUN)
+    revised_runs = records.where(F.col("replaces").isNotNull()).select(*RUN)
+    if revised_runs.isEmpty():
+        return
+    landed = matching(records.where(F.col("fetch_id").isNotNull()), revised_runs.distinct(), RUN)
     own_time = F.array("observed_at")
     times = F.explode(F.coalesce(F.concat(own_time, "replaces"), own_time)).alias("observed_at")
     if dates := silver.partitions_of(as_readings(landed.select(times))):

@@ -59,7 +59,7 @@ def merge_readings(
             changes = join_on(updates, replaced, READING_KEY, "left").fillna("inserted", "action")
             delivered = readings.where(WALL_TIME.matches("timestamp")).select(*RECORD_KEY)
             loaded = superseded.dropna(subset="run_date").select(*RECORD_KEY)
-            silver.merged_records().append_missing(delivered.union(loaded).distinct(), RECORD_KEY)
+            silver.merged_records().append_missing(delivered.union(loaded), RECORD_KEY)
             silver.revise(stamped(changes, loaded_at), READING_KEY, superseded)
     return reports
 

@@ -5,17 +5,17 @@ every file for good, or else skip those that arrive with an old modification tim
 files are few and always new, so a stream on it has neither problem.
 """
 
-import pyarrow as pa
+import uuid
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import storage
 from hazeline.sources import bronze
-from hazeline.sources.parquet_table import ParquetTable
 from hazeline.sources.whole_files import WholeFiles
 
-_SCHEMA = "file string, run_date string"
-# A feed file names one announcement's files of one run date.
-_FEED_FILES_PER_BATCH = 8
+_NAMES_PER_FEED_FILE = 1000
+_FEED_FILES_PER_BATCH = 10
 
 
 def announce_new_files(spark: SparkSession, bronze_root: str, feed: str) -> None:
@@ -27,15 +27,31 @@ def announce_new_files(spark: SparkSession, bronze_root: str, feed: str) -> None
     seen = storage.read_json(spark, f"{feed}/folders.json") or {}
     versions = bronze.run_folder_versions(spark, bronze_root)
     if busy := [path for path, version in versions.items() if seen.get(path) != [version, True]]:
-        uris = pa.table({"file": pa.array(WholeFiles(spark, busy).uris, pa.string())})
-        files = bronze.with_run(spark.createDataFrame(uris)).select("file", "run_date")
-        ParquetTable(spark, f"{feed}/files", _SCHEMA, "run_date").append_missing(files, ["file"])
+        _announce(spark, feed, WholeFiles(spark, busy).uris)
     noted = {path: [version, version in seen.get(path, ())] for path, version in versions.items()}
     storage.write_json(spark, f"{feed}/folders.json", noted)
 
 
 def stream_announced(spark: SparkSession, feed: str) -> DataFrame:
-    """Each announced ``file``, once."""
+    """Each announced ``file``. One may come twice if the job stopped while announcing it."""
     storage.make_folder(spark, f"{feed}/files")
     reader = spark.readStream.schema("file string").option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", _FEED_FILES_PER_BATCH).parquet(f"{feed}/files")
+    return reader.option("maxFilesPerTrigger", _FEED_FILES_PER_BATCH).json(f"{feed}/files")
+
+
+def _announce(spark: SparkSession, feed: str, uris: list[str]) -> None:
+    """Announced names are noted by run date, so only the dates in question are read."""
+    listed = defaultdict(set)
+    for uri in uris:
+        listed[f"{feed}/announced/{bronze.run_date_of(uri)}.json"].add(uri)
+    known = {note: set(storage.read_json(spark, note) or ()) for note in listed}
+    entries = [{"file": uri} for note in listed for uri in sorted(listed[note] - known[note])]
+    if not entries:
+        return
+    name = uuid.uuid4().hex
+    for start in range(0, len(entries), _NAMES_PER_FEED_FILE):
+        part = entries[start : start + _NAMES_PER_FEED_FILE]
+        storage.write_json(spark, f"{feed}/pending/{name}/{start}.json", part)
+    storage.move(spark, f"{feed}/pending/{name}", f"{feed}/files/{name}")
+    for note in listed:
+        storage.write_json(spark, note, sorted(known[note] | listed[note]))

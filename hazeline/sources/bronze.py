@@ -111,6 +111,10 @@ def run_folder_of(uri: str) -> str:
     return unquote(re.match(_IN_RUN_FOLDER, uri)[1])
 
 
+def run_date_of(uri: str) -> str:
+    return re.match(_IN_RUN_FOLDER, uri)[2]
+
+
 def with_run(files: DataFrame) -> DataFrame:
     """Add the ``run_date`` and ``run_hour`` of each ``file``."""
     found = (F.regexp_extract("file", _IN_RUN_FOLDER, group) for group in (2, 3))

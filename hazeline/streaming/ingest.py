@@ -41,7 +41,7 @@ def start_ingest(
     reason = F.when(~F.col("readable"), "unreadable").when(F.col("us_aqi").isNull(), "aqi_null")
 
     def write(announced: DataFrame, batch_id: int) -> None:
-        # Any scan of these files has to collect their names anyway.
+        # The feed limits a batch to ten thousand names.
         files = {file for (file,) in announced.collect()}
         records = bronze.read_records(spark, set(map(bronze.run_folder_of, files)), only=files)
         with cached(records.fillna(default_ids or {}).withColumn("reason", reason)) as batch:

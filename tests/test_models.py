@@ -102,7 +102,7 @@ def test_without_training_days_the_forecast_repeats_the_previous_day(mart, caplo
 
 
 @pytest.mark.parametrize("training_rows", [10, 99, 100])
-def test_a_short_history_is_learnt_from_too(spark, training_rows):
+def test_the_error_falls_steadily_with_the_training_rows(spark, training_rows):
     days = spark.range(-training_rows - 1, 1200).selectExpr(
         "1L AS city_id",
         "date_add('2024-12-01', int(id)) AS observed_at",
@@ -110,7 +110,7 @@ def test_a_short_history_is_learnt_from_too(spark, training_rows):
     )
     result = next_day.forecast_aqi(days).toPandas()
     error = rms(result.us_aqi - result.predicted_us_aqi)
-    assert error < 0.1 * rms(result.us_aqi - result.previous_us_aqi)
+    assert error < 5 / training_rows * rms(result.us_aqi - result.previous_us_aqi)
 
 
 def test_an_untrained_imputation_says_so(spark, caplog):

@@ -175,7 +175,7 @@ def test_quiet_run_folders_are_not_listed_again(spark, tmp_path):
             drop_file(root, f"2025-03-17/{path}", {})
             arrivals.announce_new_files(spark, root, feed_path)
     listing.assert_called_with(spark, [f"{root}/2025-03-17/06"])
-    assert spark.read.parquet(f"{feed_path}/files").count() == 3
+    assert spark.read.json(f"{feed_path}/files", recursiveFileLookup=True).count() == 3
 
 
 @pytest.mark.parametrize(
