@@ -41,9 +41,9 @@ class Target:
     def inside(cls, folder: str, every: str | None = None) -> "Target":
         return cls(f"{folder}/table", f"{folder}/checkpoint", every)
 
-    def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
+        writer = stream.writeStream.trigger(**trigger).foreachBatch(write)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
 
