@@ -60,6 +60,7 @@ class SegmentTree(NamedTuple):
         return tree
 
     def rewrite(self, text: str, edits: Sequence[Edit]) -> _Rewrite:
+        """Apply ordered, disjoint edits to the text, and cut the touched regions into leaves."""
         parts, leaves, copied = [], {}, 0
         for region in self._regions(edits):
             rewritten = "".join(_rewritten(text, region))
@@ -68,6 +69,7 @@ class SegmentTree(NamedTuple):
         return _Rewrite("".join([*parts, text[copied:]]), leaves)
 
     def updated(self, new_leaves: dict[range, list[Leaf]]) -> Self:
+        """The tree with runs of leaves replaced. Only the sums above those leaves change."""
         tree, surplus = self._make(map(list, self)), {}
         for nodes, leaves in new_leaves.items():
             for node, leaf in zip_longest(nodes, leaves[: len(nodes)], fillvalue=Leaf(0, 0)):

@@ -48,13 +48,15 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Offsets beyond the text move to its ends. An edit is skipped if an offset is null, if it ends
     before it starts, or if it overlaps an edit that starts earlier. A null replacement deletes, a
-    null list is empty, and a null text is empty. A row without edits is not even handed to Python.
+    null list or text is empty, and a row whose tree is null is counted afresh. Rows are edited
+    alone, so repeats stay. Other columns pass through, and no rows give no rows.
     """
 
-    def document(text: str, sums: dict | None, listed: list[dict]) -> tuple:
-        if sums is None or sums["chars"][1] != len(text):
+    def document(text: str, sums: dict | None, listed: list[dict] | None) -> tuple:
+        tree = SegmentTree(**sums) if sums else next(build_trees([text], tokenizer.count))
+        if tree.chars[1] != len(text):
             raise ValueError("a text was changed after its tokens were counted")
-        return SegmentTree(**sums), text, _applicable(listed, len(text))
+        return tree, text, _applicable(listed or [], len(text))
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def edited(requests: pa.Array) -> pa.Array:
@@ -65,7 +67,8 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     carried = Carried(counted, ["text", "token_tree", "edits"])
     state = whole_text().alias("text"), F.col("token_tree")
-    request = F.when(F.size("edits") > 0, F.struct(*state, "edits"))
+    has_work = (F.size("edits") > 0) | F.col("token_tree").isNull()
+    request = F.when(has_work, F.struct(*state, "edits"))
     unchanged = F.struct(*state, F.lit(0), F.lit(0)).cast(from_arrow_type(_OUTCOME))
     rows = carried.rows.withColumn("outcome", F.coalesce(edited(request), unchanged))
     rows = rows.withColumns({name: F.col("outcome")[name] for name in _OUTCOME.names})

@@ -59,6 +59,8 @@ def test_faulty_edits_have_defined_results(spark, tokenizer):
     faulty = [(8, 99, "!"), (-5, 3, None), (2, 5, "overlaps"), (6, 5, "x"), (None, 1, "x"), None]
     schema = "text string, edits array<struct<start int, end int, replacement string>>"
     docs = spark.createDataFrame([("one two three", faulty), ("as it was", None)], schema)
-    edited = apply_edits(count_tokens(docs, tokenizer), tokenizer)
+    lost_tree = F.when(F.col("edits").isNotNull(), F.col("token_tree"))
+    counted = count_tokens(docs, tokenizer).withColumn("token_tree", lost_tree)
+    edited = apply_edits(counted, tokenizer)
     found = edited.select("text", "n_tokens", "n_edits").collect()
     assert sorted(found) == [(" two !", 2, 2), ("as it was", 3, 0)]
