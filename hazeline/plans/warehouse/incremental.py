@@ -51,6 +51,8 @@ class _Position(NamedTuple):
     hourly_load: int = _NO_LOAD
     archive_load: int = _NO_LOAD
     revision: int = 0
+    # The versions of the hourly partitions when they were last read to their end.
+    folders: dict[str, str] | None = None
 
 
 def incremental_aqi_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -68,6 +70,7 @@ def refresh_daily_aqi(
     table.recover()
     before, revisions = _Position(**table.notes()), hourly.revisions()
     recounted = [day for day, revision in revisions.days.items() if revision > before.revision]
+    folders = before.folders if until else hourly.versions()
     readings = _unread_readings(hourly, before, recounted, until)
     archive_days = STAMPED_HISTORICAL.apply(archive.read(required=True))
     is_delivered = _loaded_after(before.archive_load)
@@ -82,8 +85,9 @@ def refresh_daily_aqi(
             max(before.hourly_load, hourly_load),
             archive_load if is_whole else max(before.archive_load, archive_load),
             revisions.latest,
+            folders,
         )
-        if after._replace(refresh=before.refresh) == before:
+        if after._replace(refresh=before.refresh, folders=before.folders) == before:
             return
         news = live.withColumn("redelivered", F.lit(False))
         if archive_load != _NO_LOAD:
@@ -121,7 +125,7 @@ def _unread_readings(
 ) -> DataFrame:
     """The readings loaded since the last refresh, and all readings of the recounted days."""
     is_new = _loaded_after(before.hourly_load)
-    rows = hourly.read(required=True).where(is_new)
+    rows = hourly.changed_since(before.folders or {}).where(is_new)
     if recounted:
         rows = rows.where(~is_on_days("timestamp", recounted)).union(hourly.rows_of_days(recounted))
     return HOURLY.apply(rows.where(~is_new | (F.col("ingested_at") < until)) if until else rows)

@@ -66,6 +66,16 @@ class HourlySilver(ParquetTable):
         """The bronze records that merges have dealt with, even if they have no row any more."""
         return ParquetTable(self.spark, f"{self.path.rstrip('/')}.merged", _MERGED, "run_date")
 
+    def versions(self) -> dict[str, str]:
+        return storage.folder_versions(self.spark, self.path)
+
+    def changed_since(self, versions: dict[str, str]) -> DataFrame:
+        """The rows of the partitions that differ from earlier `versions`; all if there are none."""
+        if not versions:
+            return self.read(required=True)
+        changed = dict(self.versions().items() - versions.items())
+        return self.read_partitions([p for p in self.partitions() if self.folder(p) in changed])
+
     def rows_of_days(self, days: Collection[str]) -> DataFrame:
         """The rows whose timestamp starts with one of some ISO days, wherever they are filed.
 
@@ -81,7 +91,7 @@ class HourlySilver(ParquetTable):
 
     def check_filing(self) -> None:
         """Note the days of misfiled rows, for the partitions that changed since the last check."""
-        versions, checked = storage.folder_versions(self.spark, self.path), self._checked()
+        versions, checked = self.versions(), self._checked()
         changed = [each for each in self.partitions() if self.folder(each) not in checked]
         if not changed:
             return
@@ -96,7 +106,7 @@ class HourlySilver(ParquetTable):
     def _checked(self) -> dict[str, tuple[str, list[str]]]:
         """The version and the stray days of each partition folder that is as it was checked."""
         noted = storage.read_json(self.spark, f"{self.path}/{_FILING}") or {}
-        versions = storage.folder_versions(self.spark, self.path)
+        versions = self.versions()
         return {folder: note for folder, note in noted.items() if versions.get(folder) == note[0]}
 
 

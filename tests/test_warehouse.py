@@ -348,6 +348,15 @@ def test_one_correction_upserts_seven_rows_and_opens_no_distant_month(spark, tmp
     assert_equals_a_rebuild(table, *feeds)
 
 
+def test_a_refresh_opens_no_date_of_silver_that_has_not_changed(spark, tmp_path, history, hourly):
+    table = incremental.incremental_aqi_table(spark, str(tmp_path / "daily-aqi"))
+    incremental.refresh_daily_aqi(table, history, hourly)
+    load(hourly, "2025-03-02T10:00", us_aqi=7, loaded="2025-03-02")
+    with unreadable(Path(hourly.path, "date=2025-03-01")):
+        incremental.refresh_daily_aqi(table, history, hourly)
+    assert_equals_a_rebuild(table, history, hourly)
+
+
 @pytest.mark.parametrize("deliver", [merge_history, replace_history])
 def test_a_delivery_that_revises_adds_and_blanks_days_is_followed(spark, aqi_table, feeds, deliver):
     values = {"08-06-24": "77", "09-06-24": "5", "06-07-24": None, "05-10-24": None}
