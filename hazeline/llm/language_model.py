@@ -6,16 +6,17 @@ evenly from the training vocabulary and one unknown word (Teh, "A Hierarchical B
 Model based on Pitman-Yor Processes", 2006).
 
 Nothing is pruned or broadcast. Words are hashed over word parts and pairs of context and dish over
-pair parts, after each slab has summed its own, so no frequent word or pair overloads a task. A sweep
+pair parts, after each slab has summed its own, so nothing frequent overloads a task. A sweep
 has two steps: pair parts reseat all contexts, and word parts then reseat the parent.
 """
 
 import logging
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm import packed, seating, slabs
-from hazeline.llm.packed import Arrays, Inbox, Parcel, by_owner, joined, of_kind
+from hazeline.llm.packed import Arrays, Inbox, Parcel, Workspace, by_owner, joined, of_kind
 from hazeline.llm.text import whole_text
 from hazeline.storage import checkpointed
 
@@ -56,6 +57,14 @@ class PitmanYor:
             raise ValueError("need 0 < discount < 1, a positive strength and at least one sample")
 
 
+class _Samples(NamedTuple):
+    """One entry in each list per sampled seating."""
+
+    of_pairs: list[DataFrame]
+    of_words: list[DataFrame]
+    parent_totals: list[Counter]
+
+
 def score_documents(
     docs: DataFrame, is_training: Column, model: PitmanYor = PitmanYor()
 ) -> DataFrame:
@@ -72,53 +81,66 @@ def score_documents(
     """
     training = F.coalesce(is_training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), training)
-    with packed.Workspace(docs.sparkSession) as workspace:
+    with Workspace(docs.sparkSession) as workspace:
         return checkpointed(_fit_and_score(rows, model, workspace))
 
 
-def _fit_and_score(rows: DataFrame, model: PitmanYor, workspace: packed.Workspace) -> DataFrame:
-    def run(step: Callable, *tables: DataFrame) -> DataFrame:
-        return workspace.store(packed.each_part(list(tables), step))
-
+def _fit_and_score(rows: DataFrame, model: PitmanYor, workspace: Workspace) -> DataFrame:
     to_slabs = partial(slabs.to_slabs, slab_bytes=slabs.SLAB_BYTES)
     corpus = workspace.store(rows.mapInArrow(to_slabs, packed.SCHEMA))
     sizes = packed.totals(corpus)
     word_parts, pair_parts = (math.ceil(sizes[n] / ENTRIES_PER_PART) for n in ("words", "tokens"))
 
-    vocabulary = run(_sum_words, packed.each_row(corpus, partial(_send_word_counts, word_parts)))
+    slab_words = packed.each_row(corpus, partial(_send_word_counts, word_parts))
+    vocabulary = workspace.run(_sum_words, slab_words)
     known = packed.totals(vocabulary)
     slab_pairs = packed.each_row(corpus, partial(_send_pair_counts, pair_parts))
-    seated = run(partial(_sum_pairs, word_parts), slab_pairs)
-    pairs = of_kind(seated, "pairs")
+    counted = workspace.run(partial(_sum_pairs, word_parts), slab_pairs)
+    samples = _sample_seatings(model, workspace, vocabulary, counted, known["words"], word_parts)
+
+    asked = packed.each_row(corpus, partial(_ask_pairs, pair_parts))
+    pairs = of_kind(counted, "pairs")
+    of_pairs = workspace.run(partial(_answer, _PAIR_SAMPLE), asked, pairs, *samples.of_pairs)
+    workspace.discard(counted, *samples.of_pairs)
+    asked = packed.each_row(corpus, partial(_ask_words, word_parts))
+    of_words = workspace.run(partial(_answer, _WORD_SAMPLE), asked, vocabulary, *samples.of_words)
+    workspace.discard(vocabulary, *samples.of_words)
+    step = partial(_score, model, known, samples.parent_totals)
+    return packed.each_part([corpus, of_words, of_pairs], step, _SCORES)
+
+
+def _sample_seatings(
+    model: PitmanYor,
+    workspace: Workspace,
+    vocabulary: DataFrame,
+    counted: DataFrame,
+    n_words: float,
+    word_parts: int,
+) -> _Samples:
+    """Run the chain from the seating that the `counted` pairs come with."""
 
     def seat_parent(sweep: int, tables: float, seated: DataFrame) -> tuple[DataFrame, Counter]:
         rng = np.random.default_rng([model.seed, sweep])
         rate = seating.draw_opening_rates(rng, tables, model.discount, model.strength)
-        step = partial(_seat_parent, model, sweep, rate, 1 / (known["words"] + 1))
-        parent = run(step, vocabulary, of_kind(seated, "joiners"))
+        step = partial(_seat_parent, model, sweep, rate, 1 / (n_words + 1))
+        parent = workspace.run(step, vocabulary, of_kind(seated, "joiners"))
         return parent, packed.totals(parent)
 
-    parent, sums = seat_parent(0, known["words"], seated)
-    pair_samples, word_samples, parent_samples = [], [], []
+    samples = _Samples([], [], [])
+    parent, sums = seat_parent(0, n_words, counted)
     for sweep in range(1, model.burn_in + model.samples + 1):
         step = partial(_seat_contexts, model, sweep, sums["mass"], word_parts)
-        seated = run(step, pairs, of_kind(parent, "rates"))
+        seated = workspace.run(step, of_kind(counted, "pairs"), of_kind(parent, "rates"))
         workspace.discard(parent)
         parent, sums = seat_parent(sweep, sums["tables"], seated)
         log.info("sweep %d: %d tables in all contexts", sweep, sums["guests"])
         if sweep > model.burn_in:
-            pair_samples.append(workspace.store(of_kind(seated, "sample")))
-            word_samples.append(workspace.store(of_kind(parent, "sample")))
-            parent_samples.append(sums)
+            samples.of_pairs.append(workspace.store(of_kind(seated, "sample")))
+            samples.of_words.append(workspace.store(of_kind(parent, "sample")))
+            samples.parent_totals.append(sums)
         workspace.discard(seated)
     workspace.discard(parent)
-
-    asked = packed.each_row(corpus, partial(_ask_pairs, pair_parts))
-    of_pairs = run(partial(_answer, _PAIR_SAMPLE), asked, pairs, *pair_samples)
-    asked = packed.each_row(corpus, partial(_ask_words, word_parts))
-    of_words = run(partial(_answer, _WORD_SAMPLE), asked, vocabulary, *word_samples)
-    step = partial(_score, model, known, parent_samples)
-    return packed.each_part([corpus, of_words, of_pairs], step, _SCORES)
+    return samples
 
 
 def _send_word_counts(n_parts: int, slab: Arrays) -> Iterator[Parcel]:
@@ -141,7 +163,7 @@ def _send_pair_counts(n_parts: int, slab: Arrays) -> Iterator[Parcel]:
     pairs, is_training = slabs.pairs_of(slab), slabs.training_tokens(slab)
     counts = np.bincount(pairs.of_token[is_training], minlength=len(pairs.keys)).astype(np.int32)
     held_out = np.bincount(pairs.of_token[~is_training], minlength=len(pairs.keys)) > 0
-    # One word gives the other. That with the lower code is mostly the commoner, and packs better.
+    # One word gives the other. That with the lower code is the commoner, and packs better.
     named = slab["words"][np.minimum(pairs.contexts, pairs.dishes)]
     is_dish = pairs.dishes < pairs.contexts
     columns = {"keys": pairs.keys, "counts": counts, "held_out": held_out, "is_dish": is_dish}
@@ -232,10 +254,11 @@ def _questions(keys: np.ndarray, n_parts: int) -> Iterator[Parcel]:
 def _answer(
     sampled: tuple[str, ...], part: int, questions: Inbox, own: Inbox, *samples: Inbox
 ) -> Iterator[Parcel]:
-    """Tell each slab the counts and samples of its words or pairs; zeros for those without entry."""
+    """Tell each slab the counts and samples of its words or pairs; zeros where there are none."""
     keys = _keys(own[part]) if own else np.zeros(1, np.uint64)
     sources = {"counts": (own, "counts")}
-    sources |= {f"{name} {n}": (sample, name) for n, sample in enumerate(samples) for name in sampled}
+    for number, sample in enumerate(samples):
+        sources |= {f"{name} {number}": (sample, name) for name in sampled}
     facts = {
         label: inbox[part][name] if inbox else np.zeros(1, np.int64)
         for label, (inbox, name) in sources.items()

@@ -54,8 +54,8 @@ class Parcel(NamedTuple):
 
 
 def pack(arrays: Arrays) -> bytes:
-    """Compress each byte position by itself: in small or sorted numbers most are nearly constant."""
-    codec, packed = pa.Codec("zstd", 1), {}
+    """Compress each byte position by itself: in small or sorted numbers, most hardly vary."""
+    codec, packed = pa.Codec("zstd", 3), {}
     for name, values in arrays.items():
         planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
         if values.dtype.kind in "iu" and len(values) and values.min() >= 0:
@@ -89,7 +89,7 @@ def by_owner(keys: np.ndarray, n_parts: int) -> Iterator[tuple[int, slice]]:
 
 
 def joined(inbox: Inbox, name: str) -> np.ndarray:
-    """Take one array out of all senders' rows. Answers from owners thus line up with sorted keys."""
+    """Take one array out of all senders' rows. The owners' answers line up with sorted keys."""
     return np.concatenate([arrays.pop(name) for arrays in inbox.values()])
 
 
@@ -152,12 +152,15 @@ class Workspace(AbstractContextManager):
         self._folders[table] = folder
         return table
 
-    def discard(self, table: DataFrame) -> None:
-        self._folders.pop(table).remove()
+    def run(self, step: Callable, *tables: DataFrame) -> DataFrame:
+        return self.store(each_part(list(tables), step))
+
+    def discard(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._folders.pop(table).remove()
 
     def __exit__(self, *_: object) -> None:
-        for table in list(self._folders):
-            self.discard(table)
+        self.discard(*self._folders)
 
 
 @contextmanager

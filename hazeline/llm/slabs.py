@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from hazeline.llm.packed import Arrays, Parcel, as_rows
 
-SLAB_BYTES = 6 * 2**20
+SLAB_BYTES = 8 * 2**20
 # Upper case, so that no lower-cased word equals it.
 _BOUNDARY = "END"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -74,11 +74,14 @@ def _slab(docs: pa.RecordBatch) -> Arrays:
     tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
     coded = tokens.flatten().dictionary_encode()
     spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    words = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))
+    # The commonest words get the lowest codes, which compress best.
+    order = np.lexsort([words, -np.bincount(coded.indices)])
     return {
         "doc_id": docs["doc_id"].fill_null(0).to_numpy(),
         "lacks_id": docs["doc_id"].is_null().to_numpy(zero_copy_only=False),
         "training": docs["training"].to_numpy(zero_copy_only=False),
         "lengths": tokens.value_lengths().to_numpy(),
-        "codes": coded.indices.to_numpy(),
-        "words": np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings)),
+        "codes": np.argsort(order).astype(np.int32)[coded.indices],
+        "words": words[order],
     }
