@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.storage import checkpointed
 
 EDGES_PER_TASK = 500_000
+_SALTS = 1024
 
 
 def connected_components(
@@ -18,38 +19,63 @@ def connected_components(
     While some group has more edges than one task should hold, every node is merged into its
     neighbour of least hash. That removes a constant share of the nodes even from a long chain
     (Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+
+    A hub may have most of the edges, so every join is salted. A node's row is repeated only for the
+    salts that ask for it, which adds no more rows than the other side of the join has.
     """
     merges = []
     while not edges.groupBy(group).count().where(F.col("count") > edges_per_task).isEmpty():
-        merges.append(checkpointed(_merge_targets(edges, group, seed=len(merges))))
-        edges = checkpointed(_contracted(edges, group, merges[-1]))
+        salted = edges.withColumn("salt", _salt("a", "b"))
+        merges.append(checkpointed(_merge_targets(salted, group, seed=len(merges))))
+        edges = checkpointed(_contracted(salted, group, merges[-1]))
 
     labels = _label_small_graphs(edges, group)
     for merge in reversed(merges):
-        joined = merge.join(labels.withColumnRenamed("node", "target"), [group, "target"], "left")
-        component = F.coalesce("component", "target").alias("component")
-        labels = checkpointed(joined.select(group, "node", component))
+        labels = checkpointed(_inherited_labels(merge, group, labels))
     return labels
 
 
+def _salt(*columns: str) -> Column:
+    return F.pmod(F.hash(*columns), F.lit(_SALTS))
+
+
+def _salts_asking() -> Column:
+    return F.collect_set("salt").alias("salts")
+
+
+def _once_per_salt(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("salt", F.explode("salts")).drop("salts")
+
+
 def _merge_targets(edges: DataFrame, group: str, seed: int) -> DataFrame:
     ends = (
         F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("target"))
         for end in "ab"
     )
     node = F.explode(F.array("a", "b")).alias("node")
-    offers = edges.select(group, node, F.least(*ends).alias("end"))
-    return offers.groupBy(group, "node").agg(F.min("end")["target"].alias("target"))
+    offers = edges.select(group, node, "salt", F.least(*ends).alias("end"))
+    target = F.min("end")["target"].alias("target")
+    return offers.groupBy(group, "node").agg(target, _salts_asking())
 
 
 def _contracted(edges: DataFrame, group: str, merge: DataFrame) -> DataFrame:
+    targets = _once_per_salt(merge)
     for end in "ab":
-        moved = edges.join(merge.withColumnRenamed("node", end), [group, end])
+        moved = edges.join(targets.withColumnRenamed("node", end), [group, end, "salt"])
         edges = moved.drop(end).withColumnRenamed("target", end)
     ordered = edges.select(group, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _inherited_labels(merge: DataFrame, group: str, labels: DataFrame) -> DataFrame:
+    """Each merged node gets its target's label. A target left without edges is its own label."""
+    followers = merge.select(group, "node", "target", _salt("node").alias("salt"))
+    asked = followers.groupBy(group, "target").agg(_salts_asking())
+    answers = asked.join(labels.withColumnRenamed("node", "target"), [group, "target"])
+    joined = followers.join(_once_per_salt(answers), [group, "target", "salt"], "left")
+    return joined.select(group, "node", F.coalesce("component", "target").alias("component"))
+
+
 def _label_small_graphs(edges: DataFrame, group: str) -> DataFrame:
     # A nested function is shipped by value, so executors do not need this package.
     def label(key: tuple, graph: pa.Table) -> pa.Table:

@@ -18,7 +18,7 @@ from hazeline.operators.keyed import matching, not_matching, pick_per_key
 from hazeline.operators.least_squares import fit_linear, fit_linear_per_group
 from hazeline.operators.series import expand_range
 from tests import awkward
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, settings
 
 
 def is_json_object(text: str | None) -> bool:
@@ -150,6 +150,23 @@ def test_components_of_chains_stars_and_random_graphs(spark, edges_per_task):
         assert sorted(map(sorted, found[graph].values())) == expected
 
 
+def test_the_nodes_around_a_hub_are_spread_over_all_tasks(spark):
+    nodes = spark.range(6000).toDF("b")
+    # The node of least hash is the one that all its neighbours are merged into.
+    hub = nodes.orderBy(F.xxhash64("b", F.lit(0))).first().b
+    star = nodes.withColumns({"graph": F.lit(0), "a": F.lit(hub).cast("long")})
+    fixed_tasks = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "12",
+    }
+    with settings(spark, fixed_tasks):
+        labels = connected_components(star, "graph", edges_per_task=0)
+        found = labels.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.node) == list(range(6000)) and set(found.component) == {hub}
+    assert found.task.value_counts().max() < 2 * 6000 / 12
+
+
 def test_crowded_cells_are_linked_exactly(spark):
     random = Random(4)
 
