@@ -17,7 +17,7 @@ from hazeline.llm.quality import STATISTICS, fit_log_ratios, judge_quality
 from hazeline.llm.sharding import assign_shards
 from hazeline.llm.simhash import group_near_copies
 from hazeline.llm.text import whole_text, word_count
-from hazeline.llm.token_counts import apply_edits, count_tokens, replacements
+from hazeline.llm.token_counts import count_before_and_after, replacements
 from hazeline.llm.tokenizer import load_tokenizer
 from hazeline.llm.url_filter import RULE_SCHEMA, judge_urls
 from hazeline.sources.dataset import table_path
@@ -110,13 +110,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's BPE tokens as it is, and as it would be with its e-mail addresses masked."""
-    tokenizer = load_tokenizer(spark)
-    counted = count_tokens(read_corpus_table(spark, data_dir).select("doc_id", "text"), tokenizer)
-    masks = replacements(F.col("text"), EMAIL_ADDRESS, "<EMAIL>")
-    counted = counted.withColumns({"edits": masks, "unmasked": F.col("n_tokens")})
-    return apply_edits(counted, tokenizer).select(
+    masks = replacements(whole_text(), EMAIL_ADDRESS, "<EMAIL>").alias("edits")
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", masks)
+    return count_before_and_after(docs, load_tokenizer(spark)).select(
         "doc_id",
-        F.col("unmasked").alias("n_tokens"),
+        F.col("n_tokens_before").alias("n_tokens"),
         F.col("n_tokens").alias("n_tokens_masked"),
         "n_edits",
         "n_recounted",

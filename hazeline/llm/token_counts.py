@@ -76,6 +76,14 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return carried.restored(rows, "n_tokens", "token_tree", "n_edits", "n_recounted")
 
 
+def count_before_and_after(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`count_tokens` and then `apply_edits`, with the first count kept as ``n_tokens_before``."""
+    carried = Carried(docs, ["text", "edits"])
+    counted = count_tokens(carried.rows, tokenizer).withColumn("n_tokens_before", F.col("n_tokens"))
+    results = "n_tokens_before", "n_tokens", "token_tree", "n_edits", "n_recounted"
+    return carried.restored(apply_edits(counted, tokenizer), *results)
+
+
 def replacements(text: Column, pattern: str, replacement: str) -> Column:
     """The ``edits`` that replace every match of a Python regular expression by a fixed text."""
     matches = re.compile(pattern).finditer

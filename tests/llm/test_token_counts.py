@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from hazeline.llm import segment_tree
 from hazeline.llm.segment_tree import Edit, build_trees, edit_trees
-from hazeline.llm.token_counts import apply_edits, count_tokens, replacements
-from tests.llm.corpus import documents, odd_rows, prose, records
+from hazeline.llm.token_counts import (
+    apply_edits,
+    count_before_and_after,
+    count_tokens,
+    replacements,
+)
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, records
 from tests.llm.test_bpe import TRICKY
 
 
@@ -55,6 +60,16 @@ def test_stored_trees_of_odd_rows_follow_edits(spark, tokenizer, library, tmp_pa
         assert (row["n_edits"] == 0) == (row["n_recounted"] == 0)
 
 
+def test_counting_before_and_after_takes_two_python_workers_a_task(spark, tokenizer, library):
+    edited = {"edits": replacements(F.col("text"), "w12", ""), "old": F.col("text")}
+    counted = count_before_and_after(documents(spark, odd_rows()).withColumns(edited), tokenizer)
+    assert plan_of(counted).count("ArrowEvalPython") == 2
+    for row in records(counted, "n_tokens"):
+        old = row["old"] or ""
+        assert row["n_tokens_before"] == len(library.encode(old).ids)
+        assert row["n_tokens"] == len(library.encode(old.replace("w12", "")).ids)
+
+
 def test_faulty_edits_have_defined_results(spark, tokenizer):
     faulty = [(8, 99, "!"), (-5, 3, None), (2, 5, "overlaps"), (6, 5, "x"), (None, 1, "x"), None]
     schema = "text string, edits array<struct<start int, end int, replacement string>>"
