@@ -17,7 +17,6 @@ from hazeline.llm.quality import STATISTICS, fit_log_ratios, judge_quality
 from hazeline.llm.sharding import assign_shards
 from hazeline.llm.simhash import group_near_copies
 from hazeline.llm.text import whole_text, word_count
-from hazeline.llm.token_counts import count_before_and_after, replacements
 from hazeline.llm.tokenizer import load_tokenizer
 from hazeline.llm.url_filter import RULE_SCHEMA, judge_urls
 from hazeline.sources.dataset import table_path
@@ -43,9 +42,6 @@ SPAM_PATTERNS = (
     ("block", "*", "/wp-admin/"),
 )
 
-# An e-mail address, found from the start of its local part only, which keeps the search linear.
-EMAIL_ADDRESS = r"(?a)(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -108,19 +104,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_corpus_table(spark, data_dir), is_training=fold != 0)
 
 
-def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's BPE tokens as it is, and as it would be with its e-mail addresses masked."""
-    masks = replacements(whole_text(), EMAIL_ADDRESS, "<EMAIL>").alias("edits")
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", masks)
-    return count_before_and_after(docs, load_tokenizer(spark)).select(
-        "doc_id",
-        F.col("n_tokens_before").alias("n_tokens"),
-        F.col("n_tokens").alias("n_tokens_masked"),
-        "n_edits",
-        "n_recounted",
-    )
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict, with the site ``rule`` or else the spam ``pattern`` that gave it."""
     rules = literal_frame(spark, [*SITE_RULES, *SPAM_PATTERNS], RULE_SCHEMA)

@@ -1,7 +1,6 @@
 """The corpus queries and the pipeline, on the sample dataset and on empty tables."""
 
 import hashlib
-import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -27,7 +26,6 @@ QUERIES = [
     queries.exact_copy_groups,
     queries.source_mixture,
     queries.language_model_scores,
-    queries.masked_token_counts,
     queries.url_verdicts,
     queries.near_copy_groups,
     queries.bpe_round_trip,
@@ -101,16 +99,11 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(beside_document
 
 
 def test_token_ids_and_counts_equal_the_librarys(beside_documents, library):
-    counts = beside_documents(queries.masked_token_counts)
-    assert counts.n_edits.sum() > 0
-    digests = beside_documents(queries.bpe_round_trip)
-    for row, counted in zip(digests.itertuples(), counts.itertuples(), strict=True):
+    for row in beside_documents(queries.bpe_round_trip).itertuples():
         ids = library.encode(row.text).ids
-        assert row.n_tokens == counted.n_tokens == len(ids)
+        assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(packed(ids)).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(row.text.encode()).hexdigest()
-        masked, n_edits = re.subn(queries.EMAIL_ADDRESS, "<EMAIL>", row.text)
-        assert counted.n_tokens_masked == len(library.encode(masked).ids if n_edits else ids)
 
 
 def test_near_copy_groups_equal_those_of_all_pairs(beside_documents):

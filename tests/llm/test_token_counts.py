@@ -70,6 +70,11 @@ def test_counting_before_and_after_takes_two_python_workers_a_task(spark, tokeni
         assert row["n_tokens"] == len(library.encode(old.replace("w12", "")).ids)
 
 
+def test_no_rows_give_no_counts(spark, tokenizer):
+    docs = documents(spark, []).withColumn("edits", replacements(F.col("text"), "w12", ""))
+    assert records(count_before_and_after(docs, tokenizer)) == []
+
+
 def test_faulty_edits_have_defined_results(spark, tokenizer):
     faulty = [(8, 99, "!"), (-5, 3, None), (2, 5, "overlaps"), (6, 5, "x"), (None, 1, "x"), None]
     schema = "text string, edits array<struct<start int, end int, replacement string>>"
