@@ -1,6 +1,8 @@
 """From raw documents to a tokenised training mixture, in five stages.
 
 Each stage takes all that the one before it kept. All but the last keep the columns of their input.
+In every stage, texts of any length are read whole, columns that it does not read pass through under
+any name and with any nulls, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,35 +20,56 @@ from hazeline.storage import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or unlike those labelled as good."""
+    """Drop documents that are too short, repetitive, or unlike those labelled as good.
+
+    A null or empty text is too short. Only the text is judged, so repeated rows stay or go
+    together, whatever their ids. With no good label, length and repetition alone decide.
+    """
     carried = Carried(docs, ["doc_id", "text"])
     judged = judged_against_labels(carried.rows, read_corpus_table(spark, sf_dir, "labels"))
     return carried.restored(judged.where("kept"))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that three or more documents share, and bring ``n_chars`` up to date."""
+    """Remove lines that three or more documents share, and bring ``n_chars`` up to date.
+
+    A line stays in the document with the largest id; null is the smallest, and rows with one id are
+    one document. No row is dropped: a null text, or one that loses every line, becomes empty.
+    """
     carried = Carried(docs, ["doc_id", "text", "n_chars"])
     shortened = drop_shared_lines(carried.rows)
     return carried.restored(shortened.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    The first has the smallest id, null before all, and of repeated rows one stays. Null and empty
+    texts, and others without a word, are copies of each other.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones; a document appears once per use."""
+    """Thin out large sources and repeat small ones; a document appears once per use.
+
+    A null source is a source, and sources of equal size get equal quotas. A null or empty text
+    costs nothing, but a source without any word is left out. Repeated rows are used equally often.
+    """
     carried = Carried(docs, ["doc_id", "text", "source"])
     return carried.restored(mix_sources(carried.rows, budget_share=BUDGET_SHARE))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether they decode to it again."""
-    both_ways = encode_and_decode(docs, load_tokenizer(spark))
+    """Replace each text by its token ids, and say whether they decode to it again.
+
+    Every row stays, repeats and null ids too. A null or empty text has no tokens and round-trips.
+    Input columns named ``token_ids``, ``n_tokens`` or ``round_trips`` give way to the results.
+    """
+    carried = Carried(docs, ["text"])
+    both_ways = encode_and_decode(carried.rows, load_tokenizer(spark))
     checked = both_ways.withColumn("round_trips", F.col("decoded") == whole_text())
-    return checked.drop("text", "decoded")
+    return carried.restored(checked.drop("text"), "token_ids", "n_tokens", "round_trips")
 
 
 STAGES = [
