@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.joins import join_hot_keys
-from hazeline.storage import checkpointed
+from hazeline.storage import checkpointed, materialized
 
 _BUCKETS_PER_TABLE = 2048
 
@@ -117,7 +117,7 @@ def _buckets(fingerprints: DataFrame, max_bits: int, bucket_size: int) -> DataFr
         is_tight = F.bit_count("varying") <= max_bits
         settled.append(_listed(rows.where(F.col("size").isNull())))
         settled.append(rows.where(is_tight).select(F.array("least", fingerprint).alias("members")))
-        members = checkpointed(dealt(rows.where(~is_tight)).distinct())
+        members = materialized(dealt(rows.where(~is_tight)).distinct())
 
 
 def _masks(varying: Column, max_bits: int) -> Column:

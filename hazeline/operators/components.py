@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.storage import checkpointed
+from hazeline.storage import checkpointed, materialized
 
 EDGES_PER_TASK = 500_000
 _SALTS = 1024
@@ -22,12 +22,13 @@ def connected_components(
 
     A hub may have most of the edges, so every join is salted. A node's row is repeated only for the
     salts that ask for it, which adds no more rows than the other side of the join has.
+    No join is a broadcast, since those of all passes would pile up in the submitting process.
     """
     merges = []
     while not edges.groupBy(group).count().where(F.col("count") > edges_per_task).isEmpty():
         salted = edges.withColumn("salt", _salt("a", "b"))
         merges.append(checkpointed(_merge_targets(salted, group, seed=len(merges))))
-        edges = checkpointed(_contracted(salted, group, merges[-1]))
+        edges = materialized(_contracted(salted, group, merges[-1]))
 
     labels = _label_small_graphs(edges, group)
     for merge in reversed(merges):
@@ -59,7 +60,7 @@ def _merge_targets(edges: DataFrame, group: str, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, group: str, merge: DataFrame) -> DataFrame:
-    targets = _once_per_salt(merge)
+    targets = _once_per_salt(merge).hint("merge")
     for end in "ab":
         moved = edges.join(targets.withColumnRenamed("node", end), [group, end, "salt"])
         edges = moved.drop(end).withColumnRenamed("target", end)
@@ -71,8 +72,9 @@ def _inherited_labels(merge: DataFrame, group: str, labels: DataFrame) -> DataFr
     """Each merged node gets its target's label. A target left without edges is its own label."""
     followers = merge.select(group, "node", "target", _salt("node").alias("salt"))
     asked = followers.groupBy(group, "target").agg(_salts_asking())
-    answers = asked.join(labels.withColumnRenamed("node", "target"), [group, "target"])
-    joined = followers.join(_once_per_salt(answers), [group, "target", "salt"], "left")
+    known = labels.withColumnRenamed("node", "target").hint("merge")
+    answers = _once_per_salt(asked.join(known, [group, "target"])).hint("merge")
+    joined = followers.join(answers, [group, "target", "salt"], "left")
     return joined.select(group, "node", F.coalesce("component", "target").alias("component"))
 
 

@@ -123,6 +123,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a table, whose size Spark takes from its files.
+
+    A checkpoint inherits its plan's estimated size, which for a join is the product of both sides'.
+    In a loop of joins the digits of that number multiply with each pass, until it fills the heap.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _folder_entries(spark: SparkSession, path: str) -> list[JavaObject]:
     files, location = _locate(spark, path)
     entries = files.listStatus(location) if files.exists(location) else ()

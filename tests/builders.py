@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -140,6 +141,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
 
 
+def digits_of_estimated_size(rows: DataFrame) -> int:
+    """The length of the number of bytes that Spark expects, or 0 if a unit such as PiB fits it."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    exponent = re.search(r"sizeInBytes=[\d.]+E\+(\d+)", estimate)
+    return int(exponent[1]) + 1 if exponent else 0
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from hazeline.llm.hamming import close_pairs, spanning_links
 from hazeline.llm.simhash import drop_near_copies, group_near_copies
-from tests.builders import frame
+from tests.builders import digits_of_estimated_size, frame
 from tests.llm.corpus import documents, null_first, odd_rows, prose, records, tally
 
 
@@ -61,6 +61,11 @@ def test_dividing_overfull_buckets_loses_no_link(spark):
     assert components(values, links) == by_all_pairs(values)
 
 
+def test_size_estimates_do_not_compound_while_buckets_are_divided(spark):
+    links = spanning_links(spark.range(128).toDF("fingerprint"), 3, bucket_size=6)
+    assert digits_of_estimated_size(links) < 30
+
+
 @pytest.fixture(scope="module")
 def groups() -> list[list[tuple]]:
     """Odd rows and a family of near copies, by group, each row with its fingerprint."""

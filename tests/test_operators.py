@@ -18,7 +18,7 @@ from hazeline.operators.keyed import matching, not_matching, pick_per_key
 from hazeline.operators.least_squares import fit_linear, fit_linear_per_group
 from hazeline.operators.series import expand_range
 from tests import awkward
-from tests.builders import frame, rows_of, settings
+from tests.builders import digits_of_estimated_size, frame, rows_of, settings
 
 
 def is_json_object(text: str | None) -> bool:
@@ -167,6 +167,13 @@ def test_the_nodes_around_a_hub_are_spread_over_all_tasks(spark):
     assert found.task.value_counts().max() < 2 * 6000 / 12
 
 
+def test_size_estimates_do_not_compound_while_a_long_chain_is_contracted(spark):
+    chain = spark.range(100).selectExpr("0 AS graph", "id AS a", "id + 1 AS b")
+    labels = connected_components(chain, "graph", edges_per_task=0)
+    assert rows_of(labels.groupBy("component").count(), "count") == [(101,)]
+    assert digits_of_estimated_size(labels) < 100
+
+
 def test_crowded_cells_are_linked_exactly(spark):
     random = Random(4)
 
