@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 OUTCOMES = ("unreadable", "no_current", "succeeded")
 SECOND_DELIVERY_FROM = datetime.fromisoformat("2025-03-18T03:05+00:00")
+_SUBFOLDERS_PER_DELIVERY = 256
 _RECORD_KEY = ("station_id", *RUN)
 _CONTENTS = ("observed_at", *POSITION, *MEASURES)
 _RECORD = (*_RECORD_KEY, "city_id", "ingested_at", *_CONTENTS)
@@ -159,6 +160,7 @@ def land_saved_answers(
     root, payloads = scratch_folder(spark, "answers"), read_table(spark, data_dir, "api_payloads")
     is_early = F.col("fetched_at") < second_delivery_from
     for delivery, belongs in (("first", is_early), ("second", ~is_early)):
-        answers.save_answers(payloads.where(belongs), f"{root}/saved/{delivery}")
-        land_files(spark, f"{root}/saved/{delivery}", f"{root}/bronze")
+        folder = f"{root}/saved/{delivery}"
+        answers.save_answers(payloads.where(belongs), folder, _SUBFOLDERS_PER_DELIVERY)
+        land_files(spark, folder, f"{root}/bronze")
     return account_for(answers.read_answers(spark, f"{root}/saved"), f"{root}/bronze")

@@ -6,17 +6,15 @@ What is known of the fetch stands in the file's name, with both times in UTC::
     20250318T030000Z_20250318T030002.000125Z_city7_station12_fetch90210.json
 """
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline import storage
-from hazeline.sources.whole_files import WholeFiles
+from hazeline.sources.file_tree import arrow_location, read_tree
 
 _NAME = r"/([^/_]+)_([^/_]+)_city(-?\d+)_station(-?\d+)_fetch(-?\d+)\.json\z"
 _COMPACT_TIME = r"^(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(.+Z)$"
@@ -40,29 +38,34 @@ def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     facts = {name: instant(place) for place, name in enumerate(_TIMES, start=1)}
     facts |= {name: named(place).try_cast("bigint") for place, name in enumerate(ids, start=3)}
     is_told = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in facts))
-    files = WholeFiles(spark, [folder]).read().withColumns(facts).drop("modified_at")
+    files = read_tree(spark, folder).withColumns(facts)
     return files.withColumn("body", F.when(is_told, F.col("body")))
 
 
-def save_answers(payloads: DataFrame, folder: str) -> None:
+def save_answers(payloads: DataFrame, folder: str, subfolders: int = 0) -> None:
     """Export rows of ``api_payloads`` as answer files, into a folder that PyArrow can write to.
 
     Spark's own writers would add a line break to each body. A retried task writes the same files.
+    Files that are dealt over numbered `subfolders` can later be listed by many tasks at once.
     """
     storage.make_folder(payloads.sparkSession, folder)
-    uri = re.sub("^file:/+", "/", storage.qualified(payloads.sparkSession, folder))
+    files, root = arrow_location(payloads.sparkSession, folder)
+    number = [F.pmod(F.xxhash64("fetch_id"), F.lit(subfolders))] if subfolders else []
+    placed = payloads.withColumn("path", F.concat_ws("/", F.lit(root), *number))
 
     # A nested function is shipped by value, so executors do not need this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(uri)
         for batch in batches:
+            for path in batch["path"].unique().to_pylist():
+                files.create_dir(path)
             times = (batch[name].cast(pa.timestamp("us")) for name in _TIMES)
             texts = [pc.strftime(time, "%Y%m%dT%H%M%SZ") for time in times]
             columns = batch.select(["city_id", "station_id", "fetch_id", "body"]).columns
-            for run, fetched, city, station, fetch, body in zip(*texts, *columns, strict=True):
+            rows = zip(batch["path"], *texts, *columns, strict=True)
+            for path, run, fetched, city, station, fetch, body in rows:
                 name = f"{run}_{fetched}_city{city}_station{station}_fetch{fetch}.json"
                 with files.open_output_stream(f"{path}/{name}") as file:
                     file.write(body.as_buffer() or b"")
         yield from ()
 
-    payloads.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
+    placed.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()

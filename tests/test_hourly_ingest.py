@@ -130,6 +130,30 @@ def test_saved_answers_hold_their_exact_bodies_and_are_accounted_for(spark, tmp_
     ]
 
 
+def test_saved_answers_are_listed_and_opened_by_tasks(spark, tmp_path):
+    name = "20250317T050000Z_20250317T050002Z_city7_station1_fetch{}.json"
+    shown = {"": "{}", "a b/[c]/": " {} ", "_day=1/": ""}
+    for number, (place, body) in enumerate(shown.items()):
+        drop_file(tmp_path, place + name.format(number), body)
+    for hidden in ("_SUCCESS", ".a.crc", "a._COPYING_", f"_temporary/{name.format(9)}"):
+        drop_file(tmp_path, hidden, "{}")
+
+    found = answers.read_answers(spark, tmp_path.as_uri())
+    assert rows_of(found, "fetch_id", "body") == [(0, "{}"), (1, " {} "), (2, None)]
+    assert not [uri for uri in found.inputFiles() if uri.endswith(".json")]
+
+
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_answers_dealt_over_subfolders_are_each_saved_and_found_once(spark, tmp_path, pattern):
+    bodies = [(number, "{}" if number % 2 else None) for number in range(30)]
+    fetches = [fetch(number, "2025-03-18T01:00", body) for number, body in bodies]
+    for part in (fetches[:20], fetches[10:]):
+        answers.save_answers(frame(spark, "api_payloads", part), str(tmp_path), subfolders=3)
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["0", "1", "2"]
+    found = answers.read_answers(spark, f"{tmp_path}{pattern}")
+    assert rows_of(found, "fetch_id", "body") == bodies
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_a_file_counts_only_if_all_of_it_is_one_object(spark, bronze_root, silver, packed):
     bodies = one_good_and_five_broken_bodies()
