@@ -5,6 +5,7 @@ of a known size. So the groups are measured first, and the huge ones take a way
 of them over the cluster. Both ways give the same rows.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.keyed import is_among
 
 ROWS_PER_TASK = 1_000_000
+ROWS_PER_SHARE = 500_000
 _MOST_NAMED_GROUPS = 1000
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -42,3 +44,38 @@ def by_group_size(
     is_huge = is_among(F.col(key), huge)
     ordinary = rows.where(~is_huge.eqNullSafe(True))
     return within_task(ordinary).unionByName(across_tasks(rows.where(is_huge)))
+
+
+class Shares:
+    """A table's groups, dealt over so many `tasks` that each gets about `ROWS_PER_SHARE` rows.
+
+    Spark sizes tasks by compressed bytes, up to a fixed number of them. An aggregate that keeps
+    most of its rows takes many times those bytes, so here the rows are counted instead.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows, self._key = rows, key
+        total, largest = rows.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+        self._has_huge_group = (largest or 0) > ROWS_PER_SHARE
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.tasks = max(cores, math.ceil((total or 0) / ROWS_PER_SHARE))
+
+    def reduced(self, aggregate: Transformation) -> DataFrame:
+        """Apply an `aggregate` that groups by the key and more. The result stays dealt by the key.
+
+        So further windows and aggregates within the key need no shuffle. A group that exceeds a
+        share is aggregated before it is dealt, lest all its rows go to one task.
+        """
+
+        def within_task(rows: DataFrame) -> DataFrame:
+            return aggregate(rows.repartition(self.tasks, self._key))
+
+        if not self._has_huge_group:
+            return within_task(self._rows)
+        return by_group_size(
+            self._rows,
+            self._key,
+            within_task=within_task,
+            across_tasks=aggregate,
+            limit=ROWS_PER_SHARE,
+        ).repartition(self.tasks, self._key)

@@ -8,7 +8,7 @@ from hazeline.functions.times import hour_number, hour_start
 from hazeline.operators.keyed import join_on
 from hazeline.operators.order_statistics import medians
 from hazeline.operators.series import with_run_id
-from hazeline.operators.skew import ROWS_PER_TASK, by_group_size
+from hazeline.operators.skew import ROWS_PER_TASK, Shares, by_group_size
 from hazeline.plans.warehouse.staging import read_readings
 
 _CITY_HOUR = ("city_id", "hour")
@@ -120,10 +120,10 @@ def _with_median_by_window(peaks: DataFrame) -> DataFrame:
 
 def _hourly_peaks(readings: DataFrame, *key: str) -> DataFrame:
     """The greatest value per key and numbered clock hour, on which repeats have no effect."""
-    return (
-        readings.where(F.col("pm2_5").isNotNull())
-        .groupBy(*key, hour_number(F.col("observed_at")).alias("hour"))
-        .agg(F.max("pm2_5").alias("pm2_5"))
+    hour = hour_number(F.col("observed_at")).alias("hour")
+    values = readings.where(F.col("pm2_5").isNotNull()).select(*key, hour, "pm2_5")
+    return Shares(values, "station_id").reduced(
+        lambda rows: rows.groupBy(*key, "hour").agg(F.max("pm2_5").alias("pm2_5"))
     )
 
 
