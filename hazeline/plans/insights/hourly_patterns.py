@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import non_negative
 from hazeline.functions.times import minute_number
 from hazeline.operators.order_statistics import column_quantiles, nearest_rank
+from hazeline.operators.skew import Shares
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.schemas import POLLUTANTS
 
@@ -65,17 +66,23 @@ def trailing_pm2_5(readings: DataFrame, hours: int = 24) -> DataFrame:
 
     Both windows run over totals per minute, so a city's is no longer than a single station's.
     """
-    by_station = (
-        readings.where(F.col("pm2_5") >= 0)
-        .groupBy("city_id", "station_id", "observed_at")
-        .agg(F.count("*").alias("count"), F.sum("pm2_5").alias("total"))
+    city_time = ["city_id", "observed_at"]
+    shares = Shares(readings.where(F.col("pm2_5") >= 0), "station_id")
+    by_station = shares.reduced(
+        lambda rows: rows.groupBy("city_id", "station_id", "observed_at").agg(
+            F.count("*").alias("count"), F.sum("pm2_5").alias("total")
+        )
     )
-    by_city = by_station.groupBy("city_id", "observed_at").agg(
-        F.sum("count").alias("count"), F.sum("total").alias("total")
+    by_city = (
+        by_station.repartition(shares.tasks, *city_time)
+        .groupBy(*city_time)
+        .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+        .repartition(shares.tasks, "city_id")
     )
     stations = _trailing(by_station, ["city_id", "station_id"], hours, "station")
     cities = _trailing(by_city, ["city_id"], hours, "city")
-    joined = stations.join(cities, ["city_id", "observed_at"])
+    stations, cities = (side.repartition(shares.tasks, *city_time) for side in (stations, cities))
+    joined = stations.join(cities, city_time)
     return joined.select(*stations.columns, "city_count", "city_mean")
 
 

@@ -50,3 +50,14 @@ def test_stuck_runs_are_found_in_one_task_per_share(spark, even_dir):
 @pytest.mark.parametrize("name", ["stuck_station_runs", "station_peer_outliers"])
 def test_a_station_beyond_a_share_gets_the_same_hourly_peaks(spark, hot_dir, name):
     assert_same_rows(getattr(queries, name)(spark, hot_dir), defined(name, hot_dir))
+
+
+def test_trailing_means_take_one_task_per_share_in_every_step(spark, even_dir):
+    means = queries.particulate_rolling_24h(spark, even_dir)
+    assert shuffle_widths(means) == {12}
+    assert_same_rows(means, defined("particulate_rolling_24h", even_dir))
+
+
+def test_a_station_beyond_a_share_gets_the_same_trailing_means(spark, hot_dir):
+    means = queries.particulate_rolling_24h(spark, hot_dir)
+    assert_same_rows(means, defined("particulate_rolling_24h", hot_dir))
