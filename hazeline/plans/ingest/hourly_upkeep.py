@@ -10,6 +10,7 @@ from hazeline import storage
 from hazeline.frames import cached
 from hazeline.functions.times import WALL_TIME
 from hazeline.operators.keyed import join_on, matching, not_matching, pick_per_key
+from hazeline.operators.skew import Shares
 from hazeline.plans.ingest.hourly import FolderReport, accepted_readings
 from hazeline.schemas import HOURLY_SILVER, MEASURES
 from hazeline.sources import bronze
@@ -74,7 +75,8 @@ def latest_readings(silver_rows: DataFrame, measures: Sequence[str] = MEASURES)
     versions = silver_rows.where(WALL_TIME.matches("timestamp")).select(*key, *order)
     wall_time = F.expr(WALL_TIME.cast_sql("timestamp"))
     return (
-        pick_per_key(versions, key, order, count_as="copies")
+        Shares(versions, "station_id")
+        .reduced(lambda rows: pick_per_key(rows, key, order, count_as="copies"))
         .withColumns({"hour": F.hour(wall_time), "date": wall_time.cast("date")})
         .select(*key, *measures, "hour", "date", "ingested_at", "copies")
     )

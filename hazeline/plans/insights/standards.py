@@ -12,6 +12,7 @@ from hazeline.functions.numbers import non_negative, rounded, settled
 from hazeline.functions.times import distinct_hours, hour_start
 from hazeline.operators.index_scale import with_sub_index
 from hazeline.operators.keyed import pick_per_key
+from hazeline.operators.skew import Shares
 from hazeline.plans.quality.coverage import station_hours
 from hazeline.plans.warehouse.staging import read_readings
 from hazeline.schemas import POLLUTANTS
@@ -37,7 +38,8 @@ def screened_means(readings: DataFrame, min_hours: int = HOURS_FOR_A_DAY) -> Dat
     key, order = ("city_id", "station_id", "observed_at"), ("ingested_at", *POLLUTANTS)
     day = F.col("observed_at").cast("date").alias("observed_on")
     station_days = (
-        pick_per_key(readings.select(*key, *order), key, order)
+        Shares(readings.select(*key, *order), "station_id")
+        .reduced(lambda rows: pick_per_key(rows, key, order))
         .groupBy("city_id", "station_id", day)
         .agg(F.array(*map(_station_day, POLLUTANTS)).alias("pollutants"))
         .select("city_id", "observed_on", F.inline("pollutants"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from hazeline import queries
 from hazeline.operators import skew
+from hazeline.plans.ingest.hourly_upkeep import latest_readings
+from hazeline.sources.dataset import read_table
 from tests.builders import reading, rows_of, write_dataset
 from tests.comparison import assert_same_rows, defined
 
@@ -61,3 +63,14 @@ def test_trailing_means_take_one_task_per_share_in_every_step(spark, even_dir):
 def test_a_station_beyond_a_share_gets_the_same_trailing_means(spark, hot_dir):
     means = queries.particulate_rolling_24h(spark, hot_dir)
     assert_same_rows(means, defined("particulate_rolling_24h", hot_dir))
+
+
+def test_latest_readings_are_picked_in_one_task_per_share(spark, even_dir):
+    latest = latest_readings(read_table(spark, even_dir, "raw_hourly"))
+    assert shuffle_widths(latest) == {12}
+    assert rows_of(latest, "copies") == [(1,)] * 600
+
+
+@pytest.mark.parametrize("name", ["hourly_silver_dedup", "screened_daily_means"])
+def test_a_station_beyond_a_share_gets_the_same_latest_readings(spark, hot_dir, name):
+    assert_same_rows(getattr(queries, name)(spark, hot_dir), defined(name, hot_dir))
